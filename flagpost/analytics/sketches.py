@@ -121,9 +121,10 @@ def frequent_phrases(comments: DataFrame, min_share: float = 0.002) -> DataFrame
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked})").alias("sketch"), F.count("*").alias("total"))
     )
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row in that case.
     return (
-        sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total")
         .where(F.col("count") >= F.col("total") * (0.75 * min_share))
         .select(F.col("item").alias("phrase"), F.col("count").alias("occurrences"), "total")

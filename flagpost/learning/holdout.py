@@ -3,14 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from flagpost.functions.instants import micros
+from flagpost.functions.instants import shifted
+from flagpost.sources.tables import time_span
 
 HORIZON = timedelta(hours=336)
 
 
 def cutoff(comments: DataFrame, horizon: timedelta = HORIZON) -> Column:
     """The instant ``horizon`` before the latest ``received_at``. Rows received from then on are held out."""
-    latest = comments.agg(F.unix_micros(F.max("received_at"))).first()[0] or 0
-    return F.timestamp_micros(F.lit(latest - micros(horizon)))
+    _, latest = time_span(comments, "received_at")
+    return shifted(latest, -horizon)

@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.instants import micros, shifted
 from flagpost.functions.labels import service_hate, service_scored
-from flagpost.learning.holdout import HORIZON, cutoff
+from flagpost.learning.holdout import HORIZON
 from flagpost.session import cached
+from flagpost.sources.tables import time_span
 
 # An author's shares and means are pulled toward zero as if by this many neutral comments.
 _SMOOTHING = 3
 
 
-def _authors_as_of(comments: DataFrame, moment: Column, horizon: timedelta) -> DataFrame:
+def _authors_as_of(comments: DataFrame, start: Column, moment: Column, horizon: timedelta) -> DataFrame:
     """Each author's ``features`` from what arrived before ``moment``, and whether they ``offended`` from then on."""
+
+    def faded(instant: Column) -> Column:
+        return F.exp((F.unix_micros(instant) - F.unix_micros(moment)) / micros(2 * horizon))
+
     past = F.col("received_at") < moment
-    age = (F.unix_micros(moment) - F.unix_micros("received_at")) / micros(horizon)
-    # Old comments fade, so that a feature means about the same however long the history is.
-    presence = F.when(past, F.exp(-age / 2)).otherwise(0.0)
+    # Old comments fade. Dividing by the faded time since ``start`` gives rates that a longer history does not inflate.
+    presence = F.when(past, faded(F.col("received_at")) / (1 - faded(start))).otherwise(0.0)
     hate, scored = F.count_if(past & service_hate()), F.count_if(past & service_scored())
     features = F.array(
         F.log1p(F.sum(presence)),
@@ -48,9 +52,10 @@ def author_risk(comments: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     The model learns from the same question asked one horizon earlier, whose answer lies wholly in the past.
     ``offended`` tells what really happened.
     """
-    now = cutoff(comments, horizon)
-    earlier = _authors_as_of(comments.where(F.col("received_at") < now), shifted(now, -horizon), horizon)
-    authors = _authors_as_of(comments, now, horizon)
+    start, end = time_span(comments, "received_at")
+    now = shifted(end, -horizon)
+    earlier = _authors_as_of(comments.where(F.col("received_at") < now), start, shifted(now, -horizon), horizon)
+    authors = _authors_as_of(comments, start, now, horizon)
     examples = earlier.select(array_to_vector(F.col("features")), F.col("offended").cast("double"))
     with cached(examples.toDF("features", "label")) as examples:
         total, offenders = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

@@ -36,23 +36,22 @@ def http_client(url: str, headers: dict[str, str] | None = None, timeout: float
 
 
 def word_list_client(
-    lexicon: DataFrame, max_length: int = 1000, unsupported: tuple[str, str] = ("Ͱ", "῿")
+    lexicon: DataFrame, max_length: int = 1000, unsupported: range = range(0x370, 0x2000)
 ) -> Callable[[], Client]:
     """An offline client for dry runs, which scores from a word list but refuses texts as a hosted model would.
 
-    It raises on a text of more than ``max_length`` code points, and on one with a character in the ``unsupported``
+    It raises on a text of more than ``max_length`` code points, and on one with a code point in the ``unsupported``
     range, by default the scripts from Greek to Greek Extended.
     """
     entries = lexicon.select("term", "valence").take(MAX_INLINE_TERMS + 1)
     if len(entries) > MAX_INLINE_TERMS:
         raise ValueError(f"a client holds at most {MAX_INLINE_TERMS} terms; LexiconScorer takes any number")
     valences = dict(entries)
-    lowest, highest = unsupported
 
     def score(text: str) -> float:
         if len(text) > max_length:
             raise ValueError("the text is too long")
-        if not text.isascii() and any(lowest <= character <= highest for character in text):
+        if not text.isascii() and any(ord(character) in unsupported for character in text):
             raise ValueError("the language is not supported")
         letters = "".join(character if character.isalpha() or character == "'" else " " for character in text)
         total = sum(valences.get(token, 0) for token in letters.split())

@@ -4,8 +4,6 @@ The statements take the plainest route to each result, and share no code with th
 """
 
 import re
-import sys
-from functools import cache
 
 SPACE = r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -15,10 +13,7 @@ TABLE_NAME = "CASE WHEN sentiment = 'hate' THEN 'hate_comments' ELSE 'normal_com
 SINKS = "unnest(CASE WHEN sentiment = 'hate' THEN ['alerts', 'hate_comments'] ELSE ['normal_comments'] END)"
 NAN = "'NaN'::DOUBLE"
 
-
-@cache
-def _digits() -> str:
-    return "".join(filter(str.isdigit, map(chr, range(sys.maxunicode + 1))))
+_NUMBER = "[" + "".join(filter(str.isdigit, map(chr, range(0x20000)))) + "]+"
 
 
 def words(text: str) -> str:
@@ -51,7 +46,7 @@ STEPS = {
     "strip_html": "regexp_replace($text, '<[^>]+>', '', 'g')",
     "remove_mentions_urls": _joined(words(f"regexp_replace($text, '(@|htt(ps?)?://|www)[^{SPACE[1:]}+', '', 'g')")),
     "remove_punctuation": "translate($text, '-+.^:,!', '')",
-    "remove_numbers": _joined(f"list_filter({words('$text')}, lambda word: NOT word ~ '[{_digits()}]+')"),
+    "remove_numbers": _joined(f"list_filter({words('$text')}, lambda word: NOT regexp_full_match(word, '{_NUMBER}'))"),
     "remove_emoji": r"regexp_replace($text, '[\x{200D}\x{231A}\x{23CF}\x{23E9}\x{24C2}-\x{10FFFF}]', '', 'g')",
     "lowercase_text": _trimmed("$lower"),
     "expand_short_forms": _joined(f"list_transform({words('$text')}, lambda word: {_SPELLED_OUT})"),
@@ -90,7 +85,7 @@ def label(score: str) -> str:
 def instant(text: str) -> str:
     """The instant of an RFC 3339 string, else null."""
     shape = r"\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)"
-    return f"CASE WHEN {text} ~ '{shape}' THEN try_cast(upper({text}) AS TIMESTAMPTZ) END"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast(upper({text}) AS TIMESTAMPTZ) END"
 
 
 def moderated(source: str) -> str:
@@ -151,8 +146,9 @@ _RELATIONS = {
     "verdicts": """
         SELECT record_id, review_id, is_hate AS verdict FROM moderator_reviews WHERE is_hate IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY reviewed_at DESC, review_id DESC) = 1""",
-    "logged_calls": f"""
-        SELECT * EXCLUDE (response), nullif(response.document_sentiment.score::DOUBLE, {NAN}) AS answer,
+    "logged_calls": """
+        SELECT * EXCLUDE (response), response.document_sentiment.score::DOUBLE AS logged,
+               CASE WHEN NOT isnan(logged) THEN logged END AS answer,
                row_number() OVER (PARTITION BY message_id ORDER BY called_at, call_id) AS attempt
         FROM service_calls""",
     "comment_documents": _documents("comment_messages"),

@@ -6,7 +6,7 @@ or deleted. Each table has one writer at a time, on a file system that renames f
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +41,13 @@ class Folder:
             raise OSError(f"could not commit {target._path}; is another job writing there?")
 
 
-def _conform(frame: DataFrame, schema: StructType) -> DataFrame:
-    return frame.select(*schema.names).to(schema)
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless the folder ``path`` exists, have ``write`` fill a hidden draft beside it and commit that."""
+    target = Folder(spark, path)
+    if not target.exists():
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        write(draft)
+        Folder(spark, draft).rename_to(target)
 
 
 class AppendTable:
@@ -70,10 +75,8 @@ class AppendTable:
 
     def write(self, frame: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Commit ``frame`` as the given batch. If the batch exists, ``frame`` is not even computed."""
-        if not self.has(batch):
-            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-            _conform(frame, self.schema).write.save(draft, self.file_format, partitionBy=list(partition_by) or None)
-            Folder(self.spark, draft).rename_to(Folder(self.spark, self.batch_path(batch)))
+        writer = frame.select(*self.schema.names).to(self.schema).write.format(self.file_format)
+        write_once(self.spark, self.batch_path(batch), writer.partitionBy(*partition_by).save)
 
     def append_unseen(self, frame: DataFrame, key: str) -> int:
         """Commit the rows whose ``key`` is in no earlier batch, and return the number of the new batch."""

@@ -11,17 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagpost.functions.instants import micros
+from flagpost.functions.instants import shifted
 from flagpost.sources.store import AppendTable, with_keys_of
+from flagpost.sources.tables import time_span
 
 
 def near_in_time(frame: DataFrame, anchors: DataFrame, column: str, margin: timedelta = timedelta(0)) -> DataFrame:
     """The rows of ``frame`` whose ``column`` is within ``margin`` of the time that it spans in ``anchors``."""
-    earliest, latest = anchors.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    if earliest is None:
-        return frame.limit(0)
-    bounds = (F.timestamp_micros(F.lit(bound)) for bound in (earliest - micros(margin), latest + micros(margin)))
-    return frame.where(F.col(column).between(*bounds))
+    earliest, latest = time_span(anchors, column)
+    return frame.where(F.col(column).between(shifted(earliest, -margin), shifted(latest, margin)))
 
 
 class EventHistory:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagpost.functions.labels import HATE_THRESHOLD
 from flagpost.jobs.outputs import Outputs
+from flagpost.learning.text_models import HateClassifier
 from flagpost.operators.layout import spread
 from flagpost.operators.messages import encode_messages, parse_comments
 from flagpost.operators.moderation import hate_rows, moderate
@@ -13,7 +14,7 @@ from flagpost.operators.scoring import Scorer, is_repeatable
 from flagpost.operators.threads import comments_on, parse_pages
 from flagpost.schemas import ALERT, COMMENT, INT, STRING, TABLES, record
 from flagpost.session import cached
-from flagpost.sources.store import AppendTable
+from flagpost.sources.store import AppendTable, write_once
 from flagpost.sources.topics import Topic, open_topic
 from flagpost.streaming.runner import IN_BACKGROUND, RunMode, run_stream
 
@@ -44,6 +45,24 @@ def moderate_messages(
     return run_stream(open_topic(spark, source).stream(), handle, outputs.root, mode)
 
 
+def moderate_with_classifier(
+    spark: SparkSession,
+    source: str | Topic,
+    output: str | Outputs,
+    model: str,
+    threshold: float = HATE_THRESHOLD,
+    mode: RunMode = IN_BACKGROUND,
+) -> StreamingQuery:
+    """:func:`moderate_messages` with the classifier that is saved at ``model``.
+
+    The first start copies the model into the output folder and every restart uses that copy, so retraining cannot
+    change the meaning of the scores half-way through a table.
+    """
+    root = output.root if isinstance(output, Outputs) else output
+    write_once(spark, f"{root}/_model", lambda draft: HateClassifier.load(model).model.save(draft))
+    return moderate_messages(spark, source, output, HateClassifier.load(f"{root}/_model"), threshold, mode)
+
+
 def moderate_pages(
     pages: DataFrame,
     output: str,
