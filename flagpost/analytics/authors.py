@@ -1,10 +1,10 @@
-"""Following authors: their offences and the names they go by."""
+"""Following authors: their offences, their edits and the names they go by."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagpost.functions.instants import utc_day
-from flagpost.functions.labels import service_hate
+from flagpost.functions.labels import service_hate, service_scored
 from flagpost.functions.ordering import first_by, last_by
 from flagpost.operators.layout import in_sorted_blocks
 from flagpost.session import checkpointed
@@ -35,6 +35,30 @@ def repeat_offenders(comments: DataFrame, min_offences: int = 3) -> DataFrame:
     return names.join(offenders, "user_id", "right")
 
 
+def label_changing_edits(comments: DataFrame) -> DataFrame:
+    """Comments that were edited into hate after they had passed (``turned_hateful``), or out of it (``toned_down``).
+
+    Rows with the same video, author and timestamp are versions of one comment. Of those with a text and a score,
+    the first and the latest to arrive are compared.
+    """
+    key = ["video_id", "user_id", "timestamp"]
+    version = F.struct("received_at", "record_id", "text", service_hate().alias("hateful"))
+    return (
+        comments.where(service_scored())
+        .dropna(subset=[*key, "text"])
+        .groupBy(*key)
+        .agg(F.min(version).alias("original"), F.max(version).alias("edited"))
+        .where("original.text <> edited.text AND original.hateful <> edited.hateful")
+        .selectExpr(
+            *key,
+            "if(edited.hateful, 'turned_hateful', 'toned_down') AS change",
+            "original.text AS original_text",
+            "edited.text AS edited_text",
+            "edited.record_id",
+        )
+    )
+
+
 def name_history(comments: DataFrame) -> DataFrame:
     """Each author's runs of comments under one display name, numbered from 1, with the period each was valid.
 

@@ -1,11 +1,15 @@
-"""Work for moderators, and what their verdicts say about the threshold."""
+"""Work for moderators, how they keep up with it, and what their verdicts say about the threshold."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagpost.functions.instants import utc_day
+from flagpost.functions.instants import DAY, HOUR, micros, utc_day
 from flagpost.functions.labels import is_hate, sentiment_label, service_hate
+from flagpost.functions.ordering import last_by
 from flagpost.operators.feedback import with_verdicts
+from flagpost.operators.layout import lookup
 
 
 def _top_of_each(frame: DataFrame, keys: list[str], order: list[Column | str], size: int) -> DataFrame:
@@ -75,3 +79,45 @@ def evaluate_thresholds(comments: DataFrame, reviews: DataFrame) -> DataFrame:
         volume = F.count_if(flagged).alias("flagged")
         rows.append(F.struct(F.lit(tenths).alias("threshold_tenths"), volume, *confusion(flagged, F.col("verdict"))))
     return with_verdicts(comments, reviews).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def moderator_agreement(reviews: DataFrame) -> DataFrame:
+    """How often each moderator's verdict is that of most others who judged the same comment.
+
+    A moderator's latest verdict on a comment counts. It is ``compared`` unless the others are tied or there are none.
+    """
+    own = (
+        reviews.dropna(subset="is_hate")
+        .groupBy("record_id", "reviewer")
+        .agg(last_by("is_hate", "reviewed_at", "review_id").alias("verdict"))
+    )
+    vote = F.when(F.col("verdict"), 1).otherwise(-1)
+    others = F.col("balance") - vote
+    return (
+        lookup(own, own.groupBy("record_id").agg(F.sum(vote).alias("balance")), ["record_id"])
+        .groupBy(F.col("reviewer").alias("moderator"))
+        .agg(
+            F.count("*").alias("judged"),
+            F.count_if("verdict").alias("called_hate"),
+            F.count_if(others != 0).alias("compared"),
+            F.count_if(others * vote > 0).alias("agreed"),
+        )
+        .withColumn("agreement", F.try_divide("agreed", "compared"))
+    )
+
+
+def turnaround(comments: DataFrame, reviews: DataFrame, target: timedelta = DAY) -> DataFrame:
+    """Per UTC day of arrival, how many hate comments got a verdict, how many within ``target``, and how soon."""
+    first_verdicts = reviews.dropna(subset="is_hate").groupBy("record_id").agg(F.min("reviewed_at").alias("judged_at"))
+    wait = F.unix_micros("judged_at") - F.unix_micros("received_at")
+    return (
+        comments.where(service_hate())
+        .join(first_verdicts, "record_id", "left")
+        .groupBy(utc_day("received_at").alias("day"))
+        .agg(
+            F.count("*").alias("hate"),
+            F.count("judged_at").alias("judged"),
+            F.count_if(wait <= micros(target)).alias("judged_in_time"),
+            F.avg(wait / micros(HOUR)).alias("mean_wait_hours"),
+        )
+    )

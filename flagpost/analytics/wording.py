@@ -1,13 +1,15 @@
-"""What hate comments say: their typical words, whom they mention, and messages that are pasted around."""
+"""What hate comments say: typical words, disguised insults, whom they mention, and messages pasted around."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagpost.functions.instants import utc_day
 from flagpost.functions.labels import service_hate, service_scored
 from flagpost.functions.ordering import first_by
-from flagpost.functions.text import mentioned_handles, words
+from flagpost.functions.text import LETTER, clean_text, mentioned_handles, skeleton, tokenize_text, tokens, words
 from flagpost.operators.cleaning import normalize
+from flagpost.operators.layout import lookup
+from flagpost.session import written
 
 
 def telling_terms(comments: DataFrame, min_hate_rows: int = 5) -> DataFrame:
@@ -59,3 +61,36 @@ def pasted_messages(comments: DataFrame, min_authors: int = 3, min_length: int =
         )
         .where(F.col("authors") >= min_authors)
     )
+
+
+def disguised_terms(comments: DataFrame, lexicon: DataFrame, max_valence: int = -2) -> DataFrame:
+    """Spellings such as ``id1ot`` or ``scummm`` that slip a hostile term past the word list, and how often they occur.
+
+    A spelling is a lower-cased word of the raw text without the punctuation around it. It counts if it has the
+    skeleton of a hostile term, is no shorter than that term, and yields no token that the word list knows.
+    """
+
+    def bare(word: Column) -> Column:
+        return F.regexp_extract(word, rf"[{LETTER}0-9$](?:.*[{LETTER}0-9$])?", 0)
+
+    spellings = written(
+        comments.withColumn("spelling", F.explode(F.array_distinct(F.transform(tokenize_text(F.lower("text")), bare))))
+        .groupBy("spelling")
+        .agg(F.count("*").alias("comments"), F.count_if(service_hate()).alias("hate"))
+        .withColumn("skeleton", skeleton(F.col("spelling")))
+    )
+    hostile = (
+        lexicon.where((F.col("valence") <= max_valence) & F.col("term").rlike(r"\A\p{Ll}+\z"))
+        .groupBy(skeleton(F.col("term")).alias("skeleton"))
+        .agg(F.min(F.struct("valence", "term")).alias("worst"))
+        .select("skeleton", "worst.term", "worst.valence")
+    )
+    suspects = lookup(spellings, hostile, ["skeleton"]).where(F.length("spelling") >= F.length("term"))
+    as_scored = suspects.withColumn("token", F.explode_outer(tokens(clean_text(F.col("spelling")))))
+    return (
+        lookup(as_scored, lexicon.select(F.col("term").alias("token"), F.lit(1).alias("known")), ["token"], "left")
+        .groupBy("spelling", "term", "valence", "comments", "hate")
+        .agg(F.count("known").alias("known"))
+        .where(F.col("known") == 0)
+        .drop("known")
+    )

@@ -4,6 +4,7 @@ Left to itself, ``from_json`` accepts single quotes and trailing text, returns p
 ``5`` and ``"5"`` as the same string. These expressions close those gaps with a single parse per value.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -14,6 +15,7 @@ from flagpost.schemas import DOUBLE, STRING, record
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _STRING_MARK = " "
+_SEAL = f"k{secrets.token_hex(8)}"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -21,41 +23,35 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_sealed(text: Column, kind: DataType, holds_seal: Callable[[Column, Column], Column]) -> Column:
+def _parse_sealed(text: Column, kind: DataType, is_seal: Callable[[Column], Column]) -> Column:
     """``text`` parsed as ``kind``, or null unless it is exactly one JSON value of that kind.
 
-    The text is parsed as the middle of a list of three, between two objects that hold its own hash. Anything before
-    or after the value breaks that list, and a text cannot imitate the seals because it cannot contain its own hash.
+    The text is parsed as the first of a list of two, followed by an object with a secret key. Anything before or
+    after the value breaks that list, and a text that does not know the key cannot mend it.
     """
 
-    def middle(parsed: Column, digest: Column) -> Column:
-        first, value, last = (F.get(parsed["list"], place) for place in range(3))
-        intact = parsed["damage"].isNull() & (F.array_size(parsed["list"]) == 3)
-        return F.when(intact & holds_seal(first, digest) & holds_seal(last, digest), value)
+    def first(parsed: Column) -> Column:
+        values = parsed[_SEAL]
+        intact = parsed["damage"].isNull() & (F.array_size(values) == 2) & is_seal(F.get(values, 1))
+        return F.when(intact, F.get(values, 0))
 
-    def parse(bound: Column) -> Column:
-        digest = F.xxhash64(bound).cast("string")
-        seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
-        document = F.concat(F.lit('{"list":['), seal, F.lit(","), bound, F.lit(","), seal, F.lit("]}"))
-        parsed = F.from_json(document, record(list=ArrayType(kind), damage=STRING), _OPTIONS)
-        return _let(parsed, lambda result: middle(result, digest))
+    document = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    return _let(F.from_json(document, record(damage=STRING, **{_SEAL: ArrayType(kind)}), _OPTIONS), first)
 
-    return _let(text, parse)
 
-
-def _object_holds_seal(value: Column, digest: Column) -> Column:
-    return value["seal"] == digest
+def _has_seal_key(value: Column) -> Column:
+    return value[_SEAL].isNotNull()
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any type, with nothing but white space around it."""
-    value = _parse_sealed(text, STRING, lambda seal, digest: seal.contains(digest))
+    value = _parse_sealed(text, STRING, lambda last: last.contains(_SEAL))
     return value.isNotNull() | (F.btrim(text, F.lit(" \t\r\n")) == "null")
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """A struct with the fields of ``schema``, or null unless ``text`` is exactly one JSON object that fits it."""
-    return _parse_sealed(text, record(schema, seal=STRING), _object_holds_seal)
+    return _parse_sealed(text, record(schema, **{_SEAL: STRING}), _has_seal_key)
 
 
 def _mark_strings(text: Column) -> Column:
@@ -118,7 +114,7 @@ def member_types(text: Column) -> Column:
             ),
         )
 
-    return _let(_parse_sealed(_mark_strings(text), MapType(STRING, STRING), _object_holds_seal), last_of_each_key)
+    return _let(_parse_sealed(_mark_strings(text), MapType(STRING, STRING), _has_seal_key), last_of_each_key)
 
 
 def to_json_bytes(*columns: Column | str) -> Column:

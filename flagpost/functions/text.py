@@ -5,6 +5,7 @@ words, HTML tags stay, ``www`` starts a link even inside a word, and Chinese, Ja
 along with emoji. Cleaning twice can differ from cleaning once.
 """
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -42,6 +43,11 @@ DIGIT = (
 LETTER = r"\p{L}"
 _NAME_CHARACTERS = r"\p{L}\p{Nd}_"
 
+# Characters that authors write in place of a letter: digits, signs, and the full-width alphabet.
+LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s"} | {
+    chr(ord(letter) + 0xFEE0): letter for letter in string.ascii_lowercase
+}
+
 
 def _outside(common: str, character_class: str) -> str:
     """``character_class`` without the range ``common``.
@@ -76,7 +82,8 @@ def _drop_numbers(text: Column) -> Column:
 
 def _spell_out(text: Column) -> Column:
     forms = F.str_to_map(F.lit(",".join(f"{short}:{full}" for short, full in SHORT_FORMS.items())))
-    return F.array_join(F.transform(words(text), lambda word: F.coalesce(forms[word], word)), " ")
+    spelled = F.transform(words(text), lambda word: F.when(word.isin(*SHORT_FORMS), forms[word]).otherwise(word))
+    return F.array_join(spelled, " ")
 
 
 def trim_text(text: Column) -> Column:
@@ -205,3 +212,9 @@ def mentioned_handles(text: Column) -> Column:
     """The distinct lower-cased ``@handles`` of an uncleaned text. The ``@`` of an e-mail address is no mention."""
     mention = f"(?:^|[^{_NAME_CHARACTERS}])@([{_NAME_CHARACTERS}]+)"
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(mention), 1), F.lower))
+
+
+def skeleton(word: Column) -> Column:
+    """What the spellings of a lower-case word share: its letters, with look-alikes undone and repeats dropped."""
+    plain = F.translate(word, "".join(LOOK_ALIKES), "".join(LOOK_ALIKES.values()))
+    return F.regexp_replace(F.regexp_replace(plain, f"[^{LETTER}]+", ""), r"(.)\1++", "$1")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.instants import micros, shifted
 from flagpost.functions.labels import service_hate, service_scored
-from flagpost.learning.holdout import HORIZON
+from flagpost.learning.fitting import HORIZON, for_iterating
 from flagpost.session import cached
 from flagpost.sources.tables import time_span
 
@@ -60,7 +60,7 @@ def author_risk(comments: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     with cached(examples.toDF("features", "label")) as examples:
         total, offenders = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if 0 < offenders < total:
-            model = LogisticRegression(maxIter=15, regParam=1 / total).fit(examples)
+            model = LogisticRegression(maxIter=15, regParam=1 / total).fit(for_iterating(examples))
             terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
             risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
         else:

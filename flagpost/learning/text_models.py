@@ -1,9 +1,11 @@
 """Scorers learned from text: a hate classifier, and an imitation of the outside service.
 
-Both are linear models over the hashed set of a cleaned text's tokens, so their size does not depend on the
+Both are linear models over the hashed set of a cleaned text's tokens, so their size is bounded whatever the
 vocabulary, and both are scorers in the sense of :mod:`flagpost.operators.scoring`.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,10 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagpost.functions.text import tokens
+from flagpost.learning.fitting import aggregation_depth, for_iterating
 from flagpost.session import cached
 
-MIN_FEATURES = 1 << 16
+# A vocabulary grows about as the square root of its text, and so does the number of hash buckets.
+MIN_FEATURES = 1 << 15
 MAX_FEATURES = 1 << 20
+_FEATURES_PER_ROOT_OF_ROWS = 200
+
 ITERATIONS = 15
 
 # The ridge penalty on the summed loss. It keeps rare words near zero and fades as the examples grow.
@@ -35,17 +41,19 @@ def _fit(estimator: LogisticRegression | LinearRegression, examples: DataFrame,
     are all of one kind or there are none.
     """
     prior = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(F.lit(list(extremes))))
-    with cached(examples.select("preprocessed", F.col("label").cast("double")).union(prior)) as training:
-        rows = training.count()
-        size = min(max(1 << rows.bit_length(), MIN_FEATURES), MAX_FEATURES)
-        estimator.setParams(
-            featuresCol="_features",
-            predictionCol="_prediction",
-            maxIter=ITERATIONS,
-            regParam=PENALTY / rows,
-            standardization=False,
-        )
-        return estimator.fit(_with_features(training, size))
+    rows = examples.count() + len(extremes)
+    size = min(max(_FEATURES_PER_ROOT_OF_ROWS * math.isqrt(rows), MIN_FEATURES), MAX_FEATURES)
+    estimator.setParams(
+        featuresCol="_features",
+        predictionCol="_prediction",
+        maxIter=ITERATIONS,
+        regParam=PENALTY / rows,
+        standardization=False,
+        aggregationDepth=aggregation_depth(examples),
+    )
+    labelled = examples.select("preprocessed", F.col("label").cast("double")).union(prior)
+    with cached(_with_features(labelled, size).select("_features", "label")) as training:
+        return estimator.fit(for_iterating(training))
 
 
 def _where_text(value: Column) -> Column:

@@ -1,52 +1,76 @@
-"""The themes of hate comments, by latent Dirichlet allocation."""
+"""The themes of hate comments, by spherical k-means on their TF-IDF vectors.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+A comment is short enough to have a single theme, and clustering costs far less per row than fitting a mixture.
+"""
+
+import math
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagpost.functions.labels import service_hate
 from flagpost.functions.text import tokens
+from flagpost.learning.fitting import for_iterating
 from flagpost.operators.cleaning import normalize
-from flagpost.session import checkpointed
+from flagpost.session import cached, checkpointed
+
+_TERMS_PER_LABEL = 6
+
+
+def _rarities(documents: DataFrame, size: int) -> dict[str, float]:
+    """The inverse document frequency of the ``size`` most widespread terms that occur more than once."""
+    usage = documents.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") > 1)
+    total = documents.count()
+    return {term: math.log(1 + total / count) for term, count in usage.orderBy(F.desc("count"), "term").take(size)}
 
-_TERMS_PER_LABEL = 8
+
+def _centres(documents: DataFrame, rarities: dict[str, float], topics: int, iterations: int, seed: int) -> np.ndarray:
+    """One row of term weights per topic, of length 1."""
+    counting = CountVectorizerModel.from_vocabulary(list(rarities), "terms", "counts")
+    weights = Vectors.dense(list(rarities.values()))
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    vectors = weighting.transform(counting.transform(documents))
+    with cached(vectors.select("features").where(F.array_size(F.unwrap_udt("features")["values"]) > 0)) as points:
+        clustering = KMeans(k=topics, maxIter=iterations, seed=seed, distanceMeasure="cosine")
+        return np.array(clustering.fit(for_iterating(points)).clusterCenters())
 
 
 def hate_topics(
-    comments: DataFrame, topics: int = 10, vocabulary_size: int = 20_000, iterations: int = 15, seed: int = 0
+    comments: DataFrame, topics: int = 12, vocabulary_size: int = 20_000, iterations: int = 15, seed: int = 0
 ) -> DataFrame:
-    """One row per hate comment, with its main ``topic``, that topic's leading words, and its share of the comment.
+    """One row per hate comment, with its ``topic``, that topic's leading words, and its ``similarity`` to it.
 
     The model's vocabulary is the most widespread words other than English stop words. A comment with none of them
     keeps its row and gets no topic.
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    content = F.filter(tokens(F.coalesce("preprocessed", F.lit(""))), lambda token: ~token.isin(stop_words))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    terms = F.array_except(tokens(F.coalesce("preprocessed", F.lit(""))), stop_words)
     hate = normalize(comments.where(service_hate()))
-    documents = checkpointed(hate.select("record_id", "video_id", F.array_distinct(content).alias("terms")))
-    usage = documents.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") > 1)
-    vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").take(vocabulary_size)]
-
-    if vocabulary:
-        bags = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
-        # Comments are short, so each is expected to be about few themes. Every step reads all of them.
-        model = LDA(
-            k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[0.1]
-        ).fit(bags)
-        leading = dict(model.describeTopics(_TERMS_PER_LABEL).select("topic", "termIndices").take(topics))
-        labels = [" ".join(vocabulary[index] for index in leading[topic]) for topic in range(topics)]
-        mixtures = model.transform(bags).withColumn("mixture", vector_to_array("topicDistribution"))
-    else:
-        labels, mixtures = [""], documents.withColumn("mixture", F.array(F.lit(0.0)))
-
-    share = F.nullif(F.array_max("mixture"), F.lit(0.0))
-    topic = (F.array_position("mixture", share) - 1).cast("int")
-    return mixtures.select(
+    documents = checkpointed(hate.select("record_id", "video_id", terms.alias("terms")))
+    rarities = _rarities(documents, vocabulary_size)
+    centres = _centres(documents, rarities, topics, iterations, seed) if rarities else np.zeros((1, 0))
+
+    vocabulary = np.array(list(rarities))
+    leading = (np.argsort(-centre)[: min(_TERMS_PER_LABEL, np.count_nonzero(centre))] for centre in centres)
+    labels = [" ".join(vocabulary[places]) for places in leading]
+    pulls = [(term, rarity, (rarity * column).tolist()) for (term, rarity), column in zip(rarities.items(), centres.T)]
+    model = comments.sparkSession.createDataFrame(pulls, "term string, rarity double, pulls array<double>")
+
+    # The broadcast model has at most ``vocabulary_size`` rows.
+    matched = documents.withColumn("term", F.explode_outer("terms")).join(F.broadcast(model), "term", "left")
+    pulled = matched.groupBy("record_id", "video_id").agg(
+        F.array(*[F.sum(F.col("pulls")[topic]) for topic in range(len(centres))]).alias("pulls"),
+        F.sqrt(F.sum(F.col("rarity") * F.col("rarity"))).alias("length"),
+    )
+    topic = (F.array_position("pulls", F.array_max("pulls")) - 1).cast("int")
+    return pulled.select(
         "record_id",
         "video_id",
         topic.alias("topic"),
         F.get(F.lit(labels), topic).alias("topic_terms"),
-        share.alias("topic_share"),
+        (F.array_max("pulls") / F.col("length")).alias("similarity"),
     )

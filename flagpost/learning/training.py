@@ -1,6 +1,5 @@
 """Jobs that train a text model on the past, save it to ``<output>/model`` and judge it on held-out comments."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,23 +7,21 @@ from pyspark.sql import functions as F
 
 from flagpost.analytics.review import confusion
 from flagpost.functions.labels import is_hate, service_scored
-from flagpost.learning.holdout import cutoff
+from flagpost.learning.fitting import cutoff
 from flagpost.learning.text_models import HateClassifier, ScoreRegressor
 from flagpost.operators.cleaning import normalize
 from flagpost.operators.feedback import with_verdicts
 from flagpost.session import checkpointed
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Training:
     """The outcome of a training job.
 
     Attributes:
-        scorer: the model.
-        comments: the comments that have a text, with ``record_id``, ``preprocessed``, ``held_out`` and their label.
-        report: how the model does on the held-out comments.
+        scorer: the model, as saved.
+        comments: the comments that have a text, with ``record_id``, ``preprocessed`` and ``held_out``.
+        report: how the model does on the held-out comments, as written to ``<output>/report``.
     """
 
     scorer: HateClassifier | ScoreRegressor
@@ -32,32 +29,33 @@ class Training:
     report: dict[str, float | None]
 
 
+def _with_text(comments: DataFrame) -> DataFrame:
+    return comments.withColumn("held_out", F.col("received_at") >= cutoff(comments)).where(F.col("text").isNotNull())
+
+
 def _cleaned(comments: DataFrame, *keep: str) -> DataFrame:
-    held_out = (F.col("received_at") >= cutoff(comments)).alias("held_out")
-    return normalize(comments.where(F.col("text").isNotNull())).select("record_id", "preprocessed", held_out, *keep)
+    return normalize(comments).select("record_id", "preprocessed", "held_out", *keep)
 
 
 def _report(scored: DataFrame, measures: list[Column], output: str) -> dict[str, float | None]:
     summary = checkpointed(scored.agg(*measures))
     summary.write.json(f"{output}/report", ignoreNullFields=False)
-    report = summary.first().asDict()
-    log.info("held-out quality of %s/model: %s", output, report)
-    return report
+    return summary.first().asDict()
 
 
 def train_classifier(comments: DataFrame, reviews: DataFrame, output: str) -> Training:
     """Learn moderators' verdicts from text. Precision and recall are those of the scorer at the usual threshold."""
-    rows = checkpointed(with_verdicts(_cleaned(comments), reviews))
-    judged = rows.dropna(subset="verdict")
+    comments = _with_text(comments)
+    judged = checkpointed(_cleaned(with_verdicts(comments, reviews, "inner"), "verdict"))
     examples = judged.where(~F.col("held_out")).withColumnRenamed("verdict", "label")
     model = HateClassifier.train(examples, f"{output}/model")
     measures = confusion(is_hate(F.col("score")), F.col("verdict"))
-    return Training(model, rows, _report(model(judged.where("held_out")), measures, output))
+    return Training(model, _cleaned(comments), _report(model(judged.where("held_out")), measures, output))
 
 
 def train_service_imitation(comments: DataFrame, output: str) -> Training:
-    """Learn the outside service's score from text."""
-    rows = checkpointed(_cleaned(comments, "service_score"))
+    """Learn the outside service's score from text. The resulting comments also have their ``service_score``."""
+    rows = checkpointed(_cleaned(_with_text(comments), "service_score"))
     scored = rows.where(service_scored())
     examples = scored.where(~F.col("held_out")).withColumnRenamed("service_score", "label")
     model = ScoreRegressor.train(examples, f"{output}/model")

@@ -1,24 +1,29 @@
 """Cleaning comment text for scoring, and measuring what cleaning does to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagpost.functions.text import CLEANING_STEPS, EMOJI, LETTER, clean_text, count_characters, count_html_tags
 from flagpost.operators.layout import with_costly_column
+from flagpost.session import built_once
+
+
+@built_once
+def _cleaned_text(drop_html: bool) -> Column:
+    return clean_text(F.col("text"), drop_html)
 
 
 def normalize(comments: DataFrame, drop_html: bool = False) -> DataFrame:
     """Add the cleaned ``text`` as ``preprocessed``. No row is dropped, and null stays null."""
-    return with_costly_column(comments, "preprocessed", clean_text(F.col("text"), drop_html))
+    return with_costly_column(comments, "preprocessed", _cleaned_text(drop_html))
 
 
 def compare_html_removal(comments: DataFrame) -> DataFrame:
     """Clean with HTML removal on, and add ``tags_removed`` and whether the result ``differs`` from the usual one."""
-    text = F.col("text")
-    differs = F.when(F.col("tags_removed") > 0, F.col("preprocessed") != clean_text(text)).otherwise(False)
+    differs = F.when(F.col("tags_removed") > 0, F.col("preprocessed") != _cleaned_text(False)).otherwise(False)
     return (
         normalize(comments, drop_html=True)
-        .withColumn("tags_removed", F.coalesce(count_html_tags(text), F.lit(0)))
+        .withColumn("tags_removed", F.coalesce(count_html_tags(F.col("text")), F.lit(0)))
         .withColumn("differs", differs)
     )
 

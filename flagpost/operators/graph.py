@@ -10,25 +10,30 @@ from flagpost.operators.layout import Salting, lookup
 from flagpost.session import cached, checkpointed, written
 
 
+def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
+    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", *keep)
+
+
+def _contraction(edges: DataFrame, draw: int) -> DataFrame:
+    """Where each ``node`` goes ``into``: two steps along the neighbours, itself included, that draw the lowest lot."""
+    lowest_lot = F.least(*[F.struct(F.xxhash64(F.lit(draw), end), F.col(end).alias("node")) for end in "ab"])
+    step = _both_ways(edges).groupBy("a").agg(F.min(lowest_lot)["node"])
+    return written(lookup(step.toDF("node", "via"), step.toDF("via", "into"), ["via"]).select("node", "into"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``, an arbitrary member that stands for its ``component``.
 
-    Every pass merges each node into the neighbour that draws the lowest lot, which shrinks any component by a
-    constant factor on average, so even a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020).
+    Every pass merges nodes by lot, which shrinks any component by a constant factor on average, so even a long chain
+    takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    ICDE 2020).
     """
     merges = []
     for draw in count():
-        ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest_lot = F.least(*[F.struct(F.xxhash64(F.lit(draw), end), F.col(end).alias("node")) for end in "ab"])
-        merge = checkpointed(
-            edges.select(F.inline(ends)).groupBy(F.col("a").alias("node")).agg(F.min(lowest_lot)["node"].alias("into"))
-        )
-        merges.append(merge)
+        merges.append(_contraction(edges, draw))
         for end in "ab":
-            edges = lookup(edges, merge.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
-        apart = edges.where(F.col("a") != F.col("b"))
-        edges = written(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            edges = lookup(edges, merges[-1].toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
+        edges = written(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
 
@@ -96,13 +101,8 @@ def _mergers(edges: DataFrame, members: DataFrame, items: DataFrame, total: floa
     )
     labelled = lookup(edges, members.select("member", F.col("community").alias("a")), ["member"])
     labelled = lookup(labelled, items.select("item", F.col("community").alias("b")), ["item"])
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    ties = written(
-        labelled.where(F.col("a") != F.col("b"))
-        .select(F.inline(both_ways), "weight")
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    crossing = _both_ways(labelled.where("a <> b"), "weight")
+    ties = written(crossing.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
     for end in "ab":
         ties = lookup(ties, volumes.toDF(end, f"{end}_members", f"{end}_items"), [end])
     by_chance = F.col("a_members") / total * F.col("b_items") + F.col("b_members") / total * F.col("a_items")

@@ -27,14 +27,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, size: int | None = None) -> DataFrame:
     """Give every core a share of an input that is too small to be scanned in parallel.
 
-    Call it ahead of costly per-row work. Larger inputs and streams are left as they are.
+    Call it ahead of costly per-row work. Larger inputs are left as they are. A stream needs its ``size`` in bytes.
     """
-    if frame.isStreaming:
-        return frame
-    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(frame) if size is None else size
     if _MIN_TASK_BYTES < size < cores * _MIN_SPLIT_BYTES:
         return frame.repartition(min(cores, math.ceil(size / _MIN_TASK_BYTES)))
     return frame
@@ -48,6 +47,21 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def _rows_per_key(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+
+
+def _is_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= _rows_per_key(frame) * _TYPICAL_ROW_BYTES
+
+
+def narrowed_to(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with a small ``batch``, cut a large ``dimension`` down to its keys, so it is not all shuffled."""
+    if _is_small(batch) and not _is_small(dimension):
+        return dimension.join(batch.select(key).distinct(), key, "semi")
+    return dimension
+
+
 @dataclass(frozen=True)
 class Salting:
     """Splits the hot keys of a many-to-one join into slices, and leaves all other keys alone."""
@@ -58,12 +72,11 @@ class Salting:
     @classmethod
     def measure(cls, facts: DataFrame, keys: Sequence[str], row_weight: int = 1) -> "Salting":
         """Count the keys of ``facts``. ``row_weight`` says how many ordinary rows one of its rows is worth."""
-        limit = int(facts.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
-        if estimated_bytes(facts) <= limit * _TYPICAL_ROW_BYTES:
+        if _is_small(facts):
             return cls(tuple(keys), None)
         hot = checkpointed(
             facts.groupBy(F.xxhash64(*keys).alias("_key"))
-            .agg(F.ceil(F.count("*") * row_weight / limit).alias("_slices"))
+            .agg(F.ceil(F.count("*") * row_weight / _rows_per_key(facts)).alias("_slices"))
             .where(F.col("_slices") > 1)
             .orderBy(F.desc("_slices"))
             .limit(MAX_HOT_KEYS)

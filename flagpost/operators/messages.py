@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from flagpost.functions.instants import format_instant
+from flagpost.functions.instants import format_instant, parse_instant
 from flagpost.functions.strict_json import (
     is_json,
     member,
@@ -18,6 +18,7 @@ from flagpost.functions.strict_json import (
 )
 from flagpost.operators.layout import with_costly_column
 from flagpost.schemas import ALERT, COMMENT, MESSAGE, REJECT, STRING, TIMESTAMP
+from flagpost.session import built_once
 
 
 def _payload_text() -> Column:
@@ -28,21 +29,26 @@ def _typed(value: Column, kind: DataType) -> Column:
     return string_value(value) if kind == STRING else number_value(value, kind)
 
 
-def _parse(messages: DataFrame, schema: StructType, needs_text: bool) -> DataFrame:
+@built_once
+def _decoder(schema: StructType, needs_text: bool) -> tuple[Column, dict[str, Column]]:
     parsed = F.col("_parsed")
     reason = F.when(
         parsed.isNull(),
         F.when(_payload_text().isNull(), "bad_utf8").when(is_json(_payload_text()), "not_object").otherwise("bad_json"),
     )
+    unusable = parsed.isNull()
     if needs_text:
         text = member(parsed, "text")
-        reason = reason.when(text.isNull(), "no_text").when(string_value(text).isNull(), "text_not_string")
-    values = [_typed(member(parsed, field.name), field.dataType).alias(field.name) for field in schema]
-    return (
-        with_costly_column(messages, "_parsed", parse_members(_payload_text(), schema.names))
-        .select(*messages.columns, reason.alias("reason"), *values)
-        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    )
+        unusable = string_value(text).isNull()
+        reason = reason.when(text.isNull(), "no_text").when(unusable, "text_not_string")
+    fields = {field.name: _typed(member(parsed, field.name), field.dataType) for field in schema}
+    columns = {"payload": F.when(unusable, F.col("payload")), "reason": reason, **fields}
+    return parse_members(_payload_text(), schema.names), columns
+
+
+def _parse(messages: DataFrame, schema: StructType, needs_text: bool) -> DataFrame:
+    members, columns = _decoder(schema, needs_text)
+    return with_costly_column(messages, "_parsed", members).withColumns(columns).drop("_parsed")
 
 
 def parse_comments(messages: DataFrame, schema: StructType = COMMENT) -> DataFrame:
@@ -71,6 +77,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT.names)
 
 
+@built_once
+def written_at() -> Column:
+    """The instant that a decoded ``timestamp`` names, or null."""
+    return parse_instant(F.col("timestamp"))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each message once. Redeliveries are whole copies, so they collapse before the shuffle."""
     return messages.select(*MESSAGE.names).distinct()

@@ -2,22 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flagpost.functions.instants import parse_instant
 from flagpost.functions.labels import HATE, HATE_THRESHOLD, result_table, sentiment_label
 from flagpost.operators.cleaning import normalize
+from flagpost.operators.messages import written_at
 from flagpost.operators.scoring import Scorer
-from flagpost.schemas import RESULT, STRING
+from flagpost.schemas import RESULT, STRING, record
+from flagpost.session import built_once
+
+
+@built_once
+def _labels(threshold: float) -> dict[str, Column]:
+    score = F.col("score")
+    return {"score": F.coalesce(score, F.lit(float("nan"))), "sentiment": sentiment_label(score, threshold)}
 
 
 def label(scored: DataFrame, threshold: float = HATE_THRESHOLD) -> DataFrame:
     """Add ``sentiment``. A row without a score is labelled ``NA`` and its score becomes NaN."""
-    score = F.col("score")
-    return scored.withColumns(
-        {"score": F.coalesce(score, F.lit(float("nan"))), "sentiment": sentiment_label(score, threshold)}
-    )
+    return scored.withColumns(_labels(threshold))
 
 
 def without_working_columns(labelled: DataFrame) -> DataFrame:
@@ -43,8 +48,8 @@ def normal_rows(results: DataFrame) -> DataFrame:
 def conform(results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, then the eight result columns. A timestamp that names no instant becomes null."""
     if results.schema["timestamp"].dataType == STRING:
-        results = results.withColumn("timestamp", parse_instant(F.col("timestamp")))
-    return results.select(*keep, *[F.col(field.name).cast(field.dataType) for field in RESULT])
+        results = results.withColumn("timestamp", written_at())
+    return results.to(record(StructType([results.schema[name] for name in keep]), RESULT))
 
 
 def route(results: DataFrame) -> DataFrame:

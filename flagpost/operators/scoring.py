@@ -17,7 +17,7 @@ from flagpost.functions.labels import is_scored
 from flagpost.functions.text import tokens
 from flagpost.operators.layout import lookup, with_costly_column
 from flagpost.schemas import DOUBLE, STRING, record
-from flagpost.session import checkpointed
+from flagpost.session import built_once, checkpointed
 from flagpost.sources.store import AppendTable
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -35,6 +35,12 @@ def is_repeatable(scorer: Scorer) -> bool:
     return getattr(scorer, "repeatable", False)
 
 
+@built_once
+def _valence_of_each_token(buckets: str, size: int) -> Column:
+    filed = F.from_json(F.lit(buckets), "array<map<string, int>>")
+    return F.transform(tokens(F.col("preprocessed")), lambda token: filed[F.pmod(F.hash(token), F.lit(size))][token])
+
+
 class LexiconScorer:
     """Scores a text by the valences of its tokens in a table of unique ``term`` and integer ``valence``.
 
@@ -59,20 +65,17 @@ class LexiconScorer:
     def tally(self, comments: DataFrame) -> DataFrame:
         """Add the ``score`` and what it is made of: ``tokens``, ``hits`` and ``valence_sum``."""
         tallied = self._tally_by_join(comments) if self._buckets is None else self._tally_inline(comments)
-        total = F.col("valence_sum").cast("double")
-        return tallied.withColumn("score", total / F.sqrt(total * total + SCORE_DAMPING))
+        score = F.expr(f"valence_sum / sqrt(valence_sum * valence_sum + {SCORE_DAMPING})")
+        return with_costly_column(tallied, "score", score)
 
     def _tally_inline(self, comments: DataFrame) -> DataFrame:
-        buckets = F.from_json(F.lit(json.dumps(self._buckets)), "array<map<string, int>>")
-        size = F.lit(len(self._buckets))
-        per_token = F.transform(tokens(F.col("preprocessed")), lambda word: buckets[F.pmod(F.hash(word), size)][word])
-        hits = F.array_compact("_valences")
-        return with_costly_column(comments, "_valences", per_token).select(
-            *comments.columns,
-            F.array_size("_valences").alias("tokens"),
-            F.array_size(hits).alias("hits"),
-            F.aggregate(hits, F.lit(0).cast("long"), lambda total, valence: total + valence).alias("valence_sum"),
-        )
+        valences = _valence_of_each_token(json.dumps(self._buckets), len(self._buckets))
+        tallies = {
+            "tokens": F.expr("array_size(_valences)"),
+            "hits": F.expr("array_size(array_compact(_valences))"),
+            "valence_sum": F.expr("aggregate(_valences, 0L, (total, valence) -> total + coalesce(valence, 0))"),
+        }
+        return with_costly_column(comments, "_valences", valences).withColumns(tallies).drop("_valences")
 
     def _tally_by_join(self, comments: DataFrame) -> DataFrame:
         if comments.isStreaming:

@@ -7,6 +7,7 @@ from flagpost.functions.ordering import last_by
 from flagpost.functions.strict_json import parse_object
 from flagpost.operators.layout import with_costly_column
 from flagpost.schemas import SEARCH_PAYLOAD
+from flagpost.session import built_once
 
 VIDEOS_PER_SEARCH = 10
 
@@ -26,31 +27,32 @@ def _items_of_kind(kind: str) -> Column:
     return F.filter("items", lambda item: _is_kind(item, kind))
 
 
+@built_once
+def _listed_items() -> Column:
+    return F.coalesce(parse_object(F.col("payload"), SEARCH_PAYLOAD)["items"], F.array())
+
+
+@built_once
+def _item_columns() -> dict[str, Column]:
+    item = F.col("item")
+    return {
+        "kind": F.coalesce(*[F.when(_is_kind(item, kind), kind) for kind in KINDS]),
+        "resource_id": F.coalesce(*[F.when(_is_kind(item, kind), item["id"][key]) for kind, (_, key) in KINDS.items()]),
+        "title": F.col("item.snippet.title"),
+        "description": F.col("item.snippet.description"),
+        "url": F.col("item.snippet.thumbnails.default.url"),
+    }
+
+
 def parse_searches(searches: DataFrame) -> DataFrame:
     """Replace ``payload`` with its list of ``items``, which is empty if the payload is unreadable or has none."""
-    items = F.coalesce(parse_object(F.col("payload"), SEARCH_PAYLOAD)["items"], F.array())
-    return with_costly_column(searches, "items", items).drop("payload")
+    return with_costly_column(searches, "items", _listed_items()).drop("payload")
 
 
 def search_items(searches: DataFrame) -> DataFrame:
     """One row per item, with its place ``pos`` in the list. ``kind`` is null for an item of an unknown kind."""
-    item = F.col("item")
-    return (
-        parse_searches(searches)
-        .select("*", F.posexplode("items").alias("pos", "item"))
-        .withColumns(
-            {
-                "kind": F.coalesce(*[F.when(_is_kind(item, kind), kind) for kind in KINDS]),
-                "resource_id": F.coalesce(
-                    *[F.when(_is_kind(item, kind), item["id"][key]) for kind, (_, key) in KINDS.items()]
-                ),
-                "title": F.col("item.snippet.title"),
-                "description": F.col("item.snippet.description"),
-                "url": F.col("item.snippet.thumbnails.default.url"),
-            }
-        )
-        .drop("items", "item")
-    )
+    listed = parse_searches(searches).select("*", F.posexplode("items").alias("pos", "item"))
+    return listed.withColumns(_item_columns()).drop("items", "item")
 
 
 def resources(searches: DataFrame, *kinds: str) -> DataFrame:

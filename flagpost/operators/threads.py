@@ -1,6 +1,6 @@
 """Landed pages of comment threads: which pages belong to a crawl, and the comments on them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,53 +10,49 @@ from flagpost.functions.strict_json import parse_object
 from flagpost.operators.layout import lookup, with_costly_column
 from flagpost.operators.searches import VIDEOS_PER_SEARCH, select_videos
 from flagpost.schemas import COMMENT, PAGE_OUTLINE, PAGE_PAYLOAD
-from flagpost.session import checkpointed
+from flagpost.session import built_once, checkpointed
 
 THREADS_PER_PAGE = 100
 THREAD_KEY = ("video_id", "page_no", "thread_pos")
 
+# The embedded replies of a ``thread``, which count only if it declares that it has some.
+_REPLIES = "coalesce(if(thread.snippet.totalReplyCount > 0, thread.replies.comments, null), array())"
+
+
+@built_once
+def _parsed_payload(schema: StructType) -> Column:
+    return parse_object(F.col("payload"), schema)
+
 
 def parse_pages(pages: DataFrame, schema: StructType = PAGE_PAYLOAD) -> DataFrame:
     """Add whether the payload is ``readable``, its ``items``, and ``next_token``, null if the page ends a crawl."""
-    return with_costly_column(pages, "_page", parse_object(F.col("payload"), schema)).select(
-        *pages.columns,
-        F.col("_page").isNotNull().alias("readable"),
-        F.nullif("_page.nextPageToken", F.lit("")).alias("next_token"),
-        "_page.items",
+    return (
+        with_costly_column(pages, "page", _parsed_payload(schema))
+        .selectExpr("*", "page IS NOT NULL AS readable", "nullif(page.nextPageToken, '') AS next_token", "page.items")
+        .drop("page")
     )
 
 
-def _replies(thread: Column) -> Column:
-    """The embedded replies, which count only if the thread declares that it has some."""
-    return F.coalesce(F.when(thread["snippet"]["totalReplyCount"] > 0, thread["replies"]["comments"]), F.array())
-
-
 def comments_on(parsed_pages: DataFrame, min_replies: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """One row per top-level comment (``reply_pos`` 0) and reply (from 1) in threads with enough replies.
 
     ``parent_user_id`` is the author whom a reply answers, and null for a top-level comment. The page's columns in
     ``keep`` are passed on.
     """
-    thread = F.col("thread")
-    opener = thread["snippet"]["topLevelComment"]
     return (
-        parsed_pages.select("video_id", "page_no", *keep, F.posexplode("items").alias("thread_pos", "thread"))
-        .where(F.array_size(_replies(thread)) >= min_replies)
-        .select(
-            *THREAD_KEY,
-            *keep,
-            opener["snippet"]["authorChannelId"]["value"].alias("opened_by"),
-            F.posexplode(F.concat(F.array(opener), _replies(thread))).alias("reply_pos", "comment"),
-        )
-        .select(
+        parsed_pages.selectExpr("video_id", "page_no", *keep, "posexplode(items) AS (thread_pos, thread)")
+        .selectExpr(*THREAD_KEY, *keep, "thread.snippet.topLevelComment AS opener", f"{_REPLIES} AS replies")
+        .where(F.array_size("replies") >= min_replies)
+        .selectExpr("*", "posexplode(concat(array(opener), replies)) AS (reply_pos, post)")
+        .selectExpr(
             *THREAD_KEY,
             "reply_pos",
-            F.col("comment.snippet.publishedAt").alias("timestamp"),
-            F.col("comment.snippet.textDisplay").alias("text"),
-            F.col("comment.snippet.authorDisplayName").alias("user_name"),
-            F.col("comment.snippet.authorChannelId.value").alias("user_id"),
-            F.col("comment.snippet.authorChannelUrl").alias("user_profile"),
-            F.when(F.col("reply_pos") > 0, F.col("opened_by")).alias("parent_user_id"),
+            "post.snippet.publishedAt AS timestamp",
+            "post.snippet.textDisplay AS text",
+            "post.snippet.authorDisplayName AS user_name",
+            "post.snippet.authorChannelId.value AS user_id",
+            "post.snippet.authorChannelUrl AS user_profile",
+            "if(reply_pos > 0, opener.snippet.authorChannelId.value, null) AS parent_user_id",
             *keep,
         )
     )
@@ -68,18 +64,17 @@ def flatten(pages: DataFrame, min_replies: int = 0) -> DataFrame:
 
 
 def _page_outlines(pages: DataFrame) -> DataFrame:
-    def total(per_thread: Callable[[Column], Column]) -> Column:
-        added = F.aggregate("items", F.lit(0).cast("long"), lambda so_far, thread: so_far + per_thread(thread))
-        return F.coalesce(added, F.lit(0))
+    def total(per_thread: str) -> str:
+        return f"coalesce(aggregate(items, 0L, (so_far, thread) -> so_far + {per_thread}), 0)"
 
-    return parse_pages(pages, PAGE_OUTLINE).select(
+    return parse_pages(pages, PAGE_OUTLINE).selectExpr(
         "video_id",
         "page_no",
         "next_token",
-        F.coalesce(F.array_size("items"), F.lit(0)).alias("threads"),
-        F.col("items").isNull().alias("failed"),
-        total(lambda thread: F.greatest(thread["snippet"]["totalReplyCount"], F.lit(0))).alias("replies_declared"),
-        total(lambda thread: F.array_size(_replies(thread))).alias("replies_fetched"),
+        "coalesce(array_size(items), 0) AS threads",
+        "items IS NULL AS failed",
+        total("greatest(thread.snippet.totalReplyCount, 0)") + " AS replies_declared",
+        total(f"array_size({_REPLIES})") + " AS replies_fetched",
     )
 
 

@@ -33,14 +33,15 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_hate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of comments and hate per video and hour."""
     data, job = DataFolder(spark, data_dir), HourlyHateCounts(spark, scratch_folder(spark, "hourly"))
-    job.start(data.stream("comment_messages"), LexiconScorer(data.table("sentiment_lexicon")), mode=TO_COMPLETION)
+    scorer = LexiconScorer(data.table("sentiment_lexicon"))
+    job.start(data.spread_stream("comment_messages"), scorer, mode=TO_COMPLETION)
     return job.counts.read()
 
 
 def stream_join_service_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with every answer that the service gave within ten minutes, or as ``NA`` without one."""
     data, job = DataFolder(spark, data_dir), AnswerMatcher(spark, scratch_folder(spark, "answers"))
-    job.start(data.stream("comment_messages"), data.stream("service_calls"), TO_COMPLETION)
+    job.start(data.spread_stream("comment_messages"), data.stream("service_calls"), TO_COMPLETION)
     return job.results.read()
 
 
@@ -68,7 +69,7 @@ def stream_author_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with its video's title and its author's totals."""
     data, job = DataFolder(spark, data_dir), AlertEnricher(spark, scratch_folder(spark, "enriched"))
-    searches, comments = data.table("search_responses"), data.table("video_comments")
+    searches, comments = data.spread_table("search_responses"), data.table("video_comments")
     job.start(data.stream("alert_messages"), searches, comments, TO_COMPLETION)
     enriched = job.enriched.read()
     return enriched.select("message_id", "video_id", "user_id", "score", "title", "author_comments", "author_hate")

@@ -6,21 +6,23 @@ from pyspark.sql import functions as F
 from flagpost.functions.labels import service_scored
 from flagpost.jobs.outputs import Outputs
 from flagpost.learning import calibration, risk, topics
-from flagpost.learning.text_models import HateClassifier
 from flagpost.learning.training import train_classifier, train_service_imitation
+from flagpost.operators.feedback import with_verdicts
 from flagpost.operators.moderation import label
 from flagpost.schemas import LONG, record
 from flagpost.session import scratch_folder
 from flagpost.sources.tables import DataFolder
-from flagpost.streaming.moderation import moderate_messages
+from flagpost.streaming.moderation import moderate_with_classifier
 from flagpost.streaming.runner import TO_COMPLETION
 
 
 def train_hate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier on moderators' verdicts; its probability of hate for every stored comment."""
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "classifier")
-    training = train_classifier(data.spread_table("video_comments"), data.table("moderator_reviews"), output)
-    return training.scorer.with_probability(training.comments).select("record_id", "verdict", "held_out", "p_hate")
+    reviews = data.table("moderator_reviews")
+    training = train_classifier(data.spread_table("video_comments"), reviews, output)
+    scored = training.scorer.with_probability(training.comments)
+    return with_verdicts(scored, reviews).select("record_id", "verdict", "held_out", "p_hate")
 
 
 def stream_with_learned_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +30,8 @@ def stream_with_learned_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     data, root = DataFolder(spark, data_dir), scratch_folder(spark, "learned-moderation")
     train_classifier(data.spread_table("video_comments"), data.table("moderator_reviews"), f"{root}/classifier")
     outputs = Outputs(spark, f"{root}/moderated", carry=record(message_id=LONG))
-    scorer = HateClassifier.load(f"{root}/classifier/model")
-    moderate_messages(spark, data.path("comment_messages"), outputs, scorer, mode=TO_COMPLETION)
+    model = f"{root}/classifier/model"
+    moderate_with_classifier(spark, data.path("comment_messages"), outputs, model, mode=TO_COMPLETION)
     return outputs.tables.read().select("message_id", "text", "score", "sentiment", "table_name")
 
 

@@ -1,6 +1,5 @@
 """Moderation from end to end, and each of its stages."""
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +11,11 @@ from flagpost.operators import moderation
 from flagpost.operators.cleaning import normalize
 from flagpost.operators.messages import accepted, parse_alerts, parse_comments
 from flagpost.operators.scoring import LexiconScorer
-from flagpost.schemas import ALERT, COMMENT, LONG, RESULT, record
+from flagpost.schemas import ALERT, COMMENT, RESULT, record
 from flagpost.session import scratch_folder
-from flagpost.sources.tables import DataFolder, halves_by_time
-from flagpost.sources.topics import ParquetTopic
+from flagpost.sources.tables import DataFolder
 from flagpost.streaming.alerts import AlertConsumer
+from flagpost.streaming.drill import recovery_drill
 from flagpost.streaming.moderation import moderate_messages
 from flagpost.streaming.runner import TO_COMPLETION
 
@@ -43,37 +42,10 @@ def moderate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_sinks(outputs)
 
 
-class _UnreachableTopic(ParquetTopic):
-    """An alert topic that is down, so that a batch breaks off after its tables are written."""
-
-    MESSAGE = "recovery drill: the alert topic is unreachable"
-
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
-        raise ConnectionError(self.MESSAGE)
-
-
 def moderate_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill for the moderation stream; how often each message is then found in each output.
-
-    The deliveries land in two batches. The first breaks off between its tables and its alerts. A restart completes
-    it and takes the second, and a last start finds nothing to do.
-    """
-    data, root = DataFolder(spark, data_dir), scratch_folder(spark, "recovery")
-    landing, scorer, carry = f"{root}/landing", _lexicon_scorer(data), record(message_id=LONG)
-    outputs = Outputs(spark, f"{root}/moderated", carry=carry)
-    impaired = Outputs(spark, outputs.root, _UnreachableTopic(spark, f"{outputs.root}/alerts"), carry)
-    first, second = halves_by_time(data.table("comment_messages"), "publish_time")
-
-    first.write.parquet(landing)
-    try:
-        moderate_messages(spark, landing, impaired, scorer, mode=TO_COMPLETION)
-    except StreamingQueryException as error:
-        if _UnreachableTopic.MESSAGE not in str(error):
-            raise
-    second.write.mode("append").parquet(landing)
-    moderate_messages(spark, landing, outputs, scorer, mode=TO_COMPLETION)
-    moderate_messages(spark, landing, outputs, scorer, mode=TO_COMPLETION)
-
+    """Break the moderation stream between two sink writes and restart it; how often each output has each message."""
+    data = DataFolder(spark, data_dir)
+    outputs = recovery_drill(data.table("comment_messages"), scratch_folder(spark, "recovery"), _lexicon_scorer(data))
     rejects = outputs.rejects.read().select(F.lit("rejects").alias("sink"), "message_id")
     found = _all_sinks(outputs).select("sink", "message_id").unionByName(rejects)
     return found.groupBy("sink", "message_id").agg(F.count("*").alias("copies"))

@@ -34,6 +34,11 @@ def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.repeat_offenders(DataFolder(spark, data_dir).table("video_comments"))
 
 
+def label_changing_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that were edited into hate, or out of it."""
+    return authors.label_changing_edits(DataFolder(spark, data_dir).table("video_comments"))
+
+
 def author_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display names that each author has gone by, and when."""
     return authors.name_history(DataFolder(spark, data_dir).table("video_comments"))
@@ -42,7 +47,8 @@ def author_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_author_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with its author's record as known when it was published."""
     data = DataFolder(spark, data_dir)
-    return alerts.author_history(accepted(parse_alerts(data.table("alert_messages"))), data.table("video_comments"))
+    decoded = accepted(parse_alerts(data.spread_table("alert_messages")))
+    return alerts.author_history(decoded, data.table("video_comments"))
 
 
 def hate_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +56,12 @@ def hate_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.telling_terms(DataFolder(spark, data_dir).spread_table("video_comments"))
 
 
+def disguised_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings with which authors get hostile terms past the word list."""
+    data = DataFolder(spark, data_dir)
+    return wording.disguised_terms(data.spread_table("video_comments"), data.table("sentiment_lexicon"))
+
+
 def mention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The handles that hate comments mention."""
     return wording.mention_targets(DataFolder(spark, data_dir).table("video_comments"))
@@ -94,6 +106,17 @@ def worst_comments_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.queue(data.table("video_comments"), data.table("moderator_reviews"))
 
 
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's hate comments got a verdict, and how soon."""
+    data = DataFolder(spark, data_dir)
+    return review.turnaround(data.table("video_comments"), data.table("moderator_reviews"))
+
+
+def moderator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each moderator sides with the others who judged the same comment."""
+    return review.moderator_agreement(DataFolder(spark, data_dir).table("moderator_reviews"))
+
+
 def threshold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume, precision and recall at each threshold from -1.0 to 0.0."""
     data = DataFolder(spark, data_dir)

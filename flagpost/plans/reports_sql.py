@@ -1,6 +1,6 @@
 """What the plans in :mod:`flagpost.plans.reports` return, in DuckDB SQL."""
 
-from flagpost.plans.shared_sql import cleaned, lower, statement, words
+from flagpost.plans.shared_sql import cleaned, lower, statement, tokens, words
 
 HATE_RATE_BY_VIDEO = statement("""
     SELECT video_id, count(*) AS comments, count(*) FILTER (hateful) AS hate,
@@ -51,6 +51,14 @@ REPEAT_OFFENDERS = statement("""
           WHERE hateful AND user_id IS NOT NULL AND video_id IS NOT NULL AND timestamp IS NOT NULL)
     LEFT JOIN latest_names USING (user_id) GROUP BY user_id, user_name HAVING offences >= 3""")
 
+LABEL_CHANGING_EDITS = statement("""
+    SELECT video_id, user_id, timestamp, if(hateful, 'turned_hateful', 'toned_down') AS change,
+           first_value(text) OVER versions AS original_text, text AS edited_text, record_id
+    FROM stored WHERE has_score AND COLUMNS(['video_id', 'user_id', 'timestamp', 'text']) IS NOT NULL
+    WINDOW versions AS (PARTITION BY video_id, user_id, timestamp ORDER BY received_at, record_id)
+    QUALIFY lead(record_id) OVER versions IS NULL AND text <> original_text
+        AND hateful <> first_value(hateful) OVER versions""")
+
 AUTHOR_NAME_HISTORY = statement("""
     WITH marked AS (
         SELECT *, user_name IS DISTINCT FROM lag(user_name) OVER (PARTITION BY user_id ORDER BY timestamp, record_id)
@@ -81,6 +89,26 @@ HATE_TERMS = statement(f"""
     FROM (SELECT hateful, unnest(list_distinct({words("message")})) AS term FROM usable)
     GROUP BY term HAVING hate_rows >= 5""")
 
+
+def _skeleton(word: str) -> str:
+    disguises, letters = "013457$ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ", "oieastsabcdefghijklmnopqrstuvwxyz"
+    plain = rf"regexp_extract_all(translate({word}, '{disguises}', '{letters}'), '\pL')"
+    return f"list_filter({plain}, lambda letter, place: place = 1 OR letter <> {plain}[place - 1])"
+
+
+DISGUISED_TERMS = statement(rf"""
+    WITH spellings AS (
+        SELECT regexp_replace(written, '^[^\pL0-9$]+|[^\pL0-9$]+$', '', 'g') AS spelling,
+               count(DISTINCT record_id) AS comments, count(DISTINCT record_id) FILTER (hateful) AS hate
+        FROM (SELECT record_id, hateful, unnest({words(lower("text"))}) AS written FROM stored) GROUP BY spelling),
+    suspects AS (
+        SELECT spelling, term, valence, comments, hate, {tokens(cleaned("spelling"))} AS seen
+        FROM spellings JOIN sentiment_lexicon ON {_skeleton("spelling")} = {_skeleton("term")}
+        WHERE valence <= -2 AND regexp_full_match(term, '\p{{Ll}}+')
+        QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY valence, term) = 1)
+    SELECT * EXCLUDE (seen) FROM suspects
+    WHERE length(spelling) >= length(term) AND NOT list_has_any(seen, (SELECT list(term) FROM sentiment_lexicon))""")
+
 MENTION_TARGETS = statement(rf"""
     WITH mentions AS (
         SELECT DISTINCT record_id, user_id, video_id, hateful, {lower("written")} AS handle
@@ -122,7 +150,8 @@ RAID_GROUPS = statement("""
               FROM stored WHERE user_id IS NOT NULL AND video_id IS NOT NULL AND timestamp IS NOT NULL
               GROUP BY video_id, date_trunc('hour', timestamp)
               HAVING 2 * count(*) FILTER (hateful) > count(*) FILTER (has_score) AND len(authors) >= 3)),
-    allies AS (SELECT DISTINCT one.user_id, other.user_id AS ally FROM raiders AS one JOIN raiders AS other USING (raid)),
+    allies AS (
+        SELECT DISTINCT one.user_id, other.user_id AS ally FROM raiders AS one JOIN raiders AS other USING (raid)),
     reach(origin, user_id) AS (
         SELECT user_id, user_id FROM allies GROUP BY user_id HAVING user_id = min(ally)
         UNION SELECT origin, ally FROM reach JOIN allies USING (user_id)),
@@ -162,6 +191,27 @@ WORST_COMMENTS_PER_VIDEO = statement("""
            record_id, user_id, text, service_score, count(*) OVER (PARTITION BY video_id) AS waiting
     FROM stored ANTI JOIN verdicts USING (record_id) WHERE hateful AND video_id IS NOT NULL QUALIFY queue_rank <= 10""")
 
+REVIEW_TURNAROUND = statement("""
+    SELECT received_at::DATE AS day, count(*) AS hate, count(judged_at) AS judged,
+           count(*) FILTER (judged_at <= received_at + INTERVAL 24 HOUR) AS judged_in_time,
+           avg((epoch_us(judged_at) - epoch_us(received_at)) / 3.6e9) AS mean_wait_hours
+    FROM (SELECT *, (SELECT min(reviewed_at) FROM moderator_reviews AS review
+                     WHERE review.record_id = stored.record_id AND is_hate IS NOT NULL) AS judged_at
+          FROM stored WHERE hateful)
+    GROUP BY day""")
+
+MODERATOR_AGREEMENT = statement("""
+    WITH own AS (
+        SELECT record_id, reviewer AS moderator, last(is_hate ORDER BY reviewed_at, review_id) AS verdict
+        FROM moderator_reviews WHERE is_hate IS NOT NULL GROUP BY ALL)
+    SELECT moderator, count(*) AS judged, count(*) FILTER (verdict) AS called_hate,
+           count(*) FILTER (backing <> 0.5) AS compared, count(*) FILTER (backing > 0.5) AS agreed,
+           agreed / nullif(compared, 0) AS agreement
+    FROM (SELECT *, (SELECT avg((other.verdict = this.verdict)::INT) FROM own AS other
+                     WHERE other.record_id = this.record_id AND other.moderator <> this.moderator) AS backing
+          FROM own AS this)
+    GROUP BY moderator""")
+
 THRESHOLD_EVALUATION = statement("""
     SELECT tenths::INT AS threshold_tenths, count(*) FILTER (flag) AS flagged,
            count(*) FILTER (flag AND verdict) AS true_pos, count(*) FILTER (flag AND NOT verdict) AS false_pos,
@@ -199,7 +249,8 @@ SERVICE_OUTAGES = statement("""
         JOIN (SELECT hour, hour - to_hours(row_number() OVER (ORDER BY hour)) AS outage FROM bad)
         ON hour = date_trunc('hour', called_at))
     SELECT min(hour) AS outage_start, max(hour) + INTERVAL 1 HOUR AS outage_end, count(*) AS calls,
-           count(*) FILTER (answer IS NULL) AS failed, count(DISTINCT message_id) FILTER (answer IS NULL) AS messages_hit,
+           count(*) FILTER (answer IS NULL) AS failed,
+           count(DISTINCT message_id) FILTER (answer IS NULL) AS messages_hit,
            first(error_code ORDER BY alike DESC, error_code) FILTER (answer IS NULL AND error_code IS NOT NULL)
            AS top_error
     FROM (SELECT *, count(*) FILTER (answer IS NULL) OVER (PARTITION BY outage, error_code) AS alike FROM in_outage)

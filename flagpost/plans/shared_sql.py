@@ -198,7 +198,8 @@ _RELATIONS = {
     "chained_pages": """
         SELECT * EXCLUDE (items) FROM parsed_pages AS page WHERE NOT EXISTS (
             SELECT 1 FROM parsed_pages AS earlier
-            WHERE earlier.video_id = page.video_id AND earlier.page_no < page.page_no AND earlier.next_token IS NULL)""",
+            WHERE earlier.video_id = page.video_id AND earlier.page_no < page.page_no
+              AND earlier.next_token IS NULL)""",
     "page_threads": """
         SELECT video_id, page_no, (place - 1)::INT AS thread_pos, thread -> '$.snippet.topLevelComment' AS opener,
                (thread ->> '$.snippet.totalReplyCount')::BIGINT AS declared,

@@ -1,21 +1,41 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Recording the Python line behind every column, for error messages, would triple the cost of building a query.
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session that shows times in UTC. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("flagpost").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("flagpost")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the columns that ``build`` returns, for each of its arguments and each Spark context.
+
+    Every operation on a column is a call into the JVM. A large expression takes tenths of a second to assemble,
+    which a stream would otherwise spend again on every micro-batch.
+    """
+    remembered = functools.lru_cache(maxsize=32)(lambda context, *args: build(*args))
+
+    @functools.wraps(build)
+    def recall(*args):
+        return remembered(SparkContext.getOrCreate(), *args)
+
+    return recall
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -23,7 +23,8 @@ class Folder:
     """A location on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -35,6 +36,10 @@ class Folder:
     def child_names(self) -> list[str]:
         return [child.getPath().getName() for child in self._files.listStatus(self._path)] if self.exists() else []
 
+    def copy_to(self, target: "Folder") -> None:
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._files, self._path, target._files, target._path, False, self._files.getConf())
+
     def rename_to(self, target: "Folder") -> None:
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -75,7 +80,7 @@ class AppendTable:
 
     def write(self, frame: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Commit ``frame`` as the given batch. If the batch exists, ``frame`` is not even computed."""
-        writer = frame.select(*self.schema.names).to(self.schema).write.format(self.file_format)
+        writer = frame.to(self.schema).write.format(self.file_format)
         write_once(self.spark, self.batch_path(batch), writer.partitionBy(*partition_by).save)
 
     def append_unseen(self, frame: DataFrame, key: str) -> int:

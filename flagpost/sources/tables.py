@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from flagpost.operators.layout import spread
+from flagpost.operators.layout import estimated_bytes, spread
 from flagpost.schemas import TABLES
 
 # A stream with a backlog takes this much input per core into one micro-batch.
@@ -72,3 +72,7 @@ class DataFolder:
     def stream(self, name: str) -> DataFrame:
         """The table as a stream."""
         return stream_table(self.spark, name, self.path(name))
+
+    def spread_stream(self, name: str) -> DataFrame:
+        """The table as a stream, laid out for parsing or cleaning every row."""
+        return spread(self.stream(name), estimated_bytes(self.table(name)))

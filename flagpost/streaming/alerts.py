@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from flagpost.analytics import alerts as cases
-from flagpost.functions.instants import parse_instant, shifted
-from flagpost.operators.layout import lookup
-from flagpost.operators.messages import accepted, parse_alerts, rejected
+from flagpost.functions.instants import shifted
+from flagpost.operators.layout import lookup, narrowed_to, spread
+from flagpost.operators.messages import accepted, parse_alerts, rejected, written_at
 from flagpost.operators.searches import video_catalog, video_sightings
 from flagpost.schemas import ALERT, DOUBLE, LONG, REJECT, STRING, TIMESTAMP, record
-from flagpost.session import cached, checkpointed
+from flagpost.session import cached, checkpointed, written
 from flagpost.sources.store import AppendTable, KeyedTable
 from flagpost.sources.topics import Topic, open_topic
 from flagpost.streaming.history import EventHistory, near_in_time
@@ -22,6 +22,10 @@ from flagpost.streaming.runner import IN_BACKGROUND, BatchHandler, RunMode, run_
 DECODED_ALERT = record(record(message_id=LONG, publish_time=TIMESTAMP), ALERT)
 
 
+def _decoded(deliveries: DataFrame) -> DataFrame:
+    return accepted(parse_alerts(spread(deliveries)))
+
+
 class AlertConsumer:
     """Decodes every delivery into a typed record and hands it on; one that is no JSON object goes to ``rejects``.
 
@@ -41,7 +45,7 @@ class AlertConsumer:
         return run_stream(open_topic(self.spark, source).stream(), self._consume, self.output, mode)
 
     def _consume(self, deliveries: DataFrame, batch: int) -> None:
-        with cached(parse_alerts(deliveries)) as parsed:
+        with cached(parse_alerts(spread(deliveries))) as parsed:
             self.rejects.write(rejected(parsed), batch)
             self.hand_on(accepted(parsed), batch)
 
@@ -59,12 +63,13 @@ class AlertEnricher:
         self, messages: DataFrame, searches: DataFrame, comments: DataFrame, mode: RunMode = IN_BACKGROUND
     ) -> StreamingQuery:
         """Follow a stream of alert deliveries. The two tables at rest are summarised once per start."""
-        titles = checkpointed(video_catalog(video_sightings(searches)).select("video_id", "title"))
-        authors = checkpointed(cases.author_totals(comments))
+        titles = written(video_catalog(video_sightings(searches)).select("video_id", "title"))
+        authors = written(cases.author_totals(comments))
 
         def enrich(deliveries: DataFrame, batch: int) -> None:
-            with cached(accepted(parse_alerts(deliveries))) as alerts:
-                joined = lookup(lookup(alerts, titles, ["video_id"], "left"), authors, ["user_id"], "left")
+            with cached(_decoded(deliveries)) as alerts:
+                titled = lookup(alerts, narrowed_to(titles, alerts, "video_id"), ["video_id"], "left")
+                joined = lookup(titled, narrowed_to(authors, alerts, "user_id"), ["user_id"], "left")
                 self.enriched.write(joined.fillna(0, ["author_comments", "author_hate"]), batch)
 
         return run_stream(messages, enrich, self.output, mode)
@@ -86,11 +91,10 @@ class SurgeWatch:
 
     def start(self, messages: DataFrame, mode: RunMode = IN_BACKGROUND) -> StreamingQuery:
         """Follow a stream of alert deliveries."""
-        alerts = accepted(parse_alerts(messages)).dropna(subset=["video_id", "user_id"])
-        return run_stream(alerts.select(*self.EVENT.names), self._recount, self.output, mode)
+        return run_stream(messages, self._recount, self.output, mode)
 
-    def _recount(self, alerts: DataFrame, batch: int) -> None:
-        fresh = self.alerts.admit(alerts, batch)
+    def _recount(self, deliveries: DataFrame, batch: int) -> None:
+        fresh = self.alerts.admit(_decoded(deliveries).dropna(subset=["video_id", "user_id"]), batch)
         windowed = cases.in_surge_windows(fresh)
         if batch:
             earlier = near_in_time(self.alerts.before(batch), fresh, "publish_time", cases.SURGE_WINDOW)
@@ -116,12 +120,11 @@ class SessionTracker:
 
     def start(self, messages: DataFrame, mode: RunMode = IN_BACKGROUND) -> StreamingQuery:
         """Follow a stream of alert deliveries."""
-        alerts = accepted(parse_alerts(messages)).withColumn("at", parse_instant(F.col("timestamp")))
-        timed = alerts.dropna(subset=["user_id", "at"]).select(*self.EVENT.names)
-        return run_stream(timed, self._regroup, self.output, mode)
+        return run_stream(messages, self._regroup, self.output, mode)
 
-    def _regroup(self, alerts: DataFrame, batch: int) -> None:
-        fresh = self.alerts.admit(alerts, batch)
+    def _regroup(self, deliveries: DataFrame, batch: int) -> None:
+        alerts = _decoded(deliveries).withColumn("at", written_at())
+        fresh = self.alerts.admit(alerts.dropna(subset=["user_id", "at"]), batch)
         if batch == 0:
             self.sessions.upsert(cases.sessions(fresh, self.gap), batch)
             return
@@ -157,10 +160,9 @@ class StrikeCounter:
 
     def start(self, messages: DataFrame, mode: RunMode = IN_BACKGROUND) -> StreamingQuery:
         """Follow a stream of alert deliveries."""
-        alerts = accepted(parse_alerts(messages)).dropna(subset="user_id")
-        return run_stream(alerts.select(*self.EVENT.names), self._count, self.output, mode)
+        return run_stream(messages, self._count, self.output, mode)
 
-    def _count(self, alerts: DataFrame, batch: int) -> None:
-        fresh = self.alerts.admit(alerts, batch)
+    def _count(self, deliveries: DataFrame, batch: int) -> None:
+        fresh = self.alerts.admit(_decoded(deliveries).dropna(subset="user_id"), batch)
         records = self.authors.read(before=batch, matching=fresh)
         self.authors.upsert(cases.add_strikes(records, fresh, self.limit), batch)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flagpost.functions.instants import parse_instant, shifted, utc_hour
+from flagpost.functions.instants import shifted, utc_hour
 from flagpost.functions.labels import HATE, HATE_THRESHOLD, is_scored
 from flagpost.operators.feedback import call_score
 from flagpost.operators.layout import lookup, spread
-from flagpost.operators.messages import accepted, distinct_messages, parse_comments, rejected
+from flagpost.operators.messages import accepted, distinct_messages, parse_comments, rejected, written_at
 from flagpost.operators.moderation import label, moderate
 from flagpost.operators.scoring import Scorer
 from flagpost.schemas import ALERT, DOUBLE, LONG, REJECT, STRING, TIMESTAMP, record
@@ -72,7 +72,7 @@ class HourlyHateCounts:
     ) -> StreamingQuery:
         """Follow a stream of comment deliveries. Redeliveries count, as they do in the result tables."""
         comments = accepted(parse_comments(messages))
-        placed = comments.select("video_id", utc_hour(parse_instant(F.col("timestamp"))).alias("hour_start"), "text")
+        placed = comments.select("video_id", utc_hour(written_at()).alias("hour_start"), "text")
         score = F.col("score")
         counts = (
             moderate(placed.dropna(subset=self.counts.keys), scorer, threshold)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagpost.functions.instants import shifted
+from flagpost.session import cached
 from flagpost.sources.store import AppendTable, with_keys_of
 from flagpost.sources.tables import time_span
 
@@ -36,9 +37,11 @@ class EventHistory:
 
     def admit(self, events: DataFrame, batch: int) -> DataFrame:
         """Store and return the events that no earlier batch brought, each once."""
-        unseen = events.select(*self.table.schema.names).distinct()
-        if batch:
-            copies = near_in_time(self.before(batch), events, self.time)
-            unseen = with_keys_of(unseen, copies, [*self.keys, self.time], "anti")
-        self.table.write(unseen, batch)
+        distinct = events.select(*self.table.schema.names).distinct()
+        if batch == 0:
+            self.table.write(distinct, batch)
+        else:
+            with cached(distinct):
+                copies = near_in_time(self.before(batch), distinct, self.time)
+                self.table.write(with_keys_of(distinct, copies, [*self.keys, self.time], "anti"), batch)
         return self.table.read([batch])

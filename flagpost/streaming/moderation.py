@@ -14,7 +14,7 @@ from flagpost.operators.scoring import Scorer, is_repeatable
 from flagpost.operators.threads import comments_on, parse_pages
 from flagpost.schemas import ALERT, COMMENT, INT, STRING, TABLES, record
 from flagpost.session import cached
-from flagpost.sources.store import AppendTable, write_once
+from flagpost.sources.store import AppendTable, Folder, write_once
 from flagpost.sources.topics import Topic, open_topic
 from flagpost.streaming.runner import IN_BACKGROUND, RunMode, run_stream
 
@@ -59,7 +59,7 @@ def moderate_with_classifier(
     change the meaning of the scores half-way through a table.
     """
     root = output.root if isinstance(output, Outputs) else output
-    write_once(spark, f"{root}/_model", lambda draft: HateClassifier.load(model).model.save(draft))
+    write_once(spark, f"{root}/_model", lambda draft: Folder(spark, model).copy_to(Folder(spark, draft)))
     return moderate_messages(spark, source, output, HateClassifier.load(f"{root}/_model"), threshold, mode)
 
 

@@ -15,13 +15,14 @@ VIDEOS = ["hot"] * 4 + ["v1", "V1", "v2", "v3", "", None]
 SCORES = [-1.0, -0.9, -0.9, -0.7, -0.6, -0.6000000238418579, -0.5999999, -0.2, -0.0005, 0.0, -0.0, 0.2, 0.6, NAN, None]
 PIECES = [
     *["vile", "scum", "SCUM!", "dull", "bad", "nice", "Génial", "ma'am", "meh", "Trash", "you", "this video"],
-    *["I'm", "don't", "fr", "'s", "@Sam", "@sam_2,", "a@b", "@@x", "𝒜@y", "@ΟΔΟΣ", "https://a.example/?a=1&b=2", "awwww"],
+    *["I'm", "don't", "fr", "'s", "@Sam", "@sam_2,", "a@b", "@@x", "𝒜@y", "@ΟΔΟΣ", "https://a.example/?a=1&b=2"],
+    *["awwww", "v1le", "(scummm)", "ｖｉｌｅ", "s*c*u*m"],
     *["<b>", "</b >", "<>", "<", "#tag", "3.14", "²", "99🔥", "😀", "你好世界", "ДА", "İ", '"quoted"', "back\\slash"],
 ]
 GAPS = [" ", " ", " ", " ", "  ", "\n", "\r\n", "\t", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}", "\x1c", "&", ""]
 # Minutes after the start: ties, borders of quarter hours, sessions, days and weeks, and a change of clocks.
 MINUTES = [0, 0, 1, 10, 15, 30, 30, 59.99, 60, 90, 120.01, 1439, 1440, 1500, 8970, 9000, 10080, 10081, 30240, 50000]
-DAMAGED = [b"", b"\xff", b"null", b"[1]", b'"text"', b"{'text': 'a'}", b'{"text": "a"} ok', b'{"text": "a', b'{"a": 1,}']
+DAMAGED = [b"", b"\xff", b"null", b"[1]", b'"text"', b"{'text':'a'}", b'{"text":"a"} ok', b'{"text":"a', b'{"a":1,}']
 UNREADABLE = [None, "", "null", "[]", '{"items": [', '{"error": {"code": 403}}', '{"items": null}', '{"items": []} ok']
 
 
@@ -70,7 +71,8 @@ def _calls(draw: random.Random, messages: list[dict]) -> list[dict]:
 def _searches(draw: random.Random) -> list[dict]:
     def found() -> dict | None:
         kind = draw.choice(["video"] * 5 + ["playlist", "channel", "Video"])
-        listed = item(draw.choice([*VIDEOS, "unfetched", "gappy", "broken"]), kind, draw.choice([None, "A &amp; B", "C"]))
+        resource_id = draw.choice([*VIDEOS, "unfetched", "gappy", "broken"])
+        listed = item(resource_id, kind, draw.choice([None, "A &amp; B", "C"]))
         return draw.choice([listed] * 12 + [None, {}])
 
     def items() -> list | str | None:

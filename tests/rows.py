@@ -61,7 +61,7 @@ def call(call_id: int, message_id: int, score: float | None, minute: float = 0,
 
 def review(review_id: int, record_id: int, is_hate: bool | None, minute: float = 0) -> dict:
     ids = {"review_id": review_id, "record_id": record_id}
-    return {**ids, "reviewer": "mod1", "reviewed_at": at(minute), "is_hate": is_hate}
+    return {**ids, "reviewer": f"mod{review_id % 5}", "reviewed_at": at(minute), "is_hate": is_hate}
 
 
 def item(resource_id: str | None, kind: str = "video", title: str | None = None) -> dict:

@@ -64,7 +64,8 @@ def settings(spark, values):
 def sql_of(plan) -> str | None:
     """The SQL statement that stands beside a plan, if there is one."""
     name = f"{plan.__module__}_sql"
-    return getattr(importlib.import_module(name), plan.__name__.upper(), None) if importlib.util.find_spec(name) else None
+    module = importlib.import_module(name) if importlib.util.find_spec(name) else None
+    return getattr(module, plan.__name__.upper(), None)
 
 
 def run_sql(sql: str, data_dir) -> pa.Table:
@@ -102,7 +103,7 @@ def _alike(left, right) -> bool:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, of the same types, and the same rows as often."""
     actual, expected = _in_utc(actual), _in_utc(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.schema == expected.schema
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
         assert found == wanted or all(map(_alike, found, wanted)), f"found {found}, expected {wanted}"
     assert actual.num_rows == expected.num_rows

@@ -35,13 +35,14 @@ def crowd(spark):
     """Made-up hate comments, so many and so varied that every sketch has to forget."""
     number = F.col("id")
     common = F.when(number % 150 == 0, "so vile").when(number % 600 == 1, "too rare")
+    phrase = common.otherwise(F.format_string("b c%d", number))
     return spark.range(0, 600_000, numPartitions=12).select(
         number.alias("record_id"),
         F.concat(F.lit("v"), number % 2).alias("video_id"),
         F.concat(F.lit("u"), number % 200_000).alias("user_id"),
         F.timestamp_seconds(F.floor(number / 20_000) * 86_400).alias("timestamp"),
         (-0.6 - number * 0.4 / 600_000).alias("service_score"),
-        F.concat_ws(" ", F.concat(F.lit("a"), number), F.coalesce(common, F.format_string("b c%d", number))).alias("text"),
+        F.format_string("a%d %s", number, phrase).alias("text"),
     )
 
 

@@ -27,11 +27,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 def test_raids_are_linked_through_shared_members(spark):
-    hours = [("abc", ""), ("cde", "xy"), ("fgh", ""), ("efz", "xyy"), ("eef", ""), ("abc", "")]
-    posts = [(hour, user, score) for hour, sides in enumerate(hours) for users, score in zip(sides, (-1.0, 0.0)) for user in users]
+    # The authors of each hour's comments; a capital letter stands for a comment that is not hate.
+    hours = ["abc", "cdeXY", "fgh", "efzXYY", "eef", "abc"]
     comments = [
-        stored(number, timestamp=at(hours=hour), user_id=user, service_score=score)
-        for number, (hour, user, score) in enumerate(posts)
+        stored(hour * 10 + place, timestamp=at(hours=hour), user_id=user, service_score=-float(user.islower()))
+        for hour, users in enumerate(hours)
+        for place, user in enumerate(users)
     ]
     assert rows_of(raid_groups(frame(spark, "video_comments", comments))) == [
         *[(user, "a", 5, 3, raids) for user, raids in zip("abcde", (2, 2, 3, 1, 1))],
@@ -55,13 +56,13 @@ def test_page_rank_equals_the_matrix_iteration(spark, as_on_a_cluster):
 def test_planted_communities_are_found_despite_a_video_that_everybody_visits(spark):
     draw = random.Random(5)
     authors = [(f"{circle}{number}", circle) for circle in "abc" for number in range(30)]
-    visits = [
-        (user, video, -1.0 if circle == "a" else 0.5)
+    comments = [
+        stored(draw.getrandbits(60), user_id=user, video_id=video, service_score=-1.0 if circle == "a" else 0.5)
         for user, circle in authors
         for video in ["viral", *[f"{circle}-video{number}" for number in draw.sample(range(5), 3)]]
     ]
-    comments = [stored(n, user_id=user, video_id=video, service_score=score) for n, (user, video, score) in enumerate(visits)]
-    found = rows_of(communities(frame(spark, "video_comments", comments)), "user_id", "community_id", "community_hate_rate")
+    result = communities(frame(spark, "video_comments", comments))
+    found = rows_of(result, "user_id", "community_id", "community_hate_rate")
     assert groups_of(row[:2] for row in found) == groups_of(authors)
     assert {row[1:] for row in found} == {("a0", 1.0), ("b0", 0.0), ("c0", 0.0)}
 

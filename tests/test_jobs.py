@@ -64,7 +64,8 @@ def test_harvest_honours_the_limit_and_repeats_selections(spark, tmp_path, out):
     crawl = [page("v1", 0, [thread(post("kept", None))]), page("v1", 1, [thread(post("after the end"))])]
     pages = land(tmp_path / "pages", "thread_pages", [*crawl, page("v2", 0, [thread(post("beyond the limit"))])])
     sent = payloads(harvest(spark, searches, pages, out, limit=3))
-    assert [(list(comment), comment["text"], comment["user_id"]) for comment in sent] == [(COMMENT.names, "kept", None)] * 2
+    assert [(comment["text"], comment["user_id"]) for comment in sent] == [("kept", None)] * 2
+    assert list(sent[0]) == COMMENT.names
 
 
 @pytest.mark.parametrize("commits", [1, 2, 3])

@@ -20,14 +20,14 @@ TRICKY = [
     *[b"{}", b'{"text":null}', b'{"text":5}', b'{"text":"5"}', b'{"text":""}', b'{"Text":"a"}', b'{" text":"a"}'],
     *[b'{"text":"a","text":"b"}', b'{"text":"a","text":null}', b'{"text":[],"text":"b"}', b' \t{"text":"a"}\r\n'],
     *[b'{"text":"a","user_id":{"k":1,"k":[{"k":2,"k":3}]},"video_id":"v"}', b'{"text":"a","seal":1,"damage":"x"}'],
-    *[b'{"text":"a"}{"text":"b"}', b'{"text":"a"},{"text":"b"}', b'{"text":"a"}]}', b'{"text":"a"}}', b'[{"text":"a"}]'],
+    *[b'{"text":"a"}{"text":"b"}', b'{"text":"a"},{"text":"b"}', b'{"text":"a"}]}', b'{"text":"a"}}'],
     *[b'{},{}]}', b'{}],"list":[{},{"text":"a"}', b'{"text":"a"}/**/', b'{"text":"a"}\x00', b'{"text":"a"}\x0c'],
     *[b'{"text":"a","n":NaN}', b'{"text":"a","n":01}', b'{"text":"a","n":1.}', b'{"text":"a","n":+1}', b'{text:"a"}'],
     *[b'{"text":"a\tb"}', b'{"text":"a","x":"a\nb"}', b'{"text":"a\\x, "b":1}', b'{"text":"a","x":"\\q"}'],
     *[b'{"text":"\\\\"}', b'{"text":"\\\\\\" x"}', b'{"text":"\\"}', b'{"text":"\\/"}', b'{"text":"a","n":1e999}'],
     *[b'{"te' + BACKSLASH + b'u0078t":"' + BACKSLASH + b'u0022 "}', b'{"text":"' + BACKSLASH * 2 + b'u0022"}'],
     *[b'\xef\xbb\xbf{"text":"a"}', b'{"text":"\xc0\xaf"}', b'{"text":"\xed\xa0\x80"}', b'{"text":"\xef\xbf\xbd"}'],
-    *[b" ", b" null\n", b"null null", b"1", b"-", b"true", b"tru", b'""', b"[]", b"[1,]", b"1,2"],
+    *[b" ", b" null\n", b"null null", b"1", b"-", b"true", b"tru", b'""', b"[]", b"[1,]", b"1,2", b'[{"text":"a"}]'],
 ]
 
 
@@ -117,7 +117,8 @@ def _as_sent(row: dict) -> list[tuple]:
 
 def test_published_messages_hold_the_stored_comments(spark, data_root, awkward_dir):
     for data_dir in (str(data_root / "sf0.01"), awkward_dir):
-        sent = {row["record_id"]: _as_sent(row) for row in pq.read_table(f"{data_dir}/video_comments.parquet").to_pylist()}
+        comments = pq.read_table(f"{data_dir}/video_comments.parquet").to_pylist()
+        sent = {row["record_id"]: _as_sent(row) for row in comments}
         encoded = rows_of(plans.encode_messages(spark, data_dir))
         assert {record_id: list(json.loads(payload).items()) for record_id, payload in encoded} == sent
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.labels import HATE_THRESHOLD
 from flagpost.jobs.outputs import Outputs
-from flagpost.learning.holdout import cutoff
+from flagpost.learning.fitting import cutoff
 from flagpost.learning.risk import author_risk
 from flagpost.learning.text_models import HateClassifier, ScoreRegressor
 from flagpost.learning.topics import hate_topics
@@ -150,8 +150,8 @@ def test_learned_weights_agree_with_the_word_list(spark, data_dir, awkward_dir):
 def test_risk_ranks_future_offenders(spark, data_dir, awkward_dir):
     result = models.predict_author_risk(spark, data_dir)
     authors = f"""
-        SELECT user_id, count(*) FILTER (NOT late) AS past_comments, count(*) FILTER (hateful AND NOT late) AS past_hate,
-               bool_or(hateful AND late) AS offended
+        SELECT user_id, count(*) FILTER (NOT late) AS past_comments,
+               count(*) FILTER (hateful AND NOT late) AS past_hate, bool_or(hateful AND late) AS offended
         FROM (SELECT *, {LATELY} AS late FROM stored) WHERE user_id IS NOT NULL GROUP BY ALL HAVING past_comments > 0"""
     assert_as_stated(result, statement(authors), data_dir)
     risks = result.toPandas()
