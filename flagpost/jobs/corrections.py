@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.labels import HATE, HATE_TABLE, HATE_THRESHOLD, NORMAL, NORMAL_TABLE, UNSCORED, result_table
 from flagpost.operators.feedback import call_score, first_calls, latest_verdicts
+from flagpost.operators.layout import narrowed_to
 from flagpost.operators.messages import accepted, distinct_messages, encode_messages, parse_comments
 from flagpost.operators.moderation import conform, hate_rows, label, route
 from flagpost.schemas import BOOLEAN, LONG, RESULT, STRING, TIMESTAMP, record
@@ -31,6 +32,7 @@ class RetriedResults:
     def __init__(
         self, spark: SparkSession, root: str, alerts: str | Topic | None = None, threshold: float = HATE_THRESHOLD
     ):
+        self.root = root
         self.tables = KeyedTable(spark, root, RETRIED_RESULT, ["message_id"], [HATE_TABLE, NORMAL_TABLE])
         self.alerts = open_topic(spark, alerts or f"{root}/alerts")
         self.threshold = threshold
@@ -56,7 +58,7 @@ class RetriedResults:
         batch = self.tables.next_batch() - 1
         if batch >= 0:
             moved = hate_rows(self.tables.upserted_in(batch)).where("repaired")
-            self.alerts.publish(encode_messages(moved.select("message_id", *RESULT.names)), batch)
+            self.alerts.publish(encode_messages(moved.select("message_id", *RESULT.names)), self.root, batch)
 
 
 class ReviewedResults:
@@ -81,7 +83,8 @@ class ReviewedResults:
     def merge(self, reviews: DataFrame) -> None:
         """Apply each stored comment's latest verdict among ``reviews``, unless a later one is already applied."""
         review = F.struct("reviewed_at", "review_id")
-        stored = self.tables.read().withColumn("applied", review).drop("reviewed_at", "review_id")
+        reviewed = narrowed_to(self.tables.read(), reviews, "record_id")
+        stored = reviewed.withColumn("applied", review).drop("reviewed_at", "review_id")
         judged = stored.join(latest_verdicts(reviews), "record_id").where(review > F.col("applied"))
         sentiment = F.when(F.col("verdict"), HATE).otherwise(NORMAL)
         _relabel(self.tables, judged.withColumn("sentiment", sentiment).drop("applied", "verdict"))

@@ -8,6 +8,7 @@ from flagpost.operators.messages import encode_messages
 from flagpost.operators.searches import KINDS, VIDEOS_PER_SEARCH, resources, select_videos
 from flagpost.operators.threads import crawled_comments, selected_comments
 from flagpost.schemas import COMMENT, INT, LONG, STRING, TIMESTAMP, record
+from flagpost.session import checkpointed
 from flagpost.sources.store import AppendTable, SplitTable
 from flagpost.sources.tables import read_table, require_columns
 from flagpost.sources.topics import Topic, open_topic
@@ -48,10 +49,11 @@ def write_resources(searches: DataFrame, output: str, batch: int) -> SplitTable:
 class IncrementalHarvest:
     """Publishes a video's comments the first time that any run selects it, and never again.
 
-    ``state`` remembers every selection and which videos are harvested. The job must be the topic's only writer.
+    ``state`` remembers every selection and which videos are harvested.
     """
 
     def __init__(self, spark: SparkSession, state: str, output: str | Topic, limit: int = VIDEOS_PER_SEARCH):
+        self.state = state
         self.selections = AppendTable(spark, f"{state}/selections", SELECTION)
         self.harvested = AppendTable(spark, f"{state}/harvested", SELECTION)
         self.topic = open_topic(spark, output)
@@ -62,14 +64,15 @@ class IncrementalHarvest:
         selected = select_videos(searches, self.limit).dropna(subset="video_id")
         latest = self.selections.append_unseen(selected, "search_id")
         for batch in range(self.harvested.next_batch(), latest + 1):
-            new_videos = (
+            new_videos = checkpointed(
                 self.selections.read([batch])
                 .groupBy("video_id")
                 .agg(F.min(F.struct("fetched_at", "search_id", "video_rank")).alias("first"))
                 .select("video_id", "first.*")
                 .join(self.harvested.read(), "video_id", "anti")
             )
-            self.topic.publish(encode_messages(crawled_comments(pages, new_videos.select("video_id"))), batch)
+            comments = crawled_comments(pages, new_videos.select("video_id"))
+            self.topic.publish(encode_messages(comments), self.state, batch)
             self.harvested.write(new_videos, batch)
 
     def videos(self) -> DataFrame:

@@ -34,7 +34,8 @@ class Outputs:
 
     def write_alerts(self, results: DataFrame, batch: int) -> None:
         """Publish the hate results as JSON messages."""
-        self.alerts.publish(encode_messages(hate_rows(results).select(*self.carry.names, *ALERT.names)), batch)
+        alerts = hate_rows(results).select(*self.carry.names, *ALERT.names)
+        self.alerts.publish(encode_messages(alerts), self.root, batch)
 
     def write_deliveries(self, deliveries: DataFrame, batch: int, journal: bool) -> None:
         """Fan parsed and moderated deliveries out to all four outputs, computing them once.

@@ -16,6 +16,9 @@ DEFAULT_ROWS_PER_KEY = 100_000
 # Only the largest keys are salted. Any other holds under 0.01% of the rows and joins as usual.
 MAX_HOT_KEYS = 10_000
 
+# The most 8-byte key hashes that are broadcast as a filter.
+MAX_BROADCAST_HASHES = 1_000_000
+
 _TYPICAL_ROW_BYTES = 128
 _MIN_TASK_BYTES = 32 << 10
 _MIN_SPLIT_BYTES = 4 << 20
@@ -55,11 +58,17 @@ def _is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _rows_per_key(frame) * _TYPICAL_ROW_BYTES
 
 
-def narrowed_to(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join with a small ``batch``, cut a large ``dimension`` down to its keys, so it is not all shuffled."""
-    if _is_small(batch) and not _is_small(dimension):
-        return dimension.join(batch.select(key).distinct(), key, "semi")
-    return dimension
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with ``batch``, drop the rows of a large ``table`` that cannot match, without a shuffle.
+
+    This only saves work and does not replace the join: a batch with too many keys leaves the table as it is.
+    """
+    if _is_small(table):
+        return table
+    hashes = checkpointed(batch.select(F.xxhash64(key).alias("_key")).distinct())
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key"), "semi")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagpost.functions.strict_json import parse_object
-from flagpost.operators.layout import lookup, with_costly_column
+from flagpost.operators.layout import lookup, narrowed_to, with_costly_column
 from flagpost.operators.searches import VIDEOS_PER_SEARCH, select_videos
 from flagpost.schemas import COMMENT, PAGE_OUTLINE, PAGE_PAYLOAD
 from flagpost.session import built_once, checkpointed
@@ -100,6 +100,7 @@ def chain_outlines(pages: DataFrame) -> DataFrame:
 
 def crawled_comments(pages: DataFrame, videos: DataFrame) -> DataFrame:
     """The comments in the crawls of ``videos``, a table of unique ``video_id`` whose other columns are passed on."""
+    pages = narrowed_to(pages, videos, "video_id")
     ends = _chain_ends(_page_outlines(pages)).join(videos, "video_id")
     crawled = parse_pages(_up_to(ends, pages, THREADS_PER_PAGE))
     extras = [name for name in videos.columns if name != "video_id"]
@@ -108,7 +109,8 @@ def crawled_comments(pages: DataFrame, videos: DataFrame) -> DataFrame:
 
 def selected_comments(searches: DataFrame, pages: DataFrame, limit: int = VIDEOS_PER_SEARCH) -> DataFrame:
     """Each comment of the videos that the searches select, once, with the number of ``times`` they select it."""
-    return crawled_comments(pages, select_videos(searches, limit).groupBy("video_id").agg(F.count("*").alias("times")))
+    selected = select_videos(searches, limit).groupBy("video_id").agg(F.count("*").alias("times"))
+    return crawled_comments(pages, checkpointed(selected))
 
 
 def audit_crawls(searches: DataFrame, pages: DataFrame, limit: int = VIDEOS_PER_SEARCH) -> DataFrame:

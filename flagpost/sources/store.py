@@ -27,6 +27,9 @@ class Folder:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def url(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -58,11 +61,10 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
 class AppendTable:
     """A table that grows by whole batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.file_format = file_format
 
     def batch_path(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -80,8 +82,7 @@ class AppendTable:
 
     def write(self, frame: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Commit ``frame`` as the given batch. If the batch exists, ``frame`` is not even computed."""
-        writer = frame.to(self.schema).write.format(self.file_format)
-        write_once(self.spark, self.batch_path(batch), writer.partitionBy(*partition_by).save)
+        write_once(self.spark, self.batch_path(batch), frame.to(self.schema).write.partitionBy(*partition_by).parquet)
 
     def append_unseen(self, frame: DataFrame, key: str) -> int:
         """Commit the rows whose ``key`` is in no earlier batch, and return the number of the new batch."""
@@ -94,7 +95,7 @@ class AppendTable:
         paths = [self.batch_path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.load(paths, self.file_format, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class SplitTable:
@@ -144,8 +145,11 @@ class SplitTable:
 
 
 def with_keys_of(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
-    """The rows of ``frame`` whose ``keys`` occur in ``other``, or with ``how="anti"`` the rest. Nulls match."""
-    wanted = other.select([F.col(key).alias(f"_other_{key}") for key in keys]).distinct()
+    """The rows of ``frame`` whose ``keys`` occur in ``other``, or with ``how="anti"`` the rest.
+
+    Nulls match each other. ``other`` holds each key once.
+    """
+    wanted = other.select([F.col(key).alias(f"_other_{key}") for key in keys])
     return frame.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
@@ -167,11 +171,9 @@ class KeyedTable:
         return self._log.next_batch()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a batch.
-
-        ``matching`` holds some or all of the key columns, and limits the result to the keys found in it.
-        """
-        return self._latest(self.next_batch() if before is None else before, matching).drop("_batch", "_deleted")
+        """The rows that are current, or were so ``before`` a batch; with ``matching``, only the keys in it."""
+        rows = self._latest(self.next_batch() if before is None else before).drop("_batch", "_deleted")
+        return rows if matching is None else with_keys_of(rows, matching.select(*self.keys).distinct(), self.keys)
 
     def upserted_in(self, batch: int) -> DataFrame:
         """The rows that the given batch inserted or replaced."""
@@ -195,14 +197,15 @@ class KeyedTable:
             changes = changes.where(~F.col("_deleted")).unionByName(unchanged, allowMissingColumns=True)
         self._log.write(changes, batch)
 
-    def _latest(self, before: int, matching: DataFrame | None = None) -> DataFrame:
+    def _latest(self, before: int) -> DataFrame:
+        """The last snapshot with all later changes applied. While those are small, the snapshot is not shuffled."""
         batches = range(max(before - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, before)
-        rows = self._log.read(batches)
-        if matching is not None:
-            rows = with_keys_of(rows, matching, [key for key in self.keys if key in matching.columns])
-        if len(batches) > 1:
-            columns = rows.columns
-            values = F.struct(*[name for name in columns if name not in self.keys])
-            latest = rows.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("_row"))
-            rows = latest.select(*self.keys, "_row.*").select(*columns)
-        return rows.where(~F.col("_deleted"))
+        snapshot = self._log.read(batches[:1])
+        if len(batches) < 2:
+            return snapshot
+        changes = self._log.read(batches[1:])
+        if len(batches) > 2:
+            values = F.struct(*[name for name in changes.columns if name not in self.keys])
+            latest = changes.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("_row"))
+            changes = latest.select(*self.keys, "_row.*")
+        return with_keys_of(snapshot, changes, self.keys, "anti").unionByName(changes.where(~F.col("_deleted")))

@@ -1,18 +1,19 @@
 """Message topics. Every kind delivers the columns ``message_id``, ``publish_time`` and ``payload``."""
 
 import secrets
+import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagpost.schemas import MESSAGE, STRING, record
-from flagpost.sources.store import AppendTable
+from flagpost.schemas import MESSAGE
+from flagpost.sources.store import Folder, write_once
 from flagpost.sources.tables import file_stream
 
 
 class Topic(Protocol):
-    """Something that messages can be published to and read from."""
+    """Something that any number of jobs can publish messages to and read them from."""
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -20,12 +21,20 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All messages, past and future, as a stream."""
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Append the binary ``payload`` of each row. A writer that may repeat itself numbers its batches."""
+    def publish(self, messages: DataFrame, producer: str | None = None, batch: int = 0) -> None:
+        """Append the binary ``payload`` of each row.
+
+        A job that may repeat itself gives its own folder as ``producer`` and numbers its batches.
+        """
+
+
+def _batch_folder(spark: SparkSession, topic: str, producer: str | None, batch: int) -> str:
+    sender = uuid.uuid5(uuid.NAMESPACE_URL, Folder(spark, producer).url()) if producer else uuid.uuid4()
+    return f"{topic}/producer={sender}/batch={batch}"
 
 
 class ParquetTopic:
-    """A Parquet file or folder of deliveries. A numbered batch is published exactly once."""
+    """A Parquet file or folder of deliveries. Each batch of a producer is published exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self.spark = spark
@@ -39,18 +48,17 @@ class ParquetTopic:
         reader = file_stream(self.spark, self.files_per_batch)
         return reader.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, producer: str | None = None, batch: int = 0) -> None:
         deliveries = messages.select(
             F.monotonically_increasing_id().bitwiseXOR(secrets.randbits(63)).alias("message_id"),
             F.current_timestamp().alias("publish_time"),
             "payload",
         )
-        table = AppendTable(self.spark, self.path, MESSAGE)
-        table.write(deliveries, table.next_batch() if batch is None else batch)
+        write_once(self.spark, _batch_folder(self.spark, self.path, producer, batch), deliveries.write.parquet)
 
 
 class JsonLinesTopic:
-    """A folder of text files with one message per line. A numbered batch is published exactly once.
+    """A folder of text files with one message per line. Each batch of a producer is published exactly once.
 
     Lines have no id of their own, so equal lines of one file count as deliveries of one message.
     """
@@ -66,10 +74,9 @@ class JsonLinesTopic:
     def stream(self) -> DataFrame:
         return self._deliveries(file_stream(self.spark, self.files_per_batch).text(self.path, recursiveFileLookup=True))
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
-        lines = messages.select(F.col("payload").cast("string").alias("value"))
-        table = AppendTable(self.spark, self.path, record(value=STRING), file_format="text")
-        table.write(lines, table.next_batch() if batch is None else batch)
+    def publish(self, messages: DataFrame, producer: str | None = None, batch: int = 0) -> None:
+        lines = messages.select(F.col("payload").cast("string"))
+        write_once(self.spark, _batch_folder(self.spark, self.path, producer, batch), lines.write.text)
 
     @staticmethod
     def _deliveries(lines: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ class KafkaTopic:
         options = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": batch_size, **self.options}
         return self.deliveries(self.spark.readStream.load(format="kafka", subscribe=self.name, **options))
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, producer: str | None = None, batch: int = 0) -> None:
         messages.select(F.col("payload").alias("value")).write.save(format="kafka", topic=self.name, **self.options)
 
     @staticmethod

@@ -129,7 +129,7 @@ class SessionTracker:
             self.sessions.upsert(cases.sessions(fresh, self.gap), batch)
             return
         reach = fresh.groupBy("user_id").agg(shifted(F.min("at"), -self.gap).alias("reach"))
-        stored = self.sessions.read(before=batch, matching=reach).join(reach, "user_id")
+        stored = lookup(narrowed_to(self.sessions.read(before=batch), reach, "user_id"), reach, ["user_id"])
         reopened = checkpointed(stored.where(F.col("last_at") >= F.col("reach")))
         their_times = reopened.select(F.explode(F.array("first_at", "last_at")).alias("at"))
         since = reopened.groupBy("user_id").agg(F.min("first_at").alias("since"))

@@ -25,10 +25,10 @@ class _FailingTopic(ParquetTopic):
         super().__init__(spark, path)
         self.failing_batch = failing_batch
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, producer: str | None = None, batch: int = 0) -> None:
         if batch == self.failing_batch:
             raise ConnectionError(_OUTAGE)
-        super().publish(messages, batch)
+        super().publish(messages, producer, batch)
 
 
 def recovery_drill(messages: DataFrame, root: str, scorer: Scorer, batches: int = 3) -> Outputs:

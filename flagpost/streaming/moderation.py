@@ -88,6 +88,6 @@ def moderate_pages(
             unreadable.write(parsed.where(~F.col("readable")), batch)
             without_text.write(comments.where(F.col("text").isNull()), batch)
             results = moderate(comments.where(F.col("text").isNotNull()), scorer, threshold)
-            topic.publish(encode_messages(hate_rows(results).select(*PLACED_ALERT.names)), batch)
+            topic.publish(encode_messages(hate_rows(results).select(*PLACED_ALERT.names)), output, batch)
 
     return run_stream(pages, handle, output, mode)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flagpost.operators import layout
 from flagpost.operators.layout import ROWS_PER_KEY_SETTING, in_sorted_blocks, lookup, repeat_rows
 from tests.support import assert_same, rows_of, settings
 
@@ -47,3 +48,10 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     repeated = repeat_rows(spark.createDataFrame(counts, "name string, times long"), "times")
     assert rows_of(repeated.groupBy("name").count()) == counts
     assert largest_task_share(repeated) < 0.2
+
+
+@pytest.mark.parametrize(("most_hashes", "rows_left"), [(3, 16_002), (2, 32_000)])
+def test_a_table_is_narrowed_only_by_a_batch_with_few_keys(spark, facts, monkeypatch, most_hashes, rows_left):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_HASHES", most_hashes)
+    batch = spark.createDataFrame([(-1,), (3,), (5,), (5,)], "key long")
+    assert layout.narrowed_to(facts, batch, "key").count() == rows_left

@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -62,14 +63,13 @@ def test_a_keyed_table_follows_a_dictionary(spark, out, monkeypatch, snapshot_in
 
 
 @pytest.mark.parametrize("kind", [ParquetTopic, JsonLinesTopic])
-def test_a_topic_returns_what_was_published(spark, out, kind):
+def test_a_topic_takes_each_batch_of_each_producer_once(spark, out, kind):
     topic = kind(spark, out)
     messages = spark.createDataFrame([(b'{"text":"a\\nb"}',), ('{"text":"é😀"}'.encode(),)], "payload binary")
-    topic.publish(messages, 0)
-    topic.publish(messages, 0)
-    topic.publish(messages)
-    assert rows_of(topic.read(), "payload") == rows_of(messages.union(messages))
-    assert topic.read().select("message_id").dropna().distinct().count() == 4
+    for producer in (f"{out}-job", f"{out}-job/", f"{out}-other-job", None, None):
+        topic.publish(messages, producer, batch=0)
+    assert Counter(rows_of(topic.read(), "payload")) == dict.fromkeys(rows_of(messages), 4)
+    assert topic.read().select("message_id").dropna().distinct().count() == 8
 
 
 def test_json_lines_keep_bytes_that_are_not_utf8(spark, tmp_path):
