@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.instants import HOUR, period_number
 from flagpost.functions.labels import service_hate, service_scored
-from flagpost.operators.graph import bipartite_communities, connected_components, page_rank
+from flagpost.operators.communities import bipartite_communities
+from flagpost.operators.graph import connected_components, page_rank
 from flagpost.operators.layout import lookup
 from flagpost.operators.moderation import hate_rows, moderate
 from flagpost.operators.scoring import Scorer

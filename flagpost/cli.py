@@ -2,6 +2,7 @@
 
 import argparse
 import pkgutil
+import signal
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,4 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    args.action(build_session(), args)
+    try:
+        args.action(build_session(), args)
+    except KeyboardInterrupt:
+        raise SystemExit(128 + signal.SIGINT) from None

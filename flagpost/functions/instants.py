@@ -16,6 +16,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def at_micros(since_epoch: int | None) -> Column:
+    """A constant instant, by which a scan can prune. Null for ``None``."""
+    return F.timestamp_micros(F.lit(since_epoch).cast("long"))
+
+
 def shifted(instant: Column | str, span: timedelta) -> Column:
     """``instant`` moved by an exact span. Interval arithmetic would follow the session's daylight saving time."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))

@@ -5,8 +5,8 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
-from flagpost.functions.instants import shifted
-from flagpost.sources.tables import time_span
+from flagpost.functions.instants import at_micros, shifted
+from flagpost.sources.tables import span_in_micros
 
 HORIZON = timedelta(hours=336)
 
@@ -15,8 +15,8 @@ _MIN_ROWS_PER_TASK = 50_000
 
 def cutoff(comments: DataFrame, horizon: timedelta = HORIZON) -> Column:
     """The instant ``horizon`` before the latest ``received_at``. Rows received from then on are held out."""
-    _, latest = time_span(comments, "received_at")
-    return shifted(latest, -horizon)
+    _, latest = span_in_micros(comments, "received_at")
+    return shifted(at_micros(latest), -horizon)
 
 
 def for_iterating(examples: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagpost.functions.instants import micros, shifted
+from flagpost.functions.instants import at_micros, micros, shifted
 from flagpost.functions.labels import service_hate, service_scored
 from flagpost.learning.fitting import HORIZON, for_iterating
 from flagpost.session import cached
-from flagpost.sources.tables import time_span
+from flagpost.sources.tables import span_in_micros
 
 # An author's shares and means are pulled toward zero as if by this many neutral comments.
 _SMOOTHING = 3
@@ -52,7 +52,7 @@ def author_risk(comments: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     The model learns from the same question asked one horizon earlier, whose answer lies wholly in the past.
     ``offended`` tells what really happened.
     """
-    start, end = time_span(comments, "received_at")
+    start, end = map(at_micros, span_in_micros(comments, "received_at"))
     now = shifted(end, -horizon)
     earlier = _authors_as_of(comments.where(F.col("received_at") < now), start, shifted(now, -horizon), horizon)
     authors = _authors_as_of(comments, start, now, horizon)

@@ -5,19 +5,19 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagpost.functions.ordering import first_by
-from flagpost.operators.layout import Salting, lookup
+from flagpost.operators.layout import Salting, lookup, lookup_each
 from flagpost.session import cached, checkpointed, written
 
 
-def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
+def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
+    """Each edge ``(a, b)`` in both directions, with the columns in ``keep``."""
     return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", *keep)
 
 
 def _contraction(edges: DataFrame, draw: int) -> DataFrame:
     """Where each ``node`` goes ``into``: two steps along the neighbours, itself included, that draw the lowest lot."""
     lowest_lot = F.least(*[F.struct(F.xxhash64(F.lit(draw), end), F.col(end).alias("node")) for end in "ab"])
-    step = _both_ways(edges).groupBy("a").agg(F.min(lowest_lot)["node"])
+    step = both_ways(edges).groupBy("a").agg(F.min(lowest_lot)["node"])
     return written(lookup(step.toDF("node", "via"), step.toDF("via", "into"), ["via"]).select("node", "into"))
 
 
@@ -31,9 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for draw in count():
         merges.append(_contraction(edges, draw))
-        for end in "ab":
-            edges = lookup(edges, merges[-1].toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
-        edges = written(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        merged = lookup_each(edges, {"a": merges[-1].toDF("a", "x"), "b": merges[-1].toDF("b", "y")})
+        edges = written(merged.where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
         if edges.isEmpty():
             break
 
@@ -51,12 +50,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes without outgoing links, and is simply what the flows leave over of a total of 1.
     """
     links = checkpointed(links)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(True).alias("outgoing")),
-        F.struct(F.col("target").alias("node"), F.lit(False).alias("outgoing")),
-    )
     nodes = checkpointed(
-        links.select(F.inline(ends))
+        links.selectExpr("stack(2, source, true, target, false) AS (node, outgoing)")
         .groupBy("node")
         .agg(F.count_if("outgoing").alias("out_degree"), F.count_if(~F.col("outgoing")).alias("in_degree"))
     )
@@ -76,66 +71,3 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             base = (1 - (flows.agg(F.sum("inflow")).first()[0] or 0.0)) / size
     ranked = nodes.join(flows, "node", "left")
     return ranked.select("node", (F.coalesce("inflow", F.lit(0.0)) + base).alias("rank"), "in_degree")
-
-
-def _regroup(edges: DataFrame, side: str, other: str, other_labels: DataFrame, total: float) -> DataFrame:
-    """Put each node of one side into the community, among its neighbours', where it adds most modularity."""
-    pulls = lookup(edges, other_labels.select(other, "community"), [other])
-    pulls = pulls.groupBy(side, f"{side}_degree", "community").agg(F.sum("weight").alias("weight"))
-    volumes = other_labels.groupBy("community").agg(F.sum(f"{other}_degree").alias("volume"))
-    loss = F.col(f"{side}_degree") / total * F.col("volume") - F.col("weight")
-    return written(
-        lookup(pulls, volumes, ["community"])
-        .groupBy(side, f"{side}_degree")
-        .agg(first_by("community", loss, "community").alias("community"))
-    )
-
-
-def _mergers(edges: DataFrame, members: DataFrame, items: DataFrame, total: float) -> DataFrame:
-    """The communities that add modularity by moving ``into`` a larger one that itself stays where it is."""
-    volumes = (
-        members.unionByName(items, allowMissingColumns=True)
-        .groupBy("community")
-        .agg(F.sum("member_degree").alias("members"), F.sum("item_degree").alias("items"))
-        .fillna(0, ["members", "items"])
-    )
-    labelled = lookup(edges, members.select("member", F.col("community").alias("a")), ["member"])
-    labelled = lookup(labelled, items.select("item", F.col("community").alias("b")), ["item"])
-    crossing = _both_ways(labelled.where("a <> b"), "weight")
-    ties = written(crossing.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-    for end in "ab":
-        ties = lookup(ties, volumes.toDF(end, f"{end}_members", f"{end}_items"), [end])
-    by_chance = F.col("a_members") / total * F.col("b_items") + F.col("b_members") / total * F.col("a_items")
-    size_a, size_b = (F.struct(F.col(f"{end}_members") + F.col(f"{end}_items"), F.col(end).alias("id")) for end in "ab")
-    wishes = (
-        ties.where(F.col("weight") > by_chance)
-        .groupBy(F.col("a").alias("community"))
-        .agg(F.min(F.struct(by_chance - F.col("weight"), "b", (size_b > size_a).alias("larger"))).alias("best"))
-        .where("best.larger")
-        .select("community", F.col("best.b").alias("into"))
-    )
-    wishes = written(wishes)
-    return lookup(wishes, wishes.select(F.col("community").alias("into")), ["into"], "anti")
-
-
-def bipartite_communities(edges: DataFrame, sweeps: int = 3) -> DataFrame:
-    """A ``community``, named after an item, for each ``member`` of the distinct edges ``(member, item, weight)``.
-
-    It raises bipartite modularity (Barber, Phys. Rev. E 76, 2007) by letting members and items in turn pick the
-    best community of their neighbours, and by merging communities in between (Liu and Murata, 2010). Members are
-    never paired with each other, and an item that everybody uses pulls no more than chance would have it. Weights
-    are whole numbers, so that sums and the choices made from them do not depend on the order of the rows.
-    """
-    edges = written(edges)
-    total = edges.agg(F.sum("weight")).first()[0] or 1
-    degrees = {side: edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")) for side in ("member", "item")}
-    edges = written(lookup(lookup(edges, degrees["member"], ["member"]), degrees["item"], ["item"]))
-
-    items = degrees["item"].withColumn("community", F.col("item"))
-    members = _regroup(edges, "member", "item", items, total)
-    for _ in range(sweeps):
-        merged = lookup(members, _mergers(edges, members, items, total), ["community"], "left")
-        members = merged.withColumn("community", F.coalesce("into", "community")).drop("into")
-        items = _regroup(edges, "item", "member", members, total)
-        members = _regroup(edges, "member", "item", items, total)
-    return members.select("member", "community")

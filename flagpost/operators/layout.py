@@ -31,15 +31,14 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, size: int | None = None) -> DataFrame:
-    """Give every core a share of an input that is too small to be scanned in parallel.
+    """Share among several cores an input that is too small to be scanned in parallel.
 
     Call it ahead of costly per-row work. Larger inputs are left as they are. A stream needs its ``size`` in bytes.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame) if size is None else size
-    if _MIN_TASK_BYTES < size < cores * _MIN_SPLIT_BYTES:
-        return frame.repartition(min(cores, math.ceil(size / _MIN_TASK_BYTES)))
-    return frame
+    # The number of tasks grows only as the square root of the size, as every task also leaves its own files.
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, math.isqrt(size // _MIN_TASK_BYTES) + 1)
+    return frame.repartition(tasks) if tasks > size // _MIN_SPLIT_BYTES + 1 else frame
 
 
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -107,6 +106,8 @@ class Salting:
 
     def join(self, scattered: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of :meth:`scatter` to ``dimension``, whose hot rows are copied to every slice."""
+        if how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"a {how} join would repeat the unmatched rows of a salted dimension")
         slices = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
         return scattered.join(self._salted(dimension, slices), self.join_keys, how).drop(_SALT)
 
@@ -122,12 +123,18 @@ def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", row_weight: int = 1
 ) -> DataFrame:
     """Join ``facts``, where a key may have any number of rows, to a ``dimension`` that has few rows per key."""
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a {how} join would repeat the unmatched rows of a salted dimension")
     salting = Salting.measure(facts, keys, row_weight)
     return salting.join(salting.scatter(facts), dimension, how)
 
 
+def lookup_each(facts: DataFrame, dimensions: dict[str, DataFrame], how: str = "inner") -> DataFrame:
+    """One :func:`lookup` per key column and its dimension. All keys are counted first, so no join is run twice."""
+    saltings = [Salting.measure(facts, [key]) for key in dimensions]
+    for salting, dimension in zip(saltings, dimensions.values()):
+        facts = salting.join(salting.scatter(facts), dimension, how)
+    return facts
+
+
 def in_sorted_blocks(frame: DataFrame, *order: str) -> DataFrame:
     """Add ``block``, which cuts the rows into ranges of similar size and never falls along ``order``.
 

@@ -10,9 +10,15 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-# Recording the Python line behind every column, for error messages, would triple the cost of building a query.
-_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+PARQUET_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
+
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default, INT96, has no statistics, so a scan could skip nothing by time.
+    PARQUET_TIMESTAMP_SETTING: "TIMESTAMP_MICROS",
+    # Recording the Python line behind every column, for error messages, costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

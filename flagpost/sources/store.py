@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagpost.schemas import BOOLEAN, LONG, STRING, record
+from flagpost.session import checkpointed
 
 # Every so many batches a keyed table is written in full, after which its earlier batches are no longer read.
 SNAPSHOT_INTERVAL = 100
@@ -70,6 +71,7 @@ class AppendTable:
         return f"{self.path}/batch={batch}"
 
     def has(self, batch: int) -> bool:
+        """Whether the batch is committed."""
         return Folder(self.spark, self.batch_path(batch)).exists()
 
     def batches(self) -> list[int]:
@@ -78,6 +80,7 @@ class AppendTable:
         return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
     def next_batch(self) -> int:
+        """The number after that of the last committed batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, frame: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
@@ -111,6 +114,7 @@ class SplitTable:
         self._whole = AppendTable(spark, f"{root}/_split", record(schema, table_name=STRING))
 
     def has(self, batch: int) -> bool:
+        """Whether every table holds the batch."""
         return all(part.has(batch) for part in self.parts.values())
 
     def batches(self) -> list[int]:
@@ -121,6 +125,7 @@ class SplitTable:
         return committed
 
     def next_batch(self) -> int:
+        """The number after that of the last committed batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, frame: DataFrame, batch: int) -> None:
@@ -167,7 +172,12 @@ class KeyedTable:
         self._log = SplitTable(spark, path, stored, split_into) if split_into else AppendTable(spark, path, stored)
         self.keys = [*keys, "table_name"] if split_into else [*keys]
 
+    def has(self, batch: int) -> bool:
+        """Whether the batch is committed."""
+        return self._log.has(batch)
+
     def next_batch(self) -> int:
+        """The number after that of the last committed batch."""
         return self._log.next_batch()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -185,16 +195,17 @@ class KeyedTable:
 
         Batches are numbered from 0 without gaps, and a key may occur once in ``rows`` and ``delete`` together.
         """
-        if self._log.has(batch):
+        if self.has(batch):
             return
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_batch", F.lit(batch).cast("long"))
-        if batch % SNAPSHOT_INTERVAL == 0:
-            unchanged = with_keys_of(self._latest(batch), changes, self.keys, "anti") if batch else changes.limit(0)
-            changes = changes.where(~F.col("_deleted")).unionByName(unchanged, allowMissingColumns=True)
+        if batch == 0:
+            changes = changes.where("NOT _deleted")
+        elif batch % SNAPSHOT_INTERVAL == 0:
+            changes = self._applied(checkpointed(changes), self._latest(batch))
         self._log.write(changes, batch)
 
     def _latest(self, before: int) -> DataFrame:
@@ -208,4 +219,7 @@ class KeyedTable:
             values = F.struct(*[name for name in changes.columns if name not in self.keys])
             latest = changes.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("_row"))
             changes = latest.select(*self.keys, "_row.*")
-        return with_keys_of(snapshot, changes, self.keys, "anti").unionByName(changes.where(~F.col("_deleted")))
+        return self._applied(changes, snapshot)
+
+    def _applied(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
+        return with_keys_of(rows, changes, self.keys, "anti").union(changes.where("NOT _deleted").select(*rows.columns))

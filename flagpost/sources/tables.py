@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from flagpost.functions.instants import at_micros
 from flagpost.operators.layout import estimated_bytes, spread
 from flagpost.schemas import TABLES
 
@@ -37,16 +38,15 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"the input lacks these columns: {', '.join(missing)}")
 
 
-def time_span(frame: DataFrame, column: str) -> tuple[Column, Column]:
-    """The earliest and latest instant in a column, as constants that a scan can prune by. Null without rows."""
-    earliest, latest = frame.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return F.timestamp_micros(F.lit(earliest).cast("long")), F.timestamp_micros(F.lit(latest).cast("long"))
+def span_in_micros(frame: DataFrame, column: str) -> tuple[int | None, int | None]:
+    """The earliest and latest instant in a column, in microseconds since 1970. ``None`` without rows."""
+    return tuple(frame.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first())
 
 
 def halves_by_time(frame: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """All rows as two loads: those up to the middle of the time that the filled ``column`` spans, and those after."""
-    earliest, latest = map(F.unix_micros, time_span(frame, column))
-    middle = F.timestamp_micros(F.shiftright(earliest + latest, 1))
+    earliest, latest = span_in_micros(frame, column)
+    middle = at_micros(0 if earliest is None else (earliest + latest) // 2)
     return frame.where(F.col(column) <= middle), frame.where(F.col(column) > middle)
 
 

@@ -9,14 +9,14 @@ from pyspark.sql.types import ArrayType
 
 from flagpost.analytics import alerts as cases
 from flagpost.functions.instants import shifted
-from flagpost.operators.layout import lookup, narrowed_to, spread
+from flagpost.operators.layout import lookup, lookup_each, narrowed_to, spread
 from flagpost.operators.messages import accepted, parse_alerts, rejected, written_at
 from flagpost.operators.searches import video_catalog, video_sightings
 from flagpost.schemas import ALERT, DOUBLE, LONG, REJECT, STRING, TIMESTAMP, record
 from flagpost.session import cached, checkpointed, written
 from flagpost.sources.store import AppendTable, KeyedTable
 from flagpost.sources.topics import Topic, open_topic
-from flagpost.streaming.history import EventHistory, near_in_time
+from flagpost.streaming.history import EventHistory
 from flagpost.streaming.runner import IN_BACKGROUND, BatchHandler, RunMode, run_stream
 
 DECODED_ALERT = record(record(message_id=LONG, publish_time=TIMESTAMP), ALERT)
@@ -63,13 +63,15 @@ class AlertEnricher:
         self, messages: DataFrame, searches: DataFrame, comments: DataFrame, mode: RunMode = IN_BACKGROUND
     ) -> StreamingQuery:
         """Follow a stream of alert deliveries. The two tables at rest are summarised once per start."""
-        titles = written(video_catalog(video_sightings(searches)).select("video_id", "title"))
-        authors = written(cases.author_totals(comments))
+        summaries = {
+            "video_id": written(video_catalog(video_sightings(searches)).select("video_id", "title")),
+            "user_id": written(cases.author_totals(comments)),
+        }
 
         def enrich(deliveries: DataFrame, batch: int) -> None:
             with cached(_decoded(deliveries)) as alerts:
-                titled = lookup(alerts, narrowed_to(titles, alerts, "video_id"), ["video_id"], "left")
-                joined = lookup(titled, narrowed_to(authors, alerts, "user_id"), ["user_id"], "left")
+                known = {key: narrowed_to(table, alerts, key) for key, table in summaries.items()}
+                joined = lookup_each(alerts, known, "left")
                 self.enriched.write(joined.fillna(0, ["author_comments", "author_hate"]), batch)
 
         return run_stream(messages, enrich, self.output, mode)
@@ -97,7 +99,7 @@ class SurgeWatch:
         fresh = self.alerts.admit(_decoded(deliveries).dropna(subset=["video_id", "user_id"]), batch)
         windowed = cases.in_surge_windows(fresh)
         if batch:
-            earlier = near_in_time(self.alerts.before(batch), fresh, "publish_time", cases.SURGE_WINDOW)
+            earlier = self.alerts.around(fresh, batch, cases.SURGE_WINDOW)
             touched = windowed.select(*self.surges.keys).distinct()
             windowed = windowed.unionByName(lookup(cases.in_surge_windows(earlier), touched, self.surges.keys, "semi"))
         self.surges.upsert(cases.surges(windowed, self.min_authors), batch)
@@ -133,7 +135,7 @@ class SessionTracker:
         reopened = checkpointed(stored.where(F.col("last_at") >= F.col("reach")))
         their_times = reopened.select(F.explode(F.array("first_at", "last_at")).alias("at"))
         since = reopened.groupBy("user_id").agg(F.min("first_at").alias("since"))
-        their_alerts = lookup(near_in_time(self.alerts.before(batch), their_times, "at"), since, ["user_id"])
+        their_alerts = lookup(self.alerts.around(their_times, batch), since, ["user_id"])
         affected = fresh.unionByName(their_alerts.where(F.col("at") >= F.col("since")).drop("since"))
         regrouped = checkpointed(cases.sessions(affected, self.gap))
         self.sessions.upsert(regrouped, batch, delete=reopened.join(regrouped, self.sessions.keys, "anti"))

@@ -15,8 +15,8 @@ from flagpost.operators.moderation import label, moderate
 from flagpost.operators.scoring import Scorer
 from flagpost.schemas import ALERT, DOUBLE, LONG, REJECT, STRING, TIMESTAMP, record
 from flagpost.session import cached
-from flagpost.sources.store import AppendTable, KeyedTable
-from flagpost.streaming.history import EventHistory, near_in_time
+from flagpost.sources.store import KeyedTable
+from flagpost.streaming.history import EventHistory, TimedTable
 from flagpost.streaming.runner import IN_BACKGROUND, RunMode, run_stream
 
 ANSWER_DEADLINE = timedelta(minutes=10)
@@ -32,8 +32,8 @@ class OnceOnlyModeration:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.results = AppendTable(spark, f"{output}/results", record(_DELIVERY, ALERT))
-        self.rejects = AppendTable(spark, f"{output}/rejects", REJECT)
+        self.results = TimedTable(spark, f"{output}/results", record(_DELIVERY, ALERT), "publish_time")
+        self.rejects = TimedTable(spark, f"{output}/rejects", REJECT, "publish_time")
 
     def start(
         self, messages: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD, mode: RunMode = IN_BACKGROUND
@@ -48,11 +48,9 @@ class OnceOnlyModeration:
         return run_stream(messages, handle, self.output, mode)
 
     def _unseen(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        messages = distinct_messages(deliveries)
-        if batch == 0:
-            return messages
-        results, rejects = (table.read(range(batch)).select(*_DELIVERY.names) for table in (self.results, self.rejects))
-        return messages.join(near_in_time(results.union(rejects), deliveries, "publish_time"), _DELIVERY.names, "anti")
+        results, rejects = (table.around(deliveries, batch) for table in (self.results, self.rejects))
+        seen = results.select(*_DELIVERY.names).union(rejects.select(*_DELIVERY.names))
+        return distinct_messages(deliveries).join(seen, _DELIVERY.names, "anti")
 
 
 class HourlyHateCounts:
@@ -86,7 +84,7 @@ class HourlyHateCounts:
         return run_stream(counts, self._store, self.output, mode, output_mode="update")
 
     def _store(self, changed: DataFrame, batch: int) -> None:
-        if batch < self.counts.next_batch():
+        if self.counts.has(batch):
             # The batch is a replay. Its rows are stored, but the aggregate's state advances only if they are read.
             changed.write.format("noop").mode("append").save()
         else:
@@ -125,7 +123,7 @@ class AnswerMatcher:
         is_message = F.col("call_id").isNull()
         messages = known.where(is_message)
         if batch:
-            earlier = near_in_time(self.arrivals.before(batch), fresh, "at", self.deadline)
+            earlier = self.arrivals.around(fresh, batch, self.deadline)
             known = fresh.unionByName(lookup(earlier, fresh.select("message_id").distinct(), ["message_id"], "semi"))
             # A message from beyond the batch's last event has no new answer, and its old ones may be out of view.
             messages = known.where(is_message & (F.col("at") <= fresh.agg(F.max("at")).scalar()))

@@ -2,7 +2,7 @@
 
 A watermark would drop late events, and without one Spark's own state grows for ever and sends all rows of a key to
 one task. Streams that must count every event, however late, keep their events in a table instead. A micro-batch
-reads back only the stretch of time around its own events, which Parquet's statistics find without a full scan.
+reads back only the stretch of time around its own events, so its cost does not grow with the stream's age.
 """
 
 from datetime import timedelta
@@ -11,37 +11,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagpost.functions.instants import shifted
+from flagpost.functions.instants import at_micros, micros
 from flagpost.session import cached
 from flagpost.sources.store import AppendTable, with_keys_of
-from flagpost.sources.tables import time_span
+from flagpost.sources.tables import span_in_micros
 
 
-def near_in_time(frame: DataFrame, anchors: DataFrame, column: str, margin: timedelta = timedelta(0)) -> DataFrame:
-    """The rows of ``frame`` whose ``column`` is within ``margin`` of the time that it spans in ``anchors``."""
-    earliest, latest = time_span(anchors, column)
-    return frame.where(F.col(column).between(shifted(earliest, -margin), shifted(latest, margin)))
+class TimedTable(AppendTable):
+    """A stream's table that knows which stretch of its ``time`` column each batch covers."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
+        super().__init__(spark, path, schema)
+        self.time = time
+        self._spans: list[tuple[int, int, int]] = []
+        self._measured = 0
+
+    def around(self, anchors: DataFrame, before: int, margin: timedelta = timedelta(0)) -> DataFrame:
+        """The rows from ``before`` a batch whose time lies within ``margin`` of the time that ``anchors`` span."""
+        earliest, latest = span_in_micros(anchors, self.time) if before else (None, None)
+        if earliest is None:
+            return self.read([])
+        start, end = earliest - micros(margin), latest + micros(margin)
+        self._measure(before)
+        overlapping = [batch for batch, first, last in self._spans if batch < before and first <= end and last >= start]
+        return self.read(overlapping).where(F.col(self.time).between(at_micros(start), at_micros(end)))
+
+    def _measure(self, before: int) -> None:
+        """Note the spans of the batches not yet known, one row each: after a start all, and from then on the last."""
+        if self._measured < before:
+            batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/[^/]+$", 1).cast("long")
+            instant = F.unix_micros(self.time)
+            spans = self.read(range(self._measured, before)).groupBy(batch).agg(F.min(instant), F.max(instant))
+            self._spans += spans.collect()
+            self._measured = before
 
-class EventHistory:
-    """The distinct events of a stream. Events that agree in ``keys`` are copies, also in their ``time`` column."""
+
+class EventHistory(TimedTable):
+    """The distinct events of a stream. Events that agree in ``keys`` are copies, also in their time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], time: str):
-        self.table = AppendTable(spark, path, schema)
+        super().__init__(spark, path, schema, time)
         self.keys = keys
-        self.time = time
-
-    def before(self, batch: int) -> DataFrame:
-        """The events of all earlier batches."""
-        return self.table.read(range(batch))
 
     def admit(self, events: DataFrame, batch: int) -> DataFrame:
         """Store and return the events that no earlier batch brought, each once."""
-        distinct = events.select(*self.table.schema.names).distinct()
+        distinct = events.select(*self.schema.names).distinct()
         if batch == 0:
-            self.table.write(distinct, batch)
+            self.write(distinct, batch)
         else:
             with cached(distinct):
-                copies = near_in_time(self.before(batch), distinct, self.time)
-                self.table.write(with_keys_of(distinct, copies, [*self.keys, self.time], "anti"), batch)
-        return self.table.read([batch])
+                self.write(with_keys_of(distinct, self.around(distinct, batch), [*self.keys, self.time], "anti"), batch)
+        return self.read([batch])

@@ -1,11 +1,18 @@
 """Starting a stream, waiting for it and stopping it."""
 
-from collections.abc import Callable
+import math
+import signal
+import threading
+import time
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flagpost.session import PARQUET_TIMESTAMP_SETTING
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -30,6 +37,30 @@ IN_BACKGROUND = RunMode()
 TO_COMPLETION = RunMode(drain=True, wait=True)
 
 
+@contextmanager
+def _deferred_interrupt() -> Iterator[threading.Event]:
+    """Note a Ctrl-C and raise it after the block. PySpark's own handler would break the JVM call that is under way."""
+    interrupted = threading.Event()
+    with ExitStack() as cleanup:
+        if threading.current_thread() is threading.main_thread():
+            previous = signal.signal(signal.SIGINT, lambda *_: interrupted.set())
+            cleanup.callback(signal.signal, signal.SIGINT, previous)
+        yield interrupted
+    if interrupted.is_set():
+        raise KeyboardInterrupt
+
+
+def wait_for(query: StreamingQuery, timeout: int | None = None) -> None:
+    """Block until the stream ends or fails, ``timeout`` seconds pass or Ctrl-C is pressed, and leave it stopped."""
+    deadline = math.inf if timeout is None else time.monotonic() + timeout
+    with _deferred_interrupt() as interrupted:
+        try:
+            while not (query.awaitTermination(1) or interrupted.is_set() or time.monotonic() >= deadline):
+                pass
+        finally:
+            query.stop()
+
+
 def run_stream(
     stream: DataFrame, handle: BatchHandler, output: str, mode: RunMode, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -37,17 +68,20 @@ def run_stream(
 
     Progress is kept inside ``output``: tables skip the batch numbers they already hold, so the two must not part.
     """
+
+    def handle_batch(rows: DataFrame, batch: int) -> None:
+        # Later batches look rows up by time. A stream has a session of its own, so the caller's is not changed.
+        rows.sparkSession.conf.set(PARQUET_TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
+        handle(rows, batch)
+
     trigger = {"availableNow": True} if mode.drain else {"processingTime": mode.interval}
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .trigger(**trigger)
         .option("checkpointLocation", f"{output}/_progress")
         .start()
     )
     if mode.wait:
-        try:
-            query.awaitTermination(mode.timeout)
-        finally:
-            query.stop()
+        wait_for(query, mode.timeout)
     return query

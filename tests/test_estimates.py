@@ -92,6 +92,12 @@ def test_score_quantiles(spark, data_dir):
         assert_quantiles(estimated, (0.05, 0.25, 0.5, 0.95), values, 0.01)
 
 
+def test_score_quantiles_of_a_crowd(crowd):
+    scores = crowd.select("video_id", "service_score").toPandas()
+    for video, _, *estimated in rows_of(sketches.score_quantiles(crowd)):
+        assert_quantiles(estimated, (0.05, 0.25, 0.5, 0.95), scores[scores.video_id == video].service_score, 0.002)
+
+
 def test_service_latency(spark, data_dir):
     sql = "SELECT called_at::DATE, coalesce(error_code, 'OK'), list(latency_ms) FROM service_calls GROUP BY ALL"
     found = rows_of(estimates.approx_service_latency(spark, data_dir))

@@ -1,9 +1,14 @@
 """Streams give the same result however their input is ordered and cut, and wherever they crash."""
 
 import math
+import os
 import random
+import signal
+import threading
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,16 +16,18 @@ from flagpost.jobs.outputs import Outputs
 from flagpost.operators.messages import accepted, parse_alerts
 from flagpost.operators.scoring import ClientScorer
 from flagpost.plans import live_sql, messages_sql, moderation_sql
-from flagpost.schemas import RESULT
+from flagpost.schemas import MESSAGE, RESULT
+from flagpost.session import PARQUET_TIMESTAMP_SETTING
 from flagpost.sources.tables import DataFolder, stream_table
 from flagpost.sources.topics import ParquetTopic
 from flagpost.streaming.alerts import AlertConsumer, AlertEnricher, SessionTracker, StrikeCounter, SurgeWatch
 from flagpost.streaming.comments import AnswerMatcher, HourlyHateCounts, OnceOnlyModeration
+from flagpost.streaming.history import TimedTable
 from flagpost.streaming.moderation import PLACED_ALERT, moderate_messages, moderate_pages
-from flagpost.streaming.runner import TO_COMPLETION, RunMode
+from flagpost.streaming.runner import TO_COMPLETION, RunMode, wait_for
 from tests.awkward import awkward_tables
-from tests.rows import at, call, land, message
-from tests.support import assert_as_stated, crash_at_commit, rows_of, run_through_crashes
+from tests.rows import at, call, frame, land, message
+from tests.support import assert_as_stated, crash_at_commit, rows_of, run_through_crashes, settings
 
 TABLES = awkward_tables()
 LOADS = 3
@@ -124,6 +131,16 @@ def test_waiting_with_a_timeout_stops_the_stream(spark, feed, out):
     assert not query.isActive
 
 
+def test_an_interrupt_stops_the_stream_cleanly(spark, feed, out):
+    feed.land("alert_messages", message(1, {}))
+    query = AlertConsumer(spark, out).start(feed.path("alert_messages"), RunMode(interval="1 second"))
+    query.processAllAvailable()
+    threading.Timer(1, os.kill, (os.getpid(), signal.SIGINT)).start()
+    with pytest.raises(KeyboardInterrupt):
+        wait_for(query, timeout=60)
+    assert not query.isActive and query.exception() is None
+
+
 def test_consumer(spark, feed, out, awkward_dir):
     consumer = AlertConsumer(spark, out)
     feed.roughly(lambda: consumer.start(feed.path("alert_messages"), TO_COMPLETION), "alert_messages")
@@ -217,6 +234,30 @@ def test_alert_cases(spark, as_on_a_cluster, feed, out, awkward_dir, kind, table
     assert_as_stated(getattr(job, table).read(), sql, awkward_dir)
 
 
+def test_the_history_of_a_stream_can_be_pruned_by_time(spark, feed, out, capsys):
+    feed.land("alert_messages", message(1, {"user_id": "u1"}))
+    with settings(spark, {PARQUET_TIMESTAMP_SETTING: "INT96"}):
+        job = StrikeCounter(spark, out)
+        job.start(feed.stream("alert_messages"), TO_COMPLETION)
+        assert spark.conf.get(PARQUET_TIMESTAMP_SETTING) == "INT96"
+    (stored,) = files_in(f"{out}/alerts")
+    assert pq.read_metadata(stored).row_group(0).column(1).statistics.min == at()
+    job.alerts.around(job.alerts.read(), before=1).explain("formatted")
+    assert "GreaterThanOrEqual(publish_time" in capsys.readouterr().out
+
+
+def test_only_the_batches_near_in_time_are_opened(spark, out):
+    def deliveries(*minutes):
+        return frame(spark, "alert_messages", [message(minute, {}, minute) for minute in minutes])
+
+    table = TimedTable(spark, out, MESSAGE, "publish_time")
+    for batch, minutes in enumerate([(0, 10), (), (20, 30), (40, 50), (35,)]):
+        table.write(deliveries(*minutes), batch)
+    near = table.around(deliveries(35), before=4, margin=timedelta(minutes=5))
+    assert rows_of(near, "message_id") == [(30,), (40,)]
+    assert {Path(path).parent.name for path in near.inputFiles()} == {"batch=2", "batch=3"}
+
+
 def test_a_late_alert_unites_two_sessions(spark, feed, out):
     job = SessionTracker(spark, out)
 
