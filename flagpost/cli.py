@@ -11,6 +11,7 @@ from flagpost.functions.labels import HATE_THRESHOLD
 from flagpost.jobs.harvest import harvest, publish_table
 from flagpost.jobs.moderate import backfill
 from flagpost.jobs.outputs import Outputs
+from flagpost.jobs.upserts import upsert_catalog, upsert_comments
 from flagpost.learning.text_models import HateClassifier, ScoreRegressor
 from flagpost.learning.training import train_classifier, train_service_imitation
 from flagpost.operators.clients import http_client
@@ -20,11 +21,14 @@ from flagpost.operators.searches import VIDEOS_PER_SEARCH
 from flagpost.plans.catalog import all_plans
 from flagpost.session import build_session
 from flagpost.sources.tables import read_table, stream_table
-from flagpost.streaming.alerts import AlertConsumer
+from flagpost.sources.topics import open_topic
+from flagpost.streaming.alerts import AlertConsumer, SessionTracker, StrikeCounter, SurgeWatch
 from flagpost.streaming.moderation import moderate_messages, moderate_pages, moderate_with_classifier
 from flagpost.streaming.runner import RunMode
 
 _TOPIC = "a Parquet path, jsonl:<folder> or kafka://<servers>/<topic>"
+_TRACKERS = {"strikes": StrikeCounter, "sessions": SessionTracker, "surges": SurgeWatch}
+_UPSERTS = {"comments": ("video_comments", upsert_comments), "catalog": ("search_responses", upsert_catalog)}
 
 
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
@@ -84,6 +88,17 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     AlertConsumer(spark, args.output, store_and_show).start(args.topic, _mode(args))
 
 
+def _track(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow alerts and keep a table of authors' strikes, their sessions, or surges on videos."""
+    _TRACKERS[args.table](spark, args.output).start(open_topic(spark, args.topic).stream(), _mode(args))
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a load of comments into their current table, or a load of searches into the video catalog."""
+    name, upsert = _UPSERTS[args.table]
+    upsert(read_table(spark, name, args.load), args.output)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a classifier on moderators' verdicts or, without --reviews, an imitation of the service."""
     comments = spread(read_table(spark, "video_comments", args.comments))
@@ -139,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, ["comments", "output"], scoring)
     consuming = command("consume", _consume, ["topic", "output"], streaming)
     consuming.add_argument("--show", type=int, metavar="ROWS", help="also print this many alerts of each batch")
+    command("track", _track, ["topic", "output"], streaming).add_argument("--table", choices=_TRACKERS, required=True)
+    command("upsert", _upsert, ["load", "output"]).add_argument("--table", choices=_UPSERTS, required=True)
     command("train", _train, ["comments", "output"]).add_argument("--reviews", metavar="PATH")
     running = command("run", _run, [])
     running.add_argument("plan", choices=all_plans(), metavar="plan", help="one of: %(choices)s")

@@ -1,68 +1,93 @@
 """Who is likely to post hate in the near future."""
 
-from datetime import timedelta
+import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagpost.functions.instants import at_micros, micros, shifted
+from flagpost.functions.instants import DAY, micros
 from flagpost.functions.labels import service_hate, service_scored
 from flagpost.learning.fitting import HORIZON, for_iterating
-from flagpost.session import cached
+from flagpost.session import cached, checkpointed
 from flagpost.sources.tables import span_in_micros
 
+# A day's weight in an author's features falls by a factor of e over this many days.
+_FADING_DAYS = 28
+
 # An author's shares and means are pulled toward zero as if by this many neutral comments.
 _SMOOTHING = 3
 
+# The ridge penalty on the summed loss. The features overlap, so with few offenders their weights need holding down.
+_PENALTY = 100.0
+
+
+def _author_days(comments: DataFrame, cutoff: int) -> DataFrame:
+    """Each author's tallies per 24 hours. Their ``age`` is 1 just before the cutoff, and at most 0 from it on."""
+    age = F.ceil((cutoff - F.unix_micros("received_at")) / micros(DAY))
+    return (
+        comments.dropna(subset="user_id")
+        .groupBy("user_id", age.alias("age"))
+        .agg(
+            F.count("*").alias("comments"),
+            F.count_if(service_hate()).alias("hate"),
+            F.count_if(service_scored()).alias("scored"),
+            F.sum(F.when(service_scored(), F.col("service_score")).otherwise(0.0)).alias("score_sum"),
+        )
+    )
+
 
-def _authors_as_of(comments: DataFrame, start: Column, moment: Column, horizon: timedelta) -> DataFrame:
-    """Each author's ``features`` from what arrived before ``moment``, and whether they ``offended`` from then on."""
+def _authors(days: DataFrame, history_days: float) -> DataFrame:
+    """Each author's ``features`` from the days of positive age, and whether they ``offended`` on any other."""
+    past, hateful = F.col("age") > 0, F.col("hate") > 0
 
-    def faded(instant: Column) -> Column:
-        return F.exp((F.unix_micros(instant) - F.unix_micros(moment)) / micros(2 * horizon))
+    def so_far(value: Column) -> Column:
+        return F.sum(F.when(past, value))
 
-    past = F.col("received_at") < moment
-    # Old comments fade. Dividing by the faded time since ``start`` gives rates that a longer history does not inflate.
-    presence = F.when(past, faded(F.col("received_at")) / (1 - faded(start))).otherwise(0.0)
-    hate, scored = F.count_if(past & service_hate()), F.count_if(past & service_scored())
+    # Counting days keeps one outburst from looking like a habit. Dividing by the faded length of the history gives
+    # rates that mean the same in training, where the history is shorter.
+    weight = F.exp(-F.col("age") / _FADING_DAYS) / (1 - math.exp(-max(history_days, 1) / _FADING_DAYS))
     features = F.array(
-        F.log1p(F.sum(presence)),
-        F.log1p(F.sum(F.when(service_hate(), presence).otherwise(0.0))),
-        hate / (scored + _SMOOTHING),
-        F.sum(F.when(past & service_scored(), F.col("service_score")).otherwise(0.0)) / (scored + _SMOOTHING),
+        F.log1p(so_far(weight)),
+        F.log1p(so_far(weight * hateful.cast("int"))),
+        so_far(F.col("hate")) / (so_far(F.col("scored")) + _SMOOTHING),
+        so_far(F.col("score_sum")) / (so_far(F.col("scored")) + _SMOOTHING),
     )
     return (
-        comments.dropna(subset="user_id")
-        .groupBy("user_id")
+        days.groupBy("user_id")
         .agg(
-            F.count_if(past).alias("past_comments"),
-            hate.alias("past_hate"),
-            F.bool_or(~past & service_hate()).alias("offended"),
+            so_far(F.col("comments")).alias("past_comments"),
+            so_far(F.col("hate")).alias("past_hate"),
+            F.bool_or(~past & hateful).alias("offended"),
             features.alias("features"),
         )
-        .where(F.col("past_comments") > 0)
+        .dropna(subset="past_comments")
     )
 
 
-def author_risk(comments: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Each author's ``risk`` of posting hate in the table's last ``horizon``, judged only by what came before it.
+def _learned_risk(authors: DataFrame) -> Column:
+    """The probability of ``offended`` as an expression of ``features``; a constant if all authors behaved alike."""
+    labelled = authors.select(array_to_vector(F.col("features")), F.col("offended").cast("double"))
+    with cached(labelled.toDF("features", "label")) as examples:
+        total, offenders = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if not 0 < offenders < total:
+            return F.lit((offenders + 1) / (total + 2))
+        model = LogisticRegression(maxIter=15, regParam=_PENALTY / total).fit(for_iterating(examples))
+    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def author_risk(comments: DataFrame, horizon_days: int = HORIZON.days) -> DataFrame:
+    """Each author's ``risk`` of posting hate in the table's last ``horizon_days``, judged only by what came before.
 
     The model learns from the same question asked one horizon earlier, whose answer lies wholly in the past.
     ``offended`` tells what really happened.
     """
-    start, end = map(at_micros, span_in_micros(comments, "received_at"))
-    now = shifted(end, -horizon)
-    earlier = _authors_as_of(comments.where(F.col("received_at") < now), start, shifted(now, -horizon), horizon)
-    authors = _authors_as_of(comments, start, now, horizon)
-    examples = earlier.select(array_to_vector(F.col("features")), F.col("offended").cast("double"))
-    with cached(examples.toDF("features", "label")) as examples:
-        total, offenders = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if 0 < offenders < total:
-            model = LogisticRegression(maxIter=15, regParam=1 / total).fit(for_iterating(examples))
-            terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
-            risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-        else:
-            risk = F.lit((offenders + 1) / (total + 2))
-    return authors.select("user_id", "past_comments", "past_hate", "offended", risk.alias("risk"))
+    start, end = (instant or 0 for instant in span_in_micros(comments, "received_at"))
+    cutoff = end - horizon_days * micros(DAY)
+    history_days = (cutoff - start) / micros(DAY)
+    days = checkpointed(_author_days(comments, cutoff))
+    one_horizon_earlier = days.where(F.col("age") > 0).withColumn("age", F.col("age") - horizon_days)
+    risk = _learned_risk(_authors(one_horizon_earlier, history_days - horizon_days))
+    return _authors(days, history_days).withColumn("risk", risk).drop("features")

@@ -61,7 +61,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     weighted = salting.scatter(salting.join(salting.scatter(links), shares))
 
     base, flows = 1 / size, nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    with cached(weighted.repartition(*salting.join_keys)) as placed:
+    # The links are shuffled and sorted once. From then on only the ranks move.
+    with cached(weighted.repartition(*salting.join_keys).sortWithinPartitions(*salting.join_keys)) as placed:
         for _ in range(iterations):
             flows = checkpointed(
                 salting.join(placed, flows.withColumnRenamed("node", "source"), "left")

@@ -1,6 +1,7 @@
 import pytest
 
 from flagpost.cli import main
+from flagpost.streaming.alerts import StrikeCounter
 from tests.rows import LEXICON, item, page, post, review, search, stored, thread, write_tables
 from tests.support import rows_of
 
@@ -33,6 +34,8 @@ def test_from_searches_to_the_consumer(spark, tables, out, capsys, kind):
     assert rows_of(spark.read.parquet(f"{out}/consumed/records"), "text") == [("so\r\nvile 😀",), ("vile",)]
     assert rows_of(spark.read.parquet(f"{out}/moderated/normal_comments"), "text") == [("nice",), ("nice",)]
     assert "vile" in capsys.readouterr().out
+    main(["track", alerts, f"{out}/strikes", "--table", "strikes", "--drain"])
+    assert rows_of(StrikeCounter(spark, f"{out}/strikes").authors.read(), "user_id", "strikes") == [("u1", 2)]
 
 
 def test_pages_scored_by_a_callers_client_through_a_cache(spark, tables, out):
@@ -50,6 +53,11 @@ def test_a_trained_model_scores_a_backfill(spark, tables, out, kind):
     assert spark.read.parquet(f"{out}/moderated/hate_comments").count() == 2
 
 
+def test_upserting_a_load(spark, tables, out):
+    main(["upsert", f"{tables}/search_responses.parquet", out, "--table", "catalog"])
+    assert rows_of(spark.read.parquet(f"{out}/catalog"), "video_id", "searches") == [("v1", 1)]
+
+
 def test_running_a_plan(spark, tables, out):
     main(["run", "count_search_kinds", tables, "--output", out])
     assert rows_of(spark.read.parquet(out)) == [(1, "cats", 1, 0, 0)]
