@@ -102,27 +102,30 @@ class Salting:
         The slice follows from the row's input partition, which parts even identical rows and is the same when a
         lost task runs again.
         """
-        return self._salted(facts, F.pmod(F.spark_partition_id(), F.coalesce("_slices", F.lit(1))))
+        return self._salted(facts, "pmod(spark_partition_id(), _slices)")
 
     def join(self, scattered: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of :meth:`scatter` to ``dimension``, whose hot rows are copied to every slice."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would repeat the unmatched rows of a salted dimension")
-        slices = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
-        return scattered.join(self._salted(dimension, slices), self.join_keys, how).drop(_SALT)
+        copied = self._salted(dimension, "explode(sequence(0, _slices - 1))")
+        return scattered.join(copied, self.join_keys, how).drop(_SALT)
 
-    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+    def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
         if self.hot is None:
             return frame
         # The broadcast holds two numbers for each of at most MAX_HOT_KEYS keys.
         sized = frame.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.hot), "_key", "left")
-        return sized.withColumn(_SALT, salt).drop("_key", "_slices")
+        return sized.fillna(1, ["_slices"]).withColumn(_SALT, F.expr(salt)).drop("_key", "_slices")
 
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", row_weight: int = 1
 ) -> DataFrame:
-    """Join ``facts``, where a key may have any number of rows, to a ``dimension`` that has few rows per key."""
+    """Join ``facts``, where a key may have any number of rows, to a ``dimension`` that has few rows per key.
+
+    Hot keys are recognised by their hash, so the key columns must be of the same types on both sides.
+    """
     salting = Salting.measure(facts, keys, row_weight)
     return salting.join(salting.scatter(facts), dimension, how)
 

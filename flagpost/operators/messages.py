@@ -88,15 +88,16 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE.names).distinct()
 
 
+@built_once
+def _encoder(schema: StructType) -> Column:
+    values = [format_instant(key).alias(key) if schema[key].dataType == TIMESTAMP else key for key in schema.names]
+    return to_json_bytes(*values)
+
+
 def encode_messages(records: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Replace ``fields``, by default all columns, with a ``payload`` that holds them as one UTF-8 JSON object."""
-    fields = records.columns if fields is None else fields
-    values = [
-        (format_instant(name) if records.schema[name].dataType == TIMESTAMP else F.col(name)).alias(name)
-        for name in fields
-    ]
-    others = [name for name in records.columns if name not in fields]
-    return records.select(*others, to_json_bytes(*values).alias("payload"))
+    schema = records.schema if fields is None else records.select(*fields).schema
+    return records.withColumn("payload", _encoder(schema)).drop(*schema.names)
 
 
 def field_profile(messages: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ class AppendTable:
 
     def write(self, frame: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Commit ``frame`` as the given batch. If the batch exists, ``frame`` is not even computed."""
-        write_once(self.spark, self.batch_path(batch), frame.to(self.schema).write.partitionBy(*partition_by).parquet)
+        rows = frame.select(*self.schema.names).to(self.schema)
+        write_once(self.spark, self.batch_path(batch), rows.write.partitionBy(*partition_by).parquet)
 
     def append_unseen(self, frame: DataFrame, key: str) -> int:
         """Commit the rows whose ``key`` is in no earlier batch, and return the number of the new batch."""
@@ -97,7 +98,7 @@ class AppendTable:
         """The rows of the given batches, by default of all."""
         paths = [self.batch_path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.range(0).select().to(self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
@@ -154,8 +155,8 @@ def with_keys_of(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: s
 
     Nulls match each other. ``other`` holds each key once.
     """
-    wanted = other.select([F.col(key).alias(f"_other_{key}") for key in keys])
-    return frame.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+    wanted = other.selectExpr(*[f"`{key}` AS `_other_{key}`" for key in keys])
+    return frame.join(wanted, F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)), how)
 
 
 class KeyedTable:

@@ -3,12 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from flagpost.operators.layout import ROWS_PER_KEY_SETTING
 from flagpost.operators.scoring import LexiconScorer
 from flagpost.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import LEXICON, frame, write_tables
-from tests.support import settings
+from tests.support import AS_ON_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
@@ -54,14 +53,5 @@ def out(tmp_path) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small inputs take the paths of large ones, in a time zone that is not UTC."""
-    with settings(
-        spark,
-        {
-            ROWS_PER_KEY_SETTING: "2",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    ):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

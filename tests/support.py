@@ -10,9 +10,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flagpost.operators.layout import ROWS_PER_KEY_SETTING
 from flagpost.schemas import TABLES
 from flagpost.sources.store import Folder
 
+# Settings that make small inputs take the paths of large ones, in a time zone that is not UTC.
+AS_ON_A_CLUSTER = {
+    ROWS_PER_KEY_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 class Crash(Exception):
     """A failure that a test provokes."""

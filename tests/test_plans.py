@@ -1,13 +1,23 @@
 """Every plan that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flagpost.plans.catalog import all_plans
 from tests.rows import write_tables
-from tests.support import assert_same, run_sql, sql_of
+from tests.support import AS_ON_A_CLUSTER, assert_same, rows_of, run_sql, settings, sql_of
+
+PLANS = all_plans()
+STATED = [name for name, plan in PLANS.items() if sql_of(plan)]
+UNSTATED = [name for name in PLANS if name not in STATED]
+
 
-STATED = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
-UNSTATED = {name: plan for name, plan in all_plans().items() if name not in STATED}
+def run_selected_plans(request, spark, data_dir):
+    """The outcome of each plan that a selected test will ask this fixture for. A few run at a time, to save waiting."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda plan: plan(spark, str(data_dir)).toArrow(), PLANS[name]) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -15,26 +25,42 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_root):
+    return run_selected_plans(request, spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with settings(spark, AS_ON_A_CLUSTER):
+        return run_selected_plans(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected_plans(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    expected = run_sql(sql_of(STATED[name]), data_root / "sf0.01")
+def test_on_sample_tables(on_sample, data_root, name):
+    expected = run_sql(sql_of(PLANS[name]), data_root / "sf0.01")
     assert expected.num_rows > 0
-    assert_same(STATED[name](spark, str(data_root / "sf0.01")), expected)
+    assert_same(on_sample[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, as_on_a_cluster, awkward_dir, name):
-    expected = run_sql(sql_of(STATED[name]), awkward_dir)
+def test_on_awkward_tables(on_awkward, awkward_dir, name):
+    expected = run_sql(sql_of(PLANS[name]), awkward_dir)
     assert expected.num_rows > 0
-    assert_same(STATED[name](spark, awkward_dir), expected)
+    assert_same(on_awkward[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same(STATED[name](spark, empty_dir), run_sql(sql_of(STATED[name]), empty_dir))
+def test_on_empty_tables(on_empty, empty_dir, name):
+    assert_same(on_empty[name].result(), run_sql(sql_of(PLANS[name]), empty_dir))
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_estimates_and_models_on_empty_tables(spark, empty_dir, name):
+def test_estimates_and_models_on_empty_tables(on_empty, name):
     expected = [("all", None, 0, 0, 0)] if name == "approx_distinct_authors" else []
-    assert UNSTATED[name](spark, empty_dir).collect() == expected
+    assert rows_of(on_empty[name].result()) == expected

@@ -29,6 +29,11 @@ def test_a_batch_is_written_once(spark, out):
     assert rows_of(spark.read.parquet(out)) == [("a", 1, 0), ("b", 3, 1)]
 
 
+def test_rows_that_lack_a_declared_column_are_refused(spark, out):
+    with pytest.raises(PySparkException, match="value"):
+        AppendTable(spark, out, PAIR).write(pairs(spark, ("a", 1)).drop("value"), 0)
+
+
 def test_a_failed_write_leaves_nothing_to_read(spark, out):
     table = AppendTable(spark, out, PAIR)
     with pytest.raises(PySparkException):
