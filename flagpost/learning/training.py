@@ -1,4 +1,4 @@
-"""Jobs that train a text model on the past, save it to ``<output>/model`` and judge it on held-out comments."""
+"""Jobs that train a text model on the past, save it to ``<output>/model`` and test it on held-out comments."""
 
 from dataclasses import dataclass
 

@@ -77,6 +77,22 @@ def test_randomly_damaged_payloads(spark):
     assert_decoded_plainly(spark, payloads)
 
 
+def test_monstrous_payloads_do_not_stop_the_job(spark):
+    half_a_pair = BACKSLASH + b"ud83d"
+    payloads = [
+        b"[" * 200_000,
+        b'{"text":"a","user_id":' + b'{"k":' * 200_000,
+        b'{"text":"' + b'\\"' * 500_000,
+        b'{"text":"' + b"long " * 1_000_000 + b'"}',
+        b'{"text":"' + half_a_pair + b'","user_id":["' + half_a_pair + b'"],"' + half_a_pair + b'":1}',
+        b'{"text":"a","user_id":' + b"9" * 400 + b"}",
+    ]
+    messages = frame(spark, "comment_messages", [message(*numbered) for numbered in enumerate(payloads)])
+    reasons = [reason for _, reason in rows_of(parse_comments(messages), "message_id", "reason")]
+    assert reasons == ["bad_json"] * 3 + [None] * 3
+    assert ("text", 3) in rows_of(field_profile(messages), "field", "messages")
+
+
 def test_alerts_take_any_object_and_only_numbers_as_scores(spark):
     payloads = [b"{}", b'{"score":-1}', b'{"score":-6e-1}', b'{"score":"-0.7"}', b'{"score":true}', b'{"score":-1e999}']
     alerts = frame(spark, "alert_messages", [message(*numbered) for numbered in enumerate(payloads)])

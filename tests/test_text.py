@@ -85,6 +85,12 @@ def test_digits_are_those_of_python_strings(spark):
     assert list(itertools.compress(visible, dropped)) == list(filter(str.isdigit, visible))
 
 
+def test_lower_case_is_that_of_python_strings(spark):
+    letters = [character for character in EVERY_CHARACTER[:0x24C2] if character.isalpha()]
+    texts = [form.format(letter) for letter in letters for form in ("{}", "{}Σ", "ΑΣ{}")]
+    assert apply(spark, text.lowercase_text, texts) == [value.lower() for value in texts]
+
+
 def test_emoji_removal_takes_everything_from_circled_m_upward(spark):
     kept = "".join(apply(spark, text.remove_emoji, EVERY_CHARACTER))
     assert list(map(ord, kept)) == [code for code in range(0x24C2) if code not in (0x200D, 0x231A, 0x23CF, 0x23E9)]
