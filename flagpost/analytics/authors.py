@@ -76,6 +76,7 @@ def name_history(comments: DataFrame) -> DataFrame:
         .agg(F.min("timestamp").alias("start"), F.count("*").alias("comments"), F.count_if("hateful").alias("hate"))
     )
 
+    # A block's runs are numbered on from those of the blocks before it, less one for each run that goes on.
     by_block = Window.partitionBy("user_id").orderBy("block")
     goes_on = (F.lag("last_name").over(by_block) == F.col("first_name")).cast("int")
     offsets = (

@@ -17,13 +17,14 @@ REVIEWED_RESULT = record(record(record_id=LONG), RESULT, machine_label=STRING, r
 
 
 def _insert_unseen(tables: KeyedTable, results: DataFrame, key: str) -> None:
-    tables.upsert(route(results).join(tables.read(), key, "anti"), tables.next_batch())
+    batch = tables.next_batch()
+    tables.upsert(route(results).join(tables.read(before=batch), key, "anti"), batch)
 
 
-def _relabel(tables: KeyedTable, changed: DataFrame) -> None:
+def _relabel(tables: KeyedTable, changed: DataFrame, batch: int) -> None:
     """Store rows with a new ``sentiment``. One that changes tables leaves its former table in the same batch."""
     moved = changed.where(F.col("table_name") != result_table(F.col("sentiment")))
-    tables.upsert(route(changed), tables.next_batch(), delete=moved)
+    tables.upsert(route(changed), batch, delete=moved)
 
 
 class RetriedResults:
@@ -46,11 +47,12 @@ class RetriedResults:
 
     def merge(self, calls: DataFrame) -> None:
         """Give each stored ``NA`` its earliest answer among ``calls``, and alert on those that prove to be hate."""
+        self._announce_repairs()
+        batch = self.tables.next_batch()
         answers = first_calls(calls.where(call_score().isNotNull())).drop("call_id")
-        unscored = self.tables.read().where(F.col("sentiment") == UNSCORED).drop("score")
+        unscored = self.tables.read(before=batch).where(F.col("sentiment") == UNSCORED).drop("score")
         repaired = label(unscored.join(answers, "message_id"), self.threshold).withColumn("repaired", F.lit(True))
-        self._announce_repairs()
-        _relabel(self.tables, repaired)
+        _relabel(self.tables, repaired, batch)
         self._announce_repairs()
 
     def _announce_repairs(self) -> None:
@@ -82,9 +84,10 @@ class ReviewedResults:
 
     def merge(self, reviews: DataFrame) -> None:
         """Apply each stored comment's latest verdict among ``reviews``, unless a later one is already applied."""
+        batch = self.tables.next_batch()
         review = F.struct("reviewed_at", "review_id")
-        reviewed = narrowed_to(self.tables.read(), reviews, "record_id")
+        reviewed = narrowed_to(self.tables.read(before=batch), reviews, "record_id")
         stored = reviewed.withColumn("applied", review).drop("reviewed_at", "review_id")
         judged = stored.join(latest_verdicts(reviews), "record_id").where(review > F.col("applied"))
         sentiment = F.when(F.col("verdict"), HATE).otherwise(NORMAL)
-        _relabel(self.tables, judged.withColumn("sentiment", sentiment).drop("applied", "verdict"))
+        _relabel(self.tables, judged.withColumn("sentiment", sentiment).drop("applied", "verdict"), batch)

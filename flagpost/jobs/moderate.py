@@ -30,10 +30,11 @@ def backfill(
     comments = spark.read.parquet(source)
     require_columns(comments, ["record_id", *COMMENT.names])
     tables = SplitTable(spark, output, record(record(record_id=LONG), RESULT), [HATE_TABLE, NORMAL_TABLE, QUARANTINE])
+    batch = tables.next_batch()
     unseen = spread(comments).select("record_id", *COMMENT.names).join(tables.read(), "record_id", "anti")
     table_name = F.when(F.col("text").isNull(), QUARANTINE).otherwise(result_table(F.col("sentiment")))
     results = conform(moderate(unseen, scorer, threshold), ["record_id"]).withColumn("table_name", table_name)
-    tables.write(results, tables.next_batch())
+    tables.write(results, batch)
     return tables
 
 

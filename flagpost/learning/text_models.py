@@ -6,6 +6,7 @@ vocabulary, and both are scorers in the sense of :mod:`flagpost.operators.scorin
 
 import math
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -34,7 +35,7 @@ def _with_features(cleaned: DataFrame, size: int) -> DataFrame:
     return hashing.transform(tokenized)
 
 
-def _fit(estimator: LogisticRegression | LinearRegression, examples: DataFrame, extremes: tuple[float, float]):
+def _fit(estimator: LogisticRegression | LinearRegression, examples: DataFrame, extremes: tuple[float, float]) -> Model:
     """Fit to ``preprocessed`` and ``label``.
 
     An empty text at each of the label's ``extremes`` serves as a prior, so there is a model even if the examples
@@ -76,6 +77,7 @@ class HateClassifier:
 
     @classmethod
     def load(cls, path: str) -> "HateClassifier":
+        """The model that :meth:`train` saved to ``path``."""
         return cls(LogisticRegressionModel.load(path))
 
     def with_probability(self, cleaned: DataFrame) -> DataFrame:
@@ -103,6 +105,7 @@ class ScoreRegressor:
 
     @classmethod
     def load(cls, path: str) -> "ScoreRegressor":
+        """The model that :meth:`train` saved to ``path``."""
         return cls(LinearRegressionModel.load(path))
 
     def __call__(self, cleaned: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.labels import is_scored
 from flagpost.functions.text import tokens
-from flagpost.operators.layout import lookup, with_costly_column
+from flagpost.operators.layout import lookup, spread, with_costly_column
 from flagpost.schemas import DOUBLE, STRING, record
 from flagpost.session import built_once, checkpointed
 from flagpost.sources.store import AppendTable
@@ -149,5 +149,5 @@ class ScoreCache:
         """Score and store the cleaned texts that the table lacks, and return the whole table."""
         table = AppendTable(comments.sparkSession, self.path, self.SCHEMA)
         unseen = comments.select("preprocessed").dropna().distinct().join(table.read(), "preprocessed", "anti")
-        table.write(self.scorer(unseen).where(is_scored(F.col("score"))), table.next_batch())
+        table.write(self.scorer(spread(unseen)).where(is_scored(F.col("score"))), table.next_batch())
         return table.read()

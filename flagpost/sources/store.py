@@ -106,7 +106,7 @@ class SplitTable:
     """Sibling tables of one schema, which are filled in a single pass and always hold the same batches.
 
     The column ``table_name`` says which of ``<root>/<name>`` a row belongs in. A batch is first committed as a whole
-    to ``<root>/_split`` and then handed out by renaming, which the next use completes if a crash interrupts it.
+    to ``<root>/_split`` and then handed out by renaming, which the writer completes if a crash interrupts it.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, names: Sequence[str]):
@@ -119,15 +119,16 @@ class SplitTable:
         return all(part.has(batch) for part in self.parts.values())
 
     def batches(self) -> list[int]:
-        """The numbers of the committed batches, rising."""
+        """The numbers of the batches that every table holds, rising."""
         committed = self._whole.batches()
-        if committed:
-            self._hand_out(committed[-1])
-        return committed
+        return committed[:-1] if committed and not self.has(committed[-1]) else committed
 
     def next_batch(self) -> int:
-        """The number after that of the last committed batch."""
-        return max(self.batches(), default=-1) + 1
+        """The number for the writer's next batch. It completes an interrupted one, so ask before reading."""
+        batch = self._whole.next_batch()
+        if batch:
+            self._hand_out(batch - 1)
+        return batch
 
     def write(self, frame: DataFrame, batch: int) -> None:
         """Commit ``frame`` as the given batch of every table, unless that batch was committed before."""
@@ -178,12 +179,14 @@ class KeyedTable:
         return self._log.has(batch)
 
     def next_batch(self) -> int:
-        """The number after that of the last committed batch."""
+        """The number for the writer's next batch."""
         return self._log.next_batch()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows that are current, or were so ``before`` a batch; with ``matching``, only the keys in it."""
-        rows = self._latest(self.next_batch() if before is None else before).drop("_batch", "_deleted")
+        if before is None:
+            before = max(self._log.batches(), default=-1) + 1
+        rows = self._latest(before).drop("_batch", "_deleted")
         return rows if matching is None else with_keys_of(rows, matching.select(*self.keys).distinct(), self.keys)
 
     def upserted_in(self, batch: int) -> DataFrame:

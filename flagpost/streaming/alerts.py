@@ -99,6 +99,7 @@ class SurgeWatch:
         fresh = self.alerts.admit(_decoded(deliveries).dropna(subset=["video_id", "user_id"]), batch)
         windowed = cases.in_surge_windows(fresh)
         if batch:
+            # Distinct authors cannot be added up, so every window with a new alert is counted again in full.
             earlier = self.alerts.around(fresh, batch, cases.SURGE_WINDOW)
             touched = windowed.select(*self.surges.keys).distinct()
             windowed = windowed.unionByName(lookup(cases.in_surge_windows(earlier), touched, self.surges.keys, "semi"))
@@ -130,6 +131,7 @@ class SessionTracker:
         if batch == 0:
             self.sessions.upsert(cases.sessions(fresh, self.gap), batch)
             return
+        # Only the sessions that an author's earliest new alert can reach, and those after them, are formed anew.
         reach = fresh.groupBy("user_id").agg(shifted(F.min("at"), -self.gap).alias("reach"))
         stored = lookup(narrowed_to(self.sessions.read(before=batch), reach, "user_id"), reach, ["user_id"])
         reopened = checkpointed(stored.where(F.col("last_at") >= F.col("reach")))

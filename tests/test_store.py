@@ -44,11 +44,13 @@ def test_a_failed_write_leaves_nothing_to_read(spark, out):
     assert rows_of(spark.read.parquet(out)) == [("c", 1, 0)]
 
 
-def test_a_split_that_crashed_half_way_is_completed(spark, out):
+def test_a_split_that_crashed_half_way_is_hidden_until_the_writer_completes_it(spark, out):
     tables = SplitTable(spark, out, PAIR, ["a", "b", "unused"])
     with pytest.raises(Crash), crash_at_commit(2):
         tables.write(pairs(spark, ("a", 1), ("b", 2)).withColumn("table_name", F.col("key")), 0)
+    assert rows_of(tables.read()) == []
     assert tables.parts["a"].has(0) and not tables.parts["b"].has(0)
+    assert tables.next_batch() == 1
     assert rows_of(tables.read()) == [("a", 1, "a"), ("b", 2, "b")]
 
 

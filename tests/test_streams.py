@@ -192,9 +192,11 @@ def test_redeliveries_are_not_scored_again(spark, feed, out):
     assert calls.value == OnceOnlyModeration(spark, out).results.read().count() == 3
 
 
-def test_hourly_counts(spark, feed, scorer, out, awkward_dir):
-    job = HourlyHateCounts(spark, out)
-    feed.roughly(lambda: job.start(feed.stream("comment_messages"), scorer, mode=TO_COMPLETION), "comment_messages")
+@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
+def test_hourly_counts(spark, feed, scorer, out, awkward_dir, store):
+    job, provider = HourlyHateCounts(spark, out), f"org.apache.spark.sql.execution.streaming.state.{store}"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": f"{provider}StateStoreProvider"}):
+        feed.roughly(lambda: job.start(feed.stream("comment_messages"), scorer, mode=TO_COMPLETION), "comment_messages")
     assert_as_stated(job.counts.read(), live_sql.STREAM_HOURLY_HATE_COUNTS, awkward_dir)
 
 
