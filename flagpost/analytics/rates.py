@@ -53,7 +53,7 @@ def daily_trend(comments: DataFrame) -> DataFrame:
         F.count_if(service_scored()).alias("scored"),
         F.count_if(service_hate()).alias("hate"),
     )
-    # Each day counts toward the seven weeks that hold it, and at age 0 it brings its own figures along.
+    # Each day counts toward the seven periods that hold it, and at age 0 it brings its own figures along.
     own = {name: F.max(F.when(F.col("age") == 0, F.col(name))) for name in ("comments", "scored", "hate")}
     trend = (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
