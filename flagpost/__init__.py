@@ -1,3 +1,10 @@
 """Flagpost: harvest, score and moderate video comments on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its tasks, so that executors need only the third-party libraries and not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

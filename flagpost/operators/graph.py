@@ -1,11 +1,11 @@
 """Graph algorithms as joins and aggregates. Each step is stored in the shared folder, and hubs are salted."""
 
-from itertools import count
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagpost.operators.layout import Salting, lookup, lookup_each
+from flagpost.operators.layout import Salting, lookup, lookup_each, rows_per_key
 from flagpost.session import cached, checkpointed, written
 
 
@@ -21,22 +21,38 @@ def _contraction(edges: DataFrame, draw: int) -> DataFrame:
     return written(lookup(step.toDF("node", "via"), step.toDF("via", "into"), ["via"]).select("node", "into"))
 
 
+def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes ``range(size)``, the lowest that the edges ``(a, b)`` connect it to."""
+    labels = np.arange(size)
+    while len(a):
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+        apart = labels[a] != labels[b]
+        a, b = labels[a[apart]], labels[b[apart]]
+    return labels
+
+
+def _components_of_few(edges: pd.DataFrame) -> pd.DataFrame:
+    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
+    return pd.DataFrame({"node": nodes, "component": nodes[lowest_reachable(len(nodes), *codes.reshape(2, -1))]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``, an arbitrary member that stands for its ``component``.
 
     Every pass merges nodes by lot, which shrinks any component by a constant factor on average, so even a long chain
     takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    ICDE 2020).
+    ICDE 2020). Once no more edges are left than one join key may have rows, a single task finishes them.
     """
     merges = []
-    for draw in count():
-        merges.append(_contraction(edges, draw))
+    while edges.count() > rows_per_key(edges):
+        merges.append(_contraction(edges, len(merges)))
         merged = lookup_each(edges, {"a": merges[-1].toDF("a", "x"), "b": merges[-1].toDF("b", "y")})
         edges = written(merged.where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
-        if edges.isEmpty():
-            break
 
-    components = merges.pop().toDF("node", "component")
+    schema = edges.selectExpr("a AS node", "a AS component").schema
+    components = written(edges.select("a", "b").groupBy().applyInPandas(_components_of_few, schema))
     for merge in reversed(merges):
         resolved = lookup(merge, components.toDF("into", "component"), ["into"], "left")
         components = resolved.select("node", F.coalesce("component", "into").alias("component"))

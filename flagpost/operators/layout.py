@@ -49,12 +49,12 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def _rows_per_key(frame: DataFrame) -> int:
+def rows_per_key(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
 def _is_small(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) <= _rows_per_key(frame) * _TYPICAL_ROW_BYTES
+    return estimated_bytes(frame) <= rows_per_key(frame) * _TYPICAL_ROW_BYTES
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -84,7 +84,7 @@ class Salting:
             return cls(tuple(keys), None)
         hot = checkpointed(
             facts.groupBy(F.xxhash64(*keys).alias("_key"))
-            .agg(F.ceil(F.count("*") * row_weight / _rows_per_key(facts)).alias("_slices"))
+            .agg(F.ceil(F.count("*") * row_weight / rows_per_key(facts)).alias("_slices"))
             .where(F.col("_slices") > 1)
             .orderBy(F.desc("_slices"))
             .limit(MAX_HOT_KEYS)
