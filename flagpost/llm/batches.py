@@ -40,7 +40,8 @@ def starts_run(values: np.ndarray) -> np.ndarray:
 
 def filled(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     """The texts as one array of valid UTF-8: null becomes the empty text, and a broken sequence U+FFFD."""
-    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    # This copies a slice. Once cast, its offsets would not start at 0, which Arrow's ASCII kernels do not expect.
+    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else pa.concat_arrays([texts])
     texts = texts.cast(pa.large_string()).fill_null("")
     try:
         texts.validate(full=True)
