@@ -7,6 +7,7 @@ from flagpost.functions.instants import HOUR, period_number, period_start, utc_d
 from flagpost.functions.labels import service_hate, service_scored
 from flagpost.operators.layout import lookup
 from flagpost.operators.searches import select_videos
+from flagpost.session import written
 
 
 def by_video(comments: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def by_keyword(searches: DataFrame, comments: DataFrame) -> DataFrame:
     )
     selected = select_videos(searches).select("keyword", "video_id")
     # A row without a video keeps the keywords that select none.
-    pairs = selected.unionByName(searches.select("keyword"), allowMissingColumns=True).distinct()
+    pairs = written(selected.unionByName(searches.select("keyword"), allowMissingColumns=True).distinct())
     most_hate_first = F.when(F.col("hate") > 0, F.struct((-F.col("hate")).alias("rank"), "video_id"))
     return (
         lookup(pairs, per_video, ["video_id"], "left")

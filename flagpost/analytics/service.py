@@ -11,6 +11,7 @@ from flagpost.operators.layout import lookup
 from flagpost.operators.messages import accepted, parse_comments
 from flagpost.operators.moderation import moderate
 from flagpost.operators.scoring import Scorer
+from flagpost.session import written
 
 # The upper ends of all score bands but the last. The first band is hate.
 BAND_LIMITS = (HATE_THRESHOLD, -0.2, 0.2, 0.6)
@@ -48,7 +49,7 @@ def outages(calls: DataFrame) -> DataFrame:
         period_number("called_at", HOUR).alias("hour"), "message_id", "error_code", call_score().isNull().alias("lost")
     )
     # Consecutive hours keep the same distance from their rank. The window holds at most 8,784 rows per year of log.
-    bad_hours = (
+    bad_hours = written(
         hourly.groupBy("hour")
         .agg(F.count("*").alias("calls"), F.count_if("lost").alias("failed"))
         .where(F.col("failed") * 2 > F.col("calls"))
@@ -60,7 +61,7 @@ def outages(calls: DataFrame) -> DataFrame:
         F.sum("calls").alias("calls"),
         F.sum("failed").alias("failed"),
     )
-    failures = lookup(hourly.where("lost"), bad_hours.select("hour", "outage"), ["hour"])
+    failures = written(lookup(hourly.where("lost"), bad_hours.select("hour", "outage"), ["hour"]))
     reach = failures.groupBy("outage").agg(F.count_distinct("message_id").alias("messages_hit"))
     causes = (
         failures.dropna(subset="error_code")

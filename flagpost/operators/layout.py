@@ -13,12 +13,12 @@ from flagpost.session import checkpointed
 ROWS_PER_KEY_SETTING = "spark.flagpost.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
 
-# Only the largest keys are salted. Any other holds under 0.01% of the rows and joins as usual.
-MAX_HOT_KEYS = 10_000
-
-# The most 8-byte key hashes that are broadcast as a filter.
+# The most 8-byte key hashes that are broadcast at once.
 MAX_BROADCAST_HASHES = 1_000_000
 
+# A row that is wanted up to this many times is copied where it is.
+COPIES_IN_PLACE = 32
+
 _TYPICAL_ROW_BYTES = 128
 _MIN_TASK_BYTES = 32 << 10
 _MIN_SPLIT_BYTES = 4 << 20
@@ -75,21 +75,27 @@ class Salting:
     """Splits the hot keys of a many-to-one join into slices, and leaves all other keys alone."""
 
     keys: tuple[str, ...]
-    hot: DataFrame | None
+    # The hashes and slices of the hot keys: as many as can be broadcast, largest first, and all if there are more.
+    hot: DataFrame | None = None
+    overflow: DataFrame | None = None
 
     @classmethod
     def measure(cls, facts: DataFrame, keys: Sequence[str], row_weight: int = 1) -> "Salting":
-        """Count the keys of ``facts``. ``row_weight`` says how many ordinary rows one of its rows is worth."""
+        """Count the keys of ``facts``. ``row_weight`` says how many ordinary rows one of its rows is worth.
+
+        That is one more pass over ``facts``, so they should be stored or cheap to compute.
+        """
         if _is_small(facts):
-            return cls(tuple(keys), None)
+            return cls(tuple(keys))
         hot = checkpointed(
             facts.groupBy(F.xxhash64(*keys).alias("_key"))
             .agg(F.ceil(F.count("*") * row_weight / rows_per_key(facts)).alias("_slices"))
             .where(F.col("_slices") > 1)
-            .orderBy(F.desc("_slices"))
-            .limit(MAX_HOT_KEYS)
         )
-        return cls(tuple(keys), None if hot.isEmpty() else hot)
+        count = hot.count()
+        if count <= MAX_BROADCAST_HASHES:
+            return cls(tuple(keys), hot if count else None)
+        return cls(tuple(keys), checkpointed(hot.orderBy(F.desc("_slices")).limit(MAX_BROADCAST_HASHES)), hot)
 
     @property
     def join_keys(self) -> list[str]:
@@ -102,7 +108,7 @@ class Salting:
         The slice follows from the row's input partition, which parts even identical rows and is the same when a
         lost task runs again.
         """
-        return self._salted(facts, "pmod(spark_partition_id(), _slices)")
+        return self._salted(facts, "pmod(_origin, _slices)")
 
     def join(self, scattered: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of :meth:`scatter` to ``dimension``, whose hot rows are copied to every slice."""
@@ -114,9 +120,14 @@ class Salting:
     def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
         if self.hot is None:
             return frame
-        # The broadcast holds two numbers for each of at most MAX_HOT_KEYS keys.
-        sized = frame.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.hot), "_key", "left")
-        return sized.fillna(1, ["_slices"]).withColumn(_SALT, F.expr(salt)).drop("_key", "_slices")
+        hashed = frame.withColumns({"_key": F.xxhash64(*self.keys), "_origin": F.spark_partition_id()})
+        sized = hashed.join(F.broadcast(self.hot), "_key", "left")
+        if self.overflow is not None:
+            # The other hot keys are looked up in a shuffle, which the rows of the hottest pass under other keys.
+            rekeyed = sized.withColumn("_key", F.expr("if(_slices IS NULL, _key, _origin)"))
+            sized = rekeyed.join(self.overflow.withColumnRenamed("_slices", "_more"), "_key", "left")
+            sized = sized.withColumn("_slices", F.coalesce("_slices", "_more")).drop("_more")
+        return sized.fillna(1, ["_slices"]).withColumn(_SALT, F.expr(salt)).drop("_key", "_origin", "_slices")
 
 
 def lookup(
@@ -151,11 +162,13 @@ def in_sorted_blocks(frame: DataFrame, *order: str) -> DataFrame:
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive column ``times`` says, without that column.
 
-    The copies of a row are dealt out to tasks in about ``sqrt(times)`` lots before they are made.
+    Ordinary rows are copied without a shuffle. The copies of a heavily repeated row are dealt out to tasks in about
+    ``sqrt(times)`` lots before they are made. ``frame`` is read once for each kind.
     """
     spark = frame.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    lot = F.greatest(F.ceil(F.sqrt(times)), F.lit(256))
-    lots = frame.withColumn("_first", F.explode(F.sequence(F.lit(1), times, lot))).repartition(tasks)
-    copies = F.sequence("_first", F.least(F.col("_first") + lot - 1, F.col(times)))
-    return lots.withColumn("_first", F.explode(copies)).drop("_first", times)
+    heavy, lot = F.col(times) > COPIES_IN_PLACE, F.greatest(F.ceil(F.sqrt(times)), F.lit(COPIES_IN_PLACE))
+    in_place = frame.where(~heavy).withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
+    lots = frame.where(heavy).withColumn("_copy", F.explode(F.sequence(F.lit(1), times, lot))).repartition(tasks)
+    dealt = lots.withColumn("_copy", F.explode(F.sequence("_copy", F.least(F.col("_copy") + lot - 1, F.col(times)))))
+    return in_place.union(dealt).drop("_copy", times)

@@ -10,7 +10,7 @@ from flagpost.functions.strict_json import parse_object
 from flagpost.operators.layout import lookup, narrowed_to, with_costly_column
 from flagpost.operators.searches import VIDEOS_PER_SEARCH, select_videos
 from flagpost.schemas import COMMENT, PAGE_OUTLINE, PAGE_PAYLOAD
-from flagpost.session import built_once, checkpointed
+from flagpost.session import built_once, checkpointed, written
 
 THREADS_PER_PAGE = 100
 THREAD_KEY = ("video_id", "page_no", "thread_pos")
@@ -99,10 +99,13 @@ def chain_outlines(pages: DataFrame) -> DataFrame:
 
 
 def crawled_comments(pages: DataFrame, videos: DataFrame) -> DataFrame:
-    """The comments in the crawls of ``videos``, a table of unique ``video_id`` whose other columns are passed on."""
-    pages = narrowed_to(pages, videos, "video_id")
-    ends = _chain_ends(_page_outlines(pages)).join(videos, "video_id")
-    crawled = parse_pages(_up_to(ends, pages, THREADS_PER_PAGE))
+    """The comments in the crawls of ``videos``, a table of unique ``video_id`` whose other columns are passed on.
+
+    Each page is parsed once, and only the fields that comments need are kept. They are stored by column, so finding
+    the ends of the crawls reads none of the comments.
+    """
+    parsed = written(parse_pages(narrowed_to(pages, videos, "video_id"))["video_id", "page_no", "next_token", "items"])
+    crawled = _up_to(_chain_ends(parsed).join(videos, "video_id"), parsed, THREADS_PER_PAGE)
     extras = [name for name in videos.columns if name != "video_id"]
     return comments_on(crawled, keep=extras).select(*COMMENT.names, *extras)
 
@@ -119,8 +122,9 @@ def audit_crawls(searches: DataFrame, pages: DataFrame, limit: int = VIDEOS_PER_
     ``status`` is ``missing`` without pages, ``failed`` if the last page is unreadable or lists no items, ``gap`` if
     a page number is skipped, ``open`` if the crawl can go on from ``resume_token``, and otherwise ``complete``.
     """
+    selected = checkpointed(select_videos(searches, limit).select("video_id").dropna().distinct())
     crawls = (
-        chain_outlines(pages)
+        chain_outlines(narrowed_to(pages, selected, "video_id"))
         .groupBy("video_id")
         .agg(
             F.count("*").alias("pages"),
@@ -137,7 +141,6 @@ def audit_crawls(searches: DataFrame, pages: DataFrame, limit: int = VIDEOS_PER_
         .when(F.col("last.next_token").isNotNull(), "open")
         .otherwise("complete")
     )
-    selected = select_videos(searches, limit).select("video_id").dropna().distinct()
     return (
         selected.join(crawls, "video_id", "left")
         .select(

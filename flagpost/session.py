@@ -16,6 +16,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, has no statistics, so a scan could skip nothing by time.
     PARQUET_TIMESTAMP_SETTING: "TIMESTAMP_MICROS",
+    # Streams and loops checkpoint again and again. Spark removes each checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column, for error messages, costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,6 +36,16 @@ def test_lookup_spreads_a_hot_key(spark, facts):
         assert largest_task_share(lookup(facts, dimension, ["key"])) < 0.2
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_HASHES", 3)
+    facts = spark.range(0, 8000, numPartitions=8).select((F.col("id") % 20).alias("key"))
+    with settings(spark, {ROWS_PER_KEY_SETTING: "100"}):
+        salting = layout.Salting.measure(facts, ["key"])
+    assert salting.hot.count() == 3
+    assert {size for (size,) in rows_of(salting.scatter(facts).groupBy(salting.join_keys).count(), "count")} == {100}
+    assert_same(salting.join(salting.scatter(facts), facts.distinct()), facts)
+
+
 def test_blocks_are_even_and_in_order(spark):
     rows = spark.range(16_000).select(F.greatest("id", F.lit(8000)).alias("key"), "id")
     blocks = sorted(rows_of(in_sorted_blocks(rows, "key", "id").groupBy("block").agg(F.min("id"), F.max("id"))))
@@ -44,7 +54,7 @@ def test_blocks_are_even_and_in_order(spark):
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
-    counts = [("a", 1), ("b", 256), ("c", 257), ("d", 300_000)]
+    counts = [("a", 1), ("b", 32), ("c", 33), ("d", 256), ("e", 257), ("f", 300_000)]
     repeated = repeat_rows(spark.createDataFrame(counts, "name string, times long"), "times")
     assert rows_of(repeated.groupBy("name").count()) == counts
     assert largest_task_share(repeated) < 0.2

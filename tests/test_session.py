@@ -1,8 +1,11 @@
+import gc
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from flagpost.session import CHECKPOINT_SETTING, scratch_folder, shared_folder, written
+from flagpost.session import CHECKPOINT_SETTING, checkpointed, scratch_folder, shared_folder, written
 from tests.support import settings
 
 
@@ -20,6 +23,21 @@ def test_intermediate_results_go_to_the_configured_folder(spark, out):
             assert all(f"{out}/" in path for path in written(spark.range(3)).inputFiles())
 
 
+def test_a_checkpoint_goes_once_nothing_refers_to_it(spark):
+    shared_folder(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    rows = checkpointed(spark.range(3))
+    (own,) = set(folder.iterdir()) - before
+    del rows
+    deadline = time.monotonic() + 30
+    while own.exists() and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert not own.exists()
+
+
 def test_a_local_session_falls_back_to_a_temporary_folder():
     spark, chosen = session_without_a_shared_folder("local[2]")
     assert [shared_folder(spark)] == chosen
