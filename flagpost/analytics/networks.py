@@ -33,7 +33,7 @@ def raid_groups(comments: DataFrame, min_raiders: int = 3) -> DataFrame:
         .where(F.col("hostile") & (F.col("raiders") >= min_raiders))
     )
     # Linking each raider to one anchor of the raid connects the same people as linking all pairs would.
-    attendance = lookup(placed.where(service_hate()).select(*raid, "user_id").distinct(), raids, raid)
+    attendance = lookup(written(placed.where(service_hate()).select(*raid, "user_id").distinct()), raids, raid)
     links = written(attendance.groupBy("user_id", "anchor").agg(F.count("*").alias("raids")))
     components = connected_components(links.select("user_id", "anchor").toDF("a", "b"))
 
@@ -58,7 +58,7 @@ def reply_influence(pages: DataFrame, scorer: Scorer, iterations: int = 20) -> D
     return ranks.toDF("user_id", "influence", "repliers").join(hate, "user_id", "left").fillna(0, ["hate"])
 
 
-def communities(comments: DataFrame, sweeps: int = 3) -> DataFrame:
+def communities(comments: DataFrame) -> DataFrame:
     """One row per author, with the community of those who frequent the same videos and the hate it produces.
 
     A community is named after its first ``user_id``. ``community_hate_rate`` is over its scored comments.
@@ -71,7 +71,7 @@ def communities(comments: DataFrame, sweeps: int = 3) -> DataFrame:
     )
     # Coming back to a video strengthens the tie to it, but flooding it hardly does.
     weight = F.floor(100 * (1 + F.log("comments")))
-    found = bipartite_communities(visits.select("user_id", "video_id", weight).toDF("member", "item", "weight"), sweeps)
+    found = bipartite_communities(visits.select("user_id", "video_id", weight).toDF("member", "item", "weight"))
     authors = written(
         visits.groupBy("user_id")
         .agg(*[F.sum(name).alias(name) for name in tallies])

@@ -10,6 +10,9 @@ from flagpost.sources.tables import span_in_micros
 
 HORIZON = timedelta(hours=336)
 
+# A fit ends when its loss or gradient changes by less than this, and never for having taken too many passes.
+CONVERGENCE = {"tol": 1e-5, "maxIter": 2**31 - 1}
+
 _MIN_ROWS_PER_TASK = 50_000
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.instants import DAY, micros
 from flagpost.functions.labels import service_hate, service_scored
-from flagpost.learning.fitting import HORIZON, for_iterating
+from flagpost.learning.fitting import CONVERGENCE, HORIZON, for_iterating
 from flagpost.session import cached, checkpointed
 from flagpost.sources.tables import span_in_micros
 
@@ -73,7 +73,7 @@ def _learned_risk(authors: DataFrame) -> Column:
         total, offenders = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if not 0 < offenders < total:
             return F.lit((offenders + 1) / (total + 2))
-        model = LogisticRegression(maxIter=15, regParam=_PENALTY / total).fit(for_iterating(examples))
+        model = LogisticRegression(regParam=_PENALTY / total, **CONVERGENCE).fit(for_iterating(examples))
     terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -4,8 +4,6 @@ Both are linear models over the hashed set of a cleaned text's tokens, so their
 vocabulary, and both are scorers in the sense of :mod:`flagpost.operators.scoring`.
 """
 
-import math
-
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -15,15 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagpost.functions.text import tokens
-from flagpost.learning.fitting import aggregation_depth, for_iterating
+from flagpost.learning.fitting import CONVERGENCE, aggregation_depth, for_iterating
 from flagpost.session import cached
 
-# A vocabulary grows about as the square root of its text, and so does the number of hash buckets.
-MIN_FEATURES = 1 << 15
-MAX_FEATURES = 1 << 20
-_FEATURES_PER_ROOT_OF_ROWS = 200
-
-ITERATIONS = 15
+# Tokens are hashed into this many features, however many examples there are.
+FEATURES = 1 << 17
 
 # The ridge penalty on the summed loss. It keeps rare words near zero and fades as the examples grow.
 PENALTY = 2.0
@@ -35,7 +29,9 @@ def _with_features(cleaned: DataFrame, size: int) -> DataFrame:
     return hashing.transform(tokenized)
 
 
-def _fit(estimator: LogisticRegression | LinearRegression, examples: DataFrame, extremes: tuple[float, float]) -> Model:
+def _fit(
+    estimator: LogisticRegression | LinearRegression, examples: DataFrame, extremes: tuple[float, float], features: int
+) -> Model:
     """Fit to ``preprocessed`` and ``label``.
 
     An empty text at each of the label's ``extremes`` serves as a prior, so there is a model even if the examples
@@ -43,17 +39,16 @@ def _fit(estimator: LogisticRegression | LinearRegression, examples: DataFrame,
     """
     prior = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(F.lit(list(extremes))))
     rows = examples.count() + len(extremes)
-    size = min(max(_FEATURES_PER_ROOT_OF_ROWS * math.isqrt(rows), MIN_FEATURES), MAX_FEATURES)
     estimator.setParams(
         featuresCol="_features",
         predictionCol="_prediction",
-        maxIter=ITERATIONS,
         regParam=PENALTY / rows,
         standardization=False,
         aggregationDepth=aggregation_depth(examples),
+        **CONVERGENCE,
     )
     labelled = examples.select("preprocessed", F.col("label").cast("double")).union(prior)
-    with cached(_with_features(labelled, size).select("_features", "label")) as training:
+    with cached(_with_features(labelled, features).select("_features", "label")) as training:
         return estimator.fit(for_iterating(training))
 
 
@@ -70,9 +65,10 @@ class HateClassifier:
         self.model = model
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str) -> "HateClassifier":
+    def train(cls, examples: DataFrame, path: str, features: int = FEATURES) -> "HateClassifier":
         """Learn from rows of ``preprocessed`` and a boolean ``label``, and return the model as saved to ``path``."""
-        _fit(LogisticRegression(probabilityCol="_probability", rawPredictionCol=""), examples, (0.0, 1.0)).save(path)
+        estimator = LogisticRegression(probabilityCol="_probability", rawPredictionCol="")
+        _fit(estimator, examples, (0.0, 1.0), features).save(path)
         return cls.load(path)
 
     @classmethod
@@ -98,9 +94,9 @@ class ScoreRegressor:
         self.model = model
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str) -> "ScoreRegressor":
+    def train(cls, examples: DataFrame, path: str, features: int = FEATURES) -> "ScoreRegressor":
         """Learn from rows of ``preprocessed`` and a ``label`` from -1 to 1; return the model as saved to ``path``."""
-        _fit(LinearRegression(solver="l-bfgs"), examples, (-1.0, 1.0)).save(path)
+        _fit(LinearRegression(solver="l-bfgs"), examples, (-1.0, 1.0), features).save(path)
         return cls.load(path)
 
     @classmethod

@@ -1,76 +1,142 @@
-"""The themes of hate comments, by spherical k-means on their TF-IDF vectors.
+"""The themes of hate comments, by spherical k-means on their hashed TF-IDF vectors.
 
-A comment is short enough to have a single theme, and clustering costs far less per row than fitting a mixture.
+A comment is short enough to have a single theme, and clustering costs far less per row than fitting a mixture. MLlib's
+k-means draws its start partition by partition. Here the start follows from the data and the seed, and centres are
+summed in integers, so the themes do not change with the layout of the rows.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagpost.functions.labels import service_hate
 from flagpost.functions.text import tokens
-from flagpost.learning.fitting import for_iterating
 from flagpost.operators.cleaning import normalize
-from flagpost.session import cached, checkpointed
+from flagpost.session import written
+
+# Terms are hashed into this many features, which bounds the model whatever the vocabulary.
+FEATURES = 1 << 18
+
+# The first centres are fitted to a sample of this many comments. All comments then move them.
+START_SAMPLE = 10_000
 
 _TERMS_PER_LABEL = 6
+_UNIT = 1 << 20
+
+
+class _Vectors:
+    """The TF-IDF vectors, of length 1, of lists of distinct features."""
+
+    def __init__(self, lists: pa.Array, rarities: np.ndarray):
+        self.count = len(lists)
+        self.rows, self.features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+        weights = rarities[self.features]
+        self.values = weights / np.sqrt(np.bincount(self.rows, weights * weights))[self.rows]
+
+    def similarities(self, centre: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * centre[self.features], self.count).astype(float)
+
+    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's topic and its similarity to it. One that resembles no centre goes by its features."""
+        similarities = np.array([self.similarities(centre) for centre in centres])
+        by_lot = np.bincount(self.rows, self.features, self.count).astype(np.int64) % len(centres)
+        best = similarities.max(axis=0)
+        return np.where(best > 0, similarities.argmax(axis=0), by_lot), best
+
+    def sums(self, centres: np.ndarray) -> np.ndarray:
+        """For each centre the sum of the vectors nearest to it, in whole units."""
+        cells = self.nearest(centres)[0][self.rows] * centres.shape[1] + self.features
+        return np.bincount(cells, np.rint(self.values * _UNIT), centres.size).astype(np.int64).reshape(centres.shape)
+
 
+def _converged(centres: np.ndarray, sums_for, tolerance: float) -> np.ndarray:
+    """Move the centres until the total similarity, which is the length of their sums, rises by less than ``tolerance``."""
+    previous = 0.0
+    while True:
+        sums = sums_for(centres)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = (sums / np.maximum(lengths, 1)).astype(np.float32)
+        if lengths.sum() <= previous * (1 + tolerance):
+            return centres
+        previous = lengths.sum()
 
-def _rarities(documents: DataFrame, size: int) -> dict[str, float]:
-    """The inverse document frequency of the ``size`` most widespread terms that occur more than once."""
-    usage = documents.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") > 1)
-    total = documents.count()
-    return {term: math.log(1 + total / count) for term, count in usage.orderBy(F.desc("count"), "term").take(size)}
 
+def _start(sample: _Vectors, topics: int, width: int, seed: int) -> np.ndarray:
+    """Comments that are unlike each other, chosen as in k-means++."""
+    random, centres, closeness = np.random.default_rng(seed), np.zeros((topics, width), np.float32), np.zeros(sample.count)
+    for centre in centres:
+        chances = np.maximum(1 - closeness, 1e-9) ** 2
+        chosen = sample.rows == random.choice(sample.count, p=chances / chances.sum())
+        centre[sample.features[chosen]] = sample.values[chosen]
+        closeness = np.maximum(closeness, sample.similarities(centre))
+    return centres
 
-def _centres(documents: DataFrame, rarities: dict[str, float], topics: int, iterations: int, seed: int) -> np.ndarray:
-    """One row of term weights per topic, of length 1."""
-    counting = CountVectorizerModel.from_vocabulary(list(rarities), "terms", "counts")
-    weights = Vectors.dense(list(rarities.values()))
-    weighting = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
-    vectors = weighting.transform(counting.transform(documents))
-    with cached(vectors.select("features").where(F.array_size(F.unwrap_udt("features")["values"]) > 0)) as points:
-        clustering = KMeans(k=topics, maxIter=iterations, seed=seed, distanceMeasure="cosine")
-        return np.array(clustering.fit(for_iterating(points)).clusterCenters())
+
+def _fit(documents: DataFrame, topics: int, width: int, tolerance: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse document frequency of each feature, and one centre for each topic."""
+    usage = documents.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
+    rarities = np.zeros(width)
+    rarities[usage["feature"].to_numpy()] = np.log(1 + documents.count() / usage["count"].to_numpy())
+    if not len(usage):
+        return rarities, np.zeros((topics, width))
+
+    def sums_over_all(centres: np.ndarray) -> np.ndarray:
+        model = documents.sparkSession.sparkContext.broadcast((rarities, centres))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.ravel(sum(_Vectors(batch["features"], model.value[0]).sums(model.value[1]) for batch in batches))
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "units": sums[sums > 0]})
+
+        totals = documents.mapInArrow(add_up, "cell long, units long").groupBy("cell").sum("units").toArrow()
+        model.destroy()
+        sums = np.zeros(centres.size, np.int64)
+        sums[totals[0].to_numpy()] = totals[1].to_numpy()
+        return sums.reshape(centres.shape)
+
+    drawn = documents.orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id").limit(START_SAMPLE).toArrow()
+    sample = _Vectors(drawn["features"].combine_chunks(), rarities)
+    on_sample = _converged(_start(sample, topics, width, seed), sample.sums, tolerance)
+    return rarities, _converged(on_sample, sums_over_all, tolerance)
+
+
+def _labels(assigned: DataFrame) -> DataFrame:
+    """Each topic's leading words: those that it uses often, and that other topics use little."""
+    usage = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    weight = F.col("count") / F.sum("count").over(Window.partitionBy("term")) * F.col("count")
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "term"))
+    leading = usage.withColumn("weight", weight).withColumn("place", place).where(F.col("place") <= _TERMS_PER_LABEL)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_terms"))
 
 
 def hate_topics(
-    comments: DataFrame, topics: int = 12, vocabulary_size: int = 20_000, iterations: int = 15, seed: int = 0
+    comments: DataFrame, topics: int = 12, features: int = FEATURES, tolerance: float = 1e-4, seed: int = 0
 ) -> DataFrame:
     """One row per hate comment, with its ``topic``, that topic's leading words, and its ``similarity`` to it.
 
-    The model's vocabulary is the most widespread words other than English stop words. A comment with none of them
-    keeps its row and gets no topic.
+    Every word counts but the English stop words. The themes are numbered from 0. Comments without any other word form
+    one more topic, numbered ``topics``, which has no leading words.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     terms = F.array_except(tokens(F.coalesce("preprocessed", F.lit(""))), stop_words)
-    hate = normalize(comments.where(service_hate()))
-    documents = checkpointed(hate.select("record_id", "video_id", terms.alias("terms")))
-    rarities = _rarities(documents, vocabulary_size)
-    centres = _centres(documents, rarities, topics, iterations, seed) if rarities else np.zeros((1, 0))
-
-    vocabulary = np.array(list(rarities))
-    leading = (np.argsort(-centre)[: min(_TERMS_PER_LABEL, np.count_nonzero(centre))] for centre in centres)
-    labels = [" ".join(vocabulary[places]) for places in leading]
-    pulls = [(term, rarity, (rarity * column).tolist()) for (term, rarity), column in zip(rarities.items(), centres.T)]
-    model = comments.sparkSession.createDataFrame(pulls, "term string, rarity double, pulls array<double>")
-
-    # The broadcast model has at most ``vocabulary_size`` rows.
-    matched = documents.withColumn("term", F.explode_outer("terms")).join(F.broadcast(model), "term", "left")
-    pulled = matched.groupBy("record_id", "video_id").agg(
-        F.array(*[F.sum(F.col("pulls")[topic]) for topic in range(len(centres))]).alias("pulls"),
-        F.sqrt(F.sum(F.col("rarity") * F.col("rarity"))).alias("length"),
-    )
-    topic = (F.array_position("pulls", F.array_max("pulls")) - 1).cast("int")
-    return pulled.select(
-        "record_id",
-        "video_id",
-        topic.alias("topic"),
-        F.get(F.lit(labels), topic).alias("topic_terms"),
-        (F.array_max("pulls") / F.col("length")).alias("similarity"),
-    )
+    hashed = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(features))))
+    hate = normalize(comments.where(service_hate())).select("record_id", "video_id", terms.alias("terms"))
+    documents = written(hate.withColumn("features", hashed))
+    worded = documents.where(F.size("features") > 0).select("record_id", "features")
+    model = comments.sparkSession.sparkContext.broadcast(_fit(worded, topics, features, tolerance, seed))
+
+    @F.arrow_udf("topic int, similarity double")
+    def place(lists: pa.Array) -> pa.Array:
+        topic, similarity = _Vectors(lists, model.value[0]).nearest(model.value[1])
+        topic = np.where(pc.list_value_length(lists).to_numpy() > 0, topic, topics).astype(np.int32)
+        return pa.StructArray.from_arrays([topic, similarity], ["topic", "similarity"])
+
+    assigned = written(documents.withColumn("placed", place("features")).select("record_id", "video_id", "terms", "placed.*"))
+    # The broadcast has one row for each topic.
+    labelled = assigned.join(F.broadcast(_labels(assigned)), "topic", "left").fillna("", ["topic_terms"])
+    return labelled.select("record_id", "video_id", "topic", "topic_terms", "similarity")

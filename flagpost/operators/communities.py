@@ -5,6 +5,10 @@ community among their neighbours', and communities merge in between (Liu and Mur
 against what chance would give, so an item that everybody uses does not draw them all together.
 """
 
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +17,23 @@ from flagpost.operators.graph import both_ways
 from flagpost.operators.layout import lookup, lookup_each
 from flagpost.session import written
 
+_WHOLE = "decimal(38, 0)"
+
 
 def _regroup(edges: DataFrame, side: str, other: str, other_labels: DataFrame, total: int) -> DataFrame:
-    """Put each node of one side into the community, among its neighbours', where it adds most modularity."""
+    """Put each node of one side into the community, among its neighbours', where it adds most modularity.
+
+    ``gain`` is what the node adds there, times the square of the total weight, which makes it a whole number.
+    """
     volumes = other_labels.groupBy("community").agg(F.sum(f"{other}_degree").alias("volume"))
     neighbours = lookup(other_labels.select(other, "community"), volumes, ["community"])
-    loss = F.col(f"{side}_degree") / total * F.col("volume") - F.col("weight")
+    gain = F.col("weight").cast(_WHOLE) * total - F.col(f"{side}_degree").cast(_WHOLE) * F.col("volume")
     return written(
         lookup(edges, neighbours, [other])
         .groupBy(side, f"{side}_degree", "community", "volume")
         .agg(F.sum("weight").alias("weight"))
         .groupBy(side, f"{side}_degree")
-        .agg(first_by("community", loss, "community").alias("community"))
+        .agg(first_by("community", -gain, "community").alias("community"), F.max(gain).alias("gain"))
     )
 
 
@@ -59,21 +68,25 @@ def _mergers(ties: DataFrame, total: int) -> DataFrame:
     return lookup(wishes, wishes.select(F.col("community").alias("into")), ["into"], "anti")
 
 
-def bipartite_communities(edges: DataFrame, sweeps: int = 3) -> DataFrame:
-    """A ``community``, named after an item, for each ``member`` of the distinct edges ``(member, item, weight)``.
-
-    ``edges`` is read several times, so it should be stored. Weights are whole numbers, which keeps their sums, and
-    the choices made from those, independent of the order of the rows.
-    """
+def sweeps(edges: DataFrame) -> Iterator[tuple[Fraction, DataFrame]]:
+    """Without end, the modularity and each member's community: at the start, and after every further sweep."""
     total = edges.agg(F.sum("weight")).first()[0] or 1
     degrees = {side: edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")) for side in ("member", "item")}
     edges = written(lookup_each(edges, degrees))
 
     items = degrees["item"].withColumn("community", F.col("item"))
-    members = _regroup(edges, "member", "item", items, total)
-    for _ in range(sweeps):
+    while True:
+        members = _regroup(edges, "member", "item", items, total)
+        yield Fraction(int(members.agg(F.sum("gain")).first()[0] or 0), total**2), members.select("member", "community")
         merged = lookup(members, _mergers(_ties(edges, members, items), total), ["community"], "left")
         members = merged.withColumn("community", F.coalesce("into", "community")).drop("into")
         items = _regroup(edges, "item", "member", written(members), total)
-        members = _regroup(edges, "member", "item", items, total)
-    return members.select("member", "community")
+
+
+def bipartite_communities(edges: DataFrame) -> DataFrame:
+    """A ``community``, named after an item, for each ``member`` of the distinct edges ``(member, item, weight)``.
+
+    Sweeps go on until one no longer raises the modularity. ``edges`` is read several times, so it should be stored.
+    Weights are whole numbers, which keeps their sums, and the choices made from those, independent of the row order.
+    """
+    return next(members for (reached, members), (after, _) in pairwise(sweeps(edges)) if after <= reached)

@@ -3,12 +3,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flagpost.analytics.networks import communities, raid_groups
+from flagpost.operators.communities import bipartite_communities, sweeps
 from flagpost.operators.graph import connected_components, page_rank
+from flagpost.operators.layout import ROWS_PER_KEY_SETTING
 from flagpost.plans.reports import author_communities
 from tests.rows import at, frame, stored
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, settings
 
 
 def groups_of(pairs) -> set[frozenset]:
@@ -18,12 +21,14 @@ def groups_of(pairs) -> set[frozenset]:
     return {frozenset(nodes) for nodes in members.values()}
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_task", ["2", "100000"])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     chain = [(node, node + 1) for node in range(1500)]
     star = [(2000, leaf) for leaf in range(2001, 2600)]
     edges = spark.createDataFrame([*chain, *star, *star, (3000, 3000)], "a long, b long")
     expected = {frozenset(range(1501)), frozenset(range(2000, 2600)), frozenset([3000])}
-    assert groups_of(rows_of(connected_components(edges))) == expected
+    with settings(spark, {ROWS_PER_KEY_SETTING: edges_per_task}):
+        assert groups_of(rows_of(connected_components(edges))) == expected
 
 
 def test_raids_are_linked_through_shared_members(spark):
@@ -67,6 +72,27 @@ def test_planted_communities_are_found_despite_a_video_that_everybody_visits(spa
     assert {row[1:] for row in found} == {("a0", 1.0), ("b0", 0.0), ("c0", 0.0)}
 
 
+def test_sweeps_go_on_until_one_more_would_not_raise_modularity(spark, monkeypatch):
+    def noted(edges):
+        for modularity, members in sweeps(edges):
+            history.append((modularity, members))
+            yield modularity, members
+
+    history, size = [], 600
+    ring = [(member, (member + step) % size, 1) for member in range(size) for step in range(3)]
+    monkeypatch.setattr("flagpost.operators.communities.sweeps", noted)
+    edges = spark.createDataFrame(ring, "member long, item long, weight long").withColumn("item", F.xxhash64("item"))
+    found = bipartite_communities(edges)
+    *rising, last = [modularity for modularity, _ in history]
+    assert len(rising) > 4 and rising == sorted(set(rising)) and last <= rising[-1] and found is history[-2][1]
+
+    community = dict(rows_of(found))
+    volume = Counter(community.values())
+    visitors = [Counter(community[(item - step) % size] for step in range(3)) for item in range(size)]
+    best = sum(max(count - 3 * volume[name] / size for name, count in near.items()) for near in visitors) / len(ring)
+    assert best == pytest.approx(float(rising[-1]))
+
+
 def test_communities_cover_every_author_and_keep_to_their_videos(spark, data_dir, awkward_dir):
     found = rows_of(author_communities(spark, data_dir), "user_id", "community_id", "members")
     visits = rows_of(run_sql("SELECT DISTINCT user_id, video_id FROM video_comments", data_dir).drop_null())

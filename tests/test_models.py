@@ -1,5 +1,6 @@
 """Models are judged on held-out rows, and must not learn from them."""
 
+import itertools
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -12,7 +13,7 @@ from flagpost.functions.labels import HATE_THRESHOLD
 from flagpost.jobs.outputs import Outputs
 from flagpost.learning.fitting import cutoff
 from flagpost.learning.risk import author_risk
-from flagpost.learning.text_models import HateClassifier, ScoreRegressor
+from flagpost.learning.text_models import FEATURES, PENALTY, HateClassifier, ScoreRegressor
 from flagpost.learning.topics import hate_topics
 from flagpost.learning.training import train_classifier, train_service_imitation
 from flagpost.operators.cleaning import normalize
@@ -74,6 +75,23 @@ def test_imitation_beats_the_mean_on_held_out_scores(spark, data_root, scale):
     assert (later.predicted - later.service_score).abs().mean() < 0.6 * (later.service_score - mean).abs().mean()
 
 
+def test_a_fit_has_a_fixed_width_and_runs_until_it_converges(spark, out):
+    draw, words = random.Random(7), ["".join(letters) for letters in itertools.product("abcdef", repeat=2)]
+    present = np.array([[draw.random() < 1 / (1.2 + place) for place in range(len(words))] for _ in range(1500)])
+    labels = present @ [draw.uniform(-0.3, 0.3) for _ in words]
+    rows = [(" ".join(itertools.compress(words, row)), float(label)) for row, label in zip(present, labels)]
+    examples = spark.createDataFrame(rows, "preprocessed string, label double")
+    scorer = ScoreRegressor.train(examples, out)
+    assert scorer.model.numFeatures == ScoreRegressor.train(examples.limit(3), f"{out}-few").model.numFeatures == FEATURES
+
+    # The ridge solution in closed form. MLlib divides the penalty by the deviation of the labels.
+    design = np.c_[np.vstack([present, np.zeros((2, len(words)))]), np.ones(len(rows) + 2)]
+    labels = np.append(labels, [-1, 1])
+    penalties = np.diag([PENALTY / labels.std()] * len(words) + [0])
+    best = design[:-2] @ np.linalg.solve(design.T @ design + penalties, design.T @ labels)
+    assert [row.score for row in scorer(examples).collect()] == pytest.approx(best.clip(-1, 1), abs=0.002)
+
+
 def test_imitation_scores_every_comment(spark, awkward_dir):
     result = models.learn_service_score(spark, awkward_dir)
     rows = f"SELECT record_id, has_score AS scored, {LATELY} AS held_out FROM stored WHERE text IS NOT NULL"
@@ -175,11 +193,26 @@ def test_topics_tell_planted_themes_apart(spark):
     texts = ["the " + " ".join(draw.sample(themes[number % 2].split(), 3)) for number in range(200)] + [None, "the"]
     comments = [stored(number, text=text, service_score=-0.9) for number, text in enumerate(texts)]
     found = hate_topics(frame(spark, "video_comments", [*comments, stored(999, text=themes[0])]), topics=2)
-    leading = [terms and set(terms.split()[:5]) for _, terms in sorted(rows_of(found, "record_id", "topic_terms"))]
-    assert leading == [set(themes[number % 2].split()) for number in range(200)] + [None, None]
+    rows = sorted(rows_of(found, "record_id", "topic", "topic_terms"))
+    assert [set(row[2].split()) for row in rows[:200]] == [set(themes[number % 2].split()) for number in range(200)]
+    assert rows[200:] == [(200, 2, ""), (201, 2, "")]
+
+
+def test_a_theme_of_rare_words_is_found(spark):
+    frequent = " ".join("x" + "".join(letters) for letters in itertools.product("abcdefghijklm", repeat=4))
+    texts = [frequent] * 3 + ["referee penalty", "penalty offside", "offside referee"]
+    comments = [stored(number, text=text, service_score=-0.9) for number, text in enumerate(texts)]
+    found = rows_of(hate_topics(frame(spark, "video_comments", comments), topics=2), "record_id", "topic_terms")
+    assert [terms for _, terms in found[3:]] == ["offside penalty referee"] * 3
+
+
+def test_topics_do_not_depend_on_the_layout(spark, data_root):
+    comments = DataFolder(spark, data_root / "sf0.01").table("video_comments")
+    assert rows_of(hate_topics(comments.repartition(3))) == rows_of(hate_topics(comments.repartition(7)))
 
 
 def test_every_hate_comment_has_a_row_among_the_topics(spark, data_dir):
     result = models.hate_topics(spark, data_dir)
     assert_as_stated(result, statement("SELECT record_id, video_id FROM stored WHERE hateful"), data_dir)
+    assert result.where("topic IS NULL OR topic_terms IS NULL").isEmpty()
     assert result.toPandas().topic.value_counts(normalize=True).max() < 0.6
