@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -53,18 +54,25 @@ def utc_week(instant: Column | str) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """The instant that an RFC 3339 string names, to the microsecond; null for any other string."""
+    """The instant that an RFC 3339 string names, to the microsecond; null for any other string.
+
+    A leap second, which can only end a UTC month, is read as the second after it.
+    """
+    is_leap = F.substring(text, 18, 2) == "60"
     offset = F.when(F.right(text, F.lit(1)).isin("Z", "z"), F.lit("Z")).otherwise(F.right(text, F.lit(6)))
     clock = F.substr(text, F.lit(12), F.length(text) - 11 - F.length(offset))
+    clock = F.when(is_leap, F.overlay(clock, F.lit("59"), 7)).otherwise(clock)
     as_if_utc = F.concat(F.substring(text, 1, 10), F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")
     # Spark's own parser stops at offsets of 18 hours, where the format allows 23:59.
     minutes_ahead = F.when(offset == "Z", 0).otherwise(offset.try_cast("interval hour to minute").cast("long"))
-    in_utc = F.unix_micros(as_if_utc) - minutes_ahead * micros(timedelta(minutes=1))
-    return F.when(text.rlike(_RFC_3339), F.timestamp_micros(in_utc))
+    seconds_ahead = minutes_ahead * 60 - is_leap.cast("long")
+    instant = F.timestamp_micros(F.unix_micros(as_if_utc) - seconds_ahead * micros(SECOND))
+    starts_month = (period_number(instant, SECOND) % (DAY // SECOND) == 0) & (F.dayofmonth(utc_day(instant)) == 1)
+    return F.when(text.rlike(_RFC_3339) & (~is_leap | starts_month), instant)
 
 
 def format_instant(instant: Column | str) -> Column:
     """The form ``2024-03-01T09:05:00Z``; a fraction of a second is dropped."""
-    elapsed = period_number(instant, timedelta(seconds=1)).cast("interval second")
+    elapsed = period_number(instant, SECOND).cast("interval second")
     utc_clock = (F.expr("TIMESTAMP_NTZ '1970-01-01'") + elapsed).cast("string")
     return F.concat(F.replace(utc_clock, F.lit(" "), F.lit("T")), F.lit("Z"))

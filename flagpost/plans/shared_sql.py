@@ -83,9 +83,13 @@ def label(score: str) -> str:
 
 
 def instant(text: str) -> str:
-    """The instant of an RFC 3339 string, else null."""
-    shape = r"\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast(upper({text}) AS TIMESTAMPTZ) END"
+    """The instant of an RFC 3339 string, else null. A leap second is the first second of the next month."""
+    shape = r"\d{4}-\d\d-\d\d[Tt]([01]\d|2[0-3]):[0-5]\d:%s(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)"
+    leapt = f"(try_cast(upper({text}[:17] || '59' || {text}[20:]) AS TIMESTAMPTZ) + INTERVAL 1 SECOND)"
+    return f"""CASE
+        WHEN regexp_full_match({text}, '{shape % "[0-5][0-9]"}') THEN try_cast(upper({text}) AS TIMESTAMPTZ)
+        WHEN regexp_full_match({text}, '{shape % 60}') AND date_trunc('second', {leapt}) = date_trunc('month', {leapt})
+        THEN {leapt} END"""
 
 
 def moderated(source: str) -> str:

@@ -32,6 +32,16 @@ def test_only_rfc_3339_strings_are_instants(spark):
     assert dict(rows_of(written.select("text", parse_instant(F.col("text"))))) == expected
 
 
+def test_a_leap_second_is_the_second_after_it(spark):
+    expected = {
+        "2016-12-31T23:59:60Z": datetime(2017, 1, 1, tzinfo=UTC),
+        "2015-06-30T15:59:60.5-08:00": datetime(2015, 7, 1, microsecond=500_000, tzinfo=UTC),
+        **dict.fromkeys(["2016-12-30T23:59:60Z", "2016-12-31T23:59:60+01:00", "2016-12-31T23:59:61Z"]),
+    }
+    written = spark.createDataFrame([(value,) for value in expected], "text string")
+    assert dict(rows_of(written.select("text", parse_instant(F.col("text"))))) == expected
+
+
 @pytest.mark.parametrize(
     ("instant", "monday"),
     [
