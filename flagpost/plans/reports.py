@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagpost.analytics import alerts, authors, networks, rates, replies, review, service, wording
+from flagpost.analytics import alerts, authors, lookalikes, networks, rates, replies, review, service, wording
 from flagpost.operators.messages import accepted, parse_alerts
 from flagpost.operators.scoring import LexiconScorer
 from flagpost.sources.tables import DataFolder
@@ -100,6 +100,12 @@ def author_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.communities(DataFolder(spark, data_dir).table("video_comments"))
 
 
+def missed_hate_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unjudged comments that passed although they share 70% of their words with hate that moderators confirmed."""
+    data = DataFolder(spark, data_dir)
+    return lookalikes.missed_hate(data.spread_table("video_comments"), data.table("moderator_reviews"))
+
+
 def worst_comments_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moderators' queue: each video's ten most negative hate comments without a verdict."""
     data = DataFolder(spark, data_dir)

@@ -185,6 +185,21 @@ REPLY_GRAPH_RANK = statement(f"""
            (SELECT count(*) FROM page_moderated WHERE user_id = author.user_id AND sentiment = 'hate') AS hate
     FROM rank_20 AS author""")
 
+MISSED_HATE_LOOKALIKES = statement(f"""
+    WITH worded AS (
+        SELECT record_id, hateful, verdict, list_distinct({tokens(cleaned("text"))}) AS own, len(own) AS size
+        FROM stored LEFT JOIN verdicts USING (record_id)),
+    matches AS (
+        SELECT record_id, example_record_id, count(*) / (size + example_size - count(*)) AS similarity
+        FROM (SELECT record_id, size, unnest(own) AS word FROM worded WHERE NOT hateful AND verdict IS NULL)
+        JOIN (SELECT record_id AS example_record_id, size AS example_size, unnest(own) AS word
+              FROM worded WHERE hateful AND verdict) USING (word)
+        GROUP BY record_id, example_record_id, size, example_size
+        HAVING 10 * count(*) >= 7 * (size + example_size - count(*)))
+    SELECT record_id, video_id, text, service_label AS sentiment, example_record_id, similarity
+    FROM stored JOIN matches USING (record_id)
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY similarity DESC, example_record_id) = 1""")
+
 WORST_COMMENTS_PER_VIDEO = statement("""
     SELECT video_id,
            row_number() OVER (PARTITION BY video_id ORDER BY service_score, received_at, record_id)::INT AS queue_rank,
