@@ -4,17 +4,19 @@ import argparse
 import pkgutil
 import signal
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagpost.functions.labels import HATE_THRESHOLD
+from flagpost.jobs.compaction import TARGET_FILE_BYTES, compact_results
 from flagpost.jobs.harvest import harvest, publish_table
 from flagpost.jobs.moderate import backfill
 from flagpost.jobs.outputs import Outputs
 from flagpost.jobs.upserts import upsert_catalog, upsert_comments
 from flagpost.learning.text_models import HateClassifier, ScoreRegressor
 from flagpost.learning.training import train_classifier, train_service_imitation
-from flagpost.operators.clients import http_client
+from flagpost.operators.clients import hosted_client
 from flagpost.operators.layout import spread
 from flagpost.operators.scoring import ClientScorer, LexiconScorer, ScoreCache, Scorer
 from flagpost.operators.searches import VIDEOS_PER_SEARCH
@@ -38,7 +40,13 @@ def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
         return HateClassifier.load(args.classifier)
     if args.imitation:
         return ScoreRegressor.load(args.imitation)
-    paid = ClientScorer(http_client(args.service) if args.service else pkgutil.resolve_name(args.client), args.calls)
+    if args.service:
+        connect = hosted_client(args.service, args.credentials and args.credentials.read_text())
+        # Missing credentials should stop the command now, and not only its first task.
+        connect()
+    else:
+        connect = pkgutil.resolve_name(args.client)
+    paid = ClientScorer(connect, args.calls)
     return ScoreCache(paid, args.score_cache) if args.score_cache else paid
 
 
@@ -76,6 +84,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill(spark, args.comments, args.output, _scorer(spark, args), args.threshold)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small batches of the result tables by day, while no job writes them."""
+    compact_results(spark, args.output, args.file_bytes)
+
+
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Subscribe to alerts and store them as typed records."""
     consumer = AlertConsumer(spark, args.output)
@@ -125,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     scorers.add_argument("--imitation", metavar="PATH", help="score with this saved imitation of the service")
     scorers.add_argument("--service", metavar="URL", help="score with the hosted model at this address")
     scorers.add_argument("--client", metavar="MODULE:FUNCTION", help="score with the client that this function returns")
+    scoring.add_argument("--credentials", type=Path, metavar="FILE", help="the file with the service's bearer token")
     scoring.add_argument("--calls", type=int, default=1, help="calls of a service or client in flight per task")
     scoring.add_argument("--score-cache", metavar="PATH", help="ask a service or client only about unseen texts")
     scoring.add_argument("--threshold", type=float, default=HATE_THRESHOLD, help="the highest score that is hate")
@@ -152,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     ):
         alerting.add_argument("--alerts", metavar="TOPIC", help=f"{_TOPIC}; by default <output>/alerts")
     command("backfill", _backfill, ["comments", "output"], scoring)
+    compacting = command("compact", _compact, ["output"])
+    compacting.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of file to aim for")
     consuming = command("consume", _consume, ["topic", "output"], streaming)
     consuming.add_argument("--show", type=int, metavar="ROWS", help="also print this many alerts of each batch")
     command("track", _track, ["topic", "output"], streaming).add_argument("--table", choices=_TRACKERS, required=True)

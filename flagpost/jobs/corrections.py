@@ -9,7 +9,7 @@ from flagpost.operators.layout import narrowed_to
 from flagpost.operators.messages import accepted, distinct_messages, encode_messages, parse_comments
 from flagpost.operators.moderation import conform, hate_rows, label, route
 from flagpost.schemas import BOOLEAN, LONG, RESULT, STRING, TIMESTAMP, record
-from flagpost.sources.store import KeyedTable
+from flagpost.sources.partitioned import KeyedTable
 from flagpost.sources.topics import Topic, open_topic
 
 RETRIED_RESULT = record(record(message_id=LONG), RESULT, repaired=BOOLEAN)
@@ -18,7 +18,7 @@ REVIEWED_RESULT = record(record(record_id=LONG), RESULT, machine_label=STRING, r
 
 def _insert_unseen(tables: KeyedTable, results: DataFrame, key: str) -> None:
     batch = tables.next_batch()
-    tables.upsert(route(results).join(tables.read(before=batch), key, "anti"), batch)
+    tables.upsert(route(results).join(tables.beside(results), key, "anti"), batch)
 
 
 def _relabel(tables: KeyedTable, changed: DataFrame, batch: int) -> None:
@@ -34,7 +34,7 @@ class RetriedResults:
         self, spark: SparkSession, root: str, alerts: str | Topic | None = None, threshold: float = HATE_THRESHOLD
     ):
         self.root = root
-        self.tables = KeyedTable(spark, root, RETRIED_RESULT, ["message_id"], [HATE_TABLE, NORMAL_TABLE])
+        self.tables = KeyedTable(spark, root, RETRIED_RESULT, ["message_id"], "message_id", [HATE_TABLE, NORMAL_TABLE])
         self.alerts = open_topic(spark, alerts or f"{root}/alerts")
         self.threshold = threshold
 
@@ -50,7 +50,7 @@ class RetriedResults:
         self._announce_repairs()
         batch = self.tables.next_batch()
         answers = first_calls(calls.where(call_score().isNotNull())).drop("call_id")
-        unscored = self.tables.read(before=batch).where(F.col("sentiment") == UNSCORED).drop("score")
+        unscored = self.tables.beside(calls).where(F.col("sentiment") == UNSCORED).drop("score")
         repaired = label(unscored.join(answers, "message_id"), self.threshold).withColumn("repaired", F.lit(True))
         _relabel(self.tables, repaired, batch)
         self._announce_repairs()
@@ -67,7 +67,7 @@ class ReviewedResults:
     """One result per stored comment under ``root``, labelled by its latest verdict or else by the service."""
 
     def __init__(self, spark: SparkSession, root: str, threshold: float = HATE_THRESHOLD):
-        self.tables = KeyedTable(spark, root, REVIEWED_RESULT, ["record_id"], [HATE_TABLE, NORMAL_TABLE])
+        self.tables = KeyedTable(spark, root, REVIEWED_RESULT, ["record_id"], "record_id", [HATE_TABLE, NORMAL_TABLE])
         self.threshold = threshold
 
     def load(self, comments: DataFrame) -> None:
@@ -86,7 +86,7 @@ class ReviewedResults:
         """Apply each stored comment's latest verdict among ``reviews``, unless a later one is already applied."""
         batch = self.tables.next_batch()
         review = F.struct("reviewed_at", "review_id")
-        reviewed = narrowed_to(self.tables.read(before=batch), reviews, "record_id")
+        reviewed = narrowed_to(self.tables.beside(reviews), reviews, "record_id")
         stored = reviewed.withColumn("applied", review).drop("reviewed_at", "review_id")
         judged = stored.join(latest_verdicts(reviews), "record_id").where(review > F.col("applied"))
         sentiment = F.when(F.col("verdict"), HATE).otherwise(NORMAL)

@@ -9,7 +9,8 @@ from flagpost.operators.searches import KINDS, VIDEOS_PER_SEARCH, resources, sel
 from flagpost.operators.threads import crawled_comments, selected_comments
 from flagpost.schemas import COMMENT, INT, LONG, STRING, TIMESTAMP, record
 from flagpost.session import checkpointed
-from flagpost.sources.store import AppendTable, SplitTable
+from flagpost.sources.partitioned import History
+from flagpost.sources.store import SplitTable
 from flagpost.sources.tables import read_table, require_columns
 from flagpost.sources.topics import Topic, open_topic
 
@@ -54,8 +55,8 @@ class IncrementalHarvest:
 
     def __init__(self, spark: SparkSession, state: str, output: str | Topic, limit: int = VIDEOS_PER_SEARCH):
         self.state = state
-        self.selections = AppendTable(spark, f"{state}/selections", SELECTION)
-        self.harvested = AppendTable(spark, f"{state}/harvested", SELECTION)
+        self.selections = History(spark, f"{state}/selections", SELECTION, "fetched_at")
+        self.harvested = History(spark, f"{state}/harvested", SELECTION, "video_id")
         self.topic = open_topic(spark, output)
         self.limit = limit
 
@@ -64,12 +65,12 @@ class IncrementalHarvest:
         selected = select_videos(searches, self.limit).dropna(subset="video_id")
         latest = self.selections.append_unseen(selected, "search_id")
         for batch in range(self.harvested.next_batch(), latest + 1):
+            selected = self.selections.read(batch)
             new_videos = checkpointed(
-                self.selections.read([batch])
-                .groupBy("video_id")
+                selected.groupBy("video_id")
                 .agg(F.min(F.struct("fetched_at", "search_id", "video_rank")).alias("first"))
                 .select("video_id", "first.*")
-                .join(self.harvested.read(), "video_id", "anti")
+                .join(self.harvested.beside(selected, batch), "video_id", "anti")
             )
             comments = crawled_comments(pages, new_videos.select("video_id"))
             self.topic.publish(encode_messages(comments), self.state, batch)

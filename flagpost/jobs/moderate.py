@@ -42,7 +42,7 @@ def route_scored(comments: DataFrame, output: str, batch: int, threshold: float
     """Label stored comments by their ``service_score`` and write them to both tables and the alert topic."""
     outputs = Outputs(comments.sparkSession, output, carry=record(record_id=LONG))
     outputs.write_tables(label(comments.withColumnRenamed("service_score", "score"), threshold), batch)
-    outputs.write_alerts(outputs.tables.parts[HATE_TABLE].read([batch]), batch)
+    outputs.write_alerts(outputs.tables.parts[HATE_TABLE].read(batch), batch)
     return outputs
 
 

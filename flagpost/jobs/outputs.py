@@ -1,21 +1,27 @@
 """The outputs of moderation: an alert topic, a hate table, a normal table and a quarantine."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagpost.functions.labels import HATE_TABLE, NORMAL_TABLE
 from flagpost.operators.messages import accepted, encode_messages, rejected
 from flagpost.operators.moderation import conform, hate_rows, route
-from flagpost.schemas import ALERT, REJECT, RESULT, record
+from flagpost.schemas import ALERT, LONG, REJECT, RESULT, STRING, record
 from flagpost.session import cached
 from flagpost.sources.store import AppendTable, SplitTable
 from flagpost.sources.topics import Topic, open_topic
 
+_LOG = logging.getLogger(__name__)
+
 
 class Outputs:
     """``hate_comments``, ``normal_comments``, ``rejects`` and, unless it lies elsewhere, ``alerts`` under ``root``.
 
     ``carry`` declares input columns, such as an id, that precede the eight result columns in tables and alerts.
+    If the scorer reports an ``error_code``, the table ``failed_calls`` counts each batch's failures by that code.
     """
 
     def __init__(
@@ -26,6 +32,7 @@ class Outputs:
         self.carry = carry or record()
         self.tables = SplitTable(spark, root, record(self.carry, RESULT), [HATE_TABLE, NORMAL_TABLE])
         self.rejects = AppendTable(spark, f"{root}/rejects", REJECT)
+        self.failed_calls = AppendTable(spark, f"{root}/failed_calls", record(error_code=STRING, calls=LONG))
         self.alerts = open_topic(spark, alerts or f"{root}/alerts")
 
     def write_tables(self, results: DataFrame, batch: int) -> None:
@@ -47,7 +54,7 @@ class Outputs:
         if journal:
             table = AppendTable(self.spark, f"{self.root}/_journal", deliveries.schema)
             table.write(deliveries, batch)
-            self._fan_out(table.read([batch]), batch)
+            self._fan_out(table.read(batch), batch)
         else:
             with cached(deliveries):
                 self._fan_out(deliveries, batch)
@@ -55,4 +62,12 @@ class Outputs:
     def _fan_out(self, deliveries: DataFrame, batch: int) -> None:
         self.write_tables(accepted(deliveries), batch)
         self.rejects.write(rejected(deliveries), batch)
+        if "error_code" in deliveries.columns:
+            self._report_failures(deliveries, batch)
         self.write_alerts(accepted(deliveries), batch)
+
+    def _report_failures(self, deliveries: DataFrame, batch: int) -> None:
+        failed = deliveries.dropna(subset="error_code")
+        self.failed_calls.write(failed.groupBy("error_code").agg(F.count("*").alias("calls")), batch)
+        if commonest := self.failed_calls.read(batch).orderBy(F.desc("calls")).take(10):
+            _LOG.warning("Batch %d left comments unscored; failed calls by code: %s", batch, dict(commonest))

@@ -1,7 +1,8 @@
 """Tables that stay current as loads arrive, in any order and any number of times.
 
 Each job first appends the unseen part of a load to a history table, and then folds every batch of that history
-into the current table. A run that is interrupted between the two is completed by the next.
+into the current table. A run that is interrupted between the two is completed by the next. Both steps read and write
+only the partitions that the load touches.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from flagpost.functions.labels import sentiment_label
 from flagpost.functions.ordering import last_by
 from flagpost.operators.searches import video_catalog, video_sightings
 from flagpost.schemas import INT, LONG, STRING, TIMESTAMP, record
-from flagpost.sources.store import AppendTable, KeyedTable
+from flagpost.sources.partitioned import History, KeyedTable
 
 VERSION = record(
     record_id=LONG,
@@ -33,10 +34,10 @@ SIGHTING = record(_VIDEO, fetched_at=TIMESTAMP, search_id=LONG, pos=INT)
 CATALOG_ENTRY = record(_VIDEO, first_seen=TIMESTAMP, last_seen=TIMESTAMP, searches=LONG, last_search_id=LONG)
 
 
-def _fold(history: AppendTable, current: KeyedTable, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+def _fold(history: History, current: KeyedTable, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     for batch in range(current.next_batch(), history.next_batch()):
-        load = history.read([batch])
-        current.upsert(merge(current.read(before=batch, matching=load), load), batch)
+        load = history.read(batch)
+        current.upsert(merge(current.matching(load), load), batch)
 
 
 def _merge_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
@@ -59,8 +60,8 @@ def upsert_comments(load: DataFrame, output: str) -> KeyedTable:
     Rows with the same video, author and timestamp are versions of one comment. A row that lacks any of the three
     cannot be matched, and is told apart from its like by ``lone_record_id``.
     """
-    history = AppendTable(load.sparkSession, f"{output}/history", VERSION)
-    current = KeyedTable(load.sparkSession, f"{output}/current", CURRENT_COMMENT, COMMENT_KEY)
+    history = History(load.sparkSession, f"{output}/history", VERSION, "received_at")
+    current = KeyedTable(load.sparkSession, f"{output}/current", CURRENT_COMMENT, COMMENT_KEY, "timestamp")
     unmatchable = F.isnull("video_id") | F.isnull("user_id") | F.isnull("timestamp")
     versions = load.withColumns(
         {
@@ -89,8 +90,8 @@ def _merge_sightings(stored: DataFrame, load: DataFrame) -> DataFrame:
 
 def upsert_catalog(searches: DataFrame, output: str) -> KeyedTable:
     """Merge landed searches into ``<output>/catalog``, which holds the latest details of every video they list."""
-    history = AppendTable(searches.sparkSession, f"{output}/sightings", SIGHTING)
-    catalog = KeyedTable(searches.sparkSession, f"{output}/catalog", CATALOG_ENTRY, ["video_id"])
+    history = History(searches.sparkSession, f"{output}/sightings", SIGHTING, "fetched_at")
+    catalog = KeyedTable(searches.sparkSession, f"{output}/catalog", CATALOG_ENTRY, ["video_id"], "video_id")
     history.append_unseen(video_sightings(searches), "search_id")
     _fold(history, catalog, _merge_sightings)
     return catalog

@@ -1,60 +1,126 @@
-"""Ready-made clients for :class:`flagpost.operators.scoring.ClientScorer`.
-
-Each function returns the ``connect`` argument of that scorer. They are closures, so Spark ships them by value and
-executors do not need this package.
-"""
+"""Ready-made clients for :class:`flagpost.operators.scoring.ClientScorer`, as its ``connect`` argument."""
 
+import hmac
+import http.client
 import json
 import math
-import urllib.request
+import threading
 from collections.abc import Callable
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from flagpost.operators.scoring import MAX_INLINE_TERMS, SCORE_DAMPING, Client
+from flagpost.operators.scoring import SCORE_DAMPING, Client, ServiceError
+from flagpost.session import scratch_folder
+from flagpost.sources.store import Folder, from_task
+
+# Sends a request's body and headers, and returns the status and body of the response.
+Post = Callable[[bytes, dict[str, str]], tuple[int, bytes]]
+# Opens the way to a service's address, once in each task.
+Transport = Callable[[str], Post]
+
+# The scripts from Greek to Greek Extended.
+UNSUPPORTED_CHARACTERS = range(0x370, 0x2000)
+
+
+def https_transport(address: str, timeout: float = 10.0) -> Post:
+    """Posts to ``address`` over one lasting connection per thread, which is opened anew after an error."""
+    url, local = urlsplit(address), threading.local()
+    if url.scheme != "https":
+        raise ValueError("the service's address must start with https://, as credentials are sent to it")
+
+    def post(body: bytes, headers: dict[str, str]) -> tuple[int, bytes]:
+        if not hasattr(local, "connection"):
+            local.connection = http.client.HTTPSConnection(url.netloc, timeout=timeout)
+        try:
+            local.connection.request("POST", url._replace(scheme="", netloc="").geturl() or "/", body, headers)
+            response = local.connection.getresponse()
+            return response.status, response.read()
+        except (OSError, http.client.HTTPException) as error:
+            local.connection.close()
+            raise ServiceError("TIMEOUT" if isinstance(error, TimeoutError) else "UNAVAILABLE") from error
 
+    return post
 
-def http_client(url: str, headers: dict[str, str] | None = None, timeout: float = 10.0) -> Callable[[], Client]:
-    """A client of a hosted sentiment model.
 
-    It posts ``{"document": {"type": "PLAIN_TEXT", "content": text}}`` to ``url`` and expects
-    ``{"documentSentiment": {"score": number}}`` in return.
+def _score_in(status: int, body: bytes) -> float:
+    try:
+        answer = json.loads(body)
+        if status != http.client.OK:
+            raise ServiceError(answer["error"]["status"])
+        return float((answer.get("documentSentiment") or answer["document_sentiment"])["score"])
+    except (ValueError, LookupError, TypeError, AttributeError) as error:
+        raise ServiceError("BAD_RESPONSE" if status == http.client.OK else f"HTTP_{status}") from error
+
+
+def hosted_client(address: str, credentials: str | None, transport: Transport = https_transport) -> Callable[[], Client]:
+    """A client of a hosted sentiment model. Connecting fails if the ``credentials``, a bearer token, are missing.
+
+    It posts ``{"document": {"type": "PLAIN_TEXT", "content": text}}``. The answer is either
+    ``{"documentSentiment": {"score": number}}``, also in snake case, or ``{"error": {"status": code}}``.
     """
-    all_headers = {"Content-Type": "application/json", **(headers or {})}
 
     def connect() -> Client:
-        opener = urllib.request.build_opener()
+        if not (credentials or "").strip():
+            raise PermissionError("the sentiment service needs credentials")
+        post = transport(address)
+        headers = {"Content-Type": "application/json", "Authorization": f"Bearer {credentials.strip()}"}
 
         def score(text: str) -> float:
-            body = json.dumps({"document": {"type": "PLAIN_TEXT", "content": text}}).encode()
-            with opener.open(urllib.request.Request(url, body, all_headers), timeout=timeout) as response:
-                return json.load(response)["documentSentiment"]["score"]
+            return _score_in(*post(json.dumps({"document": {"type": "PLAIN_TEXT", "content": text}}).encode(), headers))
 
         return score
 
     return connect
 
 
-def word_list_client(
-    lexicon: DataFrame, max_length: int = 1000, unsupported: range = range(0x370, 0x2000)
-) -> Callable[[], Client]:
+def word_list_client(lexicon: DataFrame, max_length: float = 1000) -> Callable[[], Client]:
     """An offline client for dry runs, which scores from a word list but refuses texts as a hosted model would.
 
-    It raises on a text of more than ``max_length`` code points, and on one with a code point in the ``unsupported``
-    range, by default the scripts from Greek to Greek Extended.
+    It raises on a text of more than ``max_length`` code points, and on one with ``UNSUPPORTED_CHARACTERS``. Each task
+    reads the word list from a copy in the shared folder, so the list may be of any length that a task can hold.
     """
-    entries = lexicon.select("term", "valence").take(MAX_INLINE_TERMS + 1)
-    if len(entries) > MAX_INLINE_TERMS:
-        raise ValueError(f"a client holds at most {MAX_INLINE_TERMS} terms; LexiconScorer takes any number")
-    valences = dict(entries)
-
-    def score(text: str) -> float:
-        if len(text) > max_length:
-            raise ValueError("the text is too long")
-        if not text.isascii() and any(ord(character) in unsupported for character in text):
-            raise ValueError("the language is not supported")
-        letters = "".join(character if character.isalpha() or character == "'" else " " for character in text)
-        total = sum(valences.get(token, 0) for token in letters.split())
-        return total / math.sqrt(total * total + SCORE_DAMPING)
-
-    return lambda: score
+    url = Folder(lexicon.sparkSession, scratch_folder(lexicon.sparkSession, "word-list")).url()
+    lexicon.select("term", "valence").write.parquet(url)
+
+    def connect() -> Client:
+        files, path = from_task(url)
+        valences = dict(zip(*pq.read_table(path, filesystem=files).to_pydict().values()))
+
+        def score(text: str) -> float:
+            if len(text) > max_length:
+                raise ServiceError("TOO_LONG")
+            if not text.isascii() and any(ord(character) in UNSUPPORTED_CHARACTERS for character in text):
+                raise ServiceError("UNSUPPORTED_LANGUAGE")
+            letters = "".join(character if character.isalpha() or character == "'" else " " for character in text)
+            total = sum(valences.get(token, 0) for token in letters.split())
+            return total / math.sqrt(total * total + SCORE_DAMPING)
+
+        return score
+
+    return connect
+
+
+def offline_transport(lexicon: DataFrame, valid_credentials: str) -> Transport:
+    """A stand-in for the hosted model, to rehearse a job without a network. It answers from a word list."""
+    connect = word_list_client(lexicon, max_length=math.inf)
+
+    def refusal(status: int, code: str) -> tuple[int, bytes]:
+        return status, json.dumps({"error": {"status": code}}).encode()
+
+    def transport(address: str) -> Post:
+        score = connect()
+
+        def post(body: bytes, headers: dict[str, str]) -> tuple[int, bytes]:
+            if not hmac.compare_digest(headers["Authorization"].encode(), f"Bearer {valid_credentials}".encode()):
+                return refusal(http.client.UNAUTHORIZED, "UNAUTHENTICATED")
+            try:
+                answer = {"document_sentiment": {"score": score(json.loads(body)["document"]["content"])}}
+            except ServiceError as error:
+                return refusal(http.client.BAD_REQUEST, error.code)
+            return http.client.OK, json.dumps(answer).encode()
+
+        return post
+
+    return transport

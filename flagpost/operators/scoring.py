@@ -6,10 +6,12 @@ nothing and never change sets ``repeatable = True``; jobs store the answers of a
 """
 
 import json
+import logging
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ MAX_INLINE_TERMS = 50_000
 SCORE_DAMPING = 15
 
 
+class ServiceError(Exception):
+    """A call that brought no score, for the reason that ``code`` names."""
+
+    def __init__(self, code: str):
+        super().__init__(code)
+        self.code = code
+
+
 def is_repeatable(scorer: Scorer) -> bool:
     """Whether scoring a row a second time is free and gives the same answer."""
     return getattr(scorer, "repeatable", False)
@@ -99,8 +109,9 @@ class ClientScorer:
     """Scores through a caller's client, with one call per text.
 
     ``connect`` runs once in each task and returns the client, a function from a text to its score. An error in
-    ``connect`` fails the job; an error in a call leaves only that row without a score. With ``concurrency`` above
-    1, each task keeps that many calls in flight and the client must be thread-safe.
+    ``connect`` fails the job. An error in a call leaves only that row without a score, and is not retried: the added
+    column ``error_code`` holds the error's ``code``, or else its type, and each task logs how many it met. With
+    ``concurrency`` above 1, each task keeps that many calls in flight and the client must be thread-safe.
     """
 
     def __init__(self, connect: Callable[[], Client], concurrency: int = 1):
@@ -110,23 +121,28 @@ class ClientScorer:
     def __call__(self, comments: DataFrame) -> DataFrame:
         connect, concurrency = self.connect, self.concurrency
 
-        def score_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            client = connect()
+        def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            client, failures = connect(), Counter()
 
-            def attempt(text: str | None) -> float | None:
+            def attempt(text: str | None) -> tuple[float | None, str | None]:
                 try:
-                    return float(client(text)) if isinstance(text, str) else None
-                except Exception:
-                    return None
+                    return None if text is None else float(client(text)), None
+                except Exception as error:
+                    return None, str(getattr(error, "code", None) or type(error).__name__)
 
             with ThreadPoolExecutor(concurrency) as pool:
                 run = pool.map if concurrency > 1 else map
                 for texts in batches:
-                    yield pd.Series(list(run(attempt, texts)), dtype="float64")
+                    outcomes = list(run(attempt, texts.to_pylist()))
+                    failures.update(code for _, code in outcomes if code)
+                    yield pa.array(outcomes, pa.struct({"score": pa.float64(), "error_code": pa.string()}))
+            if failures:
+                logging.getLogger(__name__).warning("Failed calls in this task, by code: %s", dict(failures))
 
         # Catalyst may evaluate a deterministic function twice, which here would be a second paid call.
-        score = F.pandas_udf(score_texts, DOUBLE).asNondeterministic()
-        return comments.withColumn("score", score("preprocessed"))
+        call = F.arrow_udf(score_texts, record(score=DOUBLE, error_code=STRING)).asNondeterministic()
+        outcome = {name: F.col("_call")[name] for name in ("score", "error_code")}
+        return comments.withColumn("_call", call("preprocessed")).withColumns(outcome).drop("_call")
 
 
 class ScoreCache:

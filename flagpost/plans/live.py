@@ -33,8 +33,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_hate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of comments and hate per video and hour."""
     data, job = DataFolder(spark, data_dir), HourlyHateCounts(spark, scratch_folder(spark, "hourly"))
-    scorer = LexiconScorer(data.table("sentiment_lexicon"))
-    job.start(data.spread_stream("comment_messages"), scorer, mode=TO_COMPLETION)
+    job.start(data.stream("comment_messages"), LexiconScorer(data.table("sentiment_lexicon")), mode=TO_COMPLETION)
     return job.counts.read()
 
 
@@ -42,7 +41,7 @@ def stream_join_service_answers(spark: SparkSession, data_dir: str) -> DataFrame
     """Each message with every answer that the service gave within ten minutes, or as ``NA`` without one."""
     data, job = DataFolder(spark, data_dir), AnswerMatcher(spark, scratch_folder(spark, "answers"))
     job.start(data.spread_stream("comment_messages"), data.stream("service_calls"), TO_COMPLETION)
-    return job.results.read()
+    return job.results.read().drop("published")
 
 
 def stream_alert_surges(spark: SparkSession, data_dir: str) -> DataFrame:

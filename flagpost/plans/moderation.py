@@ -1,22 +1,27 @@
 """Moderation from end to end, and each of its stages."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagpost.functions.labels import HATE_TABLE, NORMAL_TABLE
+from flagpost.functions.labels import HATE_TABLE, NORMAL_TABLE, service_hate
+from flagpost.jobs.compaction import compact_results, daily_inventory
 from flagpost.jobs.harvest import harvest
 from flagpost.jobs.moderate import QUARANTINE, backfill, replay_service_answers, route_scored
 from flagpost.jobs.outputs import Outputs
 from flagpost.operators import moderation
 from flagpost.operators.cleaning import normalize
+from flagpost.operators.clients import offline_transport
 from flagpost.operators.messages import accepted, parse_alerts, parse_comments
 from flagpost.operators.scoring import LexiconScorer
-from flagpost.schemas import ALERT, COMMENT, RESULT, record
+from flagpost.schemas import ALERT, COMMENT, LONG, RESULT, STRING, record
 from flagpost.session import scratch_folder
-from flagpost.sources.tables import DataFolder
+from flagpost.sources.tables import DataFolder, halves_by_time
+from flagpost.sources.topics import replay_in_batches
 from flagpost.streaming.alerts import AlertConsumer
 from flagpost.streaming.drill import recovery_drill
-from flagpost.streaming.moderation import moderate_messages
+from flagpost.streaming.moderation import moderate_messages, moderate_with_service
 from flagpost.streaming.runner import TO_COMPLETION
 
 
@@ -51,6 +56,29 @@ def moderate_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.groupBy("sink", "message_id").agg(F.count("*").alias("copies"))
 
 
+def moderate_with_authenticated_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse moderation by a hosted model that wants credentials; both tables, with each refused call's code.
+
+    Requests and answers are those of the live job, but an offline stand-in takes them and scores by the word list.
+    """
+    data, credentials = DataFolder(spark, data_dir), secrets.token_urlsafe()
+    outputs = Outputs(spark, scratch_folder(spark, "hosted"), carry=record(message_id=LONG, error_code=STRING))
+    stand_in = offline_transport(data.table("sentiment_lexicon"), credentials)
+    source = data.path("comment_messages")
+    moderate_with_service(spark, source, outputs, "offline", credentials, stand_in, mode=TO_COMPLETION)
+    return outputs.tables.read().select("message_id", "table_name", "text", "score", "sentiment", "error_code")
+
+
+def compact_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moderate the earlier and then the later deliveries, and compact after each run; what each table holds per day."""
+    data, root = DataFolder(spark, data_dir), scratch_folder(spark, "compacted")
+    outputs, scorer = Outputs(spark, f"{root}/moderated"), _lexicon_scorer(data)
+    for load in halves_by_time(data.table("comment_messages"), "publish_time"):
+        moderate_messages(spark, replay_in_batches(load, f"{root}/landing", 3), outputs, scorer, mode=TO_COMPLETION)
+        compact_results(spark, outputs.root)
+    return daily_inventory(outputs.tables)
+
+
 def search_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest, publish, moderate and consume in a row; per video, where every published comment ended up."""
     data, root = DataFolder(spark, data_dir), scratch_folder(spark, "end-to-end")
@@ -147,15 +175,19 @@ def conform_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return moderation.conform(project_results(spark, data_dir))
 
 
+def _labelled_by_service(comments: DataFrame) -> DataFrame:
+    return moderation.label(comments.withColumnRenamed("service_score", "score")).select("record_id", *RESULT.names)
+
+
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored comment, labelled by the service's score."""
-    comments = DataFolder(spark, data_dir).table("video_comments").withColumnRenamed("service_score", "score")
-    return moderation.label(comments).select("record_id", *RESULT.names)
+    return _labelled_by_service(DataFolder(spark, data_dir).table("video_comments"))
 
 
 def route_hate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`label_sentiment` that are hate."""
-    return moderation.hate_rows(label_sentiment(spark, data_dir))
+    """The rows of :func:`label_sentiment` that are hate. The scan can test their score, but not their label."""
+    comments = DataFolder(spark, data_dir).table("video_comments")
+    return moderation.hate_rows(_labelled_by_service(comments.where(service_hate())))
 
 
 def route_normal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,21 @@ MODERATE_STREAM_RESTART = statement(f"""
           UNION ALL SELECT 'rejects', message_id FROM parsed_comments WHERE reason IS NOT NULL)
     GROUP BY ALL""")
 
+MODERATE_WITH_AUTHENTICATED_SERVICE = statement(rf"""
+    SELECT message_id, {TABLE_NAME} AS table_name, text, score, sentiment, error_code
+    FROM (SELECT message_id, text,
+                 CASE WHEN regexp_matches(preprocessed, '[\x{{370}}-\x{{1FFF}}]') THEN 'UNSUPPORTED_LANGUAGE' END
+                     AS error_code,
+                 CASE WHEN error_code IS NULL THEN score ELSE {NAN} END AS score,
+                 CASE WHEN error_code IS NULL THEN sentiment ELSE 'NA' END AS sentiment
+          FROM decoded_moderated)""")
+
+COMPACT_RESULT_TABLES = statement(f"""
+    SELECT {TABLE_NAME} AS table_name, ({instant("timestamp")})::DATE AS day, count(*) AS records,
+           count(DISTINCT user_id) AS authors, sum(length(text))::BIGINT AS text_chars, min(score) AS worst_score,
+           1::BIGINT AS files
+    FROM decoded_moderated GROUP BY table_name, day""")
+
 SEARCH_TO_ALERTS = statement("""
     SELECT video_id, count(*) AS published, count(*) FILTER (text IS NULL) AS rejected,
            count(*) FILTER (sentiment = 'hate') AS hate_rows, count(*) FILTER (sentiment = 'normal') AS normal_rows,

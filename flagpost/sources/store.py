@@ -5,19 +5,19 @@ renamed, so readers see all of it or none, and a batch that exists is never writ
 or deleted. Each table has one writer at a time, on a file system that renames folders atomically.
 """
 
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagpost.schemas import BOOLEAN, LONG, STRING, record
-from flagpost.session import checkpointed
-
-# Every so many batches a keyed table is written in full, after which its earlier batches are no longer read.
-SNAPSHOT_INTERVAL = 100
+from flagpost.schemas import STRING, record
 
 
 class Folder:
@@ -49,6 +49,26 @@ class Folder:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not commit {target._path}; is another job writing there?")
 
+    def write_note(self, name: str, text: str) -> None:
+        """Put a small, new file into the folder."""
+        stream = self._files.create(self._path.suffix(f"/{name}"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> str:
+        stream = self._files.open(self._path.suffix(f"/{name}"))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+
+def from_task(url: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a :meth:`Folder.url`, by which Python code in a task can reach it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe=":/@"))
+
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Unless the folder ``path`` exists, have ``write`` fill a hidden draft beside it and commit that."""
@@ -59,6 +79,31 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
         Folder(spark, draft).rename_to(target)
 
 
+def read_folders(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
+    """The Parquet files at any depth under those of the folders that exist. Hidden folders inside them are skipped."""
+    found = [path for path in paths if Folder(spark, path).exists()]
+    if not found:
+        return spark.range(0).select().to(schema).limit(0)
+    return spark.read.schema(schema).parquet(*found, recursiveFileLookup=True)
+
+
+def first_missing(has: Callable[[int], bool]) -> int:
+    """The number of batches, which are numbered from 0 without gaps. It takes a few probes and no listing."""
+    limit = 1
+    while has(limit - 1):
+        limit *= 2
+    return bisect_left(range(limit - 1), True, limit // 2, key=lambda batch: not has(batch))
+
+
+def with_keys_of(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows of ``frame`` whose ``keys`` occur in ``other``, or with ``how="anti"`` the rest.
+
+    Nulls match each other. ``other`` holds each key once.
+    """
+    wanted = other.selectExpr(*[f"`{key}` AS `_other_{key}`" for key in keys])
+    return frame.join(wanted, F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)), how)
+
+
 class AppendTable:
     """A table that grows by whole batches."""
 
@@ -74,32 +119,18 @@ class AppendTable:
         """Whether the batch is committed."""
         return Folder(self.spark, self.batch_path(batch)).exists()
 
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches, rising."""
-        names = Folder(self.spark, self.path).child_names()
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-
     def next_batch(self) -> int:
         """The number after that of the last committed batch."""
-        return max(self.batches(), default=-1) + 1
+        return first_missing(self.has)
 
     def write(self, frame: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Commit ``frame`` as the given batch. If the batch exists, ``frame`` is not even computed."""
         rows = frame.select(*self.schema.names).to(self.schema)
         write_once(self.spark, self.batch_path(batch), rows.write.partitionBy(*partition_by).parquet)
 
-    def append_unseen(self, frame: DataFrame, key: str) -> int:
-        """Commit the rows whose ``key`` is in no earlier batch, and return the number of the new batch."""
-        batch = self.next_batch()
-        self.write(frame.join(self.read(), key, "anti"), batch)
-        return batch
-
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        paths = [self.batch_path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return self.spark.range(0).select().to(self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows of one batch, by default of all."""
+        return read_folders(self.spark, self.schema, [self.path if batch is None else self.batch_path(batch)])
 
 
 class SplitTable:
@@ -114,20 +145,10 @@ class SplitTable:
         self.parts = {name: AppendTable(spark, f"{root}/{name}", schema) for name in names}
         self._whole = AppendTable(spark, f"{root}/_split", record(schema, table_name=STRING))
 
-    def has(self, batch: int) -> bool:
-        """Whether every table holds the batch."""
-        return all(part.has(batch) for part in self.parts.values())
-
-    def batches(self) -> list[int]:
-        """The numbers of the batches that every table holds, rising."""
-        committed = self._whole.batches()
-        return committed[:-1] if committed and not self.has(committed[-1]) else committed
-
     def next_batch(self) -> int:
         """The number for the writer's next batch. It completes an interrupted one, so ask before reading."""
         batch = self._whole.next_batch()
-        if batch:
-            self._hand_out(batch - 1)
+        self._hand_out(batch - 1)
         return batch
 
     def write(self, frame: DataFrame, batch: int) -> None:
@@ -135,95 +156,19 @@ class SplitTable:
         self._whole.write(frame, batch, partition_by=["table_name"])
         self._hand_out(batch)
 
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all the tables, with the ``table_name`` they were found in."""
-        wanted = self.batches() if batches is None else list(batches)
-        frames = [part.read(wanted).withColumn("table_name", F.lit(name)) for name, part in self.parts.items()]
+    def read(self) -> DataFrame:
+        """The rows of all the tables, with the ``table_name`` they were found in. An interrupted batch is left out."""
+        last = self._whole.next_batch() - 1
+        frames = [part.read().withColumn("table_name", F.lit(name)) for name, part in self.parts.items()]
+        if self._shares(last):
+            frames = [frame.where(~F.input_file_name().rlike(f"/batch={last}/[^/]+$")) for frame in frames]
         return reduce(lambda left, right: left.unionByName(right), frames)
 
-    def _hand_out(self, batch: int) -> None:
-        for name, part in self.parts.items():
-            share = Folder(self.spark, f"{self._whole.batch_path(batch)}/table_name={name}")
-            target = Folder(self.spark, part.batch_path(batch))
-            if share.exists():
-                share.rename_to(target)
-            elif not target.exists():
-                target.create()
-
-
-def with_keys_of(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
-    """The rows of ``frame`` whose ``keys`` occur in ``other``, or with ``how="anti"`` the rest.
-
-    Nulls match each other. ``other`` holds each key once.
-    """
-    wanted = other.selectExpr(*[f"`{key}` AS `_other_{key}`" for key in keys])
-    return frame.join(wanted, F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)), how)
-
-
-class KeyedTable:
-    """A table with one row per key. A batch stores only the rows that changed, and reading takes the latest.
-
-    With ``split_into``, the rows lie in the sibling tables of a :class:`SplitTable` and ``table_name`` is part of
-    their key, so one batch can move a row from one table to another.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], split_into: Sequence[str] = ()
-    ):
-        stored = record(schema, _batch=LONG, _deleted=BOOLEAN)
-        self._log = SplitTable(spark, path, stored, split_into) if split_into else AppendTable(spark, path, stored)
-        self.keys = [*keys, "table_name"] if split_into else [*keys]
+    def _shares(self, batch: int) -> dict[str, Folder]:
+        """What each table has yet to receive of the batch."""
+        shares = {name: Folder(self.spark, f"{self._whole.batch_path(batch)}/table_name={name}") for name in self.parts}
+        return {name: share for name, share in shares.items() if share.exists()}
 
-    def has(self, batch: int) -> bool:
-        """Whether the batch is committed."""
-        return self._log.has(batch)
-
-    def next_batch(self) -> int:
-        """The number for the writer's next batch."""
-        return self._log.next_batch()
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows that are current, or were so ``before`` a batch; with ``matching``, only the keys in it."""
-        if before is None:
-            before = max(self._log.batches(), default=-1) + 1
-        rows = self._latest(before).drop("_batch", "_deleted")
-        return rows if matching is None else with_keys_of(rows, matching.select(*self.keys).distinct(), self.keys)
-
-    def upserted_in(self, batch: int) -> DataFrame:
-        """The rows that the given batch inserted or replaced."""
-        rows = self._log.read([batch])
-        return rows.where((F.col("_batch") == batch) & ~F.col("_deleted")).drop("_batch", "_deleted")
-
-    def upsert(self, rows: DataFrame, batch: int, delete: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and remove the keys in ``delete``, unless the batch was committed before.
-
-        Batches are numbered from 0 without gaps, and a key may occur once in ``rows`` and ``delete`` together.
-        """
-        if self.has(batch):
-            return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_batch", F.lit(batch).cast("long"))
-        if batch == 0:
-            changes = changes.where("NOT _deleted")
-        elif batch % SNAPSHOT_INTERVAL == 0:
-            changes = self._applied(checkpointed(changes), self._latest(batch))
-        self._log.write(changes, batch)
-
-    def _latest(self, before: int) -> DataFrame:
-        """The last snapshot with all later changes applied. While those are small, the snapshot is not shuffled."""
-        batches = range(max(before - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, before)
-        snapshot = self._log.read(batches[:1])
-        if len(batches) < 2:
-            return snapshot
-        changes = self._log.read(batches[1:])
-        if len(batches) > 2:
-            values = F.struct(*[name for name in changes.columns if name not in self.keys])
-            latest = changes.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("_row"))
-            changes = latest.select(*self.keys, "_row.*")
-        return self._applied(changes, snapshot)
-
-    def _applied(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        return with_keys_of(rows, changes, self.keys, "anti").union(changes.where("NOT _deleted").select(*rows.columns))
+    def _hand_out(self, batch: int) -> None:
+        for name, share in self._shares(batch).items():
+            share.rename_to(Folder(self.spark, self.parts[name].batch_path(batch)))

@@ -14,11 +14,13 @@ from flagpost.schemas import TABLES
 BATCH_BYTES_PER_CORE = 64 << 20
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader whose micro-batches are bounded by a number of files or, by default, by the size of the cluster."""
-    if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader whose micro-batches are bounded by the size of the cluster, and by ``batch_bytes`` if that is less.
+
+    A micro-batch always takes at least one file.
+    """
+    usual = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", min(batch_bytes or usual, usual))
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -26,9 +28,9 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
 
 
-def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """A stream of the Parquet files that land at any depth under ``path``. Each file holds all the columns."""
-    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
+    return file_stream(spark).schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:

@@ -1,5 +1,6 @@
 """Message topics. Every kind delivers the columns ``message_id``, ``publish_time`` and ``payload``."""
 
+import math
 import secrets
 import uuid
 from typing import Protocol
@@ -7,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagpost.operators.layout import estimated_bytes
 from flagpost.schemas import MESSAGE
 from flagpost.sources.store import Folder, write_once
 from flagpost.sources.tables import file_stream
@@ -36,16 +38,16 @@ def _batch_folder(spark: SparkSession, topic: str, producer: str | None, batch:
 class ParquetTopic:
     """A Parquet file or folder of deliveries. Each batch of a producer is published exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self.spark = spark
         self.path = path
-        self.files_per_batch = files_per_batch
+        self.batch_bytes = batch_bytes
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        reader = file_stream(self.spark, self.files_per_batch)
+        reader = file_stream(self.spark, self.batch_bytes)
         return reader.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, producer: str | None = None, batch: int = 0) -> None:
@@ -57,22 +59,32 @@ class ParquetTopic:
         write_once(self.spark, _batch_folder(self.spark, self.path, producer, batch), deliveries.write.parquet)
 
 
+def replay_in_batches(messages: DataFrame, path: str, batches: int) -> ParquetTopic:
+    """Add stored deliveries, unchanged, to the topic at ``path``, for a stream to take in several micro-batches.
+
+    A micro-batch holds about one part in ``batches`` of the topic, and never more than the usual limit.
+    """
+    spark = messages.sparkSession
+    messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / batches)).parquet(path, mode="append")
+    return ParquetTopic(spark, path, batch_bytes=estimated_bytes(ParquetTopic(spark, path).read()) // batches)
+
+
 class JsonLinesTopic:
     """A folder of text files with one message per line. Each batch of a producer is published exactly once.
 
     Lines have no id of their own, so equal lines of one file count as deliveries of one message.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self.spark = spark
         self.path = path
-        self.files_per_batch = files_per_batch
+        self.batch_bytes = batch_bytes
 
     def read(self) -> DataFrame:
         return self._deliveries(self.spark.read.text(self.path, recursiveFileLookup=True))
 
     def stream(self) -> DataFrame:
-        return self._deliveries(file_stream(self.spark, self.files_per_batch).text(self.path, recursiveFileLookup=True))
+        return self._deliveries(file_stream(self.spark, self.batch_bytes).text(self.path, recursiveFileLookup=True))
 
     def publish(self, messages: DataFrame, producer: str | None = None, batch: int = 0) -> None:
         lines = messages.select(F.col("payload").cast("string"))

@@ -2,19 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from flagpost.analytics import alerts as cases
-from flagpost.functions.instants import shifted
+from flagpost.functions.instants import period_number, shifted
 from flagpost.operators.layout import lookup, lookup_each, narrowed_to, spread
 from flagpost.operators.messages import accepted, parse_alerts, rejected, written_at
 from flagpost.operators.searches import video_catalog, video_sightings
 from flagpost.schemas import ALERT, DOUBLE, LONG, REJECT, STRING, TIMESTAMP, record
 from flagpost.session import cached, checkpointed, written
-from flagpost.sources.store import AppendTable, KeyedTable
+from flagpost.sources.partitioned import KeyedTable
+from flagpost.sources.store import AppendTable
 from flagpost.sources.topics import Topic, open_topic
 from flagpost.streaming.history import EventHistory
 from flagpost.streaming.runner import IN_BACKGROUND, BatchHandler, RunMode, run_stream
@@ -89,13 +90,15 @@ class SurgeWatch:
         self.output = output
         self.min_authors = min_authors
         self.alerts = EventHistory(spark, f"{output}/alerts", self.EVENT, ["message_id"], "publish_time")
-        self.surges = KeyedTable(spark, f"{output}/surges", self.SCHEMA, ["video_id", "window_start"])
+        self.surges = KeyedTable(spark, f"{output}/surges", self.SCHEMA, ["video_id", "window_start"], "window_start")
 
     def start(self, messages: DataFrame, mode: RunMode = IN_BACKGROUND) -> StreamingQuery:
         """Follow a stream of alert deliveries."""
         return run_stream(messages, self._recount, self.output, mode)
 
     def _recount(self, deliveries: DataFrame, batch: int) -> None:
+        if self.surges.completed(batch):
+            return
         fresh = self.alerts.admit(_decoded(deliveries).dropna(subset=["video_id", "user_id"]), batch)
         windowed = cases.in_surge_windows(fresh)
         if batch:
@@ -119,29 +122,36 @@ class SessionTracker:
         self.output = output
         self.gap = gap
         self.alerts = EventHistory(spark, f"{output}/alerts", self.EVENT, ["message_id"], "at")
-        self.sessions = KeyedTable(spark, f"{output}/sessions", self.SCHEMA, ["user_id", "first_at"])
+        self.sessions = KeyedTable(spark, f"{output}/sessions", self.SCHEMA, ["user_id", "first_at"], "user_id")
 
     def start(self, messages: DataFrame, mode: RunMode = IN_BACKGROUND) -> StreamingQuery:
         """Follow a stream of alert deliveries."""
         return run_stream(messages, self._regroup, self.output, mode)
 
     def _regroup(self, deliveries: DataFrame, batch: int) -> None:
+        if self.sessions.completed(batch):
+            return
         alerts = _decoded(deliveries).withColumn("at", written_at())
         fresh = self.alerts.admit(alerts.dropna(subset=["user_id", "at"]), batch)
         if batch == 0:
             self.sessions.upsert(cases.sessions(fresh, self.gap), batch)
             return
-        # Only the sessions that an author's earliest new alert can reach, and those after them, are formed anew.
-        reach = fresh.groupBy("user_id").agg(shifted(F.min("at"), -self.gap).alias("reach"))
-        stored = lookup(narrowed_to(self.sessions.read(before=batch), reach, "user_id"), reach, ["user_id"])
-        reopened = checkpointed(stored.where(F.col("last_at") >= F.col("reach")))
-        their_times = reopened.select(F.explode(F.array("first_at", "last_at")).alias("at"))
-        since = reopened.groupBy("user_id").agg(F.min("first_at").alias("since"))
-        their_alerts = lookup(self.alerts.around(their_times, batch), since, ["user_id"])
-        affected = fresh.unionByName(their_alerts.where(F.col("at") >= F.col("since")).drop("since"))
+        # Time is cut into slots as long as the gap, in each of which an author has at most one session. Only the
+        # sessions in the slot of a new alert, or next to it, are formed anew.
+        slot = ["user_id", "slot"]
+        reached = fresh.select("user_id", self._slots(shifted("at", -self.gap), shifted("at", self.gap))).distinct()
+        covered = self._slots("first_at", "last_at")
+        stored = narrowed_to(self.sessions.beside(fresh), fresh, "user_id")
+        reopened = checkpointed(stored.select("*", covered).join(reached, slot, "semi").drop("slot").distinct())
+        earlier = self.alerts.during(reopened, F.col("first_at"), F.col("last_at"), batch)
+        in_slots = earlier.withColumn("slot", period_number("at", self.gap))
+        affected = fresh.unionByName(lookup(in_slots, reopened.select("user_id", covered), slot, "semi").drop("slot"))
         regrouped = checkpointed(cases.sessions(affected, self.gap))
         self.sessions.upsert(regrouped, batch, delete=reopened.join(regrouped, self.sessions.keys, "anti"))
 
+    def _slots(self, start: Column | str, end: Column | str) -> Column:
+        return F.explode(F.sequence(period_number(start, self.gap), period_number(end, self.gap))).alias("slot")
+
 
 class StrikeCounter:
     """Keeps ``authors``: how many strikes each has, and which of them led to a suspension."""
@@ -160,13 +170,13 @@ class StrikeCounter:
         self.output = output
         self.limit = limit
         self.alerts = EventHistory(spark, f"{output}/alerts", self.EVENT, ["message_id"], "publish_time")
-        self.authors = KeyedTable(spark, f"{output}/authors", self.SCHEMA, ["user_id"])
+        self.authors = KeyedTable(spark, f"{output}/authors", self.SCHEMA, ["user_id"], "user_id")
 
     def start(self, messages: DataFrame, mode: RunMode = IN_BACKGROUND) -> StreamingQuery:
         """Follow a stream of alert deliveries."""
         return run_stream(messages, self._count, self.output, mode)
 
     def _count(self, deliveries: DataFrame, batch: int) -> None:
-        fresh = self.alerts.admit(_decoded(deliveries).dropna(subset="user_id"), batch)
-        records = self.authors.read(before=batch, matching=fresh)
-        self.authors.upsert(cases.add_strikes(records, fresh, self.limit), batch)
+        if not self.authors.completed(batch):
+            fresh = self.alerts.admit(_decoded(deliveries).dropna(subset="user_id"), batch)
+            self.authors.upsert(cases.add_strikes(self.authors.matching(fresh), fresh, self.limit), batch)

@@ -15,7 +15,8 @@ from flagpost.operators.moderation import label, moderate
 from flagpost.operators.scoring import Scorer
 from flagpost.schemas import ALERT, DOUBLE, LONG, REJECT, STRING, TIMESTAMP, record
 from flagpost.session import cached
-from flagpost.sources.store import KeyedTable
+from flagpost.sources.partitioned import KeyedTable
+from flagpost.sources.store import AppendTable
 from flagpost.streaming.history import EventHistory, TimedTable
 from flagpost.streaming.runner import IN_BACKGROUND, RunMode, run_stream
 
@@ -41,9 +42,10 @@ class OnceOnlyModeration:
         """Follow a stream of comment deliveries."""
 
         def handle(deliveries: DataFrame, batch: int) -> None:
-            with cached(parse_comments(spread(self._unseen(deliveries, batch)))) as parsed:
-                self.results.write(moderate(accepted(parsed), scorer, threshold), batch)
-                self.rejects.write(rejected(parsed), batch)
+            if not self.results.completed(batch):
+                with cached(parse_comments(spread(self._unseen(deliveries, batch)))) as parsed:
+                    self.rejects.write(rejected(parsed), batch)
+                    self.results.write(moderate(accepted(parsed), scorer, threshold), batch)
 
         return run_stream(messages, handle, self.output, mode)
 
@@ -56,39 +58,46 @@ class OnceOnlyModeration:
 class HourlyHateCounts:
     """Keeps ``counts`` of comments and hate per video and UTC hour in which they were written.
 
-    The aggregate has no watermark, so a late comment corrects its hour however late it is.
+    Each micro-batch is tallied on its own and added to the hours that it touches. So the stream has no state and no
+    watermark, and a late comment corrects its hour however late it is. The tallies are stored before they are added,
+    so that a batch that runs again does not ask the scorer again.
     """
 
     SCHEMA = record(video_id=STRING, hour_start=TIMESTAMP, comments=LONG, hate=LONG, worst_score=DOUBLE)
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.counts = KeyedTable(spark, f"{output}/counts", self.SCHEMA, ["video_id", "hour_start"])
+        self.counts = KeyedTable(spark, f"{output}/counts", self.SCHEMA, ["video_id", "hour_start"], "hour_start")
+        self._tallies = AppendTable(spark, f"{output}/_tallies", self.SCHEMA)
 
     def start(
         self, messages: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD, mode: RunMode = IN_BACKGROUND
     ) -> StreamingQuery:
         """Follow a stream of comment deliveries. Redeliveries count, as they do in the result tables."""
-        comments = accepted(parse_comments(messages))
+
+        def handle(deliveries: DataFrame, batch: int) -> None:
+            if not self._tallies.has(batch):
+                self._tallies.write(self._tally(deliveries, scorer, threshold), batch)
+            if not self.counts.completed(batch):
+                tallies = self._tallies.read(batch)
+                self.counts.upsert(self._added_up(tallies.unionByName(self.counts.matching(tallies))), batch)
+
+        return run_stream(messages, handle, self.output, mode)
+
+    def _tally(self, deliveries: DataFrame, scorer: Scorer, threshold: float) -> DataFrame:
+        comments = accepted(parse_comments(spread(deliveries)))
         placed = comments.select("video_id", utc_hour(written_at()).alias("hour_start"), "text")
-        score = F.col("score")
-        counts = (
-            moderate(placed.dropna(subset=self.counts.keys), scorer, threshold)
-            .groupBy(*self.counts.keys)
-            .agg(
-                F.count("*").alias("comments"),
-                F.count_if(F.col("sentiment") == HATE).alias("hate"),
-                F.min(F.when(is_scored(score), score)).alias("worst_score"),
-            )
+        each = {
+            "comments": F.lit(1),
+            "hate": (F.col("sentiment") == HATE).cast("int"),
+            "worst_score": F.when(is_scored(F.col("score")), F.col("score")),
+        }
+        return self._added_up(moderate(placed.dropna(subset=self.counts.keys), scorer, threshold).withColumns(each))
+
+    def _added_up(self, tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*self.counts.keys).agg(
+            F.sum("comments").alias("comments"), F.sum("hate").alias("hate"), F.min("worst_score").alias("worst_score")
         )
-        return run_stream(counts, self._store, self.output, mode, output_mode="update")
-
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        if self.counts.has(batch):
-            # The batch is a replay. Its rows are stored, but the aggregate's state advances only if they are read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.counts.upsert(changed, batch)
 
 
 class AnswerMatcher:
@@ -99,7 +108,7 @@ class AnswerMatcher:
 
     # A message has a null call_id. ``at`` is when it was published, or when the call was made.
     ARRIVAL = record(message_id=LONG, call_id=LONG, at=TIMESTAMP, video_id=STRING, score=DOUBLE)
-    SCHEMA = record(message_id=LONG, call_id=LONG, video_id=STRING, score=DOUBLE, sentiment=STRING)
+    SCHEMA = record(message_id=LONG, call_id=LONG, video_id=STRING, score=DOUBLE, sentiment=STRING, published=TIMESTAMP)
 
     def __init__(
         self, spark: SparkSession, output: str, deadline: timedelta = ANSWER_DEADLINE, threshold: float = HATE_THRESHOLD
@@ -108,7 +117,7 @@ class AnswerMatcher:
         self.deadline = deadline
         self.threshold = threshold
         self.arrivals = EventHistory(spark, f"{output}/arrivals", self.ARRIVAL, ["message_id", "call_id"], "at")
-        self.results = KeyedTable(spark, f"{output}/results", self.SCHEMA, ["message_id", "call_id"])
+        self.results = KeyedTable(spark, f"{output}/results", self.SCHEMA, ["message_id", "call_id"], "published")
 
     def start(self, messages: DataFrame, calls: DataFrame, mode: RunMode = IN_BACKGROUND) -> StreamingQuery:
         """Follow a stream of comment deliveries and a stream of logged calls."""
@@ -119,6 +128,8 @@ class AnswerMatcher:
         return run_stream(both, self._match, self.output, mode)
 
     def _match(self, arrivals: DataFrame, batch: int) -> None:
+        if self.results.completed(batch):
+            return
         known = fresh = self.arrivals.admit(arrivals, batch)
         is_message = F.col("call_id").isNull()
         messages = known.where(is_message)
@@ -131,7 +142,7 @@ class AnswerMatcher:
         answers = known.where(~is_message).drop("video_id")
         timely = F.col("at").between(F.col("published"), shifted("published", self.deadline))
         pairs = lookup(answers, messages, ["message_id"]).where(timely)
-        answered = pairs.select("message_id").distinct()
+        answered = pairs.select("message_id", "published").distinct()
         rows = pairs.unionByName(messages.join(answered, "message_id", "anti"), allowMissingColumns=True)
         placeholders = answered.withColumn("call_id", F.lit(None).cast(LONG))
         self.results.upsert(label(rows, self.threshold), batch, delete=placeholders)

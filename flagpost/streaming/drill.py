@@ -3,15 +3,13 @@
 Run it against a new storage system before trusting that with live traffic.
 """
 
-import math
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from flagpost.jobs.outputs import Outputs
 from flagpost.operators.scoring import Scorer
 from flagpost.schemas import LONG, record
-from flagpost.sources.topics import ParquetTopic
+from flagpost.sources.topics import ParquetTopic, replay_in_batches
 from flagpost.streaming.moderation import moderate_messages
 from flagpost.streaming.runner import TO_COMPLETION
 
@@ -32,18 +30,14 @@ class _FailingTopic(ParquetTopic):
 
 
 def recovery_drill(messages: DataFrame, root: str, scorer: Scorer, batches: int = 3) -> Outputs:
-    """Moderate a copy of the deliveries in about ``batches`` batches, of which the second breaks off.
+    """Moderate a copy of the deliveries in at least ``batches`` batches of bounded size, of which the second breaks off.
 
     A restart completes that batch and takes the rest, and a last start finds nothing to do. Every output carries
     ``message_id``, so that each delivery can be accounted for.
     """
-    spark, landing = messages.sparkSession, f"{root}/landing"
-    messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / batches)).parquet(landing)
-    files = len(ParquetTopic(spark, landing).read().inputFiles())
-    source = ParquetTopic(spark, landing, files_per_batch=max(files // batches, 1))
-
+    spark, source = messages.sparkSession, replay_in_batches(messages, f"{root}/landing", batches)
     outputs = Outputs(spark, f"{root}/moderated", carry=record(message_id=LONG))
-    failing = _FailingTopic(spark, f"{outputs.root}/alerts", failing_batch=min(1, files - 1))
+    failing = _FailingTopic(spark, f"{outputs.root}/alerts", failing_batch=int(messages.count() > 1))
     impaired = Outputs(spark, outputs.root, failing, outputs.carry)
     try:
         moderate_messages(spark, source, impaired, scorer, mode=TO_COMPLETION)

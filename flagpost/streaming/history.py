@@ -2,63 +2,50 @@
 
 A watermark would drop late events, and without one Spark's own state grows for ever and sends all rows of a key to
 one task. Streams that must count every event, however late, keep their events in a table instead. A micro-batch
-reads back only the stretch of time around its own events, so its cost does not grow with the stream's age.
+reads back only the days of its own events, so its cost does not grow with the stream's age.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagpost.functions.instants import at_micros, micros
+from flagpost.functions.instants import DAY, at_micros, period_number, period_start, shifted
 from flagpost.session import cached
-from flagpost.sources.store import AppendTable, with_keys_of
-from flagpost.sources.tables import span_in_micros
+from flagpost.sources.partitioned import History
+from flagpost.sources.store import with_keys_of
 
 
-class TimedTable(AppendTable):
-    """A stream's table that knows which stretch of its ``time`` column each batch covers."""
+class TimedTable(History):
+    """A stream's table, partitioned by the day of a time column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
-        super().__init__(spark, path, schema)
-        self.time = time
-        self._spans: list[tuple[int, int, int]] = []
-        self._measured = 0
+    def during(self, spans: DataFrame, start: Column, end: Column, before: int) -> DataFrame:
+        """From ``before`` a batch, all rows within any of the ``spans``, and perhaps others of the same days."""
+        days = spans.select(F.explode(F.sequence(period_number(start, DAY), period_number(end, DAY))).alias("day"))
+        rows = self.beside(days.select(period_start(F.col("day"), DAY).alias(self.partition_by)), before)
+        # Constant limits let the scan skip the rest of the first and the last day.
+        limits = spans.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first() if before else (None, None)
+        return rows.where(F.col(self.partition_by).between(*map(at_micros, limits)))
 
     def around(self, anchors: DataFrame, before: int, margin: timedelta = timedelta(0)) -> DataFrame:
-        """The rows from ``before`` a batch whose time lies within ``margin`` of the time that ``anchors`` span."""
-        earliest, latest = span_in_micros(anchors, self.time) if before else (None, None)
-        if earliest is None:
-            return self.read([])
-        start, end = earliest - micros(margin), latest + micros(margin)
-        self._measure(before)
-        overlapping = [batch for batch, first, last in self._spans if batch < before and first <= end and last >= start]
-        return self.read(overlapping).where(F.col(self.time).between(at_micros(start), at_micros(end)))
-
-    def _measure(self, before: int) -> None:
-        """Note the spans of the batches not yet known, one row each: after a start all, and from then on the last."""
-        if self._measured < before:
-            batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/[^/]+$", 1).cast("long")
-            instant = F.unix_micros(self.time)
-            spans = self.read(range(self._measured, before)).groupBy(batch).agg(F.min(instant), F.max(instant))
-            self._spans += spans.collect()
-            self._measured = before
+        """:meth:`during` the ``margin`` on either side of the times of ``anchors``."""
+        return self.during(anchors, shifted(self.partition_by, -margin), shifted(self.partition_by, margin), before)
 
 
 class EventHistory(TimedTable):
-    """The distinct events of a stream. Events that agree in ``keys`` are copies, also in their time."""
+    """The distinct events of a stream. Events that agree in ``keys`` are copies, also in their ``time``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], time: str):
         super().__init__(spark, path, schema, time)
-        self.keys = keys
+        self.keys = [*keys, time]
 
     def admit(self, events: DataFrame, batch: int) -> DataFrame:
         """Store and return the events that no earlier batch brought, each once."""
         distinct = events.select(*self.schema.names).distinct()
         if batch == 0:
             self.write(distinct, batch)
-        else:
+        elif not self.completed(batch):
             with cached(distinct):
-                self.write(with_keys_of(distinct, self.around(distinct, batch), [*self.keys, self.time], "anti"), batch)
-        return self.read([batch])
+                self.write(with_keys_of(distinct, self.around(distinct, batch), self.keys, "anti"), batch)
+        return self.read(batch)

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from flagpost.functions.labels import HATE_THRESHOLD
 from flagpost.jobs.outputs import Outputs
 from flagpost.learning.text_models import HateClassifier
+from flagpost.operators.clients import Transport, hosted_client, https_transport
 from flagpost.operators.layout import spread
 from flagpost.operators.messages import encode_messages, parse_comments
 from flagpost.operators.moderation import hate_rows, moderate
-from flagpost.operators.scoring import Scorer, is_repeatable
+from flagpost.operators.scoring import ClientScorer, Scorer, is_repeatable
 from flagpost.operators.threads import comments_on, parse_pages
 from flagpost.schemas import ALERT, COMMENT, INT, STRING, TABLES, record
 from flagpost.session import cached
@@ -45,6 +46,27 @@ def moderate_messages(
     return run_stream(open_topic(spark, source).stream(), handle, outputs.root, mode)
 
 
+def moderate_with_service(
+    spark: SparkSession,
+    source: str | Topic,
+    output: str | Outputs,
+    address: str,
+    credentials: str | None,
+    transport: Transport = https_transport,
+    concurrency: int = 1,
+    threshold: float = HATE_THRESHOLD,
+    mode: RunMode = IN_BACKGROUND,
+) -> StreamingQuery:
+    """:func:`moderate_messages` with one call per delivery to the hosted model at ``address``.
+
+    Without ``credentials`` it raises before anything is read or written. A refused call leaves its comment ``NA``,
+    and is counted in the table ``failed_calls`` and in the log.
+    """
+    connect = hosted_client(address, credentials, transport)
+    connect()
+    return moderate_messages(spark, source, output, ClientScorer(connect, concurrency), threshold, mode)
+
+
 def moderate_with_classifier(
     spark: SparkSession,
     source: str | Topic,

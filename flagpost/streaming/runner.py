@@ -61,9 +61,7 @@ def wait_for(query: StreamingQuery, timeout: int | None = None) -> None:
             query.stop()
 
 
-def run_stream(
-    stream: DataFrame, handle: BatchHandler, output: str, mode: RunMode, output_mode: str = "append"
-) -> StreamingQuery:
+def run_stream(stream: DataFrame, handle: BatchHandler, output: str, mode: RunMode) -> StreamingQuery:
     """Call ``handle(rows, batch)`` for each micro-batch. Progress is recorded only after it returns.
 
     Progress is kept inside ``output``: tables skip the batch numbers they already hold, so the two must not part.
@@ -77,7 +75,6 @@ def run_stream(
     trigger = {"availableNow": True} if mode.drain else {"processingTime": mode.interval}
     query = (
         stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
         .trigger(**trigger)
         .option("checkpointLocation", f"{output}/_progress")
         .start()

@@ -5,6 +5,7 @@ import pytest
 
 from flagpost.operators.scoring import LexiconScorer
 from flagpost.session import build_session
+from flagpost.sources.partitioned import BUCKETS_SETTING
 from tests.awkward import awkward_tables
 from tests.rows import LEXICON, frame, write_tables
 from tests.support import AS_ON_A_CLUSTER, settings
@@ -16,6 +17,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            BUCKETS_SETTING: "2",
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -27,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,6 +4,7 @@ import importlib.util
 import itertools
 import math
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -43,7 +44,7 @@ def crash_at_commit(number: int):
 
 def run_through_crashes(job) -> None:
     """Run ``job`` again and again until it ends, with a crash after every single commit."""
-    for attempt in range(30):
+    for attempt in range(60):
         try:
             with crash_at_commit(min(attempt, 1)):
                 job()
@@ -70,6 +71,11 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def files_in(folder) -> set[Path]:
+    """The Parquet files that a reader of the folder sees."""
+    return {path for path in Path(folder).rglob("*.parquet") if "/_" not in f"/{path.relative_to(folder)}"}
+
+
 def sql_of(plan) -> str | None:
     """The SQL statement that stands beside a plan, if there is one."""
     name = f"{plan.__module__}_sql"

@@ -30,6 +30,7 @@ def test_from_searches_to_the_consumer(spark, tables, out, capsys, kind):
     main(["harvest", f"{tables}/search_responses.parquet", f"{tables}/thread_pages.parquet", comments])
     main(["publish", f"{tables}/video_comments.parquet", comments])
     main(["moderate", comments, f"{out}/moderated", "--alerts", alerts, "--lexicon", lexicon, "--drain"])
+    main(["compact", f"{out}/moderated"])
     main(["consume", alerts, f"{out}/consumed", "--drain", "--show", "5"])
     assert rows_of(spark.read.parquet(f"{out}/consumed/records"), "text") == [("so\r\nvile 😀",), ("vile",)]
     assert rows_of(spark.read.parquet(f"{out}/moderated/normal_comments"), "text") == [("nice",), ("nice",)]

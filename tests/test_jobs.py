@@ -114,9 +114,12 @@ def test_verdicts_can_arrive_in_any_order_and_twice(spark, out, awkward_dir):
     assert results.tables.upserted_in(results.tables.next_batch() - 1).isEmpty()
     final = results.tables.read().withColumnRenamed("sentiment", "final_label")
     assert_as_stated(final, maintenance_sql.APPLY_REVIEW_VERDICTS, awkward_dir)
+    for name in ("hate_comments", "normal_comments"):
+        plain = spark.read.parquet(f"{out}/{name}")
+        assert rows_of(plain, "record_id") == rows_of(final.where(F.col("table_name") == name), "record_id")
 
 
-@pytest.mark.parametrize("commits", [3, 4, 5])
+@pytest.mark.parametrize("commits", [0, 1, 2, 4, 8, 10])
 def test_each_repaired_hate_row_is_announced_once(spark, out, awkward_dir, commits):
     messages, calls = (frame(spark, name, TABLES[name]) for name in ("comment_messages", "service_calls"))
     results = RetriedResults(spark, out)

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagpost.analytics import rates, review
+from flagpost.operators.layout import COPIES_IN_PLACE, repeat_rows
 from flagpost.operators.messages import accepted, parse_comments
 from flagpost.operators.moderation import hate_rows, moderate
 from flagpost.operators.searches import kind_counts, select_videos
-from flagpost.operators.threads import flatten
+from flagpost.operators.threads import flatten, selected_comments
+from flagpost.plans.moderation import route_hate
 from flagpost.schemas import LONG, record
-from flagpost.sources.store import KeyedTable
+from flagpost.session import written
+from flagpost.sources.partitioned import KeyedTable
 from flagpost.sources.tables import DataFolder
 from tests.support import settings
 
@@ -62,8 +65,25 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(data, plan_of):
         assert re.search("WindowGroupLimit .* Partial", plan_of(frame))
 
 
-def test_a_few_changes_do_not_shuffle_a_keyed_table(spark, out, plan_of):
-    table = KeyedTable(spark, out, record(id=LONG), ["id"])
+def test_routing_hate_scans_only_hate(spark, data, plan_of):
+    assert "LessThanOrEqual(service_score,-0.6)" in plan_of(route_hate(spark, data.root))
+
+
+def test_a_keyed_table_is_read_without_a_shuffle(spark, out, plan_of):
+    table = KeyedTable(spark, out, record(id=LONG), ["id"], "id")
     table.upsert(spark.range(1000), 0)
     table.upsert(spark.range(3), 1)
-    assert "hashpartitioning" not in plan_of(table.read())
+    assert "Exchange" not in plan_of(table.read())
+
+
+def test_the_harvest_parses_once_and_deals_out_only_heavily_repeated_comments(
+    spark, data, plan_of, as_on_a_cluster, monkeypatch
+):
+    stored = []
+    monkeypatch.setattr("flagpost.operators.threads.written", lambda rows: stored.append(plan_of(rows)) or written(rows))
+    rest = plan_of(repeat_rows(selected_comments(data.table("search_responses"), data.table("thread_pages")), "times"))
+    (parsing,) = stored
+    assert parsing.count("from_json(") == 1 and "hashpartitioning" not in parsing
+    assert "from_json(" not in rest and "payload" not in rest
+    ordinary, heavy = rest.split("RoundRobinPartitioning")
+    assert f"<= {COPIES_IN_PLACE})" in ordinary and f"> {COPIES_IN_PLACE})" in heavy

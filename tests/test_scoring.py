@@ -1,18 +1,16 @@
-import io
-import json
 import math
-import urllib.request
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from flagpost.operators.cleaning import normalize
-from flagpost.operators.clients import http_client
 from flagpost.operators.moderation import hate_rows, label, moderate, normal_rows
-from flagpost.operators.scoring import ClientScorer, LexiconScorer, ScoreCache
+from flagpost.operators.scoring import MAX_INLINE_TERMS, ClientScorer, LexiconScorer, ScoreCache
+from flagpost.plans.live import stream_hourly_hate_counts
+from flagpost.plans.text import score_with_failures
 from tests.awkward import NAN, awkward_tables
-from tests.rows import LEXICON, frame, stored
+from tests.rows import LEXICON, at, frame, message, stored, write_tables
 from tests.support import assert_same, rows_of
 
 
@@ -46,6 +44,18 @@ def test_a_word_list_too_long_to_ship_is_joined(spark, scorer, as_on_a_cluster):
     assert_same(joining.tally(cleaned), scorer.tally(cleaned))
 
 
+def test_a_stream_and_a_client_take_a_word_list_of_any_length(spark, tmp_path):
+    filler = [{"term": f"unused{number}", "valence": 1} for number in range(MAX_INLINE_TERMS)]
+    tables = {
+        "sentiment_lexicon": [*filler, {"term": "vile", "valence": -1}],
+        "video_comments": [stored(1, text="so vile")],
+        "comment_messages": [message(1, {"text": "so vile", "video_id": "v1", "timestamp": at().isoformat()})],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert rows_of(score_with_failures(spark, folder)) == [(1, -0.25, "normal")]
+    assert rows_of(stream_hourly_hate_counts(spark, folder)) == [("v1", at(), 1, 0, -0.25)]
+
+
 def test_labels_at_the_threshold(spark):
     scores = [-1.0, -0.6000000238418579, -0.6, -0.5999999, 1.0, NAN, None]
     labelled = label(spark.createDataFrame(list(enumerate(scores)), "id int, score double"))
@@ -64,6 +74,7 @@ def test_a_failed_call_affects_only_its_row(spark):
     results = moderate(comments(spark, "vile", "raises", "none", "nan", "nice", "", None).coalesce(1), scorer)
     labels = [row[1] for row in rows_of(results, "record_id", "sentiment")]
     assert labels == ["hate", "NA", "NA", "NA", "normal", "normal", "NA"]
+    assert rows_of(results.dropna(subset="error_code"), "record_id", "error_code") == [(1, "KeyError"), (2, "TypeError")]
 
 
 def test_the_client_is_called_once_per_comment_even_under_a_filter(spark):
@@ -97,18 +108,3 @@ def test_the_cache_pays_for_each_text_once_and_retries_failures(spark, out):
     assert (labels("vile", ""), calls.value) == (["hate", "normal"], 2)
     assert (labels("vile", "nice", "raises"), calls.value) == (["hate", "normal", "NA"], 4)
     assert (labels("nice", "raises"), calls.value) == (["normal", "NA"], 5)
-
-
-def test_the_http_client_posts_a_document_and_reads_its_score(monkeypatch):
-    requests = []
-
-    def answer(opener, request, timeout):
-        requests.append(request)
-        return io.BytesIO(b'{"documentSentiment": {"score": -0.7, "magnitude": 1.4}}')
-
-    monkeypatch.setattr(urllib.request.OpenerDirector, "open", answer)
-    # The address and the token are made up for this test.
-    client = http_client("https://sentiment.example/analyze", {"Authorization": "Bearer made-up"})()
-    assert client("très vile") == -0.7
-    assert json.loads(requests[0].data) == {"document": {"type": "PLAIN_TEXT", "content": "très vile"}}
-    assert requests[0].get_header("Authorization") == "Bearer made-up"

@@ -6,8 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flagpost.schemas import LONG, STRING, record
-from flagpost.sources import store
-from flagpost.sources.store import AppendTable, KeyedTable, SplitTable
+from flagpost.sources.store import AppendTable, SplitTable, first_missing
 from flagpost.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic, open_topic
 from tests.rows import at
 from tests.support import Crash, crash_at_commit, rows_of
@@ -54,19 +53,11 @@ def test_a_split_that_crashed_half_way_is_hidden_until_the_writer_completes_it(s
     assert rows_of(tables.read()) == [("a", 1, "a"), ("b", 2, "b")]
 
 
-@pytest.mark.parametrize("snapshot_interval", [2, 100])
-def test_a_keyed_table_follows_a_dictionary(spark, out, monkeypatch, snapshot_interval):
-    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", snapshot_interval)
-    table, expected = KeyedTable(spark, out, PAIR, ["key"]), {}
-    steps = [({"a": 1, None: 2}, ["z"]), ({"a": None, "b": 4}, []), ({None: 5}, ["a"]), ({}, [None]), ({"a": 6}, [])]
-    for batch, (changed, removed) in enumerate(steps):
-        earlier = dict(expected)
-        table.upsert(pairs(spark, *changed.items()), batch, delete=pairs(spark, *[(key, 0) for key in removed]))
-        expected = {key: value for key, value in (expected | changed).items() if key not in removed}
-        assert rows_of(table.read()) == rows_of(pairs(spark, *expected.items()))
-        assert dict(rows_of(table.read(before=batch))) == earlier
-        assert dict(rows_of(table.upserted_in(batch))) == changed
-    assert rows_of(table.read(matching=pairs(spark, ("b", 0), ("b", 1)))) == [("b", 4)]
+@pytest.mark.parametrize("batches", [0, 1, 2, 3, 4, 7, 8, 1_000_003])
+def test_the_next_batch_is_found_in_a_few_probes(batches):
+    probes = []
+    assert first_missing(lambda batch: probes.append(batch) or batch < batches) == batches
+    assert len(probes) <= 2 * batches.bit_length() + 1
 
 
 @pytest.mark.parametrize("kind", [ParquetTopic, JsonLinesTopic])

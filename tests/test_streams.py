@@ -5,7 +5,6 @@ import os
 import random
 import signal
 import threading
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,17 +13,16 @@ from pyspark.errors import StreamingQueryException
 
 from flagpost.jobs.outputs import Outputs
 from flagpost.operators.messages import accepted, parse_alerts
-from flagpost.operators.scoring import ClientScorer
+from flagpost.operators.scoring import ClientScorer, ScoreCache
 from flagpost.plans import live_sql, messages_sql, moderation_sql
-from flagpost.schemas import MESSAGE, RESULT
+from flagpost.schemas import RESULT
 from flagpost.session import PARQUET_TIMESTAMP_SETTING
 from flagpost.sources.tables import DataFolder, stream_table
-from flagpost.sources.topics import ParquetTopic
+from flagpost.sources.topics import ParquetTopic, replay_in_batches
 from flagpost.streaming.alerts import AlertConsumer, AlertEnricher, SessionTracker, StrikeCounter, SurgeWatch
 from flagpost.streaming.comments import AnswerMatcher, HourlyHateCounts, OnceOnlyModeration
-from flagpost.streaming.history import TimedTable
 from flagpost.streaming.moderation import PLACED_ALERT, moderate_messages, moderate_pages
-from flagpost.streaming.runner import TO_COMPLETION, RunMode, wait_for
+from flagpost.streaming.runner import TO_COMPLETION, RunMode, run_stream, wait_for
 from tests.awkward import awkward_tables
 from tests.rows import at, call, frame, land, message
 from tests.support import assert_as_stated, crash_at_commit, rows_of, run_through_crashes, settings
@@ -158,7 +156,7 @@ def test_the_consumer_acknowledges_only_what_it_handed_on(spark, feed, out):
 
     feed.land("alert_messages", message(1, {}))
     feed.land("alert_messages", message(2, {}))
-    topic = ParquetTopic(spark, feed.path("alert_messages"), files_per_batch=1)
+    topic = ParquetTopic(spark, feed.path("alert_messages"), batch_bytes=1)
     with pytest.raises(StreamingQueryException):
         AlertConsumer(spark, out, hand_on).start(topic, TO_COMPLETION)
     AlertConsumer(spark, out, hand_on).start(topic, TO_COMPLETION)
@@ -192,12 +190,41 @@ def test_redeliveries_are_not_scored_again(spark, feed, out):
     assert calls.value == OnceOnlyModeration(spark, out).results.read().count() == 3
 
 
-@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
-def test_hourly_counts(spark, feed, scorer, out, awkward_dir, store):
-    job, provider = HourlyHateCounts(spark, out), f"org.apache.spark.sql.execution.streaming.state.{store}"
-    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": f"{provider}StateStoreProvider"}):
-        feed.roughly(lambda: job.start(feed.stream("comment_messages"), scorer, mode=TO_COMPLETION), "comment_messages")
+def test_hourly_counts(spark, feed, scorer, out, awkward_dir):
+    job = HourlyHateCounts(spark, out)
+    feed.roughly(lambda: job.start(feed.stream("comment_messages"), scorer, mode=TO_COMPLETION), "comment_messages")
     assert_as_stated(job.counts.read(), live_sql.STREAM_HOURLY_HATE_COUNTS, awkward_dir)
+    assert not Path(out, "_progress", "state").exists()
+
+
+@pytest.mark.parametrize(("through_cache", "paid"), [(False, 3), (True, 2)])
+def test_hourly_counts_pay_once_however_often_a_batch_runs(spark, feed, out, through_cache, paid):
+    calls = spark.sparkContext.accumulator(0)
+    scorer = ClientScorer(lambda: lambda text: calls.add(1) or -len(text) / 4)
+    scorer, job = ScoreCache(scorer, f"{out}-scores") if through_cache else scorer, HourlyHateCounts(spark, out)
+    sent = [{"text": text, "video_id": "v1", "timestamp": at(5).isoformat()} for text in ("vile", "vile", "ok")]
+    feed.land("comment_messages", *[message(number, comment) for number, comment in enumerate(sent)])
+
+    def run():
+        job.start(feed.stream("comment_messages"), scorer, mode=TO_COMPLETION)
+
+    with pytest.raises(StreamingQueryException), crash_at_commit(1 + through_cache):
+        run()
+    run_through_crashes(run)
+    assert (rows_of(job.counts.read()), calls.value) == ([("v1", at(), 3, 2, -1.0)], paid)
+
+
+def test_replayed_batches_keep_to_the_usual_limit(spark, out, monkeypatch):
+    def batches(name):
+        sizes, deliveries = [], frame(spark, "alert_messages", [message(number, {}) for number in range(90)])
+        topic = replay_in_batches(deliveries.repartition(9), f"{out}/{name}/landing", batches=3)
+        run_stream(topic.stream(), lambda rows, _: sizes.append(rows.count()), f"{out}/{name}", TO_COMPLETION)
+        assert sum(sizes) == 90
+        return len(sizes)
+
+    assert 3 <= batches("thirds") <= 5
+    monkeypatch.setattr("flagpost.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    assert batches("limited") == 9
 
 
 def test_answer_matching(spark, as_on_a_cluster, feed, out, awkward_dir):
@@ -248,18 +275,6 @@ def test_the_history_of_a_stream_can_be_pruned_by_time(spark, feed, out, capsys)
     assert "GreaterThanOrEqual(publish_time" in capsys.readouterr().out
 
 
-def test_only_the_batches_near_in_time_are_opened(spark, out):
-    def deliveries(*minutes):
-        return frame(spark, "alert_messages", [message(minute, {}, minute) for minute in minutes])
-
-    table = TimedTable(spark, out, MESSAGE, "publish_time")
-    for batch, minutes in enumerate([(0, 10), (), (20, 30), (40, 50), (35,)]):
-        table.write(deliveries(*minutes), batch)
-    near = table.around(deliveries(35), before=4, margin=timedelta(minutes=5))
-    assert rows_of(near, "message_id") == [(30,), (40,)]
-    assert {Path(path).parent.name for path in near.inputFiles()} == {"batch=2", "batch=3"}
-
-
 def test_a_late_alert_unites_two_sessions(spark, feed, out):
     job = SessionTracker(spark, out)
 
