@@ -6,14 +6,11 @@ Every attempt of a task writes under names of its own, and the manifest lists on
 committed, so a lost or repeated task leaves at most files that nobody reads.
 """
 
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +20,7 @@ from flagpost.llm.batches import binaries, flat_values, gathered, spans, text_sl
 from flagpost.llm.staging import Staged, sorted_across_tasks, task_count, total_before
 from flagpost.llm.tokenizing import ID, shared_codec, unpacked
 from flagpost.operators.layout import lookup
-from flagpost.sources.store import Folder
+from flagpost.sources.store import Folder, from_task
 
 # A file is closed once it has this many tokens. No document is split between files.
 FILE_TOKENS = 1 << 22
@@ -31,10 +28,6 @@ FILE_TOKENS = 1 << 22
 _MANIFEST = "file string, start long, n_tokens long, n_documents long"
 
 
-def _open_folder(url: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe=":/@"))
-
-
 class TokenStream:
     """The token files under ``path``."""
 
@@ -66,7 +59,7 @@ class TokenStream:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            task, (files, folder), before = TaskContext.get(), _open_folder(url), 0
+            task, (files, folder), before = TaskContext.get(), from_task(url), 0
             for number, rows in enumerate(gathered(encode(batches), file_tokens * ID.itemsize)):
                 name = f"part-{task.partitionId():06d}-{number:05d}-{task.taskAttemptId()}.dac"
                 tokens, offsets = flat_values(rows["ids"], ID)
@@ -92,7 +85,7 @@ class TokenStream:
         url = f"{self.path}/tokens"
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _open_folder(url)
+            files, folder = from_task(url)
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 with files.open_input_file(f"{folder}/{entry['file']}") as source:
                     file = TokenFile(source)
@@ -111,7 +104,7 @@ class TokenStream:
         url = f"{self.path}/tokens"
 
         def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _open_folder(url)
+            files, folder = from_task(url)
             for batch in batches:
                 for name in batch["file"].unique():
                     asked = batch.filter(pc.equal(batch["file"], name))
