@@ -30,6 +30,9 @@ WINDOW_BYTES = 32
 MAX_FILTER_WORDS = 1 << 21
 _FILTER_SHIFTS = (0, 6, 12, 18)
 
+# Ids and decoded text are several times the size of the text, so tasks take it in small slices.
+_SLICE_BYTES = 1 << 20
+
 Chunks = list[bytes]
 
 
@@ -124,7 +127,7 @@ def _shared_filter(texts: DataFrame, chunk_bytes: int) -> Callable[[list[Chunks]
     """
 
     def hash_chunks(batches):
-        for _, sliced in text_slices(batches):
+        for _, sliced in text_slices(batches, _SLICE_BYTES):
             chunks = (chunk for chunks in cut_into_chunks(sliced, chunk_bytes) for chunk in set(chunks) if chunk)
             yield pa.record_batch({"hash": _chunk_hashes(chunks).view(np.int64)})
 
@@ -152,13 +155,13 @@ def _encoded_once(texts: DataFrame, chunk_bytes: int, shared_chunks: Callable, c
     """For the ``key`` of each text that has shared chunks, the ``digest`` and ``ids`` of those in ``reusable``."""
 
     def list_uses(batches):
-        for batch, sliced in text_slices(batches):
+        for batch, sliced in text_slices(batches, _SLICE_BYTES):
             shared = zip(batch["key"].to_pylist(), shared_chunks(cut_into_chunks(sliced, chunk_bytes)))
             if uses := [(key, xxhash.xxh3_128_digest(chunk), chunk) for key, chunks in shared for chunk in chunks]:
                 yield pa.record_batch(list(map(list, zip(*uses))), ["key", "digest", "text"])
 
     def encode_chunks(batches):
-        for batch, sliced in text_slices(batches):
+        for batch, sliced in text_slices(batches, _SLICE_BYTES):
             yield pa.record_batch({"digest": batch["digest"], "ids": codec().encode(sliced)})
 
     uses = Staged(texts.mapInArrow(list_uses, "key long, digest binary, text binary"))
@@ -192,7 +195,7 @@ def encode_documents(
         return pa.record_batch(columns | ({"decoded": codec().decode(ids)} if decode else {}))
 
     def picked(batches: Iterator[pa.RecordBatch], sharing: bool) -> Iterator[tuple[pa.RecordBatch, list[Chunks]]]:
-        for batch, sliced in text_slices(batches):
+        for batch, sliced in text_slices(batches, _SLICE_BYTES):
             chunked = cut_into_chunks(sliced, chunk_bytes)
             wanted = [bool(chunks) == sharing for chunks in shared_chunks(chunked)]
             if any(wanted):
@@ -202,7 +205,7 @@ def encode_documents(
         return (result(batch, chunked, {}) for batch, chunked in picked(batches, sharing=False))
 
     def encode_with_reuse(batches):
-        for batch, sliced in text_slices(batches):
+        for batch, sliced in text_slices(batches, _SLICE_BYTES):
             by_digest = dict(zip(*map(as_bytes, batch["reusable"].flatten().flatten())))
             chunked = cut_into_chunks(sliced, chunk_bytes)
             digests = ((chunk, xxhash.xxh3_128_digest(chunk)) for chunks in chunked for chunk in chunks)

@@ -12,15 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flagpost.llm.batches import Words, as_bytes, binaries, flat_values
+from flagpost.llm.batches import Words, as_bytes, binaries, flat_values, string_hashes
 
 ID = np.dtype("<u4")
 
 # A Python worker forgets the words that it has encoded when they take about this much memory.
-REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+REMEMBERED_BYTES = 32 << 20
 
-_PROBE_WORDS = ("word", "It's", "42", "?!", "'s", "́e", "中")
+# Words are encoded so many to a call, with a mark between them that texts seldom hold.
+_WORDS_PER_CALL = 256
+_MARK = "\x02"
+
+_PROBE_WORDS = ("word", "It's", "42", "?!", "'s", "\u0301e", "中")
 _PROBE_GAPS = (" ", "\t", "\n", "\v", "\f", "\r", " \n ")
 
 
@@ -35,6 +38,29 @@ def unpacked(ids: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
 
 
+class _Memo:
+    """Words with their packed ids, found by hash. A dictionary would take four times the memory."""
+
+    def __init__(self):
+        self.entries = pa.record_batch({"word": pa.array([""], pa.large_string()), "ids": [b""]})
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Only those not met before are given to ``encode``."""
+        hashes = string_hashes(words)
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self.entries["word"].take(places), words))
+        if len(new):
+            new = new[np.argsort(hashes[new])]
+            places[new] = len(self.entries) + np.arange(len(new))
+            learned = pa.record_batch({"word": words.take(new), "ids": encode(words.take(new))})
+            self.entries = pa.concat_batches([self.entries, learned])
+            self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+            self._places = np.insert(self._places, slots[new], places[new])
+        return self.entries["ids"].take(places)
+
+
 class Codec:
     """Encodes and decodes as the library does without special tokens, truncation or padding.
 
@@ -47,36 +73,44 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids: dict[bytes, bytes] = {}
-        self._remembered = 0
+        self._mark = self._ids(_MARK)
+        self._memo = _Memo()
         self._by_word = self._keeps_words_apart()
 
-    def _keeps_words_apart(self) -> bool:
-        if any(token.content.split() != [token.content] for token in self._tokenizer.get_added_tokens_decoder().values()):
-            return False
-        alone = dict(zip(_PROBE_WORDS, self._encode_whole(_PROBE_WORDS)))
-        probes = list(product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS))
-        return self._encode_whole(["".join(probe) for probe in probes]) == [alone[a] + alone[b] for a, _, b in probes]
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        lots = (texts[start : start + 1024] for start in range(0, len(texts), 1024))
-        encodings = (one for lot in lots for one in self._tokenizer.encode_batch_fast(lot, add_special_tokens=False))
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
+    def _keeps_words_apart(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)
+        return (
+            len(self._mark) == 1
+            and all(token.split() == [token] for token in added)
+            and all(self._ids(left + gap + right) == self._ids(left) + self._ids(right) for left, gap, right in probes)
+        )
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        return pa.array([np.array(self._ids(text), ID).tobytes() for text in texts], pa.binary())
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        ids = np.array(self._ids(f" {_MARK} ".join(["", *words, ""])), ID)
+        marks = np.flatnonzero(ids == self._mark[0])
+        if len(marks) != len(words) + 1:
+            return self._encode_each(words)
+        return binaries(np.delete(ids, marks), marks - np.arange(len(marks)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        lots = np.array_split(words.to_numpy(zero_copy_only=False), -(-len(words) // _WORDS_PER_CALL))
+        return pa.concat_arrays([self._encode_together(lot.tolist()) for lot in lots])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. No text may be null."""
         if not self._by_word:
-            return pa.array(self._encode_whole(texts.to_pylist()), pa.binary())
-        if self._remembered > REMEMBERED_BYTES:
-            self._word_ids, self._remembered = {}, 0
-        words = Words.of(texts)
-        vocabulary = as_bytes(words.vocabulary)
-        new = [word for word in vocabulary if word not in self._word_ids]
-        encoded = self._encode_whole([word.decode() for word in new])
-        self._word_ids.update(zip(new, encoded))
-        self._remembered += sum(map(len, new + encoded)) + _BYTES_PER_ENTRY * len(new)
-        in_order = pa.array([self._word_ids[word] for word in vocabulary], pa.large_binary()).take(words.codes)
-        values, offsets = flat_values(in_order)
+            return self._encode_each(texts.to_pylist())
+        if self._memo.entries.nbytes > REMEMBERED_BYTES:
+            self._memo = _Memo()
+        words = Words.of(texts.cast(pa.large_string()))
+        values, offsets = flat_values(self._memo.ids_of(words.vocabulary, self._encode_words).take(words.codes))
         return binaries(values, offsets[words.offsets])
 
     def encode_bytes(self, texts: Sequence[bytes]) -> list[bytes]:
