@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagpost.functions.instants import period_number, shifted
 from flagpost.functions.labels import service_hate
 from flagpost.operators.layout import in_sorted_blocks, lookup
-from flagpost.session import written
+from flagpost.session import checkpointed
 
 SURGE_WINDOW = timedelta(minutes=60)
 SURGE_SLIDE = timedelta(minutes=15)
@@ -45,7 +45,7 @@ def sessions(alerts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     A session cannot end inside a slot of time as long as the gap. So borders are looked for between an author's
     occupied slots, whose number the calendar bounds, and not between the author's alerts.
     """
-    activity = written(
+    activity = checkpointed(
         alerts.groupBy("user_id", period_number("at", gap).alias("slot"), "video_id").agg(
             F.min("at").alias("opens"), F.max("at").alias("closes"), F.count("*").alias("alerts")
         )

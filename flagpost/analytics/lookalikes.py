@@ -18,7 +18,7 @@ from flagpost.session import written
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each ``word`` that can be the first that a set has in common with a match, and how many are ``left`` from it on."""
+    """Each ``word`` that can be a set's first in common with a match, and how many are ``left`` from it on."""
     postings = sets.select("is_example", "first_id", F.size("words").alias("size"), F.explode("words").alias("word"))
     known = lookup(postings, postings.where("is_example").groupBy("word").count(), ["word"])
     left = F.row_number().over(Window.partitionBy("first_id").orderBy(F.desc("count"), "word"))

@@ -5,7 +5,7 @@ k-means draws its start partition by partition. Here the start follows from the
 summed in integers, so the themes do not change with the layout of the rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flagpost.functions.labels import service_hate
 from flagpost.functions.text import tokens
 from flagpost.operators.cleaning import normalize
+from flagpost.operators.layout import drawn_by_lot
 from flagpost.session import written
 
 # Terms are hashed into this many features, which bounds the model whatever the vocabulary.
@@ -54,8 +55,8 @@ class _Vectors:
         return np.bincount(cells, np.rint(self.values * _UNIT), centres.size).astype(np.int64).reshape(centres.shape)
 
 
-def _converged(centres: np.ndarray, sums_for, tolerance: float) -> np.ndarray:
-    """Move the centres until the total similarity, which is the length of their sums, rises by less than ``tolerance``."""
+def _converged(centres: np.ndarray, sums_for: Callable[[np.ndarray], np.ndarray], tolerance: float) -> np.ndarray:
+    """Move the centres until the total similarity, the length of their sums, rises by less than ``tolerance``."""
     previous = 0.0
     while True:
         sums = sums_for(centres)
@@ -68,7 +69,8 @@ def _converged(centres: np.ndarray, sums_for, tolerance: float) -> np.ndarray:
 
 def _start(sample: _Vectors, topics: int, width: int, seed: int) -> np.ndarray:
     """Comments that are unlike each other, chosen as in k-means++."""
-    random, centres, closeness = np.random.default_rng(seed), np.zeros((topics, width), np.float32), np.zeros(sample.count)
+    random = np.random.default_rng(seed)
+    centres, closeness = np.zeros((topics, width), np.float32), np.zeros(sample.count)
     for centre in centres:
         chances = np.maximum(1 - closeness, 1e-9) ** 2
         chosen = sample.rows == random.choice(sample.count, p=chances / chances.sum())
@@ -98,7 +100,7 @@ def _fit(documents: DataFrame, topics: int, width: int, tolerance: float, seed:
         sums[totals[0].to_numpy()] = totals[1].to_numpy()
         return sums.reshape(centres.shape)
 
-    drawn = documents.orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id").limit(START_SAMPLE).toArrow()
+    drawn = drawn_by_lot(documents, F.xxhash64(F.lit(seed), "record_id"), START_SAMPLE).toArrow()
     sample = _Vectors(drawn["features"].combine_chunks(), rarities)
     on_sample = _converged(_start(sample, topics, width, seed), sample.sums, tolerance)
     return rarities, _converged(on_sample, sums_over_all, tolerance)
@@ -136,7 +138,8 @@ def hate_topics(
         topic = np.where(pc.list_value_length(lists).to_numpy() > 0, topic, topics).astype(np.int32)
         return pa.StructArray.from_arrays([topic, similarity], ["topic", "similarity"])
 
-    assigned = written(documents.withColumn("placed", place("features")).select("record_id", "video_id", "terms", "placed.*"))
+    placed = documents.withColumn("placed", place("features"))
+    assigned = written(placed.select("record_id", "video_id", "terms", "placed.*"))
     # The broadcast has one row for each topic.
     labelled = assigned.join(F.broadcast(_labels(assigned)), "topic", "left").fillna("", ["topic_terms"])
     return labelled.select("record_id", "video_id", "topic", "topic_terms", "similarity")

@@ -54,7 +54,9 @@ def _score_in(status: int, body: bytes) -> float:
         raise ServiceError("BAD_RESPONSE" if status == http.client.OK else f"HTTP_{status}") from error
 
 
-def hosted_client(address: str, credentials: str | None, transport: Transport = https_transport) -> Callable[[], Client]:
+def hosted_client(
+    address: str, credentials: str | None, transport: Transport = https_transport
+) -> Callable[[], Client]:
     """A client of a hosted sentiment model. Connecting fails if the ``credentials``, a bearer token, are missing.
 
     It posts ``{"document": {"type": "PLAIN_TEXT", "content": text}}``. The answer is either

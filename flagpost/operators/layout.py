@@ -149,6 +149,17 @@ def lookup_each(facts: DataFrame, dimensions: dict[str, DataFrame], how: str = "
     return facts
 
 
+def drawn_by_lot(frame: DataFrame, lot: Column, rows: int) -> DataFrame:
+    """The ``rows`` rows with the lowest ``lot``, a 64-bit hash, in that order.
+
+    Lots that are far too high are dropped where they are read, or else every task would send its own lowest. So if
+    many rows share a lot, fewer may be returned.
+    """
+    share = (2 * rows + 100) / max(frame.count(), 1)
+    likely = frame if share >= 1 else frame.where(lot < int(share * 2**64) - 2**63)
+    return likely.orderBy(lot).limit(rows)
+
+
 def in_sorted_blocks(frame: DataFrame, *order: str) -> DataFrame:
     """Add ``block``, which cuts the rows into ranges of similar size and never falls along ``order``.
 

@@ -124,7 +124,8 @@ class _PartitionedTable:
 
     def _write(self, rows: DataFrame, path: str, *outer: str) -> None:
         columns = [*outer, self._kind]
-        rows.withColumn(self._kind, self._partition()).hint("rebalance", *columns).write.parquet(path, partitionBy=columns)
+        placed = rows.withColumn(self._kind, self._partition())
+        placed.hint("rebalance", *columns).write.partitionBy(*columns).parquet(path)
 
 
 class History(_PartitionedTable):
@@ -186,8 +187,10 @@ class KeyedTable(_PartitionedTable):
 
     def read(self) -> DataFrame:
         """All rows."""
-        stored = [table + name for table in self._tables for name in partitions_in(self.spark, f"{self.path}/{table}")]
-        return self._read({*stored, *self._swaps.outstanding()}).drop("_batch")
+        names, outstanding = self._tables, self._swaps.outstanding()
+        if outstanding:
+            names = [table + name for table in names for name in partitions_in(self.spark, f"{self.path}/{table}")]
+        return self._read({*names, *outstanding}).drop("_batch")
 
     def beside(self, frame: DataFrame) -> DataFrame:
         """The rows in the partitions that the rows of ``frame`` belong in."""

@@ -30,7 +30,7 @@ class _FailingTopic(ParquetTopic):
 
 
 def recovery_drill(messages: DataFrame, root: str, scorer: Scorer, batches: int = 3) -> Outputs:
-    """Moderate a copy of the deliveries in at least ``batches`` batches of bounded size, of which the second breaks off.
+    """Moderate a copy of the deliveries in about ``batches`` batches, or more if they are large, and break the second.
 
     A restart completes that batch and takes the rest, and a last start finds nothing to do. Every output carries
     ``message_id``, so that each delivery can be accounted for.

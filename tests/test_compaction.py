@@ -22,7 +22,7 @@ def add_batch(spark, root, batch, *days):
 
 
 def plainly_read(spark, root):
-    return [rows_of(spark.read.parquet(f"{root}/{name}").drop("batch")) for name in ("hate_comments", "normal_comments")]
+    return [rows_of(spark.read.parquet(f"{root}/{name}_comments").drop("batch")) for name in ("hate", "normal")]
 
 
 def test_only_days_with_new_records_are_rewritten(spark, out, as_on_a_cluster):

@@ -95,7 +95,8 @@ def test_without_credentials_nothing_is_written(spark, topic, out, credentials):
 
 
 def test_the_command_line_reads_credentials_from_a_file(spark, tmp_path, out):
-    command = ["moderate", land(tmp_path / "in", "comment_messages", [message(1, b"{")]), out, "--service", ADDRESS, "--drain"]
+    nothing_to_score = land(tmp_path / "in", "comment_messages", [message(1, b"{")])
+    command = ["moderate", nothing_to_score, out, "--service", ADDRESS, "--drain"]
     with pytest.raises(PermissionError):
         main(command)
     (tmp_path / "token").write_text("made-up")

@@ -82,7 +82,8 @@ def test_a_fit_has_a_fixed_width_and_runs_until_it_converges(spark, out):
     rows = [(" ".join(itertools.compress(words, row)), float(label)) for row, label in zip(present, labels)]
     examples = spark.createDataFrame(rows, "preprocessed string, label double")
     scorer = ScoreRegressor.train(examples, out)
-    assert scorer.model.numFeatures == ScoreRegressor.train(examples.limit(3), f"{out}-few").model.numFeatures == FEATURES
+    from_few = ScoreRegressor.train(examples.limit(3), f"{out}-few")
+    assert scorer.model.numFeatures == from_few.model.numFeatures == FEATURES
 
     # The ridge solution in closed form. MLlib divides the penalty by the deviation of the labels.
     design = np.c_[np.vstack([present, np.zeros((2, len(words)))]), np.ones(len(rows) + 2)]

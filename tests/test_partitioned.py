@@ -63,15 +63,16 @@ def test_a_moved_row_is_in_one_table_wherever_the_move_breaks_off(spark, tmp_pat
     for commits in itertools.count():
         root = str(tmp_path / str(commits))
         tables = KeyedTable(spark, root, PAIR, ["key"], "key", ["old", "new"])
-        first = pairs(spark, ("a", 1), ("b", 2), ("c", 3)).withColumn("table_name", F.expr("if(key = 'c', 'new', 'old')"))
+        first = spark.createDataFrame([("a", 1, "old"), ("b", 2, "old"), ("c", 3, "new")], [*PAIR.names, "table_name"])
         tables.upsert(first, 0)
         moving = first.where("key = 'a'")
         with suppress(Crash), crash_at_commit(commits):
             tables.upsert(moving.withColumn("table_name", F.lit("new")), 1, delete=moving)
             break
-        assert rows_of(tables.read(), "key", "table_name") == [("a", "new" if commits else "old"), ("b", "old"), ("c", "new")]
+        assert rows_of(tables.read()) == [("a", 1, "new" if commits else "old"), ("b", 2, "old"), ("c", 3, "new")]
         tables.upsert(moving.withColumn("table_name", F.lit("new")), 1, delete=moving)
-        assert [rows_of(spark.read.parquet(f"{root}/{name}"), "key") for name in ("old", "new")] == [[("b",)], [("a",), ("c",)]]
+        plain = [rows_of(spark.read.parquet(f"{root}/{name}"), "key") for name in ("old", "new")]
+        assert plain == [[("b",)], [("a",), ("c",)]]
     assert commits >= 4
 
 

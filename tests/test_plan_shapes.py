@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagpost.analytics import rates, review
+from flagpost.operators import threads
 from flagpost.operators.layout import COPIES_IN_PLACE, repeat_rows
 from flagpost.operators.messages import accepted, parse_comments
 from flagpost.operators.moderation import hate_rows, moderate
@@ -80,7 +81,7 @@ def test_the_harvest_parses_once_and_deals_out_only_heavily_repeated_comments(
     spark, data, plan_of, as_on_a_cluster, monkeypatch
 ):
     stored = []
-    monkeypatch.setattr("flagpost.operators.threads.written", lambda rows: stored.append(plan_of(rows)) or written(rows))
+    monkeypatch.setattr(threads, "written", lambda rows: stored.append(plan_of(rows)) or written(rows))
     rest = plan_of(repeat_rows(selected_comments(data.table("search_responses"), data.table("thread_pages")), "times"))
     (parsing,) = stored
     assert parsing.count("from_json(") == 1 and "hashpartitioning" not in parsing

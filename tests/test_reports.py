@@ -49,7 +49,7 @@ def test_label_changing_edits(spark):
 def test_moderator_agreement(spark):
     verdicts = [(1, "a", False), (1, "a", True), (1, "b", True), (1, "c", False), (2, "a", True), (2, "b", True)]
     verdicts += [(2, "b", None), (3, "c", True), (4, "d", False)]
-    rows = [review(n, record, is_hate, minute=n) | {"reviewer": who} for n, (record, who, is_hate) in enumerate(verdicts)]
+    rows = [review(n, record, hate, minute=n) | {"reviewer": who} for n, (record, who, hate) in enumerate(verdicts)]
     assert rows_of(reviewing.moderator_agreement(reviews(spark, *rows))) == [
         ("a", 2, 2, 1, 1, 1.0),
         ("b", 2, 2, 1, 1, 1.0),
@@ -61,8 +61,9 @@ def test_moderator_agreement(spark):
 def test_review_turnaround(spark):
     hate = {"service_score": -0.9}
     table = comments(spark, hate, hate, hate, {}, hate | {"received_at": at(days=1)})
-    verdicts = [review(1, 0, False, 24 * 60), review(2, 0, True, 99 * 60), review(3, 1, None), review(4, 1, True, 26 * 60)]
-    assert rows_of(reviewing.turnaround(table, reviews(spark, *verdicts, review(5, 3, True)))) == [
+    verdicts = [review(1, 0, False, 24 * 60), review(2, 0, True, 99 * 60), review(3, 1, None)]
+    verdicts += [review(4, 1, True, 26 * 60), review(5, 3, True)]
+    assert rows_of(reviewing.turnaround(table, reviews(spark, *verdicts))) == [
         (at().date(), 3, 2, 1, 25.0),
         (at(days=1).date(), 1, 0, 0, None),
     ]
@@ -100,9 +101,9 @@ def test_an_outage_needs_a_majority_and_ends_at_a_quiet_hour(spark):
 
 def test_drift_is_measured_only_against_the_week_just_before(spark):
     scores = [(at(days=7, seconds=-1), -0.6), (at(days=7), -0.2), (at(days=7), NAN), (at(days=21), 0.61)]
-    drift = service.weekly_drift(comments(spark, *[{"received_at": time, "service_score": score} for time, score in scores]))
-    rows = sorted(rows_of(drift))
-    assert [row[:3] for row in rows if row[2]] == [(at().date(), 0, 1), (at(days=7).date(), 1, 1), (at(days=21).date(), 4, 1)]
+    table = comments(spark, *[{"received_at": time, "service_score": score} for time, score in scores])
+    rows, mondays = sorted(rows_of(service.weekly_drift(table))), [at(weeks=week).date() for week in range(4)]
+    assert [row[:3] for row in rows if row[2]] == [(mondays[0], 0, 1), (mondays[1], 1, 1), (mondays[3], 4, 1)]
     assert [row[3] for row in rows[:5]] == pytest.approx([3 / 7, 1 / 7, 1 / 7, 1 / 7, 1 / 7])
     assert [row[4] for row in rows] == pytest.approx([None] * 5 + [2 / 7 * math.log(3)] * 2 + [0] * 3 + [None] * 5)
 

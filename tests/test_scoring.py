@@ -74,7 +74,7 @@ def test_a_failed_call_affects_only_its_row(spark):
     results = moderate(comments(spark, "vile", "raises", "none", "nan", "nice", "", None).coalesce(1), scorer)
     labels = [row[1] for row in rows_of(results, "record_id", "sentiment")]
     assert labels == ["hate", "NA", "NA", "NA", "normal", "normal", "NA"]
-    assert rows_of(results.dropna(subset="error_code"), "record_id", "error_code") == [(1, "KeyError"), (2, "TypeError")]
+    assert rows_of(results["record_id", "error_code"].dropna()) == [(1, "KeyError"), (2, "TypeError")]
 
 
 def test_the_client_is_called_once_per_comment_even_under_a_filter(spark):
