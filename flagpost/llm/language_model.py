@@ -164,16 +164,19 @@ def _sweep(tables: list[DataFrame], ranges: int, before: _Seating | None) -> Key
     return KeySums(tables, f"sweep {before.sweep + 1 if before else 0}", ranges, offer, finish)
 
 
-def _tables_by_pair(tables: list[DataFrame], ranges: int, earlier: list[_Seating]) -> KeySums:
-    """Tell every block the tables of its repeated pairs, summed over the sweeps that follow the ``earlier`` seatings."""
+def _summed_tables(block: int, parts: Parts, earlier: list[_Seating]) -> pa.Table:
+    """The tables of a block's own pairs, summed over the sweeps that follow the ``earlier`` seatings.
 
-    def offer(parts: Parts) -> list[np.ndarray]:
-        customers, owned = parts["pairs"]
-        seated = np.zeros(np.sum(customers > 1), np.int64)
-        seated[owned[customers > 1] == 1] = sum(seating.reseat_contexts(parts) for seating in earlier)
-        return [_Pairs(parts).keys[customers > 1], seated]
+    A sweep stores nothing about single pairs, but the same draws can be made again.
+    """
+    return part_rows([(block, "seated", 0, [sum(seating.reseat_contexts(parts) for seating in earlier)])])
 
-    return KeySums(tables, "tables", ranges, offer, lambda keys, sums: (sums, {}))
+
+def _offer_tables(parts: Parts) -> list[np.ndarray]:
+    customers, owned = parts["pairs"]
+    seated = np.zeros(np.sum(customers > 1), np.int64)
+    seated[owned[customers > 1] == 1] = parts["seated"][0]
+    return [_Pairs(parts).keys[customers > 1], seated]
 
 
 def _scores(parts: Parts, seatings: list[_Seating]) -> pa.Table:
@@ -250,12 +253,15 @@ def score_language(
         if len(sweeps) > samples + 1:
             sweeps.pop(0).discard()
 
-    # The tables of single pairs were never stored. Their blocks draw them again, just as in the sweeps.
-    counted = [blocks.rows, pairs.rows, *(sweep.rows for sweep in sweeps[1:])]
-    repeated = seats.rows.where("part = 'repeated'")
-    tables = _tables_by_pair([*counted, sweeps[0].rows, repeated], ranges, seatings[-samples - 1 : -1])
-    kept = seatings[-samples:]
-    scores = staged(for_each_block([*counted, tables.rows], lambda _, parts: _scores(parts, kept), _SCORES))
-    for table in (blocks, pairs, seats, tables, *sweeps):
+    earlier, kept = seatings[-samples - 1 : -1], seatings[-samples:]
+    before_kept = [seats.rows, *(sweep.rows for sweep in sweeps[:-1])]
+    seated = Staged(for_each_block(before_kept, lambda block, parts: _summed_tables(block, parts, earlier)))
+    seats.discard()
+    sweeps.pop(0).discard()
+    tables = KeySums([blocks.rows, pairs.rows, seated.rows], "tables", ranges, _offer_tables, lambda _, sums: (sums, {}))
+
+    model = (blocks, pairs, tables, *sweeps)
+    scores = staged(for_each_block([table.rows for table in model], lambda _, parts: _scores(parts, kept), _SCORES))
+    for table in (seated, *model):
         table.discard()
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
