@@ -2,9 +2,11 @@
 
 A row for each token would be many times the size of the text. So a block keeps its figures as compressed arrays, in
 named parts, and sends one row to each range of the keys. Blocks add up their own tokens first, which means that a key
-arrives at most once from each block, however frequent it is.
+arrives at most once from each block, however frequent it is. In a large corpus the sums are formed in several levels,
+so that no block has to cut its keys into more than ``FAN_OUT`` rows and no task hears from many more senders.
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -23,7 +25,10 @@ from flagpost.llm.staging import Staged
 PARTS = "block long, part string, piece long, data binary"
 _PARTS = pa.schema({"block": pa.int64(), "part": pa.string(), "piece": pa.int64(), "data": pa.binary()})
 
+FAN_OUT = 256
+
 Parts = dict[str, np.ndarray]
+Finish = Callable[[np.ndarray, np.ndarray], tuple[Sequence[np.ndarray], dict[str, int]]]
 
 
 def pack(rows: Sequence[np.ndarray]) -> bytes:
@@ -48,7 +53,9 @@ def part_rows(pieces: Iterable[tuple[int, str, int, Sequence[np.ndarray]]]) -> p
     return pa.Table.from_pylist(rows, _PARTS)
 
 
-def for_each_block(tables: Iterable[DataFrame], work: Callable[[int, Parts], pa.Table], schema: str = PARTS) -> DataFrame:
+def for_each_block(
+    tables: Iterable[DataFrame], work: Callable[[int, Parts], pa.Table], schema: str = PARTS
+) -> DataFrame:
     """Bring together the parts that the tables have of each block, and apply ``work`` to them."""
 
     def assemble(rows: pa.Table) -> pa.Table:
@@ -60,50 +67,97 @@ def for_each_block(tables: Iterable[DataFrame], work: Callable[[int, Parts], pa.
     return reduce(lambda a, b: a.union(b), tables).groupBy("block").applyInArrow(assemble, schema)
 
 
+def _addressed(sender: int, part: str, offer: Sequence[np.ndarray], ranges: int, groups: int) -> pa.Table:
+    """An offer cut into ``ranges`` of its keys. Each piece is numbered for the place where the sender's group meets."""
+    matrix = np.array(offer, np.int64)
+    places = ((((matrix[0] >> 33) + (1 << 30)) * ranges) >> 31) * groups + sender % groups
+    runs = pairwise([*np.flatnonzero(starts_run(places)), len(places)])
+    return part_rows((sender, part, places[start], matrix[:, start:end]) for start, end in runs)
+
+
+class _Meeting:
+    """The pieces that were sent to one ``place``: their distinct ``keys``, and the ``sums`` of their values."""
+
+    def __init__(self, rows: pa.Table):
+        self.part, self.place, self._senders = rows["part"][0].as_py(), rows["piece"][0].as_py(), rows["block"]
+        offers = [unpack(data.as_py()) for data in rows["data"]]
+        self._offsets = offsets_of([matrix.shape[1] for matrix in offers])
+        offers = np.hstack(offers)
+        order = np.argsort(offers[0])
+        first = starts_run(offers[0, order])
+        self.keys = offers[0, order[first]]
+        self.sums = np.add.reduceat(offers[1:].take(order, axis=1), np.flatnonzero(first), axis=1)
+        self._key_numbers, self._first = np.empty(len(order), np.int32), np.empty(len(order), bool)
+        self._key_numbers[order], self._first[order] = np.cumsum(first) - 1, first
+
+    def answers(self, values: Sequence[np.ndarray], owned: np.ndarray) -> pa.Table:
+        """Give each sender the ``values`` of its keys, and pass each key that is ``owned`` here on to one of them."""
+        pieces = []
+        for sender, (start, end) in zip(self._senders.to_pylist(), pairwise(self._offsets)):
+            numbers = self._key_numbers[start:end]
+            answer = [*(row[numbers] for row in values), self._first[start:end] & owned[numbers]]
+            pieces.append(part_rows([(sender, self.part, self.place, answer)]))
+        return pa.concat_tables(pieces).combine_chunks()
+
+
+def _without_figures(answers: Staged) -> DataFrame:
+    return answers.rows.drop("figures").dropna(subset="block")
+
+
+def _exchange(sent: DataFrame, levels: list[tuple[int, int]], finish: Finish) -> Staged:
+    """The answers to the pieces ``sent``, whose sums have yet to pass through ``levels`` of ``(ranges, groups)``."""
+    schema = f"{PARTS}, figures map<string, long>"
+
+    def conclude(rows: pa.Table) -> pa.Table:
+        meeting = _Meeting(rows)
+        values, figures = finish(meeting.keys, meeting.sums)
+        answers = meeting.answers(values, np.ones(len(meeting.keys), bool))
+        once = [list(figures.items())] + [None] * (len(answers) - 1)
+        return answers.append_column("figures", pa.array(once, pa.map_(pa.string(), pa.int64())))
+
+    def pass_up(rows: pa.Table) -> pa.Table:
+        meeting = _Meeting(rows)
+        return _addressed(meeting.place, meeting.part, [meeting.keys, *meeting.sums], *levels[0])
+
+    def pass_down(rows: pa.Table, from_above: pa.Table) -> pa.Table:
+        *values, owned = np.hstack([unpack(data.as_py()) for data in from_above.sort_by("piece")["data"]])
+        return _Meeting(rows).answers(values, owned)
+
+    if not levels:
+        return Staged(sent.groupBy("piece").applyInArrow(conclude, schema))
+    kept = Staged(sent)
+    above = _exchange(kept.rows.groupBy("piece").applyInArrow(pass_up, PARTS), levels[1:], finish)
+    both = kept.rows.groupBy("piece").cogroup(_without_figures(above).groupBy("block"))
+    figures = above.rows.select("figures").dropna()
+    answers = Staged(both.applyInArrow(pass_down, PARTS).unionByName(figures, allowMissingColumns=True))
+    kept.discard()
+    above.discard()
+    return answers
+
+
 class KeySums:
-    """The stored answer to one exchange: in ``rows``, a ``part`` for each block; and ``totals`` over all keys.
+    """The stored answer to an exchange among so many ``blocks``: in ``rows`` a ``part`` for each, and ``totals``.
 
     ``offer`` gives a block's distinct keys in ascending order, followed by rows of values. ``finish`` gets distinct
     keys with their values summed over all blocks, and gives the rows to answer with and figures to add to the totals.
     A block's answer has a column for each key that it offered. The last row is 1 for exactly one block of each key.
+    The numbers of the blocks should be evenly spread, as hashes are.
     """
 
     def __init__(
         self,
         tables: Iterable[DataFrame],
         part: str,
-        ranges: int,
+        blocks: int,
         offer: Callable[[Parts], Sequence[np.ndarray]],
-        finish: Callable[[np.ndarray, np.ndarray], tuple[Sequence[np.ndarray], dict[str, int]]],
+        finish: Finish = lambda keys, sums: (sums, {}),
     ):
-        def send(block: int, parts: Parts) -> pa.Table:
-            matrix = np.array(offer(parts), np.int64)
-            targets = (((matrix[0] >> 33) + (1 << 30)) * ranges) >> 31
-            runs = pairwise([*np.flatnonzero(starts_run(targets)), len(targets)])
-            return part_rows((block, part, targets[start], matrix[:, start:end]) for start, end in runs)
-
-        def add_up(rows: pa.Table) -> pa.Table:
-            offers = [unpack(data.as_py()) for data in rows["data"]]
-            offsets = offsets_of([matrix.shape[1] for matrix in offers])
-            offers = np.hstack(offers)
-            order = np.argsort(offers[0])
-            keys = offers[0, order]
-            first = starts_run(keys)
-            sums = np.add.reduceat(offers[1:].take(order, axis=1), np.flatnonzero(first), axis=1)
-            values, figures = finish(keys[first], sums)
-            key_numbers, owned = np.empty(len(order), np.int32), np.empty(len(order), bool)
-            key_numbers[order], owned[order] = np.cumsum(first) - 1, first
-            piece = rows["piece"][0].as_py()
-            answers = part_rows(
-                (block, part, piece, [*(row[key_numbers[start:end]] for row in values), owned[start:end]])
-                for block, (start, end) in zip(rows["block"].to_pylist(), pairwise(offsets))
-            )
-            once = [list(figures.items())] + [None] * (len(answers) - 1)
-            return answers.append_column("figures", pa.array(once, pa.map_(pa.string(), pa.int64())))
-
-        sent = for_each_block(tables, send)
-        self._table = Staged(sent.groupBy("piece").applyInArrow(add_up, f"{PARTS}, figures map<string, long>"))
-        self.rows = self._table.rows.drop("figures")
+        depth = math.ceil(math.log(max(blocks, 2), FAN_OUT))
+        width = math.ceil(max(blocks, 1) ** (1 / depth))
+        first, *further = [(width**level, width ** (depth - level)) for level in range(1, depth + 1)]
+        sent = for_each_block(tables, lambda block, parts: _addressed(block, part, offer(parts), *first))
+        self._table = _exchange(sent, further, finish)
+        self.rows = _without_figures(self._table)
 
     def totals(self) -> dict[str, int]:
         """The figures of ``finish``, each summed over all keys."""

@@ -9,8 +9,8 @@ distribution, all dishes are independent, so every block of text reseats its own
 only sums by word. The parent's draw is a Dirichlet that is scaled by its expected sum. A token's probability is the
 mean of its predictive probabilities under the last few seatings.
 
-No count is pruned, and neither the vocabulary nor the model passes through the driver. Words and pairs are known by
-64-bit hashes.
+No count is pruned, and neither the vocabulary nor the model is ever collected in one place. Words and pairs are known
+by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -48,7 +48,7 @@ def _into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
         tokens = places[np.insert(words.codes, words.offsets[1:], len(hashes) - 1)]
         ids = batch["doc_id"]
         documents = [*map(np.asarray, (ids.fill_null(0), ids.is_null(), batch["trained"])), words.counts + 1]
-        block = TaskContext.get().partitionId() << 24 | number
+        block = scrambled(np.array([TaskContext.get().partitionId() << 32 | number], np.uint64)).view(np.int64)[0]
         parts = {"words": [keys], "tokens": [tokens], "documents": documents}
         yield from part_rows((block, part, 0, matrix) for part, matrix in parts.items()).to_batches()
 
@@ -127,13 +127,13 @@ class _Seating:
         return draw_tables(customers, np.repeat(rate, len(words)), self.parent_discount, self._lots(words, 5))
 
 
-def _offer_pair_counts(parts: Parts) -> list[np.ndarray]:
+def _offer_counts(parts: Parts) -> list[np.ndarray]:
     pairs, (_, _, trained, lengths) = _Pairs(parts), parts["documents"]
     return [pairs.keys, np.bincount(pairs.of_token[np.repeat(trained == 1, lengths)], minlength=len(pairs.keys))]
 
 
 def _seats(block: int, parts: Parts) -> pa.Table:
-    """All that a block needs for a sweep. Each pair belongs to one block, and a lone customer has one table for good."""
+    """What a block needs for a sweep. Each pair belongs to one block, and a lone customer always has one table."""
     pairs, (customers, owned), (_, _, trained, lengths) = _Pairs(parts), parts["pairs"], parts["documents"]
     lone, repeated = np.flatnonzero(customers * owned == 1), np.flatnonzero(customers * owned > 1)
     counted = [parts["tokens"][0][np.repeat(trained == 1, lengths)], pairs.context[lone], pairs.dish[lone]]
@@ -145,7 +145,7 @@ def _seats(block: int, parts: Parts) -> pa.Table:
     return part_rows((block, part, 0, matrix) for part, matrix in seats.items())
 
 
-def _sweep(tables: list[DataFrame], ranges: int, before: _Seating | None) -> KeySums:
+def _sweep(tables: list[DataFrame], block_count: int, before: _Seating | None) -> KeySums:
     """Reseat every restaurant. The first seating has one table for each dish."""
 
     def offer(parts: Parts) -> list[np.ndarray]:
@@ -161,7 +161,7 @@ def _sweep(tables: list[DataFrame], ranges: int, before: _Seating | None) -> Key
         totals = {"tokens": tokens, "vocabulary": tokens > 0, "parent_customers": customers, "parent_tables": seated}
         return [*sums, seated], {name: values.sum() for name, values in totals.items()} | _count_of_counts(customers)
 
-    return KeySums(tables, f"sweep {before.sweep + 1 if before else 0}", ranges, offer, finish)
+    return KeySums(tables, f"sweep {before.sweep + 1 if before else 0}", block_count, offer, finish)
 
 
 def _summed_tables(block: int, parts: Parts, earlier: list[_Seating]) -> pa.Table:
@@ -234,9 +234,9 @@ def score_language(
     trained = F.coalesce(trains, F.lit(False)).alias("trained")
     texts = spread(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), trained))
     blocks = Staged(texts.mapInArrow(lambda batches: _into_blocks(batches, block_bytes), PARTS))
-    ranges = blocks.rows.where("part = 'words'").count()
+    block_count = blocks.rows.where("part = 'words'").count()
 
-    pairs = KeySums([blocks.rows], "pairs", ranges, _offer_pair_counts, lambda _, sums: (sums, _count_of_counts(sums)))
+    pairs = KeySums([blocks.rows], "pairs", block_count, _offer_counts, lambda _, sums: (sums, _count_of_counts(sums)))
     totals = pairs.totals()
     discount = _discount(totals.get("once", 0), totals.get("twice", 0))
     seats = Staged(for_each_block([blocks.rows, pairs.rows], _seats))
@@ -245,7 +245,7 @@ def score_language(
     sweeps: list[KeySums] = []
     for number in range(1 + burn_in + samples):
         before = seatings[-1] if seatings else None
-        sweeps.append(_sweep([seats.rows, *(sweep.rows for sweep in sweeps[-1:])], ranges, before))
+        sweeps.append(_sweep([seats.rows, *(sweep.rows for sweep in sweeps[-1:])], block_count, before))
         totals = sweeps[-1].totals()
         parent_discount = before.parent_discount if before else _discount(totals.get("once", 0), totals.get("twice", 0))
         sizes = (totals.get(name, 0) for name in ("tokens", "vocabulary", "parent_customers", "parent_tables"))
@@ -258,7 +258,7 @@ def score_language(
     seated = Staged(for_each_block(before_kept, lambda block, parts: _summed_tables(block, parts, earlier)))
     seats.discard()
     sweeps.pop(0).discard()
-    tables = KeySums([blocks.rows, pairs.rows, seated.rows], "tables", ranges, _offer_tables, lambda _, sums: (sums, {}))
+    tables = KeySums([blocks.rows, pairs.rows, seated.rows], "tables", block_count, _offer_tables)
 
     model = (blocks, pairs, tables, *sweeps)
     scores = staged(for_each_block([table.rows for table in model], lambda _, parts: _scores(parts, kept), _SCORES))

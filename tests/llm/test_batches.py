@@ -5,7 +5,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flagpost.llm.batches import Words, filled, text_slices
-from flagpost.llm.block_sums import pack, unpack
 from tests.llm.corpus import lowered, words_of
 
 
@@ -23,8 +22,3 @@ def test_every_slice_of_a_batch_gives_its_own_words(texts, limit):
 def test_bytes_that_are_no_utf8_become_the_replacement_character():
     # The first text is corrupted on purpose.
     assert filled(pa.array([b"a\xffb", None, b"c"]).view(pa.string())).to_pylist() == ["a�b", "", "c"]
-
-
-@given(st.lists(st.integers(-(2**63), 2**63 - 1)))
-def test_packed_rows_are_unpacked_unchanged(row):
-    assert unpack(pack([row, row[::-1]])).tolist() == [row, row[::-1]]

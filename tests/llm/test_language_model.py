@@ -55,11 +55,12 @@ def counts_of(scored):
     return bag(scored.select("doc_id", "n_tokens", "n_known", "train_tokens", F.round("base_score", 4)))
 
 
-def test_odd_rows_give_the_same_scores_in_any_layout(spark):
+def test_odd_rows_give_the_same_scores_in_any_layout(spark, monkeypatch):
     table, options = documents(spark, ODD_ROWS), {"trains": F.col("doc_id") % 3 != 0, "burn_in": 1, "samples": 2}
     scored = score_language(table, **options)
     assert counts_of(scored) == bag(by_brute_force(ODD_ROWS, lambda doc_id: doc_id is not None and doc_id % 3))
     assert all(-math.inf < row.score < 0 for row in scored.collect())
+    monkeypatch.setattr("flagpost.llm.block_sums.FAN_OUT", 4)
     assert bag(score_language(table.repartition(3), block_bytes=800, **options)) == bag(scored)
 
 
@@ -82,7 +83,8 @@ def test_probabilities_of_all_texts_sum_to_one_and_word_order_is_learned(spark):
     texts = [""]
     for _ in range(7):
         texts = ["", *(f"{word} {text}" for word in ("a", "b", "unseen") for text in texts)]
-    scored = score_language(documents(spark, training + [(n, text, "a") for n, text in enumerate(texts)]), F.col("doc_id") < 0)
+    table = documents(spark, training + [(number, text, "a") for number, text in enumerate(texts)])
+    scored = score_language(table, F.col("doc_id") < 0)
     chances = {texts[row.doc_id]: 10**row.score for row in scored.where("doc_id >= 0").collect()}
     assert 0.999 < sum(chances.values()) < 1
     assert chances["a b "] > 100 * chances["b a "]
