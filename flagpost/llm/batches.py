@@ -81,7 +81,9 @@ def text_spans(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return spans(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The batches in slices of about ``limit`` bytes of ``text``, each with its :func:`filled` texts."""
     for batch in batches:
         for span in text_spans(batch["text"], limit):

@@ -63,7 +63,7 @@ class _Patch(NamedTuple):
     after: int
 
 
-def _repair(joins: Iterable[tuple[bytes, bytes]], known: dict[bytes, bytes], codec: Codec) -> dict[tuple, _Patch | None]:
+def _repair(joins: set[tuple[bytes, bytes]], known: dict[bytes, bytes], codec: Codec) -> dict[tuple, _Patch | None]:
     """The patch for each join, or ``None`` where no window within the adjoining halves of its chunks agrees."""
     patches, words = dict.fromkeys(joins), 2
     waiting = list(patches)

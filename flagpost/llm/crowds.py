@@ -35,10 +35,9 @@ def _open_questions(members: DataFrame, similarity: Similarity) -> DataFrame:
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
     size = F.col("size")
     prefixes = staged(shared.withColumn("left", left).where(similarity.links(F.col("left"), size, F.col("left"))))
-    buckets = prefixes.groupBy("shingle").agg(
-        F.min("node").alias("b"),
-        (F.bool_or(similarity.links(F.col("left"), size, size)) & (F.min("component") < F.max("component"))).alias("open"),
-    )
+    has_smaller_set = F.bool_or(similarity.links(F.col("left"), size, size))
+    unsettled = has_smaller_set & (F.min("component") < F.max("component"))
+    buckets = prefixes.groupBy("shingle").agg(F.min("node").alias("b"), unsettled.alias("open"))
     return staged(lookup(prefixes, buckets.where("open"), ["shingle"]).select(F.col("node").alias("a"), "b").distinct())
 
 
@@ -58,9 +57,10 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
             F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("strays"),
         )
     )
+    block = F.expr("if(component = largest, strays + pmod(hash(node), settled), pmod(hash(node), strays))")
     return (
         lookup(members, layout, ["crowd"])
-        .withColumn("block", F.expr("if(component = largest, strays + pmod(hash(node), settled), pmod(hash(node), strays))"))
+        .withColumn("block", block)
         .withColumn("other", F.expr("explode(sequence(0, if(component = largest, strays, strays + settled) - 1))"))
         .selectExpr("crowd", "least(block, other) AS low", "greatest(block, other) AS high", "component", "shingles")
     )

@@ -72,9 +72,13 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.
     return drawn + nearest_subset(lengths, counts - drawn, int(budget - drawn @ lengths), random)
 
 
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point and with null last."""
-    sources, _ = numbered(documents.select("source").distinct(), "place", F.asc_nulls_last("source"))
+    sources, _ = numbered(documents.select(_source()).distinct(), "place", F.asc_nulls_last("source"))
     weights = F.array(*[F.lit(float(weight)) for weight in cycle])
     return sources.select("source", weights[(F.col("place") % len(cycle)).cast("int")].alias("weight"))
 
@@ -104,7 +108,7 @@ def plan_mix(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
     Further columns are ignored, and no rows give no rows.
     """
     # Wrapped in a struct, the null source joins like the others.
-    group = F.struct("source").alias("group")
+    group = F.struct(_source()).alias("group")
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     narrow = staged(sized.select("doc_id", group, size))
     rows, _ = numbered(narrow, "place", "group", "size", F.xxhash64(F.lit(seed), "doc_id"), "doc_id")

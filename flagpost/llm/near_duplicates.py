@@ -22,7 +22,7 @@ from flagpost.llm.crowds import remaining_links
 from flagpost.llm.minhash import LABEL, Forest, Similarity
 from flagpost.llm.staging import Staged, one_per_key, row_key, staged, with_copies
 from flagpost.operators.graph import connected_components
-from flagpost.operators.layout import lookup, narrowed_to, spread
+from flagpost.operators.layout import lookup, narrowed_to, spread, with_costly_column
 
 # In a crowd a node tries only so many partners, the likeliest. The exact search of the crowds covers all others.
 PARTNERS_IN_CROWDS = 3
@@ -69,7 +69,9 @@ def _candidates(nodes: DataFrame, similarity: Similarity, forest: Forest) -> Dat
     order = ["path", F.hash("path", "node")]
     in_order = paths.repartitionByRange(*order).sortWithinPartitions(*order)
     pairs = in_order.mapInArrow(pair_neighbours, "a long, b long, crowded boolean")
-    return pairs.groupBy("a", "b").agg(F.bool_or("crowded").alias("any_crowd"), F.bool_and("crowded").alias("only_crowds"))
+    return pairs.groupBy("a", "b").agg(
+        F.bool_or("crowded").alias("any_crowd"), F.bool_and("crowded").alias("only_crowds")
+    )
 
 
 def _with_both_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
@@ -113,13 +115,14 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, fore
     """The ``component`` of every ``node`` that has a link."""
     candidates = Staged(_candidates(nodes, similarity, forest))
     pairs = Staged(_worth_confirming(candidates.rows, nodes, similarity, forest))
-    both = candidates.rows.where("any_crowd").drop("only_crowds").union(pairs.rows.withColumn("any_crowd", F.lit(False)))
-    ends = both.select(F.explode(F.array("a", "b")).alias("node"), "any_crowd")
-    needed = Staged(ends.groupBy("node").agg(F.bool_or("any_crowd").alias("crowded")).join(nodes["node", "key"], "node"))
+    crowded = candidates.rows.where("any_crowd").selectExpr("explode(array(a, b)) AS node", "true AS crowded")
+    ends = crowded.union(pairs.rows.selectExpr("explode(array(a, b))", "false"))
+    marked = ends.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
+    needed = Staged(marked.join(nodes.select("node", "key"), "node"))
     sets = Staged(_full_sets(texts, needed.rows, similarity))
 
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    compared = _with_both_ends(pairs.rows, sets.rows, "size", "shingles").withColumn("common", F.explode(F.array(common)))
+    compared = with_costly_column(_with_both_ends(pairs.rows, sets.rows, "size", "shingles"), "common", common)
     links = staged(compared.where(similarity.links(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
     so_far = connected_components(links)
 
@@ -141,7 +144,7 @@ def _classes(documents: DataFrame, similarity: Similarity, forest: Forest) -> Da
     nodes = Staged(distinct.withColumn("node", F.monotonically_increasing_id()))
     signed.discard()
 
-    placed = nodes.rows["node", "key", "digest"].join(_components(texts, nodes.rows, similarity, forest), "node", "left")
+    placed = nodes.rows.join(_components(texts, nodes.rows, similarity, forest), "node", "left")
     placed = staged(placed.select("key", "digest", F.coalesce("component", "node").alias("component")))
     nodes.discard()
     led = lookup(placed.drop("key"), placed.groupBy("component").agg(F.min("key").alias("leader")), ["component"])

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagpost.llm.batches import Words, filled, flat_values, owners_of, run_sums, text_slices, text_spans
+from flagpost.operators.layout import spread
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -195,9 +196,10 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, measures:
 
     ``rejected_by`` names one rule that the text fails; which of several depends on the measured order. A null text
     is empty, so all its measures are 0 and it is too short. Repeated rows and null ids are judged like any other,
-    further columns are ignored, and no rows give no rows. Nothing is shuffled.
+    further columns are ignored, and no rows give no rows.
     """
-    return documents.select("doc_id", _verdict(documents, rules, measures).alias("verdict")).select("doc_id", "verdict.*")
+    verdict = _verdict(documents, rules, measures).alias("verdict")
+    return spread(documents.select("doc_id", "text")).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -77,7 +77,7 @@ def row_key(documents: DataFrame) -> Column:
 def total_before(frame: DataFrame, partition: Column, amount: Column) -> tuple[Column, int]:
     """The sum of ``amount`` over all lower values of ``partition``, and over all rows.
 
-    The driver sees one number for each partition.
+    Only one number for each partition is collected.
     """
     sums = dict(frame.groupBy(partition).agg(F.sum(amount)).collect())
     totals = list(accumulate((sums.get(number, 0) for number in range(max(sums, default=0) + 1)), initial=0))

@@ -93,8 +93,8 @@ class TokenStream:
                     for span in spans(np.diff(offsets), 1 << 20):
                         own = offsets[span.start : span.stop + 1]
                         ids = binaries(file.tokens(int(own[0]), int(own[-1])).astype(ID, copy=False), own - own[0])
-                        places = {"start": own[:-1] + entry["start"], "n_tokens": np.diff(own)}
-                        yield pa.record_batch({"doc_id": doc_ids[span], **places, "ids": ids if packed else unpacked(ids)})
+                        places = {"doc_id": doc_ids[span], "start": own[:-1] + entry["start"], "n_tokens": np.diff(own)}
+                        yield pa.record_batch(places | {"ids": ids if packed else unpacked(ids)})
 
         schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
         return self.manifest().repartitionByRange(task_count(self.spark), "start").mapInArrow(read_files, schema)
@@ -114,7 +114,7 @@ class TokenStream:
                     yield pa.record_batch({"position": asked["position"], "token": pa.array(tokens, pa.int64())})
 
         stretches = F.expr(f"sequence(start div {FILE_TOKENS}, (start + n_tokens - 1) div {FILE_TOKENS})")
-        wanted = positions.select(F.col("position").cast("long"), F.expr(f"position div {FILE_TOKENS}").alias("stretch"))
+        wanted = positions.selectExpr("bigint(position) AS position", f"position div {FILE_TOKENS} AS stretch")
         found = lookup(wanted, self.manifest().withColumn("stretch", F.explode(stretches)), ["stretch"])
         inside = found.where("position >= start AND position < start + n_tokens").select("position", "file", "start")
         return inside.sortWithinPartitions("position").mapInArrow(read_tokens, "position long, token long")

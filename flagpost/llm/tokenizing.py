@@ -1,4 +1,4 @@
-"""A tokenizer file of the ``tokenizers`` library, as tasks use it. Ids travel packed, as little-endian 32-bit integers."""
+"""A file of the ``tokenizers`` library, as tasks use it. Ids travel packed, as little-endian 32-bit integers."""
 
 import os
 from collections.abc import Callable, Sequence

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flagpost.llm.batches import Words, filled, offsets_of, owners_of, run_sums, scrambled, starts_run, text_spans
 from flagpost.llm.staging import Staged
-from flagpost.operators.layout import spread
+from flagpost.operators.layout import drawn_by_lot, spread
 
 # The lengths of the n-grams, in characters. A word is lower-cased and has a space added at each end.
 GRAM_LENGTHS = range(3, 7)
@@ -161,9 +161,9 @@ class ToxicityTrainer:
 
     def sample(self, documents: DataFrame, labels: DataFrame) -> pa.Table:
         """The examples ``(toxic, text)`` that :meth:`fit` learns from, in an order that only the seed decides."""
-        labels = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-        by_lot = labels.orderBy(F.xxhash64(F.lit(self.seed), "doc_id"))
-        clean, toxic = (by_lot.where(F.col("toxic") == label).limit(self.rows_per_class) for label in (0, 1))
+        labels = labels.select("doc_id", F.col("toxic").cast("int")).dropna().distinct()
+        lot = F.xxhash64(F.lit(self.seed), "doc_id")
+        clean, toxic = (drawn_by_lot(labels.where(f"toxic = {label}"), lot, self.rows_per_class) for label in (0, 1))
         found = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(clean.union(toxic)), "doc_id")
         examples = Staged(found.select("toxic", "text", F.xxhash64(F.lit(self.seed), "text").alias("lot")).distinct())
         in_class = Window.partitionBy("toxic").orderBy("lot")
@@ -223,7 +223,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the model's score for a text without evidence. Repeated rows and null ids are scored
     like any other, further columns are ignored, and no rows give no rows.
     """
-    return spread(documents.select("doc_id", "text")).select("doc_id", model.score(documents.sparkSession).alias("score"))
+    score = model.score(documents.sparkSession).alias("score")
+    return spread(documents.select("doc_id", "text")).select("doc_id", score)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -20,7 +20,7 @@ from flagpost.llm.staging import task_count
 
 VERDICTS = ("allow", "block")
 
-# The borders of the key ranges come from a sample of this many URLs for each range.
+# The borders of the key ranges come from a sample of about this many URLs for each range.
 SAMPLE_PER_RANGE = 50
 
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)"
@@ -79,7 +79,9 @@ def _sweep(batches: Iterator[pa.RecordBatch], default: str) -> Iterator[pa.Recor
 
 def _ranges_touched(urls: DataFrame, ranges: int, low: Column, high: Column) -> Column:
     """The ``first`` and ``last`` range that can hold keys from ``low`` to ``high``. A hot host fills several."""
-    sample = sorted(bytes(row.key) for row in urls.orderBy("lot").select("key").take(ranges * SAMPLE_PER_RANGE))
+    size = ranges * SAMPLE_PER_RANGE
+    drawn = urls.select("key").sample(min(1.0, size / max(urls.count(), 1)), seed=0)
+    sample = sorted(drawn.toArrow()["key"].to_pylist())
     borders = [sample[len(sample) * number // ranges] for number in range(1, ranges)] if sample else []
 
     @F.arrow_udf("first int, last int")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flagpost.llm.batches import offsets_of, owners_of
 from flagpost.llm.staging import numbered, staged, task_count
+from flagpost.operators.layout import drawn_by_lot
 
 CELL_ROWS = 4096
 ANNULUS_ROWS = 256
@@ -95,7 +96,8 @@ def _search_cell(block: pa.StructArray, cell: pa.StructArray, pivot: np.ndarray,
     best = _Hits(*np.empty((3, 0), np.int64))
     while (within_reach := bounds >= floors[:, None]).any():
         annulus = np.argmax(np.where(within_reach, bounds, -np.inf).max(axis=0))
-        asking, members = np.flatnonzero(within_reach[:, annulus]), slice(starts[annulus], starts[annulus] + ANNULUS_ROWS)
+        asking = np.flatnonzero(within_reach[:, annulus])
+        members = slice(starts[annulus], starts[annulus] + ANNULUS_ROWS)
         bounds[:, annulus] = -np.inf
         scores = _inner_products(queries[asking], vectors[members])
         query, member = np.nonzero((scores >= floors[asking, None]) & (own_rows[asking, None] != rows[members]))
@@ -111,7 +113,7 @@ def _search_cell(block: pa.StructArray, cell: pa.StructArray, pivot: np.ndarray,
 
 def _fit_pivots(vectors: DataFrame, count: int, width: int, passes: int = 5) -> np.ndarray:
     """Centres of a sample. Any pivots give the same answers, so a few passes of k-means are enough."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id", "vector")).select("vector").limit(count * SAMPLE_PER_PIVOT).toArrow()
+    drawn = drawn_by_lot(vectors, F.xxhash64("vec_id", "vector"), count * SAMPLE_PER_PIVOT).toArrow()
     sample = _matrix(drawn["vector"].combine_chunks(), width).astype(float) if len(drawn) else np.zeros((1, width))
     pivots = sample[:count]
     for _ in range(passes):

@@ -12,7 +12,7 @@ from flagpost.llm.bpe import cut_into_chunks, decode_documents, encode_chunked,
 from flagpost.llm.tokenizing import Codec, default_tokenizer, unpacked
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
-PIECES = [" ", " ", " ", "  ", "\n", "\u00a0", "'s", "'", "e", "\u0301", "Σ", "the", "ing", "42", "!?", "漢", "<|endoftext|>"]
+PIECES = [" ", " ", " ", "  ", "\n", "\u00a0", *"'s ' e \u0301 Σ the ing 42 !? 漢 \x02 <|endoftext|>".split()]
 
 
 def ids_of(tokenizer, text):
@@ -45,7 +45,8 @@ def test_repaired_joins_agree_with_encoding_the_whole_text(name):
 
 def test_joins_do_need_repair(tokenizer):
     (chunks,) = cut_into_chunks(pa.array([prose(1, 500)]), 64)
-    assert [token for chunk in chunks for token in ids_of(tokenizer, chunk.decode())] != ids_of(tokenizer, prose(1, 500))
+    unrepaired = [token for chunk in chunks for token in ids_of(tokenizer, chunk.decode())]
+    assert unrepaired != ids_of(tokenizer, prose(1, 500))
 
 
 def test_odd_rows_and_shared_passages(spark, tokenizer, as_on_a_cluster):

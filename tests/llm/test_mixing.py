@@ -47,7 +47,8 @@ def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark, as_on_
 def test_the_seed_picks_the_documents_and_an_unweighted_source_is_left_out(spark):
     rows = sized(spark, [(n, "a", 5) for n in range(40)] + [(40, "b", 200), (41, "a", None)])
     weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
-    first, second = ({row.doc_id for row in plan_mix(rows, weights, 0.25, 1, seed).collect() if row.copies} for seed in (1, 2))
+    chosen = [plan_mix(rows, weights, 0.25, 1, seed).where("copies > 0") for seed in (1, 2)]
+    first, second = ({row.doc_id for row in plan.collect()} for plan in chosen)
     assert len(first) == len(second) == 20 and first != second and max(first | second) < 40
 
 

@@ -23,7 +23,8 @@ def by_brute_force(rows, width, percent):
     sets = [{hash(shingle) for shingle in shingles_of(text, width)} for _, text, _ in rows]
     classes = list(range(len(rows)))
     for (a, first), (b, second) in itertools.combinations(enumerate(sets), 2):
-        comparable = classes[a] != classes[b] and first and 100 * min(len(first), len(second)) >= percent * max(len(first), len(second))
+        smaller, larger = sorted([len(first), len(second)])
+        comparable = classes[a] != classes[b] and 100 * smaller >= percent * larger > 0
         if comparable and 100 * len(first & second) >= percent * len(first | second):
             classes = [classes[a] if own == classes[b] else own for own in classes]
     ids = defaultdict(list)
@@ -70,7 +71,8 @@ def test_a_dense_region_asks_for_a_longer_prefix():
     dense = [[0, 2, 1, 1], [0, 2, 1, 2], [0, 2, 2, 1], [0, 2, 2, 2]]
     keys = np.array([[0, 0, 0, 0], *sparse, *dense, [0, 3, 0, 0], [1, 3, 0, 0]])
     pairs = set(zip(*(part.tolist() for part in Forest(depth=3, leaf=3).neighbours(keys, least_depth=1))))
-    assert pairs == {(1, 2, False), (1, 3, False), (2, 3, False), (4, 5, True), (6, 7, True), (0, 0, True), (9, 9, True)}
+    ends = {(0, 0, True), (9, 9, True)}
+    assert pairs == {(1, 2, False), (1, 3, False), (2, 3, False), (4, 5, True), (6, 7, True)} | ends
 
 
 def test_labels_agree_as_often_as_the_sets_do():

@@ -54,7 +54,8 @@ def test_a_later_rule_sees_only_what_is_left():
         seen.extend(profile.texts.to_pylist())
         return profile["n_words"] < 0
 
-    first_rejections(Profile(pa.array(["a", "a b"])), [Rule("one", lambda text: text["n_words"] == 1), Rule("watch", watch)])
+    rules = [Rule("one", lambda text: text["n_words"] == 1), Rule("watch", watch)]
+    first_rejections(Profile(pa.array(["a", "a b"])), rules)
     assert seen == ["a b"]
 
 
@@ -62,7 +63,7 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
     def rule(name, seconds, low, high):
         return Rule(name, lambda text: time.sleep(seconds) or (text["n_words"] >= low) & (text["n_words"] < high))
 
-    rules = [rule("covered", 0.05, 0, 10), rule("slow", 0.5, 0, 90), rule("rare", 0.05, 80, 100), rule("best", 0.05, 0, 60)]
+    rules = [rule("covered", 0.1, 0, 10), rule("slow", 1, 0, 90), rule("rare", 0.1, 80, 100), rule("best", 0.1, 0, 60)]
     table = documents(spark, [prose(length, length) for length in range(100)])
     assert [rule.name for rule in order_rules(table, rules, ["n_words"])] == ["best", "rare", "slow", "covered"]
 

@@ -26,7 +26,8 @@ def by_brute_force(rows, every, k):
 @pytest.mark.parametrize("pivots, cell_rows", [(12, 100), (2, 4096)])
 def test_clusters_ties_and_unequal_norms_match_brute_force(spark, as_on_a_cluster, pivots, cell_rows):
     lots = np.random.default_rng(0)
-    vectors = lots.normal(size=(8, 4))[lots.integers(0, 8, 3000)] + lots.normal(size=(3000, 4)) * lots.random((3000, 1)) / 4
+    centres = lots.normal(size=(8, 4))[lots.integers(0, 8, 3000)]
+    vectors = centres + lots.normal(size=(3000, 4)) * lots.random((3000, 1)) / 4
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     found = index_of(spark, rows, pivots=pivots, cell_rows=cell_rows).neighbours(F.col("vec_id") % 20 == 0, 7)
@@ -44,7 +45,7 @@ def test_bounds_hold_and_rule_out_a_far_cluster():
 
 
 def test_odd_vectors(spark):
-    usable = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (-2, [0.5]), (3, []), (4, [3e7 + 0.1, 1.0]), (5, [3e7 + 0.3, -1.0, 9.0])]
+    usable = [(0, [1.0, 2.0])] * 2 + [(-2, [0.5]), (3, []), (4, [3e7 + 0.1, 1.0]), (5, [3e7 + 0.3, -1.0, 9.0])]
     unusable = [(6, None), (8, [None, 1.0]), (10, [math.nan]), (12, [-math.inf]), (None, [1.0, 1.0])]
     index = index_of(spark, usable + unusable)
     assert bag(index.neighbours(F.col("vec_id") % 2 == 0, 20)) == bag(by_brute_force(usable, 2, 20))
