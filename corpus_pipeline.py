@@ -1,9 +1,13 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
+    python corpus_pipeline.py <folder of tables> <output>
+
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its result is
 stored as Parquet and read again by the next, so a lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from flagpost.llm.plans import MAX_COPIES, MIX_SHARE, SOURCE_WEIGHTS, corpus_tab
 from flagpost.llm.quality import drop_low_quality
 from flagpost.llm.staging import Staged
 from flagpost.llm.toxicity import drop_toxic
+from flagpost.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row of the mix: its ``doc_id``, its token ``ids``, their number and the SHA-256 of their decoded text."""
+    """For each row of the mix: its ``doc_id``, its token ``ids``, their number and the SHA-256 of their decoding."""
     return encode_documents(docs, decode=True).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = table.rows, table
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a folder of tables, and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
