@@ -16,9 +16,10 @@ RETRIED_RESULT = record(record(message_id=LONG), RESULT, repaired=BOOLEAN)
 REVIEWED_RESULT = record(record(record_id=LONG), RESULT, machine_label=STRING, review_id=LONG, reviewed_at=TIMESTAMP)
 
 
-def _insert_unseen(tables: KeyedTable, results: DataFrame, key: str) -> None:
+def _insert_unseen(tables: KeyedTable, load: DataFrame, results: DataFrame, key: str) -> None:
+    """Store those ``results`` of a ``load`` whose ``key`` neither table has."""
     batch = tables.next_batch()
-    tables.upsert(route(results).join(tables.beside(results), key, "anti"), batch)
+    tables.upsert(route(results).join(tables.beside(load), key, "anti"), batch)
 
 
 def _relabel(tables: KeyedTable, changed: DataFrame, batch: int) -> None:
@@ -43,7 +44,8 @@ class RetriedResults:
         comments = accepted(parse_comments(distinct_messages(messages)))
         results = label(comments.join(first_calls(calls), "message_id", "left"), self.threshold)
         self._announce_repairs()
-        _insert_unseen(self.tables, conform(results, ["message_id"]).withColumn("repaired", F.lit(False)), "message_id")
+        unrepaired = conform(results, ["message_id"]).withColumn("repaired", F.lit(False))
+        _insert_unseen(self.tables, messages, unrepaired, "message_id")
 
     def merge(self, calls: DataFrame) -> None:
         """Give each stored ``NA`` its earliest answer among ``calls``, and alert on those that prove to be hate."""
@@ -80,7 +82,7 @@ class ReviewedResults:
                 "reviewed_at": F.lit(None).cast(TIMESTAMP),
             }
         )
-        _insert_unseen(self.tables, unreviewed, "record_id")
+        _insert_unseen(self.tables, comments, unreviewed, "record_id")
 
     def merge(self, reviews: DataFrame) -> None:
         """Apply each stored comment's latest verdict among ``reviews``, unless a later one is already applied."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.labels import is_scored
 from flagpost.functions.text import tokens
-from flagpost.operators.layout import lookup, spread, with_costly_column
+from flagpost.operators.layout import lookup, narrowed_to, spread, with_costly_column
 from flagpost.schemas import DOUBLE, STRING, record
 from flagpost.session import built_once, checkpointed
 from flagpost.sources.store import AppendTable
@@ -162,8 +162,9 @@ class ScoreCache:
         return lookup(comments, self.extend(comments), ["preprocessed"], "left").select(*comments.columns, "score")
 
     def extend(self, comments: DataFrame) -> DataFrame:
-        """Score and store the cleaned texts that the table lacks, and return the whole table."""
+        """Score and store the cleaned texts that the table lacks, and return at least the rows of ``comments``."""
         table = AppendTable(comments.sparkSession, self.path, self.SCHEMA)
-        unseen = comments.select("preprocessed").dropna().distinct().join(table.read(), "preprocessed", "anti")
-        table.write(self.scorer(spread(unseen)).where(is_scored(F.col("score"))), table.next_batch())
-        return table.read()
+        known, batch = narrowed_to(table.read(), comments, "preprocessed"), table.next_batch()
+        unseen = comments.select("preprocessed").dropna().distinct().join(known, "preprocessed", "anti")
+        table.write(self.scorer(spread(unseen)).where(is_scored(F.col("score"))), batch)
+        return known.union(table.read(batch))
