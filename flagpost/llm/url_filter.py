@@ -1,87 +1,72 @@
-"""Allow and block lists for URLs, as a sort-merge range join.
+"""Allow and block lists for URLs, as sort-merge range joins.
 
 With its labels reversed, a host is a prefix of all its subdomains: ``net.example.`` starts ``net.example.www.``.
-So each rule is an interval of keys, and any two intervals are nested or apart. URLs and rules are cut into the same
-key ranges and sorted together, and one sweep keeps the rules that enclose the current key on a stack. Neither side
-is broadcast.
+A prefix is an interval of keys, and any two such intervals are nested or apart. URLs and rules are cut into the same
+key ranges and sorted together, and a sweep keeps the rules that enclose the current key on a stack.
+
+One sweep finds the listed hosts that enclose a URL. A second, of only the URLs that have any, finds the longest listed
+path under each. Neither side is broadcast and a task holds just its stack, so one host may have most of the URLs or
+most of the rules.
 """
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagpost.llm.batches import as_bytes, filled
-from flagpost.llm.staging import task_count
+from flagpost.llm.batches import as_bytes
+from flagpost.llm.staging import row_hash, staged, task_count
 
 VERDICTS = ("allow", "block")
 
-# The borders of the key ranges come from a sample of about this many URLs for each range.
+# The borders of the key ranges come from a sample of about this many keys for each range, and are at most so long.
 SAMPLE_PER_RANGE = 50
+BORDER_BYTES = 256
 
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)"
 
+# No UTF-8 holds these bytes. One parts a host from a path, and the other sorts after whatever can follow a prefix.
+_HOST_END, _PREFIX_END = b"\xfe", b"\xff"
+
 
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _key(host: str) -> Column:
+def _host_key(host: str) -> Column:
     labels = F.reverse(F.split(host, r"\."))
     return F.concat(F.array_join(labels, "."), F.lit(".")).cast("binary")
 
 
-@dataclass
-class _HostRules:
-    """The rules of one host: a verdict for each path."""
-
-    key: bytes
-    host: str
-    verdicts: dict[str, str] = field(default_factory=dict)
-    lengths: set[int] = field(default_factory=set)
-
-    def add(self, path: str, verdict: str) -> None:
-        if self.verdicts.get(path) != "block":
-            self.verdicts[path] = verdict
-        self.lengths.add(len(path))
+def _path_key(host: str) -> Column:
+    return F.concat(_host_key(host), F.lit(_HOST_END), F.col("path").cast("binary"))
 
-    def fitting(self, path: str) -> Iterator[tuple[str, str]]:
-        prefixes = (path[:length] for length in self.lengths)
-        return ((self.host + prefix, self.verdicts[prefix]) for prefix in prefixes if prefix in self.verdicts)
 
-
-def _sweep(batches: Iterator[pa.RecordBatch], default: str) -> Iterator[pa.RecordBatch]:
-    """Judge the URLs among rows that are sorted by key, rules first. Only a rule arrives with a verdict."""
-    stack: list[_HostRules] = []
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each probe the labels ``enclosing`` it. Rows come by key, prefixes first; only a prefix has a label."""
+    prefixes, labels = [], []
     for batch in batches:
-        rules, verdicts = [], []
-        hosts, paths = filled(batch["host"]).to_pylist(), filled(batch["path"]).to_pylist()
-        for key, host, path, verdict in zip(as_bytes(batch["key"]), hosts, paths, batch["verdict"].to_pylist()):
-            while stack and not key.startswith(stack[-1].key):
-                stack.pop()
-            if verdict:
-                if not stack or stack[-1].key != key:
-                    stack.append(_HostRules(key, host))
-                stack[-1].add(path, verdict)
+        enclosing = []
+        for key, label in zip(as_bytes(batch["key"]), batch["label"].to_pylist()):
+            while prefixes and not key.startswith(prefixes[-1]):
+                del prefixes[-1], labels[-1]
+            if label is None:
+                enclosing.append(labels.copy())
             else:
-                fitting = (fit for enclosing in reversed(stack) for fit in enclosing.fitting(path))
-                rule, verdict = max(fitting, key=lambda fit: len(fit[0]), default=(None, default))
-                rules.append(rule)
-                verdicts.append(verdict)
-        urls = batch.filter(batch["verdict"].is_null()).select(["id", "host", "path"])
-        urls = urls.append_column("rule", pa.array(rules, pa.string()))
-        yield urls.append_column("verdict", pa.array(verdicts, pa.string()))
-
-
-def _ranges_touched(urls: DataFrame, ranges: int, low: Column, high: Column) -> Column:
-    """The ``first`` and ``last`` range that can hold keys from ``low`` to ``high``. A hot host fills several."""
-    size = ranges * SAMPLE_PER_RANGE
-    drawn = urls.select("key").sample(min(1.0, size / max(urls.count(), 1)), seed=0)
-    sample = sorted(drawn.toArrow()["key"].to_pylist())
+                prefixes.append(key)
+                labels.append(label)
+        probes = batch.filter(batch["label"].is_null()).drop_columns(["key", "label"])
+        yield probes.append_column("enclosing", pa.array(enclosing, pa.list_(batch["label"].type)))
+
+
+def _ranges_touched(rows: DataFrame, ranges: int, high: Column) -> Column:
+    """The ``first`` and ``last`` range that can hold keys from a row's own to ``high``. A hot key fills several."""
+    low, high = F.substring("key", 1, BORDER_BYTES), F.substring(high, 1, BORDER_BYTES)
+    drawn = rows.select(low).sample(min(1.0, ranges * SAMPLE_PER_RANGE / max(rows.count(), 1)), seed=0)
+    sample = sorted(drawn.toArrow()[0].to_pylist())
     borders = [sample[len(sample) * number // ranges] for number in range(1, ranges)] if sample else []
 
     @F.arrow_udf("first int, last int")
@@ -93,13 +78,65 @@ def _ranges_touched(urls: DataFrame, ranges: int, low: Column, high: Column) ->
     return touched(low, high)
 
 
+def in_key_ranges(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Both kinds of rows in sorted partitions: a probe in one, and a prefix in all that can hold a probe it starts."""
+    ranges, is_prefix = task_count(probes.sparkSession), F.col("label").isNotNull()
+    lot = F.xxhash64(row_hash(probes), F.spark_partition_id())
+    rows = probes.withColumn("lot", lot).unionByName(prefixes, allowMissingColumns=True)
+    high = F.when(is_prefix, F.concat("key", F.lit(_PREFIX_END))).otherwise(F.col("key"))
+    first, last = F.col("touched.first"), F.col("touched.last")
+    one_of_them = F.array(first + F.pmod("lot", last - first + 1).cast("int"))
+    return (
+        rows.withColumn("touched", _ranges_touched(rows, ranges, high))
+        .withColumn("range", F.explode(F.when(is_prefix, F.sequence(first, last)).otherwise(one_of_them)))
+        .drop("touched", "lot")
+        .repartitionById(ranges, F.col("range"))
+        .sortWithinPartitions("key", ~is_prefix)
+        .drop("range")
+    )
+
+
+def _join_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Replace each probe's ``key`` by ``enclosing``: the labels of the ``(key, label)`` that start it, longest last."""
+    rows = in_key_ranges(probes, prefixes)
+    return rows.mapInArrow(_sweep, rows.withColumn("enclosing", F.array("label")).drop("key", "label").schema)
+
+
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One ``verdict`` for each ``host`` and ``path``. Block sorts after allow, and so wins."""
+    host, path = (F.make_valid_utf8(F.col(name).cast("string")) for name in ("host", "path"))
+    return (
+        rules.where(host.isNotNull() & F.col("verdict").isin(*VERDICTS))
+        .groupBy(_ascii_lower(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
+        .agg(F.max("verdict").alias("verdict"))
+    )
+
+
+def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``verdict``, or nulls, of each ``row`` with the lengths of some ``enclosing`` listed hosts."""
+    under_each = urls.withColumn("enclosing", F.explode("enclosing"))
+    probes = under_each.select("row", "id", "host", "path", F.right("host", "enclosing").alias("listed"))
+    label = F.struct(F.length("path").alias("length"), "verdict").alias("label")
+    paths = rules.select(_path_key("host").alias("key"), label)
+    innermost = F.try_element_at("enclosing", F.lit(-1))
+    fits = {"rule": F.concat("listed", F.left("path", innermost["length"])), "verdict": innermost["verdict"]}
+    longest_first = Window.partitionBy("row").orderBy(F.desc(F.length("rule")), F.desc(F.length("listed")))
+    return (
+        _join_prefixes(probes.withColumn("key", _path_key("listed")), paths)
+        .withColumns(fits)
+        .repartition(task_count(urls.sparkSession), "row")
+        .withColumn("place", F.row_number().over(longest_first))
+        .where("place = 1")
+        .select("id", "host", "path", *fits)
+    )
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_column: str = "page_id") -> DataFrame:
     """For each row of ``pages``: its id, the ``host`` and ``path`` of its ``url``, the ``rule`` and the ``verdict``.
 
     A row of ``rules`` has a ``host``, a ``path`` and the ``verdict`` allow or block. It fits that host and all its
     subdomains where the URL's path starts with its own. The longest rule wins, then the longer host, then block.
-    Without a fitting rule, ``rule`` is null and the verdict is ``default``. A task holds only the rules of the hosts
-    that enclose its current URL.
+    Without a fitting rule, ``rule`` is null and the verdict is ``default``.
 
     The host lies between the first ``://`` and the next ``/``, ``?`` or ``#``, and has A-Z lower-cased. A URL that
     is null or has no ``://`` has an empty host and path. Repeated rows and null ids are judged like any other, further
@@ -113,26 +150,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
         F.col(id_column).alias("id"),
         _ascii_lower(F.regexp_extract(url, _AFTER_SCHEME, 1)).alias("host"),
         F.regexp_extract(url, _AFTER_SCHEME, 2).alias("path"),
-        F.xxhash64(id_column, url, F.spark_partition_id()).alias("lot"),
-    ).withColumn("key", _key("host"))
-    intervals = (
-        rules.where(F.col("host").isNotNull() & F.col("verdict").isin(*VERDICTS))
-        .select(_ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
-        .withColumn("key", _key("host"))
-    )
-
-    ranges, is_rule = task_count(pages.sparkSession), F.col("verdict").isNotNull()
-    # No UTF-8 holds the byte FF, so it closes the interval of all keys that start with the rule's.
-    high = F.when(is_rule, F.concat("key", F.lit(b"\xff"))).otherwise(F.col("key"))
-    first, last = F.col("touched.first"), F.col("touched.last")
-    one_of_them = F.array(first + F.pmod("lot", last - first + 1).cast("int"))
-    merged = (
-        urls.unionByName(intervals, allowMissingColumns=True)
-        .withColumn("touched", _ranges_touched(urls, ranges, F.col("key"), high))
-        .withColumn("range", F.explode(F.when(is_rule, F.sequence(first, last)).otherwise(one_of_them)))
-        .drop("touched", "lot")
-        .repartitionById(ranges, F.col("range"))
-        .sortWithinPartitions("key", ~is_rule)
-    )
-    judged = merged.select("id", "host", "path", F.col("verdict").alias("rule"), "verdict").schema
-    return merged.mapInArrow(lambda batches: _sweep(batches, default), judged).withColumnRenamed("id", id_column)
+    ).withColumn("key", _host_key("host"))
+    rules = staged(_distinct_rules(rules))
+    hosts = rules.select("host").distinct().select(_host_key("host").alias("key"), F.length("host").alias("label"))
+    urls = staged(_join_prefixes(urls, hosts).withColumn("row", F.monotonically_increasing_id()))
+
+    unlisted = urls.where(F.size("enclosing") == 0).select("id", "host", "path")
+    judged = _longest_rules(urls, rules).unionByName(unlisted, allowMissingColumns=True)
+    return judged.fillna(default, ["verdict"]).withColumnRenamed("id", id_column)

@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from flagpost.llm import plans
-from flagpost.llm.url_filter import judge_urls
+from flagpost.llm.url_filter import in_key_ranges, judge_urls
 from tests.llm.corpus import bag, lowered, with_clashes
 
 RULES = "host string, path string, verdict string"
@@ -58,6 +58,28 @@ def test_one_hot_url_is_shared_among_tasks(spark):
     assert {load.rule for load in loads} == {"example.net/en/"} and max(load["count"] for load in loads) < 1000
 
 
+def test_one_host_with_nearly_all_the_rules_matches_brute_force(spark, as_on_a_cluster):
+    rules = [("tube.example", f"/v/{number}", ["allow", "block"][number % 3 > 0]) for number in range(0, 3000, 2)]
+    rules += [("example", "/v/1000/comments/", "allow"), ("m.tube.example", "/", "block"), ("example", "", "block")]
+    pages = [(number, f"http://{'m.' * (number % 2)}tube.example/v/{number}/comments/") for number in range(1500)]
+    assert bag(judged(spark, pages, rules)) == bag((number, *by_brute_force(url, rules)) for number, url in pages)
+
+
+def test_many_prefixes_and_one_long_hot_key_are_both_shared_among_tasks(spark):
+    prefixes = spark.range(8000).selectExpr("binary(concat('a/', id, '/')) AS key", "id AS label")
+    probes = spark.range(8000).selectExpr("id", "binary(repeat('b', 1000)) AS key")
+    loads = in_key_ranges(probes, prefixes).groupBy(F.spark_partition_id()).count().collect()
+    assert max(load["count"] for load in loads) < 4000
+
+
+def test_a_path_does_not_run_into_the_host(spark):
+    pages = [(1, "http://a.net/x"), (2, "http://net")]
+    assert bag(judged(spark, pages, [("net", "a./x", "block"), ("NET", None, "allow")], default="block")) == [
+        (1, "a.net", "/x", "net", "allow"),
+        (2, "net", "", "net", "allow"),
+    ]
+
+
 def test_no_pages_or_no_rules(spark):
     assert judged(spark, [], plans.URL_RULES).count() == 0
     assert bag(judged(spark, [(1, "a://b/c")], [])) == [(1, "b", "/c", None, "allow")]
