@@ -16,6 +16,7 @@ All numbers are little-endian::
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ CHUNK_BITS = (8, 4, 4, 8, 8)
 
 RANK_STEP = 512
 
+# Wanted bytes that are at most this far apart are fetched in one read.
+READ_GAP = 4096
+
 _LONG, _RANK = np.dtype("<i8"), np.dtype("<u4")
 
 
@@ -91,7 +95,7 @@ class TokenFile:
         return self._length
 
     def __getitem__(self, position: int) -> int:
-        return int(self.tokens(position, position + 1)[0])
+        return int(self.take([position])[0])
 
     def documents(self) -> tuple[pa.Array, np.ndarray]:
         """The ids of the documents, and the offsets between which their tokens lie."""
@@ -105,6 +109,38 @@ class TokenFile:
             raise IndexError(f"the file has {self._length} tokens")
         return self._from_level(0, start, stop - start)
 
+    def take(self, positions: np.ndarray) -> np.ndarray:
+        """The ids at ``positions``, in any order. No other id is decoded, and nearby positions share their reads."""
+        places = np.asarray(positions, np.int64)
+        if ((places < 0) | (places >= self._length)).any():
+            raise IndexError(f"the file has {self._length} tokens")
+        return self._at_level(0, places).astype(np.uint32)
+
+    def _at_level(self, number: int, places: np.ndarray) -> np.ndarray:
+        level = self._levels[number]
+        starts, shifts = np.divmod(places * level.bits, 8)
+        values = self._gather(level.chunks + starts, 1)[:, 0] >> shifts & (1 << level.bits) - 1
+        if len(places) and number + 1 < len(self._levels):
+            (steps, before), width = np.divmod(places, RANK_STEP), RANK_STEP // 8
+            marks = np.unpackbits(self._gather(level.bitmap + width * steps, width), axis=1, bitorder="little")
+            going_on = np.flatnonzero(marks[np.arange(len(places)), before])
+            ranks = self._gather(level.ranks + _RANK.itemsize * steps[going_on], _RANK.itemsize).view(_RANK)[:, 0]
+            since = np.count_nonzero(marks[going_on] & (np.arange(RANK_STEP) < before[going_on, None]), axis=1)
+            values[going_on] |= self._at_level(number + 1, ranks + since) << level.bits
+        return values
+
+    def _gather(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A row of ``width`` bytes from each of ``starts``. Beyond the end of the file they are 0."""
+        distinct, row_of_start = np.unique(starts, return_inverse=True)
+        rows = np.empty((len(distinct), width), np.uint8)
+        firsts = np.flatnonzero(np.diff(distinct, prepend=-READ_GAP - 1) > READ_GAP)
+        for first, end in pairwise([*firsts, len(distinct)]):
+            offsets = distinct[first:end] - distinct[first]
+            size = int(offsets[-1]) + width
+            data = self._source.read_at(size, int(distinct[first])).ljust(size, b"\0")
+            rows[first:end] = np.frombuffer(data, np.uint8)[offsets[:, None] + np.arange(width)]
+        return rows[row_of_start]
+
     def _from_level(self, number: int, start: int, count: int) -> np.ndarray:
         level = self._levels[number]
         values = self._unpack(level.chunks, level.bits, start, count).astype(np.uint32)

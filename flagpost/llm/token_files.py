@@ -109,8 +109,7 @@ class TokenStream:
                 for name in batch["file"].unique():
                     asked = batch.filter(pc.equal(batch["file"], name))
                     with files.open_input_file(f"{folder}/{name}") as source:
-                        file = TokenFile(source)
-                        tokens = [file[place] for place in pc.subtract(asked["position"], asked["start"]).to_pylist()]
+                        tokens = TokenFile(source).take(pc.subtract(asked["position"], asked["start"]).to_numpy())
                     yield pa.record_batch({"position": asked["position"], "token": pa.array(tokens, pa.int64())})
 
         stretches = F.expr(f"sequence(start div {FILE_TOKENS}, (start + n_tokens - 1) div {FILE_TOKENS})")

@@ -28,16 +28,34 @@ def test_any_token_and_any_range_is_read_back(count, bits, seed):
     assert file.tokens(0, len(file)).tolist() == tokens.tolist()
     assert file.tokens(start, stop).tolist() == tokens[start:stop].tolist()
     assert file[count - 1] == tokens[-1]
+    for positions in (lots.integers(0, count, 2 * count), np.arange(0, count, 701), np.arange(0)):
+        assert file.take(positions).tolist() == tokens[positions].tolist()
 
 
-def test_one_token_costs_a_few_small_reads_and_small_ids_little_room():
-    class Counting(io.BytesIO):
-        delivered = 0
+class Counting(io.BytesIO):
+    reads = delivered = 0
+
+    def read(self, size):
+        self.reads += 1
+        self.delivered += size
+        return super().read(size)
+
+
+def test_nearby_tokens_share_their_reads_and_distant_ones_skip_what_lies_between():
+    data, lots = file_of(np.arange(1_000_000)), np.random.default_rng(0)
+    dense, sparse = Counting(data), Counting(data)
+    for source, positions in ((dense, lots.integers(0, 1_000_000, 10_000)), (sparse, np.arange(5, 10**6, 10**5))):
+        assert TokenFile(pa.PythonFile(source, "r")).take(positions).tolist() == positions.tolist()
+    assert dense.reads < 20 and sparse.delivered < len(data) / 100
 
-        def read(self, size):
-            self.delivered += size
-            return super().read(size)
 
+@pytest.mark.parametrize("position", [-1, 3])
+def test_a_position_outside_the_file_is_refused(position):
+    with pytest.raises(IndexError):
+        TokenFile(pa.BufferReader(file_of([1, 2, 3]))).take([0, position])
+
+
+def test_one_token_costs_a_few_small_reads_and_small_ids_little_room():
     source = Counting(file_of(np.arange(1_000_000)))
     assert TokenFile(pa.PythonFile(source, "r"))[987_654] == 987_654
     assert source.delivered < 400
