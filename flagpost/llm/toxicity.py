@@ -135,9 +135,12 @@ class ToxicityModel:
 class ToxicityTrainer:
     """Fits a :class:`ToxicityModel` by minibatch AdaGrad on a bounded sample of the labelled documents.
 
-    The sample has at most ``rows_per_class`` whole texts and ``bytes_per_class`` bytes of each class. A toxic text is
-    mostly harmless words, which plain training would learn by heart. So an n-gram learns at a rate that rises with
-    how much more toxic texts use it than clean ones, and one with a log ratio below ``least_evidence`` stays zero.
+    The sample has at most ``rows_per_class`` whole texts and ``bytes_per_class`` bytes of each class. A text of more
+    than half those bytes is not learned from, as it would crowd out the other examples.
+
+    A toxic text is mostly harmless words, which plain training would learn by heart. So an n-gram learns at a rate
+    that rises with how much more toxic texts use it than clean ones, and one with a log ratio below
+    ``least_evidence`` stays zero.
     """
 
     rows_per_class: int = 4000
@@ -166,11 +169,12 @@ class ToxicityTrainer:
         clean, toxic = (drawn_by_lot(labels.where(f"toxic = {label}"), lot, self.rows_per_class) for label in (0, 1))
         found = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(clean.union(toxic)), "doc_id")
         examples = Staged(found.select("toxic", "text", F.xxhash64(F.lit(self.seed), "text").alias("lot")).distinct())
-        in_class = Window.partitionBy("toxic").orderBy("lot")
+        in_class, size = Window.partitionBy("toxic").orderBy("lot"), F.coalesce(F.octet_length("text"), F.lit(0))
         bounded = (
-            examples.rows.withColumn("place", F.row_number().over(in_class))
+            examples.rows.where(size <= self.bytes_per_class // 2)
+            .withColumn("place", F.row_number().over(in_class))
             .where(F.col("place") <= self.rows_per_class)
-            .withColumn("bytes", F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(in_class))
+            .withColumn("bytes", F.sum(size).over(in_class))
             .where(F.col("bytes") <= self.bytes_per_class)
             .toArrow()
         )

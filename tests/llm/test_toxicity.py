@@ -55,6 +55,13 @@ def test_the_model_does_not_depend_on_the_layout_and_the_sample_is_bounded(train
     assert 0 < ToxicityTrainer(bytes_per_class=2000).sample(texts, labels)["text"].nbytes <= 4100
 
 
+def test_texts_beyond_the_bound_of_the_sample_do_not_crowd_out_the_others(spark):
+    short, huge = [prose(number, 10) for number in range(20)], [prose(number, 2000) for number in range(20, 40)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(40)], LABELS)
+    sample = ToxicityTrainer(bytes_per_class=5000).sample(documents(spark, short + huge), labels)
+    assert sorted(sample["text"].to_pylist()) == sorted(short)
+
+
 def test_odd_rows_are_scored_and_filtered(spark, model):
     table = documents(spark, [*ODD_ROWS, (77, text_with(77, INSULTS), "a")])
     scores = score_toxicity(table, model).collect()
