@@ -4,6 +4,7 @@ import hmac
 import http.client
 import json
 import math
+import selectors
 import threading
 from collections.abc import Callable
 from urllib.parse import urlsplit
@@ -24,8 +25,20 @@ Transport = Callable[[str], Post]
 UNSUPPORTED_CHARACTERS = range(0x370, 0x2000)
 
 
+def _was_hung_up(connection: http.client.HTTPSConnection) -> bool:
+    """Between two requests, there is something to read only if the service has closed the connection."""
+    if connection.sock is None:
+        return False
+    with selectors.DefaultSelector() as selector:
+        selector.register(connection.sock, selectors.EVENT_READ)
+        return bool(selector.select(timeout=0))
+
+
 def https_transport(address: str, timeout: float = 10.0) -> Post:
-    """Posts to ``address`` over one lasting connection per thread, which is opened anew after an error."""
+    """Posts to ``address`` over one lasting connection per thread.
+
+    It is opened anew after an error, and ahead of a request if the service closed it while it was idle.
+    """
     url, local = urlsplit(address), threading.local()
     if url.scheme != "https":
         raise ValueError("the service's address must start with https://, as credentials are sent to it")
@@ -33,6 +46,8 @@ def https_transport(address: str, timeout: float = 10.0) -> Post:
     def post(body: bytes, headers: dict[str, str]) -> tuple[int, bytes]:
         if not hasattr(local, "connection"):
             local.connection = http.client.HTTPSConnection(url.netloc, timeout=timeout)
+        elif _was_hung_up(local.connection):
+            local.connection.close()
         try:
             local.connection.request("POST", url._replace(scheme="", netloc="").geturl() or "/", body, headers)
             response = local.connection.getresponse()

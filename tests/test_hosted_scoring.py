@@ -3,6 +3,7 @@
 import http.client
 import json
 import math
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -25,11 +26,12 @@ ANSWER = 200, b'{"documentSentiment": {"score": -0.7, "magnitude": 1.4}}'
 @pytest.fixture
 def wire(monkeypatch):
     """What a faked HTTPS connection was asked, and the ``responses`` that it has yet to give."""
-    seen = SimpleNamespace(hosts=[], requests=[], responses=[], closed=0)
+    seen = SimpleNamespace(hosts=[], requests=[], responses=[], closed=0, sock=None)
 
     class Connection:
         def __init__(self, host, timeout):
             seen.hosts.append(host)
+            self.sock = seen.sock
 
         def request(self, *request):
             seen.requests.append(request)
@@ -76,6 +78,17 @@ def test_every_failure_has_a_code_and_is_not_retried(wire, response, code):
     assert wire.closed == isinstance(response, Exception)
 
 
+def test_a_connection_that_the_service_hung_up_is_not_used_for_the_next_call(wire):
+    # A pipe stands for the connection.
+    near_end, far_end = os.pipe()
+    with open(near_end, "rb") as wire.sock:
+        wire.responses += [ANSWER] * 3
+        client = hosted_client(ADDRESS, "made-up")()
+        assert [client("a"), client("b"), wire.closed] == [-0.7, -0.7, 0]
+        os.close(far_end)
+        assert [client("c"), wire.closed, len(wire.requests)] == [-0.7, 1, 3]
+
+
 def test_credentials_are_never_sent_in_the_clear():
     with pytest.raises(ValueError, match="https"):
         hosted_client("http://sentiment.example", "made-up")()
