@@ -14,7 +14,7 @@ from flagpost.operators.messages import accepted, distinct_messages, parse_comme
 from flagpost.operators.moderation import label, moderate
 from flagpost.operators.scoring import Scorer
 from flagpost.schemas import ALERT, DOUBLE, LONG, REJECT, STRING, TIMESTAMP, record
-from flagpost.session import cached
+from flagpost.session import cached, checkpointed
 from flagpost.sources.partitioned import KeyedTable
 from flagpost.sources.store import AppendTable
 from flagpost.streaming.history import EventHistory, TimedTable
@@ -135,13 +135,15 @@ class AnswerMatcher:
         messages = known.where(is_message)
         if batch:
             earlier = self.arrivals.around(fresh, batch, self.deadline)
-            known = fresh.unionByName(lookup(earlier, fresh.select("message_id").distinct(), ["message_id"], "semi"))
+            # Stored, or else every branch of the plan below would search the history again.
+            related = checkpointed(lookup(earlier, fresh.select("message_id").distinct(), ["message_id"], "semi"))
+            known = fresh.unionByName(related)
             # A message from beyond the batch's last event has no new answer, and its old ones may be out of view.
             messages = known.where(is_message & (F.col("at") <= fresh.agg(F.max("at")).scalar()))
         messages = messages.select("message_id", "video_id", F.col("at").alias("published"))
         answers = known.where(~is_message).drop("video_id")
         timely = F.col("at").between(F.col("published"), shifted("published", self.deadline))
-        pairs = lookup(answers, messages, ["message_id"]).where(timely)
+        pairs = checkpointed(lookup(answers, messages, ["message_id"]).where(timely))
         answered = pairs.select("message_id", "published").distinct()
         rows = pairs.unionByName(messages.join(answered, "message_id", "anti"), allowMissingColumns=True)
         placeholders = answered.withColumn("call_id", F.lit(None).cast(LONG))

@@ -248,6 +248,20 @@ def test_a_waiting_message_is_unscored_until_its_answer_arrives(spark, feed, out
     assert after(call(4, 1, 0.5, minute=11)) == [(2, "hate")]
 
 
+def test_writing_matched_answers_does_not_search_the_history_again(spark, feed, out, monkeypatch):
+    job, folders = AnswerMatcher(spark, out), {}
+
+    def note_inputs(rows, batch, delete):
+        folders[batch] = {Path(path).parent.name for path in rows.inputFiles() + delete.inputFiles()}
+
+    monkeypatch.setattr(job.results, "upsert", note_inputs)
+    for number in (1, 2):
+        feed.land("comment_messages", message(number, {"text": "a"}))
+        feed.land("service_calls", call(number, 1, -0.9))
+        job.start(feed.stream("comment_messages"), feed.stream("service_calls"), TO_COMPLETION)
+    assert folders == {0: {"batch=0"}, 1: {"batch=1"}}
+
+
 @pytest.mark.parametrize(
     ("kind", "table", "sql"),
     [
