@@ -4,6 +4,9 @@ A rolling hash cuts every text into chunks, at places that depend only on the by
 falls into the same chunks wherever it stands. Chunks that several documents have are shuffled together and encoded
 once. A cut ignores words, so every join of two chunks is then repaired: a window around it is encoded again, and
 widened until its ids agree exactly with those of the chunks on both sides.
+
+Copies of a text that lie side by side, as a mix of sources leaves them, count as one text: the task that holds them
+encodes their chunks once without any shuffle.
 """
 
 import re
@@ -128,7 +131,8 @@ def _shared_filter(texts: DataFrame, chunk_bytes: int) -> Callable[[list[Chunks]
 
     def hash_chunks(batches):
         for _, sliced in text_slices(batches, _SLICE_BYTES):
-            chunks = (chunk for chunks in cut_into_chunks(sliced, chunk_bytes) for chunk in set(chunks) if chunk)
+            chunked = cut_into_chunks(sliced.unique(), chunk_bytes)
+            chunks = (chunk for chunks in chunked for chunk in set(chunks) if chunk)
             yield pa.record_batch({"hash": _chunk_hashes(chunks).view(np.int64)})
 
     repeated = Staged(texts.mapInArrow(hash_chunks, "hash long").groupBy("hash").count().where("count > 1"))
@@ -156,7 +160,7 @@ def _encoded_once(texts: DataFrame, chunk_bytes: int, shared_chunks: Callable, c
 
     def list_uses(batches):
         for batch, sliced in text_slices(batches, _SLICE_BYTES):
-            shared = zip(batch["key"].to_pylist(), shared_chunks(cut_into_chunks(sliced, chunk_bytes)))
+            shared = dict(zip(batch["key"].to_pylist(), shared_chunks(cut_into_chunks(sliced, chunk_bytes)))).items()
             if uses := [(key, xxhash.xxh3_128_digest(chunk), chunk) for key, chunks in shared for chunk in chunks]:
                 yield pa.record_batch(list(map(list, zip(*uses))), ["key", "digest", "text"])
 
@@ -179,7 +183,8 @@ def encode_documents(
 
     The ids are those that the ``tokenizers`` library gives without special tokens, truncation or padding. With
     ``decode``, the column ``decoded`` holds the text that the ids stand for. A document that shares no chunk is
-    encoded where it is read; the others are shuffled to meet the ids of their chunks.
+    encoded where it is read; the others are shuffled to meet the ids of their chunks. ``reused_chunks`` counts the
+    chunks met in that way, so unlike the ids it depends on where the rows lie.
 
     A null text is empty and has no ids. Repeated rows and null ids are encoded like any other, further columns are
     ignored, and no rows give no rows.

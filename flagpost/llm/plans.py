@@ -55,7 +55,6 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "reused_chunks",
     )
 
 

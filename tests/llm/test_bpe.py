@@ -1,5 +1,6 @@
 import hashlib
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -60,6 +61,25 @@ def test_odd_rows_and_shared_passages(spark, tokenizer, as_on_a_cluster):
     )
 
 
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_copies_are_shuffled_only_if_they_lie_apart(spark, tokenizer, tasks):
+    text = prose(1, 900)
+    copies = spark.range(2, numPartitions=tasks).selectExpr("id AS doc_id", f"'{text}' AS text")
+    rows = encode_documents(copies, chunk_bytes=128).collect()
+    assert [(row.ids, row.reused_chunks > 0) for row in rows] == [(ids_of(tokenizer, text), tasks > 1)] * 2
+
+
+def test_copies_in_one_task_are_encoded_once():
+    codec = Mock(wraps=Codec(Path(default_tokenizer()).read_text("utf-8")))
+
+    def pieces_encoded(copies):
+        codec.reset_mock()
+        encode_chunked(cut_into_chunks(pa.array([prose(1, 900)] * copies), 128), {}, codec)
+        return sorted(piece for call in codec.encode_bytes.call_args_list for piece in call.args[0])
+
+    assert pieces_encoded(5) == pieces_encoded(1) != []
+
+
 def test_no_rows_and_null_ids(spark):
     assert encode_documents(documents(spark, []), decode=True).count() == 0
     assert bag(decode_documents(spark.createDataFrame([(1, None)], "doc_id long, ids array<int>"))) == [(1, "")]
@@ -71,5 +91,5 @@ def test_the_plan_reports_the_checksums_of_the_library(spark, tokenizer, sample_
         texts = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
         return len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)
 
-    result = plans.bpe_round_trip(spark, sample_dir).drop("reused_chunks")
+    result = plans.bpe_round_trip(spark, sample_dir)
     assert bag(result) == bag((doc_id, *checksums(text)) for doc_id, text, _ in sample_rows)
