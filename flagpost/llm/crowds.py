@@ -6,6 +6,8 @@ dismisses both kinds in linear time. Only the texts that it cannot dismiss are c
 size, and only with texts of other components.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,22 +25,26 @@ BLOCK_TEXTS = 1 << 10
 
 _COLUMNS_AT_ONCE = 2048
 
+# A shingle that at most one in so many texts of a tile has is cheaper to count pair by pair than in a matrix product.
+_RARE_ONE_IN = 64
+
 
-def _open_questions(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _open_questions(members: DataFrame, similarity: Similarity, within: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)``, one for each member of a bucket, that connect any two linked members of different components.
 
     With rare shingles first, two sets have no more in common than either has ``left`` from their first common shingle
     on. That rules out all but the first few shingles of a set, and even more of the smaller set of a pair.
     """
-    postings = members.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    shared = lookup(postings, postings.groupBy("shingle").count().where("count > 1"), ["shingle"])
+    bucket = [*within, "shingle"]
+    postings = members.select("node", "component", "size", *within, F.explode("shingles").alias("shingle"))
+    shared = lookup(postings, postings.groupBy(*bucket).count().where("count > 1"), bucket)
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
     size = F.col("size")
     prefixes = staged(shared.withColumn("left", left).where(similarity.links(F.col("left"), size, F.col("left"))))
     has_smaller_set = F.bool_or(similarity.links(F.col("left"), size, size))
     unsettled = has_smaller_set & (F.min("component") < F.max("component"))
-    buckets = prefixes.groupBy("shingle").agg(F.min("node").alias("b"), unsettled.alias("open"))
-    return staged(lookup(prefixes, buckets.where("open"), ["shingle"]).select(F.col("node").alias("a"), "b").distinct())
+    buckets = prefixes.groupBy(*bucket).agg(F.min("node").alias("b"), unsettled.alias("open"))
+    return staged(lookup(prefixes, buckets.where("open"), bucket).select(F.col("node").alias("a"), "b").distinct())
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -66,13 +72,24 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
+def _pair_by_pair(owners: np.ndarray, codes: np.ndarray, size: int) -> np.ndarray:
+    """How many codes every two of ``size`` owners have in common, at the cost of one step for each."""
+    order = np.argsort(codes)
+    owners, codes = owners[order], np.append(codes[order], -1)
+    common, places, gap = np.zeros(size * size, np.int32), np.arange(len(owners)), 1
+    while len(places := places[codes[places] == codes[places + gap]]):
+        np.add.at(common, owners[places] * size + owners[places + gap], np.int32(1))
+        gap += 1
+    return common.reshape(size, size) + common.reshape(size, size).T
+
+
 def _common_shingles(sets: pa.Array) -> np.ndarray:
     """The size of the intersection of every two different sets."""
     owners = pc.list_parent_indices(sets).to_numpy()
     codes = sets.flatten().dictionary_encode().indices.to_numpy()
-    shared = np.bincount(codes) > 1
+    shared = np.bincount(codes) > max(len(sets) // _RARE_ONE_IN, 1)
+    common = _pair_by_pair(owners[~shared[codes]], codes[~shared[codes]], len(sets))
     owners, columns = owners[shared[codes]], (np.cumsum(shared) - 1)[codes[shared[codes]]]
-    common = np.zeros((len(sets), len(sets)), np.int32)
     for start in range(0, shared.sum(), _COLUMNS_AT_ONCE):
         here = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
         has = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, shared.sum() - start)), np.float32)
@@ -81,10 +98,13 @@ def _common_shingles(sets: pa.Array) -> np.ndarray:
     return common
 
 
-def remaining_links(members: DataFrame, similarity: Similarity, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def remaining_links(
+    members: DataFrame, similarity: Similarity, block_shingles: int = BLOCK_SHINGLES, within: Sequence[str] = ()
+) -> DataFrame:
     """Edges ``(a, b)`` that connect the components wherever any two members are linked.
 
-    A member has a ``node``, its ``component`` so far, its ``shingles`` and their number as ``size``.
+    A member has a ``node``, its ``component`` so far, its ``shingles`` and their number as ``size``. Links are
+    sought only among members that agree in the columns ``within``.
     """
 
     def connect(tile: pa.Table) -> pa.Table:
@@ -97,7 +117,7 @@ def remaining_links(members: DataFrame, similarity: Similarity, block_shingles:
         lowest = components[lowest_reachable(len(components), *np.nonzero(np.triu(linked, 1)))]
         return pa.table({"a": components[lowest != components], "b": lowest[lowest != components]})
 
-    questions = _open_questions(members, similarity)
+    questions = _open_questions(members, similarity, within)
     if questions.isEmpty():
         return questions
     crowds = staged(members.join(connected_components(questions).toDF("node", "crowd"), "node"))

@@ -4,7 +4,8 @@
 2. Every tree of the forest sorts the nodes by a part of their signature. Neighbours with a long common prefix are
    candidates, and the denser a region is, the longer the prefix that it asks for.
 3. Only the candidates' texts are read again, and every link is confirmed on their full sets.
-4. Crowded regions are not expanded into pairs; :mod:`flagpost.llm.crowds` finds what links they still hold.
+4. Crowded regions are not expanded into pairs. Those that overlap form a family, and :mod:`flagpost.llm.crowds` finds
+   what links each family still holds.
 5. The classes are the connected components of the links.
 """
 
@@ -111,6 +112,23 @@ def _full_sets(texts: DataFrame, needed: DataFrame, similarity: Similarity) -> D
     return found.mapInArrow(shingle, "node long, crowded boolean, size long, shingles array<long>")
 
 
+def _families(crowded: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
+    """The ``family`` of each ``component`` whose ``signature`` rows share a region of some tree with another one's.
+
+    Linked texts share a region, so no link leaves a family. Unrelated texts often have a rare shingle in common, which
+    in a large corpus would chain all groups of near copies into one crowd, but they hardly ever share a region.
+    """
+    width, length = ((1 + depth) * LABEL.itemsize for depth in (forest.depth, forest.least_depth(similarity.threshold)))
+    starts = F.sequence(F.lit(1), F.lit(forest.trees * width), F.lit(width))
+    regions = F.transform(starts, lambda start: F.xxhash64(F.substring("signature", start, length)))
+    visits = Staged(crowded.select("component", F.explode(regions).alias("region")).distinct())
+    shared = visits.rows.groupBy("region").agg(F.min("component").alias("b"), F.count("*").alias("visitors"))
+    met = lookup(visits.rows, shared.where("visitors > 1"), ["region"])
+    edges = staged(met.where("component <> b").selectExpr("component AS a", "b").distinct())
+    visits.discard()
+    return connected_components(edges).toDF("component", "family")
+
+
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
     candidates = Staged(_candidates(nodes, similarity, forest))
@@ -126,10 +144,13 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, fore
     links = staged(compared.where(similarity.links(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
     so_far = connected_components(links)
 
-    members = sets.rows.where("crowded").join(so_far, "node", "left")
-    members = Staged(members.withColumn("component", F.coalesce("component", "node")))
-    all_links = staged(so_far.toDF("a", "b").union(remaining_links(members.rows, similarity)))
-    for table in (candidates, pairs, needed, sets, members):
+    placed = needed.rows.where("crowded").join(so_far, "node", "left")
+    placed = Staged(placed.select("node", F.coalesce("component", "node").alias("component")))
+    signatures = narrowed_to(nodes.select("node", "signature"), placed.rows, "node").join(placed.rows, "node")
+    related = lookup(placed.rows, _families(signatures, similarity, forest), ["component"])
+    members = Staged(sets.rows.where("crowded").join(related, "node"))
+    all_links = staged(so_far.toDF("a", "b").union(remaining_links(members.rows, similarity, within=["family"])))
+    for table in (candidates, pairs, needed, sets, placed, members):
         table.discard()
     return staged(connected_components(all_links))
 

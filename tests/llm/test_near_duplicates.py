@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flagpost.llm import plans
+from flagpost.llm import crowds, plans
 from flagpost.llm.crowds import remaining_links
 from flagpost.llm.minhash import Forest, Similarity
 from flagpost.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -66,6 +66,30 @@ def test_small_tiles_alone_find_every_link(spark):
     assert lowest_reachable(len(texts), *links.T).tolist() == [leader for _, _, leader in expected]
 
 
+def test_a_phrase_in_common_does_not_chain_unrelated_groups_into_one_crowd(spark, monkeypatch):
+    def noted(members, block_shingles):
+        sizes.extend(row["count"] for row in members.groupBy("crowd").count().collect())
+        return tiles(members, block_shingles)
+
+    def group(number):
+        text = " ".join(f"group{number}word{place}" for place in range(200))
+        quoting = [f"{text} phrase{phrase} of three" for phrase in (number, number + 1)]
+        return quoting + [edited(text, 1, 100 * number + seed) for seed in range(14)]
+
+    sizes, tiles = [], crowds._tiles
+    monkeypatch.setattr(crowds, "_tiles", noted)
+    rows = [(number, text, "a") for number, text in enumerate(itertools.chain(*map(group, range(8))))]
+    assert bag(near_duplicate_classes(documents(spark, rows), Similarity(3, 0.85))) == bag(by_brute_force(rows, 3, 85))
+    assert max(sizes, default=0) <= 16
+
+
+def test_rare_and_frequent_shingles_both_count_in_a_tile():
+    lots = random.Random(1)
+    sets = [{*lots.sample(range(20), 10), *lots.sample(range(20, 2000), 30)} for _ in range(300)]
+    common = crowds._common_shingles(pa.array(map(sorted, sets)))
+    assert all(common[a, b] == len(sets[a] & sets[b]) for a, b in itertools.permutations(range(300), 2))
+
+
 def test_a_dense_region_asks_for_a_longer_prefix():
     sparse = [[0, 1, 1, 1], [0, 1, 2, 2], [0, 1, 3, 3]]
     dense = [[0, 2, 1, 1], [0, 2, 1, 2], [0, 2, 2, 1], [0, 2, 2, 2]]
