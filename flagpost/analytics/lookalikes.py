@@ -2,10 +2,11 @@
 
 The search is exact and compares few pairs. Comments with the same words count once. With the rarest words first, two
 sets that are alike enough must share one of their first few words, so only those are joined on (Xiao et al.,
-"Efficient similarity joins for near duplicate detection", WWW 2008).
+"Efficient similarity joins for near duplicate detection", WWW 2008). Comments draw on few words, so even those pairs
+far outnumber the comments. They are therefore judged in the task that forms them, and are never shuffled or stored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagpost.functions.labels import sentiment_label, service_hate
@@ -13,43 +14,84 @@ from flagpost.functions.ordering import first_by
 from flagpost.functions.text import tokens
 from flagpost.operators.cleaning import normalize
 from flagpost.operators.feedback import with_verdicts
-from flagpost.operators.layout import lookup, lookup_each
+from flagpost.operators.layout import lookup, with_costly_column
 from flagpost.session import written
 
+_BUCKET = ["word", "band"]
+_BITMAPS = ["low_bits", "high_bits"]
+
+# Sizes up to about this have a band of their own. Larger ones share, so a set can match in only a few dozen bands.
+_FINE_SIZES = 32
+
+
+def _bitmaps() -> dict[str, Column]:
+    """128 bits, of which each word flips one. Two sets differ in at least as many words as in bits."""
+    flips = "if(pmod(shiftright(hash(word), 6), 2) = {}, shiftleft(1L, hash(word) & 63), 0L)"
+    return {
+        name: F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ {flips.format(half)})")
+        for half, name in enumerate(_BITMAPS)
+    }
+
+
+def _band(size: Column) -> Column:
+    return F.floor(_FINE_SIZES * F.log1p(size / _FINE_SIZES))
+
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each ``word`` that can be a set's first in common with a match, and how many are ``left`` from it on."""
-    postings = sets.select("is_example", "first_id", F.size("words").alias("size"), F.explode("words").alias("word"))
-    known = lookup(postings, postings.where("is_example").groupBy("word").count(), ["word"])
-    left = F.row_number().over(Window.partitionBy("first_id").orderBy(F.desc("count"), "word"))
-    return written(known.withColumn("left", left).where(100 * F.col("left") >= percent * F.col("size")))
+    """Each ``word`` that can be a set's first in common with a match, and how many are ``left`` from it on.
 
+    A candidate is filed under the ``band`` of its size, and an example under that of every size that it can still
+    match. Words are ranked by how many candidates have them, so examples lead with those that set hate apart.
+    """
+    postings = sets.select("is_example", "first_id", "size", F.explode("words").alias("word"))
+    uses = F.count_if(~F.col("is_example")).alias("count"), F.bool_or("is_example").alias("in_example")
+    on_both_sides = postings.groupBy("word").agg(*uses).where("count > 0 AND in_example").drop("in_example")
+    size, left = F.col("size").cast("long"), F.col("left").cast("long")
+    smallest = F.ceil(size * percent / 100)
+    largest = F.floor(left * (100 + percent) / percent) - size if percent else F.lit(2**31)
+    bands = F.when(F.col("is_example"), F.sequence(_band(smallest), _band(largest))).otherwise(F.array(_band(size)))
+    return written(
+        lookup(postings.drop("is_example"), on_both_sides, ["word"])
+        .withColumn("left", F.row_number().over(Window.partitionBy("first_id").orderBy(F.desc("count"), "word")))
+        .where(100 * left >= percent * size)
+        .join(sets.select("first_id", "is_example", *_BITMAPS), "first_id")
+        .select("is_example", "first_id", "size", "left", *_BITMAPS, "word", F.explode(bands).alias("band"))
+    )
 
-def _best_matches(sets: DataFrame, percent: int) -> DataFrame:
-    """For the ``words`` of each candidate set that has a match, the closest example and their ``similarity``."""
-    prefixes = _prefixes(sets, percent)
-    candidates = prefixes.where("NOT is_example").selectExpr("word", "first_id", "size", "left")
-    examples = prefixes.where("is_example").selectExpr(
-        "word", "first_id AS example_id", "size AS example_size", "left AS example_left"
+
+def _plausible_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The candidates and examples of each bucket that neither the words they have left nor their bitmaps rule out."""
+    own = [name for name in prefixes.columns if name not in _BUCKET]
+    examples = prefixes.where("is_example").withColumnsRenamed({name: f"example_{name}" for name in own})
+    differing = " + ".join(f"bit_count({name} ^ example_{name})" for name in _BITMAPS)
+    return lookup(prefixes.where("NOT is_example"), examples, _BUCKET).where(
+        f"{100 + percent} * least(left, example_left) >= {percent} * (size + example_size)"
+        f" AND {100 + percent} * ({differing}) <= {100 - percent} * (size + example_size)"
     )
-    reachable = f"{100 + percent} * least(left, example_left) >= {percent} * (size + example_size)"
-    pairs = written(lookup(candidates, examples, ["word"]).where(reachable).select("first_id", "example_id").distinct())
-    both = {
-        "first_id": sets.where("NOT is_example").select("first_id", "words"),
-        "example_id": sets.where("is_example").selectExpr("first_id AS example_id", "words AS example_words"),
-    }
-    return (
-        lookup_each(pairs, both)
-        .withColumn("common", F.size(F.array_intersect("words", "example_words")))
-        .withColumn("either", F.size("words") + F.size("example_words") - F.col("common"))
+
+
+def _best_matches(sets: DataFrame, percent: int) -> DataFrame:
+    """For the ``words`` of each candidate set that has a match, the closest example and their ``similarity``.
+
+    A first join, of narrow rows, finds the prefixes that have a plausible partner. Only they meet again with all words.
+    """
+    ends = "stack(2, first_id, left, example_first_id, example_left) AS (first_id, left)"
+    hopeful = written(_plausible_pairs(_prefixes(sets, percent), percent).selectExpr(*_BUCKET, ends).distinct())
+    pairs = _plausible_pairs(written(hopeful.join(sets, "first_id")), percent)
+    best = (
+        with_costly_column(pairs, "common", F.size(F.array_intersect("words", "example_words")))
+        .withColumn("either", F.col("size") + F.col("example_size") - F.col("common"))
         .where(100 * F.col("common") >= percent * F.col("either"))
-        .withColumn("similarity", F.col("common") / F.col("either"))
-        .groupBy("words")
+        # A plain minimum is taken as the pairs pass by, whereas picking a row would first sort them all.
+        .groupBy("first_id", (F.col("common") / F.col("either")).alias("similarity"))
+        .agg(F.min("example_first_id").alias("example_id"))
+        .groupBy("first_id")
         .agg(
-            first_by("example_id", -F.col("similarity"), "example_id").alias("example_record_id"),
+            first_by("example_id", -F.col("similarity")).alias("example_record_id"),
             F.max("similarity").alias("similarity"),
         )
     )
+    return written(sets.select("first_id", "words").join(written(best), "first_id").drop("first_id"))
 
 
 def missed_hate(comments: DataFrame, reviews: DataFrame, percent: int = 70) -> DataFrame:
@@ -66,8 +108,9 @@ def missed_hate(comments: DataFrame, reviews: DataFrame, percent: int = 70) -> D
             "record_id", service_hate().alias("is_example"), words.alias("words")
         )
     ).where(F.size("words") > 0)
-    sets = written(rows.groupBy("is_example", "words").agg(F.min("record_id").alias("first_id")))
-    matched = lookup(rows.where("NOT is_example"), _best_matches(sets, percent), ["words"])
+    sets = rows.groupBy("is_example", "words").agg(F.min("record_id").alias("first_id"))
+    sets = written(sets.withColumns({"size": F.size("words"), **_bitmaps()}))
+    matched = written(lookup(rows.where("NOT is_example"), _best_matches(sets, percent), ["words"]).drop("words"))
     sentiment = sentiment_label(F.col("service_score")).alias("sentiment")
     return comments.join(matched, "record_id").select(
         "record_id", "video_id", "text", sentiment, "example_record_id", "similarity"

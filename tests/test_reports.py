@@ -1,11 +1,13 @@
 """Reports on a few made-up rows, with results worked out by hand, mostly at the borders of their rules."""
 
 import math
+import random
 
 import pytest
 
 from flagpost.analytics import alerts, authors, lookalikes, rates, service, wording
 from flagpost.analytics import review as reviewing
+from flagpost.session import written
 from tests.awkward import NAN
 from tests.rows import LEXICON, at, call, frame, review, stored
 from tests.support import rows_of
@@ -151,3 +153,37 @@ def test_lookalikes_match_from_seven_words_in_ten(spark):
     verdicts = [review(number, number, True) for number in range(5)] + [review(9, 3, False), review(10, 11, False)]
     found = lookalikes.missed_hate(table, reviews(spark, *verdicts)).drop("video_id", "text")
     assert sorted(rows_of(found)) == [(5, "normal", 0, 0.7), (7, "normal", 2, 8 / 9), (12, "NA", 0, 1.0)]
+
+
+def closest_examples(spark, examples, passed):
+    def text(numbers):
+        return " ".join(f"qq{chr(97 + number // 26)}{chr(97 + number % 26)}" for number in numbers)
+
+    rows = [{"text": text(own), "service_score": -0.6} for own in examples] + [{"text": text(own)} for own in passed]
+    verdicts = reviews(spark, *[review(number, number, True) for number in range(len(examples))])
+    found = lookalikes.missed_hate(comments(spark, *rows), verdicts)
+    return sorted(rows_of(found, "record_id", "example_record_id", "similarity"))
+
+
+def test_lookalike_pairs_are_never_stored(spark, monkeypatch):
+    def noted(table):
+        tables.append(written(table))
+        return tables[-1]
+
+    tables, sets = [], [[*range(9), 9 + number] for number in range(400)]
+    monkeypatch.setattr(lookalikes, "written", noted)
+    assert closest_examples(spark, sets[:200], sets[200:]) == [(number, 0, 9 / 11) for number in range(200, 400)]
+    assert max(table.count() for table in tables) <= sum(map(len, sets))
+
+
+def test_lookalikes_of_any_length_match_brute_force(spark):
+    draw = random.Random(1)
+    examples = [set(draw.sample(range(2 * size), size)) for size in [*range(1, 45), 70, 100, 150, 210, 300]]
+    shorter = [set(sorted(own)[: max(len(own) * 7 // 10 + more, 1)]) for own in examples for more in (0, 1)]
+    longer = [own | set(range(540, 540 + len(own) * 3 // 7 + more)) for own in examples for more in (0, 1)]
+    expected = []
+    for number, own in enumerate(shorter + longer, len(examples)):
+        similarities = [len(own & example) / len(own | example) for example in examples]
+        if (best := max(similarities)) >= 0.7:
+            expected.append((number, similarities.index(best), best))
+    assert closest_examples(spark, examples, shorter + longer) == expected
