@@ -25,6 +25,7 @@ from flagpost.llm.batches import as_bytes, flat_values, offsets_of, scrambled, s
 from flagpost.llm.staging import Staged, staged
 from flagpost.llm.tokenizing import ID, Codec, shared_codec, unpacked
 from flagpost.operators.layout import Salting, lookup, spread
+from flagpost.session import setting
 
 # The rolling hash sees this many bytes, and no cut comes nearer than twice that to another or to an end of the text.
 WINDOW_BYTES = 32
@@ -35,10 +36,19 @@ _FILTER_SHIFTS = (0, 6, 12, 18)
 
 # Ids and decoded text are several times the size of the text, so tasks take it in small slices.
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Chunks = list[bytes]
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The batches in small slices. What one has freed is given back, or a worker would stay at its highest peak."""
+    for sliced in text_slices(batches, _SLICE_BYTES):
+        yield sliced
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def cut_into_chunks(texts: pa.Array, chunk_bytes: int) -> list[Chunks]:
     """The UTF-8 of each text in chunks of about ``chunk_bytes``, cut between characters by a gear hash."""
     data, offsets = flat_values(texts)
@@ -130,7 +140,7 @@ def _shared_filter(texts: DataFrame, chunk_bytes: int) -> Callable[[list[Chunks]
     """
 
     def hash_chunks(batches):
-        for _, sliced in text_slices(batches, _SLICE_BYTES):
+        for _, sliced in _slices(batches):
             chunked = cut_into_chunks(sliced.unique(), chunk_bytes)
             chunks = (chunk for chunks in chunked for chunk in set(chunks) if chunk)
             yield pa.record_batch({"hash": _chunk_hashes(chunks).view(np.int64)})
@@ -159,13 +169,13 @@ def _encoded_once(texts: DataFrame, chunk_bytes: int, shared_chunks: Callable, c
     """For the ``key`` of each text that has shared chunks, the ``digest`` and ``ids`` of those in ``reusable``."""
 
     def list_uses(batches):
-        for batch, sliced in text_slices(batches, _SLICE_BYTES):
+        for batch, sliced in _slices(batches):
             shared = dict(zip(batch["key"].to_pylist(), shared_chunks(cut_into_chunks(sliced, chunk_bytes)))).items()
             if uses := [(key, xxhash.xxh3_128_digest(chunk), chunk) for key, chunks in shared for chunk in chunks]:
                 yield pa.record_batch(list(map(list, zip(*uses))), ["key", "digest", "text"])
 
     def encode_chunks(batches):
-        for batch, sliced in text_slices(batches, _SLICE_BYTES):
+        for batch, sliced in _slices(batches):
             yield pa.record_batch({"digest": batch["digest"], "ids": codec().encode(sliced)})
 
     uses = Staged(texts.mapInArrow(list_uses, "key long, digest binary, text binary"))
@@ -191,7 +201,10 @@ def encode_documents(
     """
     codec = shared_codec(documents.sparkSession, tokenizer_path)
     texts = spread(documents.select("doc_id", F.col("text").cast("string"))).withColumn("key", F.xxhash64("text"))
-    shared_chunks = _shared_filter(texts.select("text"), chunk_bytes)
+    # Both the executor and its Python worker hold several copies of the batch that passes between them.
+    with setting(documents.sparkSession, _BATCH_BYTES_SETTING, str(4 * _SLICE_BYTES)):
+        shared_chunks = _shared_filter(texts.select("text"), chunk_bytes)
+        reusable = _encoded_once(texts, chunk_bytes, shared_chunks, codec)
 
     def result(batch: pa.RecordBatch, chunked: list[Chunks], known: dict[bytes, bytes]) -> pa.RecordBatch:
         ids = unpacked(pa.array(encode_chunked(chunked, known, codec()), pa.binary()))
@@ -200,7 +213,7 @@ def encode_documents(
         return pa.record_batch(columns | ({"decoded": codec().decode(ids)} if decode else {}))
 
     def picked(batches: Iterator[pa.RecordBatch], sharing: bool) -> Iterator[tuple[pa.RecordBatch, list[Chunks]]]:
-        for batch, sliced in text_slices(batches, _SLICE_BYTES):
+        for batch, sliced in _slices(batches):
             chunked = cut_into_chunks(sliced, chunk_bytes)
             wanted = [bool(chunks) == sharing for chunks in shared_chunks(chunked)]
             if any(wanted):
@@ -210,7 +223,7 @@ def encode_documents(
         return (result(batch, chunked, {}) for batch, chunked in picked(batches, sharing=False))
 
     def encode_with_reuse(batches):
-        for batch, sliced in text_slices(batches, _SLICE_BYTES):
+        for batch, sliced in _slices(batches):
             by_digest = dict(zip(*map(as_bytes, batch["reusable"].flatten().flatten())))
             chunked = cut_into_chunks(sliced, chunk_bytes)
             digests = ((chunk, xxhash.xxh3_128_digest(chunk)) for chunks in chunked for chunk in chunks)
@@ -219,7 +232,8 @@ def encode_documents(
     schema = f"doc_id {texts.dtypes[0][1]}, ids array<int>, reused_chunks int" + (", decoded string" if decode else "")
     sharing = texts.mapInArrow(lambda batches: (batch for batch, _ in picked(batches, sharing=True)), texts.schema)
     salting = Salting.measure(texts, ["key"])
-    supplied = salting.join(salting.scatter(sharing), _encoded_once(texts, chunk_bytes, shared_chunks, codec), "left")
+    # A broadcast would put both Python steps into one task, and leave two workers with a tokenizer for every core.
+    supplied = salting.join(salting.scatter(sharing).hint("merge"), reusable, "left")
     return texts.mapInArrow(encode_alone, schema).union(supplied.mapInArrow(encode_with_reuse, schema))
 
 

@@ -38,27 +38,56 @@ def unpacked(ids: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
 
 
+class _Strings:
+    """A growing list of binaries. An Arrow array would have to be copied whole for every addition."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(4)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 4 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, strings: pa.Array) -> None:
+        values, offsets = flat_values(strings)
+        self._offsets += (offsets[1:] + len(self._data)).astype(np.int32).tobytes()
+        self._data += values.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class _Memo:
     """Words with their packed ids, found by hash. A dictionary would take four times the memory."""
 
     def __init__(self):
-        self.entries = pa.record_batch({"word": pa.array([""], pa.large_string()), "ids": [b""]})
+        self._words, self._ids = _Strings(), _Strings()
+        for strings in (self._words, self._ids):
+            strings.extend(pa.array([b""]))
         self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._places))
+
     def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of distinct words. Only those not met before are given to ``encode``."""
         hashes = string_hashes(words)
         slots = np.searchsorted(self._hashes, hashes)
         places = self._places[slots]
-        new = np.flatnonzero(pc.not_equal(self.entries["word"].take(places), words))
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words.cast(pa.large_binary())))
         if len(new):
             new = new[np.argsort(hashes[new])]
-            places[new] = len(self.entries) + np.arange(len(new))
-            learned = pa.record_batch({"word": words.take(new), "ids": encode(words.take(new))})
-            self.entries = pa.concat_batches([self.entries, learned])
+            places[new] = len(self._words) + np.arange(len(new))
+            self._ids.extend(encode(words.take(new)))
+            self._words.extend(words.take(new))
             self._hashes = np.insert(self._hashes, slots[new], hashes[new])
             self._places = np.insert(self._places, slots[new], places[new])
-        return self.entries["ids"].take(places)
+        return self._ids.take(places)
 
 
 class Codec:
@@ -107,7 +136,7 @@ class Codec:
         """The packed ids of each text. No text may be null."""
         if not self._by_word:
             return self._encode_each(texts.to_pylist())
-        if self._memo.entries.nbytes > REMEMBERED_BYTES:
+        if self._memo.nbytes > REMEMBERED_BYTES:
             self._memo = _Memo()
         words = Words.of(texts.cast(pa.large_string()))
         values, offsets = flat_values(self._memo.ids_of(words.vocabulary, self._encode_words).take(words.codes))

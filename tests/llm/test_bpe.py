@@ -80,6 +80,19 @@ def test_copies_in_one_task_are_encoded_once():
     assert pieces_encoded(5) == pieces_encoded(1) != []
 
 
+def test_no_task_needs_two_python_workers(spark, capsys):
+    encode_documents(documents(spark, [(n, f"{prose(n, 50)} {prose(99, 900)}", "a") for n in range(3)])).explain()
+    between_steps = capsys.readouterr().out.partition("MapInArrow encode_with_reuse")[2].partition("MapInArrow")[0]
+    assert "Exchange hashpartitioning" in between_steps
+
+
+def test_words_are_encoded_alike_whether_remembered_or_forgotten(tokenizer, monkeypatch):
+    monkeypatch.setattr("flagpost.llm.tokenizing.REMEMBERED_BYTES", 20_000)
+    codec = Codec(Path(default_tokenizer()).read_text("utf-8"))
+    for text in [prose(seed % 7, 300) for seed in range(20)]:
+        assert unpacked(codec.encode(pa.array([text]))).to_pylist() == [ids_of(tokenizer, text)]
+
+
 def test_no_rows_and_null_ids(spark):
     assert encode_documents(documents(spark, []), decode=True).count() == 0
     assert bag(decode_documents(spark.createDataFrame([(1, None)], "doc_id long, ids array<int>"))) == [(1, "")]
