@@ -3,9 +3,13 @@
 The method raises bipartite modularity (Barber, Phys. Rev. E 76, 2007): members and items in turn pick the best
 community among their neighbours', and communities merge in between (Liu and Murata, 2010). Every pull is weighed
 against what chance would give, so an item that everybody uses does not draw them all together.
+
+The edges are laid out once by each end and then stay where they are. A sweep sends the labels to them, and shuffles
+one narrow row per edge in each direction.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from fractions import Fraction
 from itertools import pairwise
 
@@ -13,31 +17,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagpost.functions.ordering import first_by
-from flagpost.operators.graph import both_ways
-from flagpost.operators.layout import lookup, lookup_each
-from flagpost.session import written
+from flagpost.operators.layout import Salting, lookup, lookup_each, rows_per_key
+from flagpost.session import cached, written
 
 _WHOLE = "decimal(38, 0)"
 
 
-def _regroup(edges: DataFrame, side: str, other: str, other_labels: DataFrame, total: int) -> DataFrame:
-    """Put each node of one side into the community, among its neighbours', where it adds most modularity.
+def _numbered(edges: DataFrame, side: str) -> DataFrame:
+    """Each node of one side: its name, a number that sorts like the name, its degree, and its edges' count of parts."""
+    parts = F.ceil(F.count("*") / rows_per_key(edges)).alias(f"{side}_parts")
+    nodes = edges.groupBy(f"{side}_name").agg(F.sum("weight").alias(f"{side}_degree"), parts)
+    return written(nodes.orderBy(f"{side}_name").withColumn(side, F.monotonically_increasing_id()))
+
+
+@contextmanager
+def _laid_out(edges: DataFrame, side: str, tasks: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Hold the edges by one end. Given its labels, the function puts its ``community`` and ``volume`` in its place."""
+    salting = Salting.measure(edges, [side])
+    placed = salting.scatter(edges).repartition(tasks, *salting.join_keys).sortWithinPartitions(*salting.join_keys)
+
+    def labelled(labels: DataFrame) -> DataFrame:
+        volumes = labels.groupBy("community").agg(F.sum(f"{side}_degree").alias("volume"))
+        return salting.join(placed, lookup(labels.select(side, "community"), volumes, ["community"])).drop(side)
+
+    with cached(placed):
+        # Only once the rows are held does a join know that they need no shuffle.
+        placed.count()
+        yield labelled
+
+
+def _summed(edges: DataFrame) -> DataFrame:
+    """One edge for all that differ only in ``weight``."""
+    return edges.groupBy(*edges.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+
+
+def _regroup(pulls: DataFrame, side: str, total: int) -> DataFrame:
+    """Put each node of one side into the community, among those that pull at it, where it adds most modularity.
 
     ``gain`` is what the node adds there, times the square of the total weight, which makes it a whole number.
     """
-    volumes = other_labels.groupBy("community").agg(F.sum(f"{other}_degree").alias("volume"))
-    neighbours = lookup(other_labels.select(other, "community"), volumes, ["community"])
     gain = F.col("weight").cast(_WHOLE) * total - F.col(f"{side}_degree").cast(_WHOLE) * F.col("volume")
-    return written(
-        lookup(edges, neighbours, [other])
-        .groupBy(side, f"{side}_degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(side, f"{side}_degree")
-        .agg(first_by("community", -gain, "community").alias("community"), F.max(gain).alias("gain"))
-    )
+    nodes = pulls.groupBy(*pulls.drop("part", "community", "volume", "weight").columns)
+    return written(nodes.agg(first_by("community", -gain, "community").alias("community"), F.max(gain).alias("gain")))
 
 
-def _ties(edges: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
+def _ties(pulls: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
     """The ``weight`` between each two linked communities ``a`` and ``b``, and how much of it both have in all."""
     volumes = (
         members.unionByName(items, allowMissingColumns=True)
@@ -45,13 +69,12 @@ def _ties(edges: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("community")
         .agg(F.sum("member_degree"), F.sum("item_degree"))
     )
-    labels = {
-        "member": members.selectExpr("member", "community AS a"),
-        "item": items.selectExpr("item", "community AS b"),
-    }
-    crossing = both_ways(lookup_each(edges, labels).where("a <> b"), "weight")
-    weights = written(crossing.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-    return lookup_each(weights, {end: volumes.toDF(end, f"{end}_members", f"{end}_items") for end in "ab"})
+    homes = members.selectExpr("member", "explode(sequence(0, member_parts - 1)) AS part", "community AS home")
+    crossing = pulls.join(homes, ["member", "part"]).where("home <> community")
+    weights = written(_summed(crossing.selectExpr("least(home, community) a", "greatest(home, community) b", "weight")))
+    ties = lookup_each(weights, {end: volumes.toDF(end, f"{end}_members", f"{end}_items") for end in "ab"})
+    a, b = (f"{end}, {end}_members, {end}_items" for end in "ab")
+    return ties.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS ({a}, {b})", "weight")
 
 
 def _mergers(ties: DataFrame, total: int) -> DataFrame:
@@ -71,16 +94,31 @@ def _mergers(ties: DataFrame, total: int) -> DataFrame:
 def sweeps(edges: DataFrame) -> Iterator[tuple[Fraction, DataFrame]]:
     """Without end, the modularity and each member's community: at the start, and after every further sweep."""
     total = edges.agg(F.sum("weight")).first()[0] or 1
-    degrees = {side: edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")) for side in ("member", "item")}
-    edges = written(lookup_each(edges, degrees))
-
-    items = degrees["item"].withColumn("community", F.col("item"))
-    while True:
-        members = _regroup(edges, "member", "item", items, total)
-        yield Fraction(int(members.agg(F.sum("gain")).first()[0] or 0), total**2), members.select("member", "community")
-        merged = lookup(members, _mergers(_ties(edges, members, items), total), ["community"], "left")
-        members = merged.withColumn("community", F.coalesce("into", "community")).drop("into")
-        items = _regroup(edges, "item", "member", written(members), total)
+    named = edges.selectExpr("member AS member_name", "item AS item_name", "weight")
+    nodes = {f"{side}_name": _numbered(named, side) for side in ("member", "item")}
+    edges = written(lookup_each(named, nodes).drop(*nodes))
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(edges.count() // rows_per_key(edges) + 2, most_tasks)
+
+    def by_name(members: DataFrame) -> DataFrame:
+        homes = nodes["item_name"].selectExpr("item AS community", "item_name")
+        found = lookup(members.select("member", "community"), homes, ["community"]).join(nodes["member_name"], "member")
+        return found.selectExpr("member_name AS member", "item_name AS community")
+
+    items = nodes["item_name"].selectExpr("item", "item_degree", "item AS community")
+    with (
+        _laid_out(edges["item", "member", "member_degree", "member_parts", "weight"], "item", tasks) as from_items,
+        _laid_out(edges["member", "item", "item_degree", "weight"], "member", tasks) as from_members,
+    ):
+        while True:
+            # The same rows tell a member's best community and the ties. Several tasks share a very active member.
+            dealt = from_items(items).withColumn("part", F.pmod(F.hash("community"), "member_parts"))
+            with cached(_summed(dealt.repartition(tasks, "member", "part"))) as pulls:
+                members = _regroup(pulls, "member", total)
+                yield Fraction(int(members.agg(F.sum("gain")).first()[0] or 0), total**2), by_name(members)
+                merged = lookup(members, _mergers(_ties(pulls, members, items), total), ["community"], "left")
+            members = written(merged.selectExpr("member", "member_degree", "coalesce(`into`, community) AS community"))
+            items = _regroup(_summed(from_members(members)), "item", total)
 
 
 def bipartite_communities(edges: DataFrame) -> DataFrame:
@@ -89,4 +127,5 @@ def bipartite_communities(edges: DataFrame) -> DataFrame:
     Sweeps go on until one no longer raises the modularity. ``edges`` is read several times, so it should be stored.
     Weights are whole numbers, which keeps their sums, and the choices made from those, independent of the row order.
     """
-    return next(members for (reached, members), (after, _) in pairwise(sweeps(edges)) if after <= reached)
+    with closing(sweeps(edges)) as swept:
+        return next(members for (reached, members), (after, _) in pairwise(swept) if after <= reached)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from flagpost.operators.communities import bipartite_communities, sweeps
 from flagpost.operators.graph import connected_components, page_rank
 from flagpost.operators.layout import ROWS_PER_KEY_SETTING
 from flagpost.plans.reports import author_communities
+from flagpost.session import written
 from tests.rows import at, frame, stored
-from tests.support import rows_of, run_sql, settings
+from tests.support import AS_ON_A_CLUSTER, rows_of, run_sql, settings
 
 
 def groups_of(pairs) -> set[frozenset]:
@@ -93,6 +95,35 @@ def test_sweeps_go_on_until_one_more_would_not_raise_modularity(spark, monkeypat
     assert best == pytest.approx(float(rising[-1]))
 
 
+def random_visits(spark):
+    draw = random.Random(6)
+    visits = {(f"user{draw.randrange(40)}", f"video{draw.randrange(15)}", 1) for _ in range(120)}
+    return spark.createDataFrame(sorted(visits), "member string, item string, weight long")
+
+
+def test_a_sweep_moves_no_names_and_reads_the_edges_where_they_are_held(spark, monkeypatch, capsys):
+    def noted(table):
+        table.explain()
+        kinds.update(kind for _, kind in table.dtypes)
+        return written(table)
+
+    kinds, swept = set(), sweeps(random_visits(spark))
+    next(swept)
+    monkeypatch.setattr("flagpost.operators.communities.written", noted)
+    next(swept)
+    swept.close()
+    assert "string" not in kinds and "InMemoryTableScan" in capsys.readouterr().out
+
+
+def test_sharing_busy_nodes_among_tasks_changes_no_sweep(spark):
+    def two_sweeps():
+        return [(modularity, dict(rows_of(found))) for modularity, found in islice(sweeps(random_visits(spark)), 2)]
+
+    with settings(spark, AS_ON_A_CLUSTER):
+        shared = two_sweeps()
+    assert shared == two_sweeps()
+
+
 def test_communities_cover_every_author_and_keep_to_their_videos(spark, data_dir, awkward_dir):
     found = rows_of(author_communities(spark, data_dir), "user_id", "community_id", "members")
     visits = rows_of(run_sql("SELECT DISTINCT user_id, video_id FROM video_comments", data_dir).drop_null())
