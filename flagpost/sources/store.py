@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagpost.schemas import STRING, record
+from flagpost.session import setting
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Folder:
@@ -152,8 +155,13 @@ class SplitTable:
         return batch
 
     def write(self, frame: DataFrame, batch: int) -> None:
-        """Commit ``frame`` as the given batch of every table, unless that batch was committed before."""
-        self._whole.write(frame, batch, partition_by=["table_name"])
+        """Commit ``frame`` as the given batch of every table, unless that batch was committed before.
+
+        A task keeps one file open for each table. Otherwise it would have to hold all its rows, to sort them by table.
+        """
+        # Spark goes back to sorting as soon as the limit is reached, so the limit is one more than the tables.
+        with setting(frame.sparkSession, _OPEN_FILES_SETTING, str(len(self.parts) + 1)):
+            self._whole.write(frame, batch, partition_by=["table_name"])
         self._hand_out(batch)
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -82,3 +83,17 @@ def test_kafka_records_become_deliveries(spark):
         [(0, 7, at(), b"{}"), (1, 7, at(), None)], "partition int, offset long, timestamp timestamp, value binary"
     )
     assert set(rows_of(KafkaTopic.deliveries(records))) == {(7, at(), b"{}"), (2**48 + 7, at(), b"")}
+
+
+def test_a_split_writes_rows_as_they_come_instead_of_holding_them(spark, out):
+    def rows_then_files_begun(_):
+        for name in ["left", "right"] * 100:
+            yield pa.record_batch({"key": ["x" * 200] * 1000, "value": [0] * 1000, "table_name": [name] * 1000})
+        begun = len(list(Path(out).rglob("*.parquet")))
+        yield pa.record_batch({"key": ["begun"], "value": [begun], "table_name": ["left"]})
+
+    before = spark.conf.getAll
+    tables = SplitTable(spark, out, PAIR, ["left", "right"])
+    tables.write(spark.range(1, numPartitions=1).mapInArrow(rows_then_files_begun, record(PAIR, table_name=STRING)), 0)
+    assert rows_of(tables.read().where("key = 'begun'"), "value") == [(2,)]
+    assert tables.read().count() == 200_001 and spark.conf.getAll == before
