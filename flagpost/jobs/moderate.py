score_distinct_texts_once: carry each text's counts through the scorer

Symptom: Scoring comments through the cache shuffled over three times the size of their table.
Evidence: On 640,000 comments the cleaned text crossed five shuffles, 142 of 148 MB: to be made distinct, spread, counted, and joined to its score and to its comments.
Fix: Group the texts once and let their counts pass through the scorer with them. A text that nobody shares then already is its result row, so only shared texts take the salted join back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 437 -> 408 s, shuffle 1.48 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 168 -> 118 MB; at 6 GB of input CPU 1470 -> 1437 s, shuffle 8.69 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.59 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 218 -> 203 MB; with hot keys, at 1 GB of input CPU 405 -> 387 s, shuffle 1.48 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 168 -> 118 MB.

@@ -69,10 +69,10 @@ def score_through_cache(comments: DataFrame, cache: ScoreCache) -> DataFrame:
     """
     with_text = comments.where(F.col("text").isNotNull())
     cleaned = checkpointed(normalize(with_text).select("record_id", "received_at", "preprocessed"))
-    texts = (
-        cleaned.groupBy("preprocessed")
-        .agg(F.count("*").alias("sharers"), F.min(F.struct("received_at", "record_id")).alias("earliest"))
-        .join(cache.extend(cleaned), "preprocessed", "left")
-    )
-    charged = F.col("record_id") == F.col("earliest.record_id")
-    return lookup(cleaned, texts, ["preprocessed"]).select("record_id", "score", "sharers", charged.alias("charged"))
+    earliest = F.min(F.struct("received_at", "record_id"))["record_id"]
+    texts = cache.extend(cleaned, F.count("*").alias("sharers"), earliest.alias("earliest_id"))
+    # A text that nobody shares already names its one comment, so only the others are joined back.
+    lone = texts.where(F.col("sharers") == 1).withColumn("record_id", F.col("earliest_id"))
+    shared = lookup(cleaned, texts.where(F.col("sharers") > 1), ["preprocessed"])
+    columns = ["record_id", "score", "sharers", (F.col("record_id") == F.col("earliest_id")).alias("charged")]
+    return lone.select(*columns).union(shared.select(*columns))

@@ -30,6 +30,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scan_bytes(table: DataFrame) -> int:
+    """The size of a stored table for :func:`spread`. Each further file is worth a task to Spark, however small."""
+    return estimated_bytes(table) + _MIN_SPLIT_BYTES * len(table.inputFiles()[1:])
+
+
 def spread(frame: DataFrame, size: int | None = None) -> DataFrame:
     """Share among several cores an input that is too small to be scanned in parallel.
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from flagpost.functions.labels import is_scored
 from flagpost.functions.text import tokens
-from flagpost.operators.layout import lookup, narrowed_to, spread, with_costly_column
+from flagpost.operators.layout import lookup, narrowed_to, scan_bytes, spread, with_costly_column
 from flagpost.schemas import DOUBLE, STRING, record
-from flagpost.session import built_once, checkpointed
+from flagpost.session import built_once, checkpointed, written
 from flagpost.sources.store import AppendTable
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -161,10 +161,23 @@ class ScoreCache:
         comments = checkpointed(comments)
         return lookup(comments, self.extend(comments), ["preprocessed"], "left").select(*comments.columns, "score")
 
-    def extend(self, comments: DataFrame) -> DataFrame:
-        """Score and store the cleaned texts that the table lacks, and return at least the rows of ``comments``."""
+    def extend(self, comments: DataFrame, *summaries: Column) -> DataFrame:
+        """Score and store the cleaned texts that the table lacks, and return at least the rows of ``comments``.
+
+        ``summaries`` are aggregates over the comments that share a text. They pass through the scorer with it, which
+        spares the caller a join by text. Each text of ``comments`` then has one row, its score null if scoring failed.
+        """
         table = AppendTable(comments.sparkSession, self.path, self.SCHEMA)
         known, batch = narrowed_to(table.read(), comments, "preprocessed"), table.next_batch()
-        unseen = comments.select("preprocessed").dropna().distinct().join(known, "preprocessed", "anti")
-        table.write(self.scorer(spread(unseen)).where(is_scored(F.col("score"))), batch)
-        return known.union(table.read(batch))
+        has_score = is_scored(F.col("score"))
+        if not summaries:
+            unseen = comments.select("preprocessed").dropna().distinct().join(known, "preprocessed", "anti")
+            table.write(self.scorer(spread(unseen)).where(has_score), batch)
+            return known.union(table.read(batch))
+
+        summarised = comments.dropna(subset="preprocessed").groupBy("preprocessed").agg(*summaries)
+        texts = written(summarised.join(known, "preprocessed", "left"))
+        unseen = spread(texts.where(F.isnull("score")).drop("score"), scan_bytes(texts))
+        scored = checkpointed(self.scorer(unseen).select(*texts.columns))
+        table.write(scored.where(has_score), batch)
+        return texts.where(F.isnotnull("score")).union(scored.withColumn("score", F.when(has_score, F.col("score"))))

@@ -4,14 +4,16 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from flagpost.jobs.moderate import score_through_cache
 from flagpost.operators.cleaning import normalize
+from flagpost.operators.layout import lookup
 from flagpost.operators.moderation import hate_rows, label, moderate, normal_rows
 from flagpost.operators.scoring import MAX_INLINE_TERMS, ClientScorer, LexiconScorer, ScoreCache
 from flagpost.plans.live import stream_hourly_hate_counts
 from flagpost.plans.text import score_with_failures
 from tests.awkward import NAN, awkward_tables
 from tests.rows import LEXICON, at, frame, message, stored, write_tables
-from tests.support import assert_same, rows_of
+from tests.support import AS_ON_A_CLUSTER, assert_same, rows_of, settings
 
 
 def comments(spark, *texts):
@@ -108,3 +110,37 @@ def test_the_cache_pays_for_each_text_once_and_retries_failures(spark, out):
     assert (labels("vile", ""), calls.value) == (["hate", "normal"], 2)
     assert (labels("vile", "nice", "raises"), calls.value) == (["hate", "normal", "NA"], 4)
     assert (labels("nice", "raises"), calls.value) == (["normal", "NA"], 5)
+
+
+@pytest.mark.parametrize("layout", [{}, AS_ON_A_CLUSTER], ids=["small", "salted"])
+def test_calls_are_booked_alike_for_stored_new_and_failed_texts(spark, out, layout):
+    paid, calls = counting_scorer(spark)
+    cache = ScoreCache(paid, out)
+    rows_and_results = [
+        (stored(1, text="Vile!", received_at=at(1)), (1, -0.9, 3, False)),
+        (stored(2, text="vile"), (2, -0.9, 3, True)),
+        (stored(2, text="vile"), (2, -0.9, 3, True)),
+        (stored(3, text=""), (3, 0.0, 2, False)),
+        (stored(4, text="42", received_at=None), (4, 0.0, 2, True)),
+        (stored(5, text="nan"), (5, None, 1, True)),
+        (stored(5, text="raises"), (5, None, 2, True)),
+        (stored(6, text="raises"), (6, None, 2, False)),
+        (stored(None, text="nice"), (None, 0.5, 1, None)),
+    ]
+    rows, expected = map(list, zip(*rows_and_results))
+    table = frame(spark, "video_comments", [*rows, stored(7, text=None)])
+    with settings(spark, layout):
+        assert rows_of(score_through_cache(table.limit(0), cache)) == []
+        assert rows_of(score_through_cache(comments(spark, "vile"), cache)) == [(0, -0.9, 1, True)]
+        assert (rows_of(score_through_cache(table, cache)), calls.value) == (expected, 5)
+        assert (rows_of(score_through_cache(table, cache)), calls.value) == (expected, 7)
+    assert rows_of(spark.read.parquet(out).drop("batch")) == [("", 0.0), ("nice", 0.5), ("vile", -0.9)]
+
+
+def test_only_shared_texts_are_joined_back_to_their_comments(spark, scorer, out, monkeypatch, capsys):
+    joined = []
+    monkeypatch.setattr("flagpost.jobs.moderate.lookup", lambda *args: joined.append(args[1]) or lookup(*args))
+    score_through_cache(comments(spark, "vile", "Vile!", "nice"), ScoreCache(scorer, out)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+    assert rows_of(joined[0], "preprocessed") == [("vile",)]
