merge_comment_versions: look once for the keys that can meet stored rows

Symptom: Upserting 640,000 comments in two loads read seven times as many rows.
Evidence: Four scans, 1.27 million rows, only listed a load's days or keys, even against an empty table, and all merged rows were cached to list them twice more.
Fix: Look for matches only among rows up to the table's last stored day. Their keys are found once and serve both the match and the rewrite, so the merged rows go straight to the writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 567 s, shuffle 3.52 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.02 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1663 -> 1550 s, shuffle 21.31 -> 19.62 GB, spill 0.00 -> 0.00 GB, read 20.33 -> 12.08 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 538 -> 476 s, shuffle 3.46 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.00 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -14,6 +14,7 @@ from flagpost.functions.labels import sentiment_label
 from flagpost.functions.ordering import last_by
 from flagpost.operators.searches import video_catalog, video_sightings
 from flagpost.schemas import INT, LONG, STRING, TIMESTAMP, record
+from flagpost.session import cached
 from flagpost.sources.partitioned import History, KeyedTable
 
 VERSION = record(
@@ -37,7 +38,8 @@ CATALOG_ENTRY = record(_VIDEO, first_seen=TIMESTAMP, last_seen=TIMESTAMP, search
 def _fold(history: History, current: KeyedTable, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     for batch in range(current.next_batch(), history.next_batch()):
         load = history.read(batch)
-        current.upsert(merge(current.matching(load), load), batch)
+        with cached(current.up_to_last_day(load).select(*current.keys).distinct()) as keys:
+            current.upsert(merge(current.matching(keys), load), batch, replacing=keys)
 
 
 def _merge_versions(stored: DataFrame, load: DataFrame) -> DataFrame:

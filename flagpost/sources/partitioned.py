@@ -6,13 +6,14 @@ Parquet for its readers. This is Spark's dynamic partition overwrite, made safe
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagpost.functions.instants import utc_day
+from flagpost.functions.instants import DAY, at_micros, micros, utc_day
 from flagpost.schemas import LONG, TIMESTAMP, record
 from flagpost.session import cached
 from flagpost.sources.store import Folder, first_missing, read_folders, with_keys_of, write_once
@@ -108,6 +109,21 @@ class _PartitionedTable:
         self._swaps.complete(batch)
         return self._swaps.has(batch)
 
+    def up_to_last_day(self, frame: DataFrame) -> DataFrame:
+        """For the writer: leave out rows that come after the last stored day, and so can meet no stored row.
+
+        A scan skips them by its statistics. This only saves work: if a partition is not a plain date, all rows stay.
+        """
+        if not self.next_batch():
+            return frame.limit(0)
+        days = {name.removeprefix("day=") for name in partitions_in(self.spark, self.path)} - {UNDATED}
+        try:
+            last = max(map(date.fromisoformat, days))
+        except ValueError:
+            return frame
+        instant, end = F.col(self.partition_by), at_micros(micros(last - date(1970, 1, 1) + DAY))
+        return frame.where(instant.isNull() | (instant < end))
+
     def _partition(self) -> Column:
         if self._kind == "day":
             return F.coalesce(utc_day(self.partition_by).cast("string"), F.lit(UNDATED))
@@ -160,7 +176,7 @@ class History(_PartitionedTable):
         Rows with the same key must belong in the same partition.
         """
         batch = self.next_batch()
-        self.write(frame.join(self.beside(frame, batch), key, "anti"), batch)
+        self.write(frame.join(self.beside(self.up_to_last_day(frame), batch), key, "anti"), batch)
         return batch
 
 
@@ -205,10 +221,13 @@ class KeyedTable(_PartitionedTable):
         """The current rows that the given batch inserted or replaced."""
         return self._read(self._swaps.moves(batch)).where(F.col("_batch") == batch).drop("_batch")
 
-    def upsert(self, rows: DataFrame, batch: int, delete: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, batch: int, delete: DataFrame | None = None, replacing: DataFrame | None = None
+    ) -> None:
         """Insert or replace ``rows`` and remove those in ``delete``, unless the batch was committed before.
 
         A key may occur once in ``rows`` and ``delete`` together. DataFrames that were read before are stale afterwards.
+        The rows are cached to learn their keys, unless ``replacing`` gives all those that belong in a stored partition.
         """
         stored = [F.col(field.name).cast(field.dataType) for field in self.schema] + self._outer
         changes = rows.withColumn("_batch", F.lit(batch)).select(*stored)
@@ -217,14 +236,19 @@ class KeyedTable(_PartitionedTable):
             self._write(changes, draft, *self._outer)
             return self._moves_from(draft)
 
+        def replace(old: DataFrame, new: DataFrame, draft: str) -> Moves:
+            folder = F.concat_ws("/", *self._outer, F.concat(F.lit(f"{self._kind}="), self._partition()))
+            touched = [name for (name,) in old.select(folder).distinct().collect()]
+            unchanged = with_keys_of(self._read(touched), old, self.keys, "anti")
+            self._write(unchanged.unionByName(new), draft, *self._outer)
+            return dict.fromkeys(touched) | self._moves_from(draft)
+
         def rewrite(draft: str) -> Moves:
+            if replacing is not None:
+                return replace(replacing, changes, draft)
             removals = changes.limit(0) if delete is None else delete.select(*{*self.keys, self.partition_by})
             with cached(changes.unionByName(removals, allowMissingColumns=True)) as both:
-                folder = F.concat_ws("/", *self._outer, F.concat(F.lit(f"{self._kind}="), self._partition()))
-                touched = [name for (name,) in both.select(folder).distinct().collect()]
-                unchanged = with_keys_of(self._read(touched), both, self.keys, "anti")
-                self._write(unchanged.unionByName(both.dropna(subset="_batch")), draft, *self._outer)
-            return dict.fromkeys(touched) | self._moves_from(draft)
+                return replace(both, both.dropna(subset="_batch"), draft)
 
         self._swaps.commit(batch, rewrite if batch else write_first)
 

@@ -14,8 +14,9 @@ from flagpost.jobs.upserts import upsert_catalog, upsert_comments
 from flagpost.operators.messages import parse_comments
 from flagpost.plans import maintenance_sql
 from flagpost.schemas import COMMENT
+from flagpost.sources.partitioned import History
 from tests.awkward import awkward_tables
-from tests.rows import call, frame, item, land, message, page, post, search, stored, thread
+from tests.rows import at, call, frame, item, land, message, page, post, search, stored, thread
 from tests.support import Crash, assert_as_stated, crash_at_commit, rows_of
 
 TABLES = awkward_tables()
@@ -101,6 +102,31 @@ def test_upserts_take_loads_in_any_order_and_twice(spark, out, awkward_dir, upse
     assert_as_stated(upsert(first, out).read(), sql, awkward_dir)
 
 
+def test_a_load_is_read_once_to_merge_it_and_once_for_its_keys(spark, out, monkeypatch):
+    passes, read = spark.sparkContext.accumulator(0), History.read
+    counted = F.udf(lambda: passes.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(History, "read", lambda history, batch: read(history, batch).where(counted()))
+    upsert_comments(frame(spark, "video_comments", [stored(1)]), out)
+    assert passes.value == 1
+    upsert_comments(frame(spark, "video_comments", [stored(2)]), out)
+    assert passes.value == 1 + 2
+
+
+def test_null_keys_repeated_ids_and_empty_loads_are_merged(spark, out, as_on_a_cluster):
+    late, next_day = at(days=1, microseconds=-1), at(days=1)
+    first = [stored(1), stored(1), stored(2, timestamp=None), stored(3, user_id=None), stored(4, timestamp=late)]
+    second = [
+        stored(1),
+        stored(5, timestamp=None),
+        stored(6, timestamp=late, text=None, received_at=next_day),
+        stored(7, timestamp=next_day, received_at=None),
+    ]
+    for rows in ([], first, second, [], second):
+        current = upsert_comments(frame(spark, "video_comments", rows), out)
+    assert rows_of(current.read(), "record_id", "versions") == [(1, 2), (2, 1), (3, 1), (5, 1), (6, 2), (7, 1)]
+    assert rows_of(current.upserted_in(2), "record_id", "text") == [(5, "hello"), (6, None), (7, "hello")]
+
+
 def test_verdicts_can_arrive_in_any_order_and_twice(spark, out, awkward_dir):
     results = ReviewedResults(spark, out)
     for comments in overlapping_loads(spark, "video_comments"):

@@ -96,3 +96,12 @@ def test_a_load_is_compared_only_with_its_own_days(spark, out, commits):
     assert rows_of(history.read(history.append_unseen(load, "message_id")), "message_id") == [(DAY + 1,)]
     assert folders_read(history.beside(load, 2), up=1) == {f"day={at(days=1).date()}"}
     assert history.read().count() == spark.read.parquet(out).count() == 4
+
+
+def test_only_rows_after_the_last_stored_day_are_spared_the_comparison(spark, out, as_on_a_cluster):
+    history, load = History(spark, out, MESSAGE, "publish_time"), deliveries(spark, -DAY, DAY - 1, DAY)
+    assert history.up_to_last_day(load).isEmpty()
+    history.write(deliveries(spark, 0), 0)
+    assert rows_of(history.up_to_last_day(load), "message_id") == [(-DAY,), (DAY - 1,)]
+    history.write(deliveries(spark, 1).withColumn("publish_time", F.expr("TIMESTAMP '+10000-06-01'")), 1)
+    assert history.up_to_last_day(load).count() == 3
